@@ -9,104 +9,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.plans.scratch import scratch_path
-from gamegraph.sources.tables import load, stream_table, table_path
-from gamegraph.streaming import accounts, landing, reports
+from gamegraph.sources.tables import table_path
+from gamegraph.streaming import jobs
 from gamegraph.streaming.target import Target
 
 
 def stream_land_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode and validate game lines as they arrive, and land each exactly once."""
-    target = _target(spark, output)
-    landing.land_games(_follow(spark, data_dir, "game_lines"), target).awaitTermination()
-    return landing.landed_games(spark, target.output).read()
+    return _catch_up(jobs.LAND_GAMES, spark, data_dir, output)
 
 
 def stream_first_seen_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Emit each username once, with its profile, when it first appears in a game."""
-    target = _target(spark, output)
-    games, players = _follow(spark, data_dir, "games"), load(spark, data_dir, "players")
-    landing.announce_players(games, players, target).awaitTermination()
-    return landing.seen_players(spark, target.output).read()
+    return _catch_up(jobs.FIRST_SEEN, spark, data_dir, output)
 
 
 def stream_group_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack group answers as they land, and emit every game once."""
-    target = _target(spark, output)
-    landing.unpack_groups(_follow(spark, data_dir, "payloads"), target).awaitTermination()
-    return landing.group_games(spark, target.output).read()
+    return _catch_up(jobs.GROUP_GAMES, spark, data_dir, output)
 
 
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch a running crawl: fetches, failures and games per hour and entity."""
-    target = _target(spark, output)
-    reports.watch_crawl(_follow(spark, data_dir, "payloads"), target).awaitTermination()
-    return reports.crawl_progress(spark, target.output).read()
+    return _catch_up(jobs.PROGRESS, spark, data_dir, output)
 
 
 def stream_result_shares(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the report on how games end current while game lines arrive."""
-    target = _target(spark, output)
-    reports.track_results(_follow(spark, data_dir, "game_lines"), target).awaitTermination()
-    return reports.result_shares(spark, target.output).read()
+    return _catch_up(jobs.RESULTS, spark, data_dir, output)
 
 
 def stream_daily_openings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count games per day and opening family, setting late arrivals aside."""
-    target = _target(spark, output)
-    reports.count_openings(_follow(spark, data_dir, "games"), target).awaitTermination()
-    return reports.daily_openings(spark, target.output).read()
+    return _catch_up(jobs.OPENINGS, spark, data_dir, output)
 
 
 def stream_games_by_country(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Pass on the arriving games that the country report asks for."""
-    target = _target(spark, output)
-    games, players = _follow(spark, data_dir, "games"), load(spark, data_dir, "players")
-    reports.filter_by_country(games, players, target).awaitTermination()
-    return reports.country_games(spark, target.output).read()
+    return _catch_up(jobs.COUNTRIES, spark, data_dir, output)
 
 
 def stream_current_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Upsert fetched profiles into one current row per account."""
-    target = _target(spark, output)
-    accounts.upsert_profiles(_follow(spark, data_dir, "profile_updates"), target).awaitTermination()
-    return accounts.current_accounts(spark, target.output).read()
+    return _catch_up(jobs.PROFILES, spark, data_dir, output)
 
 
 def stream_play_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Cut each player's games into sessions of continuous play."""
-    target = _target(spark, output)
-    accounts.track_sessions(_follow(spark, data_dir, "games"), target).awaitTermination()
-    return accounts.play_sessions(spark, target.output).read()
+    return _catch_up(jobs.SESSIONS, spark, data_dir, output)
 
 
 def stream_losses_to_closed_accounts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Find players who recently lost to an account that is now closed for cheating."""
-    target = _target(spark, output)
-    games, updates = _follow(spark, data_dir, "games"), _follow(spark, data_dir, "profile_updates")
-    accounts.match_closures(games, updates, target).awaitTermination()
-    return accounts.unfair_losses(spark, target.output).read()
+    return _catch_up(jobs.CLOSURES, spark, data_dir, output)
 
 
-def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), table)
-
-
-def _target(spark: SparkSession, output: str | None) -> Target:
+def _catch_up(
+    job: jobs.StreamJob, spark: SparkSession, data_dir: str, output: str | None
+) -> DataFrame:
     output = output or scratch_path(spark, "stream")
-    return Target(output, f"{output}/checkpoint")
+    paths = {table: table_path(data_dir, table) for table in job.tables}
+    job.start(spark, paths, Target(output, f"{output}/checkpoint")).awaitTermination()
+    return job.result(spark, output).read()
