@@ -89,7 +89,7 @@ def unpack_groups(payloads: DataFrame, target: Target) -> StreamingQuery:
     entries = groups.select("failure", F.inline_outer("games")).withColumn("identity", identity)
 
     def write(new: DataFrame, label: str) -> None:
-        games.append(new.where(F.col("failure").isNull()).select(*flattened(*IDENTITY)), label)
+        games.append(new.dropna(subset="pgn").select(*flattened(*IDENTITY)), label)
         quarantine.append(new.dropna(subset="failure").select("failure.*"), label)
 
     return target.start(first_occurrences(entries, "identity"), write, unit="new entries")
