@@ -16,7 +16,7 @@ from gamegraph.functions.text import opening_family
 from gamegraph.operators.games import appearances, both_views, first_copies, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
-from gamegraph.plans.scratch import checkpoint, checkpoint_and_measure
+from gamegraph.plans.scratch import materialize, measured
 
 _FIRST_STRETCH = 8
 
@@ -34,7 +34,7 @@ def scores(games: DataFrame) -> DataFrame:
 
 def trends(games: DataFrame, places: int = 10) -> DataFrame:
     """Each month's most played families, with their ``share`` then and a month earlier."""
-    counts = checkpoint(
+    counts = materialize(
         games.groupBy(utc.month_number("ended_at").alias("month"), opening_family().alias("family"))
         .agg(F.count("*").alias("games"))
         .where("month IS NOT NULL AND family != ''")
@@ -62,7 +62,7 @@ def trends(games: DataFrame, places: int = 10) -> DataFrame:
 def repertoires(games: DataFrame, places: int = 3) -> DataFrame:
     """Each player's most played families per ``side``, with their ``share`` and ``wins``."""
     player = ["name", "side"]
-    counts = checkpoint(
+    counts = materialize(
         appearances(games, opening_family().alias("family"))
         .where("name IS NOT NULL AND family != ''")
         .groupBy(*player, "family")
@@ -116,10 +116,10 @@ def common_lines(
     support = (F.count("*") if counted is None else F.count_if(counted)).alias("games")
     first_depth, last_depth = 1, _FIRST_STRETCH
     while True:
-        games = checkpoint(games)
+        games = materialize(games)
         lines = beginnings(games, first_depth, last_depth).groupBy("line", "depth")
         common = lines.agg(support, *aggregates).where(F.col("games") >= min_games)
-        common, seen = checkpoint_and_measure(common, deepest=F.max("depth"))
+        common, seen = measured(materialize, common, deepest=F.max("depth"))
         yield Stretch(first_depth, last_depth, games, common)
         if seen["deepest"] != last_depth:
             return

@@ -11,7 +11,7 @@ from gamegraph.functions import utc
 from gamegraph.operators.games import appearances, both_views, current_profiles, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.sliced import SlicedWindow
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 
 def records(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def country_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
     """Games and wins per pair of countries, per White's and Black's country, and in all."""
-    countries = checkpoint(current_profiles(players).select("name", "country_code"))
+    countries = materialize(current_profiles(players).select("name", "country_code"))
     located = games.select(
         *[game.name(side).alias(side) for side in game.SIDES],
         *[game.won(side).alias(f"{side}_won") for side in game.SIDES],
@@ -95,7 +95,7 @@ def cohort_retention(games: DataFrame) -> DataFrame:
     activity = appearances(games, utc.month_number("ended_at").alias("month"))
     careers = activity.select("name", "month").dropna().distinct()
     cohort = F.min("month").over(Window.partitionBy("name"))
-    counts = checkpoint(careers.withColumn("cohort", cohort).groupBy("cohort", "month").count())
+    counts = materialize(careers.withColumn("cohort", cohort).groupBy("cohort", "month").count())
     last_month = counts.select(F.max("month")).scalar()
     calendar = counts.where("month = cohort").select(
         "cohort",

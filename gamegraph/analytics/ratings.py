@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamegraph.analytics.outcomes import expected_points, white_record
 from gamegraph.functions import pgn, utc
-from gamegraph.graph.relations import both_ways, with_end_values
-from gamegraph.operators.games import appearances, scored_games
-from gamegraph.plans.scratch import checkpoint, materialize
+from gamegraph.graph.network import network, own_value, sum_received
+from gamegraph.operators.games import appearances, both_views, scored_games
+from gamegraph.plans.loops import chain
 from gamegraph.plans.shaping import computed_once
 
 INITIAL_RATING = 1500.0
@@ -59,27 +61,31 @@ def monthly_elo(games: DataFrame, k_factor: float = 20, max_monthly_k: float = 7
     follow one another, but each reads only its own pairings.
     """
     dated = scored_games(games, utc.month_number("ended_at").alias("month"), once=True).dropna()
-    pairings = dated.groupBy(
-        "month", F.col("white_name").alias("src"), F.col("black_name").alias("dst")
-    ).agg(F.count("*").alias("games"), F.sum("white_points").alias("points"))
-    pairings = materialize(pairings.hint("rebalance", "month"), "pairings", ["month"])
-
-    initial = F.lit(INITIAL_RATING)
-    ratings = checkpoint(
-        both_ways(pairings)
-        .groupBy(F.col("src").alias("name"))
-        .agg(F.sum("games").alias("games"), initial.alias("rating"), initial.alias("peak_rating"))
+    pairings = (
+        both_views(dated, "month")
+        .groupBy("month", F.col("opponent").alias("src"), F.col("name").alias("dst"))
+        .agg(F.count("*").alias("met"), F.sum("points").alias("points"))
+        .hint("rebalance", "month")
+    )
+    expected = F.col("met") * expected_points(F.col("receiver") - F.col("rating"))
+    k = F.least(F.lit(k_factor), max_monthly_k / F.sum("met"))
+    rating = own_value("rating") + k * sum_received(F.col("points") - expected)
+    updated = (
+        (own_value("games") + F.coalesce(F.sum("met"), F.lit(0))).alias("games"),
+        rating.alias("rating"),
+        F.greatest(own_value("peak_rating"), rating).alias("peak_rating"),
     )
-    expected = F.col("games") * expected_points(F.col("src_rating") - F.col("dst_rating"))
-    surplus = F.sum(F.when(F.col("forward"), F.col("surplus")).otherwise(-F.col("surplus")))
-    gain = F.least(F.lit(k_factor), max_monthly_k / F.sum("games")) * surplus
-    rating = F.col("rating") + F.coalesce("gain", F.lit(0.0))
-    updated = {"rating": rating, "peak_rating": F.greatest("peak_rating", rating)}
 
-    for month in sorted(pairings.agg(F.collect_set("month")).first()[0]):
-        played = pairings.where(F.col("month") == month)
-        rated = with_end_values(played, ratings.select("name", "rating"))
-        judged = both_ways(rated.withColumn("surplus", F.col("points") - expected))
-        gains = judged.groupBy(F.col("src").alias("name")).agg(gain.alias("gain"))
-        ratings = checkpoint(ratings.join(gains, "name", "left").withColumns(updated).drop("gain"))
-    return ratings
+    with network(pairings, period="month") as net:
+
+        def play(month: int, ratings: DataFrame) -> DataFrame:
+            played = net.along(F.col("month") == month).meet(ratings, "rating")
+            return played.groupBy("name").agg(*updated)
+
+        initial = F.lit(INITIAL_RATING)
+        start = net.vertices.withColumns(
+            {"games": F.lit(0).cast("long"), "rating": initial, "peak_rating": initial}
+        )
+        months = sorted(net.edges.agg(F.collect_set("month")).first()[0])
+        ratings = chain(start.drop("degree"), [partial(play, month) for month in months])
+        return net.result(ratings)

@@ -14,7 +14,7 @@ from gamegraph.functions import games as game
 from gamegraph.functions import pgn, utc
 from gamegraph.graph.relations import both_ways
 from gamegraph.operators.games import appearances
-from gamegraph.plans.scratch import checkpoint_and_measure
+from gamegraph.plans.scratch import materialize, measured
 from gamegraph.plans.shaping import computed_once
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,7 +83,8 @@ def frequent_sequences(games: DataFrame, length: int = 3, min_share: float = 1e-
     long_enough = computed_once(games, plies=pgn.plies()).where(F.array_size(plies) >= length)
     starts = F.explode(F.sequence(F.lit(0), F.array_size(plies) - length))
     sequence = F.concat_ws(" ", *[plies[start + i] for i in range(length)])
-    sketches, seen = checkpoint_and_measure(
+    sketches, seen = measured(
+        materialize,
         long_enough.withColumn("start", starts)
         .select(F.spark_partition_id().alias("task"), sequence.alias("moves"))
         .groupBy("task")

@@ -15,7 +15,7 @@ from gamegraph.functions.games import fingerprint, flattened
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources import files
 from gamegraph.sources.json_lines import decode_lines, read_lines, write_records
@@ -45,13 +45,13 @@ def ingest(
     """
     fetches = Fetches.of(payloads).stored()
     _set_failures_aside(fetches, rejects_path)
-    visits = checkpoint(walk.group_visits(fetches, max_games))
+    visits = materialize(walk.group_visits(fetches, max_games))
 
     games = walk.visited_games(fetches, visits)
     handled = write_records(games.orderBy("crawl_pos"), GAME, games_path, "overwrite")
     log.info("handled %s games, now in %s", handled, games_path)
 
-    profiles = checkpoint(_first_seen_profiles(fetches, visits))
+    profiles = materialize(_first_seen_profiles(fetches, visits))
     white_first = profiles.orderBy("crawl_pos", F.col("side") != "white")
     written = write_records(white_first, PROFILE, profiles_path, "overwrite")
     log.info("wrote %s first-seen profiles to %s", written, profiles_path)

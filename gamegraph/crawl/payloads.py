@@ -92,7 +92,7 @@ class Fetches:
 
     def stored(self) -> Fetches:
         """The same fetches, decoded once and filed by kind, for jobs that read them repeatedly."""
-        return Fetches(materialize(self.rows, "fetches", ["kind"]))
+        return Fetches(materialize(self.rows, ["kind"]))
 
     def answers(self, entity: str) -> DataFrame:
         """The answers of one entity; for title lists, all pages."""

@@ -13,7 +13,7 @@ from gamegraph.crawl.payloads import Fetches
 from gamegraph.crawl.standings import standings
 from gamegraph.functions.games import FLAT_GAME, flattened
 from gamegraph.operators.games import current_profiles
-from gamegraph.plans.scratch import checkpoint, scratch_path
+from gamegraph.plans.scratch import materialize, scratch_path
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources.json_lines import valid_records
 from gamegraph.sources.tables import load, table_path, write_table
@@ -89,7 +89,7 @@ def payload_rejects(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def salvage_group_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the bad games that void a group; list the good games lost along with them."""
-    entries = checkpoint(gaps.spoiled_group_entries(load(spark, data_dir, "payloads")))
+    entries = materialize(gaps.spoiled_group_entries(load(spark, data_dir, "payloads")))
     bad = entries.dropna(subset="bad_field").select("group_url", "list_pos", "bad_field", "entry")
     write_table(bad, output or scratch_path(spark, "quarantine"))
     good = entries.where(F.col("bad_field").isNull())

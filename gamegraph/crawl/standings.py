@@ -11,7 +11,7 @@ from gamegraph.functions.games import fingerprint
 from gamegraph.operators.games import both_views, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.sliced import SlicedWindow
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 _EVENT = "tournament_url"
 
@@ -24,7 +24,7 @@ def standings(fetches: Fetches) -> DataFrame:
     """
     groups = walk.tournament_groups(fetches).select(_EVENT, "group_url").distinct()
     games = scored_games(walk.games_in(fetches, groups), _EVENT, fingerprint()).distinct()
-    meetings = checkpoint(
+    meetings = materialize(
         both_views(games, _EVENT)
         .groupBy(_EVENT, "name", "opponent")
         .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
@@ -41,7 +41,7 @@ def standings(fetches: Fetches) -> DataFrame:
             F.sum(F.col("points") * F.col("opponent_points")).alias("tiebreak"),
         )
     )
-    return _with_places(checkpoint(scores))
+    return _with_places(materialize(scores))
 
 
 def _with_places(scores: DataFrame) -> DataFrame:

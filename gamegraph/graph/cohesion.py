@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, opponent_pairs
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.loops import repeat, settle
-from gamegraph.plans.scratch import checkpoint
-
-_VOTES_PER_CHECKPOINT = 5
+from gamegraph.plans.loops import chain, settle
 
 
 def communities(games: DataFrame, iterations: int = 5) -> DataFrame:
@@ -29,9 +26,8 @@ def communities(games: DataFrame, iterations: int = 5) -> DataFrame:
             votes = ballots.groupBy("name", "community").agg(F.sum("games").alias("votes"))
             return votes.groupBy("name").agg(winner)
 
-        labels = net.vertices.withColumn("community", F.col("name"))
-        for left in range(iterations, 0, -_VOTES_PER_CHECKPOINT):
-            labels = checkpoint(repeat(labels, vote, min(left, _VOTES_PER_CHECKPOINT)))
+        start = net.vertices.select("name", F.col("name").alias("community"))
+        labels = net.result(chain(start, [vote] * iterations))
 
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup(labels, sizes, "community").select("name", "community", "community_size")
@@ -60,6 +56,6 @@ def core_numbers(games: DataFrame) -> DataFrame:
             tally = net.deliver(bounds).groupBy("name", "own", "bound").count()
             return tally.withColumn("support", support).groupBy("name").agg(*updated)
 
-        start = net.edges.groupBy(F.col("src").alias("name")).agg(F.count("*").alias("bound"))
-        bounds = settle(start, tighten, active=F.col("changed"))
+        start = net.vertices.withColumnRenamed("degree", "bound")
+        bounds = net.result(settle(start, tighten, active=F.col("changed")))
     return bounds.select("name", "opponents", F.col("bound").cast("int").alias("core_number"))

@@ -12,7 +12,7 @@ from gamegraph.graph.relations import both_ways, defeats, degrees, opponent_pair
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.plans.loops import settle
-from gamegraph.plans.scratch import checkpoint, checkpoint_and_measure
+from gamegraph.plans.scratch import checkpoint, materialize, measured
 
 
 def connected_components(games: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def connected_components(games: DataFrame) -> DataFrame:
     chain takes only logarithmically many passes, each cheaper than the one before.
     """
     merges = []
-    edges, seen = checkpoint_and_measure(opponent_pairs(games).drop("games"), edges=F.count("*"))
+    edges, seen = measured(materialize, opponent_pairs(games).drop("games"), edges=F.count("*"))
     while seen["edges"]:
-        merges.append(checkpoint(_least_neighbours(edges, seed=len(merges))))
-        edges, seen = checkpoint_and_measure(_contracted(edges, merges[-1]), edges=F.count("*"))
+        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
+        edges, seen = measured(materialize, _contracted(edges, merges[-1]), edges=F.count("*"))
     # The level keeps a group that is finished early apart from a later one with the same label.
     levels = [merge.withColumn("level", F.lit(i + 1)) for i, merge in enumerate(merges)]
     alone = player_names(games).withColumns({"label": F.col("name"), "level": F.lit(0)})
@@ -41,7 +41,7 @@ def strong_components(games: DataFrame) -> DataFrame:
     it reaches. Where the two agree, it lies in that vertex's component. Members of a component
     always learn the same pair, so edges between different pairs are cut before the next pass.
     """
-    edges, seen = checkpoint_and_measure(defeats(games).drop("games"), edges=F.count("*"))
+    edges, seen = measured(materialize, defeats(games).drop("games"), edges=F.count("*"))
     # Until a pass places a player, it is a group of its own.
     found = [degrees(edges).select("name", F.struct(F.lit(0), F.col("name")).alias("group"))]
     while seen["edges"]:
@@ -51,7 +51,7 @@ def strong_components(games: DataFrame) -> DataFrame:
         found.append(marks.where(placed).select("name", group.alias("group")))
         rest = marks.where(~placed).select("name", F.struct("ancestor", "descendant").alias("mark"))
         uncut = with_end_values(edges, rest).where("src_mark = dst_mark").select("src", "dst")
-        edges, seen = checkpoint_and_measure(uncut, edges=F.count("*"))
+        edges, seen = measured(materialize, uncut, edges=F.count("*"))
     members = reduce(DataFrame.union, found).groupBy("name").agg(F.max("group").alias("group"))
     return _named_groups(members)
 
@@ -100,13 +100,15 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
         priority = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
         start = checkpoint(net.vertices.withColumn("ancestor", priority))
         start = start.withColumns({"descendant": F.col("ancestor"), "may_cycle": F.lit(True)})
-        return settle(
-            start, lambda state: net.deliver(state).groupBy("name").agg(*columns), F.col("changed")
-        )
+
+        def step(marks: DataFrame) -> DataFrame:
+            return net.deliver(marks).groupBy("name").agg(*columns)
+
+        return net.result(settle(start, step, active=F.col("changed")))
 
 
 def _named_groups(members: DataFrame) -> DataFrame:
-    members = checkpoint(members)
+    members = materialize(members)
     groups = members.groupBy("group").agg(
         F.min("name").alias("component"), F.count("*").alias("component_size")
     )

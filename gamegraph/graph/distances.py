@@ -1,17 +1,14 @@
-"""Questions about shortest paths: chains of wins, reach, and betweenness."""
+"""How far players are from each other: chains of wins, and reach."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.graph.network import Network, network
+from gamegraph.graph.network import network
 from gamegraph.graph.relations import both_ways, defeats, opponent_pairs
 from gamegraph.operators.games import player_names
-from gamegraph.plans.loops import repeat, settle
-from gamegraph.plans.scratch import checkpoint, checkpoint_and_measure
+from gamegraph.plans.loops import chain, settle
 
 _SKETCH_LOAD = 20
 
@@ -22,8 +19,10 @@ def wins_to_title(games: DataFrame, players: DataFrame, title: str = "GM") -> Da
     ``hops`` is the chain's length and ``holder`` the smallest name that so many wins reach. Both
     are null without a chain. It is one breadth-first search from all holders at once.
     """
-    names = checkpoint(player_names(games))
     holders = players.where(F.col("title") == title).select(F.col("username").alias("name"))
+    start = holders.distinct().withColumns(
+        {"hops": F.lit(0), "holder": F.col("name"), "fresh": F.lit(True)}
+    )
     own = F.col("own")
     hops = F.col("hops") + (~own).cast("int")
     updated = (
@@ -32,16 +31,15 @@ def wins_to_title(games: DataFrame, players: DataFrame, title: str = "GM") -> Da
         (~F.bool_or(own)).alias("fresh"),
     )
 
-    with network(defeats(games).drop("games"), names) as net:
+    with network(defeats(games).drop("games")) as net:
 
         def step(reached: DataFrame) -> DataFrame:
             return net.deliver(reached).where(own | F.col("fresh")).groupBy("name").agg(*updated)
 
-        start = holders.distinct().withColumns(
-            {"hops": F.lit(0), "holder": F.col("name"), "fresh": F.lit(True)}
-        )
-        reached = settle(start, step, active=F.col("fresh"))
-    return names.join(reached.drop("fresh"), "name", "left")
+        reached = net.result(settle(start, step, active=F.col("fresh")))
+    # A holder who has neither won nor lost a game is no vertex of the network.
+    found = start.unionByName(reached.where("hops > 0"))
+    return player_names(games).join(found.drop("fresh"), "name", "left")
 
 
 def approx_reach(games: DataFrame, max_distance: int = 4, precision: int = 10) -> DataFrame:
@@ -63,70 +61,11 @@ def approx_reach(games: DataFrame, max_distance: int = 4, precision: int = 10) -
             F.hll_sketch_agg("member", precision).alias("ball"),
             F.array(F.count("*")).alias("counts"),
         )
-        balls = repeat(
-            balls, lambda state: net.deliver(state).groupBy("name").agg(*widened), len(distances)
-        )
-        counted = checkpoint(balls.drop("ball"))
+
+        def widen(state: DataFrame) -> DataFrame:
+            return net.deliver(state).groupBy("name").agg(*widened)
+
+        counted = net.result(chain(balls, [widen] * len(distances)).drop("ball"))
     counts = F.col("counts")
     within = [counts[distance - 1].alias(f"within_{distance}") for distance in distances]
     return counted.select("name", (counts[0] - 1).alias("opponents"), *within)
-
-
-def approx_betweenness(games: DataFrame, sources: int = 256, seed: int = 0) -> DataFrame:
-    """Each player's estimated share of the shortest opponent chains between other players.
-
-    Runs Brandes' algorithm over the whole graph from a random set of source players, all at once,
-    and extrapolates (Brandes and Pich 2007). The standard error is at most ``0.5 / sqrt(sources)``
-    at any size, and the result is exact if there are no more players than sources.
-    """
-    with network(both_ways(opponent_pairs(games)).select("src", "dst"), load=sources) as net:
-        size = net.vertices.count()
-        chosen = net.vertices.orderBy(F.xxhash64("name", F.lit(seed)), "name").limit(sources)
-        levels = _shortest_path_levels(net, chosen)
-        carried = _dependencies(net, levels)
-    scale = size / (min(sources, size) * (size - 1) * (size - 2)) if size > 2 else 0.0
-    everyone = net.vertices.withColumn("dependency", F.lit(0.0))
-    return (
-        reduce(DataFrame.union, carried, everyone)
-        .groupBy("name")
-        .agg((F.sum("dependency") * scale).alias("betweenness"))
-    )
-
-
-def _shortest_path_levels(net: Network, sources: DataFrame) -> list[DataFrame]:
-    """Per distance, each ``name`` that far from a ``source`` and its number of shortest ``paths``."""
-    start = sources.withColumns({"source": F.monotonically_increasing_id(), "paths": F.lit(1.0)})
-    levels = [checkpoint(start)]
-    while True:
-        # In an undirected graph, a neighbour that isn't new lies on this level or the one before.
-        offers = net.deliver(levels[-1]).select("name", "source", "paths", "own")
-        for earlier in levels[-2:-1]:
-            offers = offers.union(earlier.withColumn("own", F.lit(True)))
-        reached = offers.groupBy("name", "source").agg(
-            F.sum("paths").alias("paths"), F.bool_or("own").alias("known")
-        )
-        level, seen = checkpoint_and_measure(
-            reached.where(~F.col("known")).drop("known"), rows=F.count("*")
-        )
-        if not seen["rows"]:
-            return levels
-        levels.append(level)
-
-
-def _dependencies(net: Network, levels: list[DataFrame]) -> list[DataFrame]:
-    """Per inner level, how many of each source's shortest paths a ``name`` carries onwards."""
-    carried = []
-    outer = levels[-1].withColumn("dependency", F.lit(0.0))
-    for level in reversed(levels[1:-1]):
-        per_path = ((1 + F.col("dependency")) / F.col("paths")).alias("per_path")
-        offers = net.deliver(outer.select("name", "source", per_path)).where(~F.col("own"))
-        outer = checkpoint(
-            level.unionByName(offers.select("name", "source", "per_path"), allowMissingColumns=True)
-            .groupBy("name", "source")
-            .agg(F.max("paths").alias("paths"), F.sum("per_path").alias("per_path"))
-            .dropna(subset="paths")
-            .withColumn("dependency", F.col("paths") * F.coalesce("per_path", F.lit(0.0)))
-            .drop("per_path")
-        )
-        carried.append(outer.select("name", "dependency"))
-    return carried

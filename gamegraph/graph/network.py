@@ -8,15 +8,17 @@ for one task, are dealt out over several lanes, and its state is copied to each
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamegraph.graph.relations import degrees
-from gamegraph.plans.scratch import cached, checkpoint, checkpoint_and_measure
+from gamegraph.plans.loops import loop_session
+from gamegraph.plans.scratch import cached, materialize, measured, scratch_path
+from gamegraph.sources.tables import read_back, write_table
 
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 5_000_000
@@ -25,12 +27,16 @@ _LANES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Network:
-    """A graph that passes per-player state along its edges; see `network`."""
+    """A graph that passes per-player state along its edges; see `network`.
+
+    ``vertices`` has each ``name`` and its number of outgoing edges as ``degree``. It belongs to a
+    `loop_session`, as does all that is derived from it, until `result` hands that back.
+    """
 
     edges: DataFrame
     vertices: DataFrame
     _routes: DataFrame
-    _lanes: Column
+    _hubs: dict[str, int]
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """Send each row of ``state`` along its player's outgoing edges, and back to the player.
@@ -39,35 +45,68 @@ class Network:
         marks the copy that a player receives from itself, so that one ``groupBy("name")`` sees
         the old state and the messages together.
         """
-        lanes = F.explode(F.sequence(F.lit(0), self._lanes - 1))
-        senders = state.withColumnRenamed("name", "src").withColumn("lane", lanes)
-        return self._routes.join(senders, ["src", "lane"]).withColumnRenamed("dst", "name")
+        return _with_senders(self._routes, state, self._hubs).withColumnRenamed("dst", "name")
+
+    def meet(self, state: DataFrame, column: str) -> DataFrame:
+        """Like `deliver`, with the receiver's own value of a column as ``receiver`` in every row.
+
+        A hub's messages are dealt out over its lanes, each with a copy of its own row. So the
+        edges must run both ways, and own rows must not be counted or summed.
+        """
+        inbox, lane = self.deliver(state), ["name"]
+        if self._hubs:
+            lanes = _lane_count("name", self._hubs)
+            every, one = F.sequence(F.lit(0), lanes - 1), F.array(F.pmod(F.hash("src"), lanes))
+            inbox = inbox.withColumn("lane", F.explode(F.when(F.col("own"), every).otherwise(one)))
+            lane.append("lane")
+        return inbox.withColumn("receiver", own_value(column).over(Window.partitionBy(*lane)))
+
+    def along(self, condition: Column) -> Network:
+        """The same vertices, with messages passing only along the edges that meet a condition."""
+        return replace(self, _routes=self._routes.where(F.col("own") | condition))
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store the outcome of a loop, and return it in the session that the edges came from."""
+        return materialize(rows, reader=self.edges.sparkSession)
 
 
 @contextmanager
 def network(
-    edges: DataFrame, vertices: DataFrame | None = None, load: int = 1
+    edges: DataFrame,
+    names: DataFrame | None = None,
+    *,
+    load: int = 1,
+    shares_of: str | None = None,
+    period: str | None = None,
 ) -> Iterator[Network]:
     """Lay out directed edges (``src``, ``dst``, any others) for the length of a block.
 
-    ``vertices`` has one row per ``name``; by default these are the ends of the edges. ``load`` is
-    about how many plain rows' worth of work each edge will carry per step. Results that are used
-    after the block should be checkpointed inside it.
+    ``names`` lists the vertices as ``name``; by default these are the ends of the edges. ``load``
+    is about how many plain rows' worth of work each edge will carry per step. With ``shares_of``,
+    each edge also has its ``share`` of its sender's total in that column. With ``period``, the
+    edges are filed by that column and not cached, for steps that each read a single period.
     """
-    edges, seen = checkpoint_and_measure(edges, rows=F.count("*"))
-    vertices = checkpoint(degrees(edges).select("name") if vertices is None else vertices)
-    tasks = _task_count(seen["rows"] * load, edges.sparkSession.sparkContext.defaultParallelism)
-    lanes = _lanes_per_sender(edges, seen["rows"], tasks)
-    loops = vertices.select(F.col("name").alias("src"), F.col("name").alias("dst"))
-    routes = (
-        edges.withColumn("own", F.lit(False))
-        .unionByName(loops.withColumn("own", F.lit(True)), allowMissingColumns=True)
-        .withColumn("lane", F.pmod(F.hash("dst"), lanes))
-        .repartition(tasks, "src", "lane")
-        .sortWithinPartitions("src", "lane")
-    )
-    with cached(routes):
-        yield Network(edges, vertices, routes, lanes)
+    spark = edges.sparkSession
+    path = scratch_path(spark, "edges")
+    save = partial(write_table, path=path, partition_by=[period] if period else [])
+    edges, seen = measured(save, edges, rows=F.count("*"))
+    tasks = _task_count(seen["rows"] * load, spark.sparkContext.defaultParallelism)
+    session = loop_session(spark, tasks)
+
+    # A hub has more than a lane's share of all edges, so there are fewer hubs to collect than
+    # lanes, however large the graph is.
+    lane_size = max(1, seen["rows"] // (tasks * _LANES_PER_TASK if tasks > 1 else 1))
+    hub = F.when(F.col("degree") > lane_size, F.struct("name", "degree"))
+    save = partial(materialize, reader=session)
+    vertices, seen = measured(save, _vertices(edges, names, shares_of), hubs=F.collect_list(hub))
+    hubs = {name: ceil(degree / lane_size) for name, degree in seen["hubs"]}
+
+    routes = _routes(read_back(session, path, edges.schema), vertices, hubs, tasks)
+    if shares_of:
+        routes = _with_senders(routes, vertices.select("name", "total"), hubs)
+        routes = routes.withColumn("share", F.col(shares_of) / F.col("total")).drop("total")
+    with nullcontext() if period else cached(routes):
+        yield Network(edges, vertices.select("name", "degree"), routes, hubs)
 
 
 def own_value(column: str) -> Column:
@@ -84,17 +123,39 @@ def _task_count(rows: int, cores: int) -> int:
     return max(1, ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK))
 
 
-def _lanes_per_sender(edges: DataFrame, rows: int, tasks: int) -> Column:
-    """The number of lanes of ``src``.
+def _vertices(edges: DataFrame, names: DataFrame | None, weight: str | None) -> DataFrame:
+    """Each ``name`` with its ``degree`` and the ``total`` weight of its outgoing edges."""
+    sent = edges.select(F.col("src").alias("name"), (F.col(weight) if weight else F.lit(1)))
+    names = edges.select("dst") if names is None else names
+    return (
+        sent.toDF("name", "weight")
+        .unionByName(names.toDF("name"), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.count("weight").alias("degree"), F.sum("weight").alias("total"))
+    )
 
-    A hub has more than a lane's share of all edges, so there are fewer than
-    ``tasks * _LANES_PER_TASK`` of them to collect, however large the graph is.
-    """
-    if tasks == 1:
-        return F.lit(1)
-    needed = F.ceil(F.count("*") / (rows / (tasks * _LANES_PER_TASK))).cast("int")
-    hubs = dict(edges.groupBy("src").agg(needed.alias("lanes")).where("lanes > 1").collect())
+
+def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks: int) -> DataFrame:
+    """The edges and one ``own`` loop per vertex, partitioned and sorted for `_with_senders`."""
+    loops = vertices.select(F.col("name").alias("src"), F.col("name").alias("dst"))
+    routes = edges.withColumn("own", F.lit(False)).unionByName(
+        loops.withColumn("own", F.lit(True)), allowMissingColumns=True
+    )
+    key = ["src"]
+    if hubs:
+        routes = routes.withColumn("lane", F.pmod(F.hash("dst"), _lane_count("src", hubs)))
+        key.append("lane")
+    return routes.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def _with_senders(routes: DataFrame, state: DataFrame, hubs: dict[str, int]) -> DataFrame:
+    senders = state.withColumnRenamed("name", "src")
     if not hubs:
-        return F.lit(1)
+        return routes.join(senders, "src")
+    lanes = F.explode(F.sequence(F.lit(0), _lane_count("src", hubs) - 1))
+    return routes.join(senders.withColumn("lane", lanes), ["src", "lane"])
+
+
+def _lane_count(player: str, hubs: dict[str, int]) -> Column:
     lanes = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))
-    return F.when(F.col("src").isin(*hubs), lanes[F.col("src")]).otherwise(1)
+    return F.when(F.col(player).isin(*hubs), lanes[F.col(player)]).otherwise(1)

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.network import network, own_value, sum_received
 from gamegraph.graph.relations import both_ways, defeats
-from gamegraph.operators.joins import lookup
 from gamegraph.plans.fixed_point import fixed_point
-from gamegraph.plans.loops import repeat, settle
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.loops import chain, settle
 
 RESET = 0.15
 TOLERANCE = 0.05
@@ -28,18 +26,18 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
     edges and loops count; edges to or from an unknown id don't.
     """
     _check_reset(reset)
-    names = graph.vertices.select(F.col("id").alias("name")).dropna().distinct()
+    names = graph.vertices.select("id").dropna()
     sends = F.col("gain") - tolerance > _ROUNDING
     gain = (1 - reset) * sum_received(F.col("gain") * F.col("share"))
     updated = (own_value("value") + gain).alias("value"), gain.alias("gain")
 
-    with network(_shares(graph.links()), names) as net:
+    with network(graph.links(), names, shares_of="games") as net:
 
         def step(state: DataFrame) -> DataFrame:
             return net.deliver(state).where(F.col("own") | sends).groupBy("name").agg(*updated)
 
         start = net.vertices.withColumns({"value": F.lit(reset), "gain": F.lit(reset)})
-        ranks = settle(start, step, active=sends)
+        ranks = net.result(settle(start, step, active=sends).drop("gain"))
     return _scaled_to_mean_one(ranks).toDF("id", "pagerank")
 
 
@@ -50,20 +48,20 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
     is left out of the iteration and restored by making the prestige average 1.
     """
     _check_reset(reset)
-    edges = checkpoint(defeats(games))
     updated = reset + (1 - reset) * sum_received(F.col("value") * F.col("share"))
 
-    with network(_shares(edges)) as net:
+    with network(defeats(games), shares_of="games") as net:
 
         def step(state: DataFrame) -> DataFrame:
             return net.deliver(state).groupBy("name").agg(updated.alias("value"))
 
         start = net.vertices.withColumn("value", F.lit(1.0))
-        ranks = fixed_point(start, lambda state: repeat(state, step, _STEPS_PER_PASS), tolerance)
+        steps = [step] * _STEPS_PER_PASS
+        ranks = net.result(fixed_point(start, lambda state: chain(state, steps), tolerance))
 
     lost = F.col("forward").cast("int")
     records = (
-        both_ways(edges)
+        both_ways(net.edges)
         .groupBy(F.col("src").alias("name"))
         .agg(
             F.sum(F.col("games") * (1 - lost)).alias("wins"),
@@ -73,13 +71,6 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
     return records.join(_scaled_to_mean_one(ranks).toDF("name", "prestige"), "name")
 
 
-def _shares(links: DataFrame) -> DataFrame:
-    """Each link's ``share`` of the games that leave its source."""
-    totals = links.groupBy("src").agg(F.sum("games").alias("total"))
-    share = (F.col("games") / F.col("total")).alias("share")
-    return lookup(links, totals, "src").select("src", "dst", share)
-
-
 def _scaled_to_mean_one(ranks: DataFrame) -> DataFrame:
     return ranks.select("name", F.col("value") / ranks.select(F.avg("value")).scalar())
 

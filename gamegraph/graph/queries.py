@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.functions.games import flattened
-from gamegraph.graph import cohesion, components, distances, model, pagerank, triads
+from gamegraph.graph import betweenness, cohesion, components, distances, model, pagerank, triads
 from gamegraph.plans.scratch import scratch_path
 from gamegraph.sources.tables import load, write_table
 
@@ -87,4 +87,4 @@ def approx_player_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how much each player bridges otherwise distant circles."""
-    return distances.approx_betweenness(load(spark, data_dir, "games"))
+    return betweenness.approx_betweenness(load(spark, data_dir, "games"))

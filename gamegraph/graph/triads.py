@@ -9,7 +9,7 @@ from gamegraph.graph.relations import both_ways, degrees, opponent_pairs, with_e
 from gamegraph.operators.games import both_views, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 
 def triangles(pairs: DataFrame, weight: str) -> DataFrame:
@@ -23,9 +23,8 @@ def triangles(pairs: DataFrame, weight: str) -> DataFrame:
     ascends = F.struct("src_opponents", "src") < F.struct("dst_opponents", "dst")
     signed = F.when(F.col("forward"), F.col(weight)).otherwise(-F.col(weight))
     upward = both_ways(pairs).transform(with_end_values, degrees(pairs)).where(ascends)
-    lists = checkpoint(
-        upward.groupBy("src").agg(F.map_from_entries(F.collect_list(F.struct("dst", signed))))
-    )
+    above = F.map_from_entries(F.collect_list(F.struct("dst", signed)))
+    lists = materialize(upward.groupBy("src").agg(above.alias("above")))
     from_a = lists.toDF("a", "above_a").select("*", F.explode("above_a").alias("b", "ab"))
     closing = F.array_intersect(F.map_keys("above_a"), F.map_keys("above_b"))
     found = lookup(from_a, lists.toDF("b", "above_b"), "b").withColumn("c", F.explode(closing))
@@ -35,7 +34,7 @@ def triangles(pairs: DataFrame, weight: str) -> DataFrame:
 
 def clustering(games: DataFrame) -> DataFrame:
     """Each player's ``opponents``, ``triangles`` among them and ``clustering`` coefficient."""
-    pairs = checkpoint(opponent_pairs(games))
+    pairs = materialize(opponent_pairs(games))
     corners = triangles(pairs, "games").select(F.explode(F.array("a", "b", "c")).alias("name"))
     counts = corners.groupBy("name").agg(F.count("*").alias("triangles"))
     possible = F.col("opponents") * (F.col("opponents") - 1.0) / 2
@@ -53,7 +52,7 @@ def win_cycles(games: DataFrame) -> DataFrame:
     margins = views.groupBy(F.col("name").alias("src"), F.col("opponent").alias("dst")).agg(
         F.sum((F.col("points") * 2 - 1).cast("long")).alias("margin")
     )
-    found = triangles(checkpoint(margins.where("margin != 0")), "margin")
+    found = triangles(materialize(margins.where("margin != 0")), "margin")
     ab, bc, ca = F.col("ab"), F.col("bc"), F.col("ca")
     cycle = F.when(F.least(ab, bc, ca) > 0, _from_smallest(["a", "b", "c"], [ab, bc, ca])).when(
         F.greatest(ab, bc, ca) < 0, _from_smallest(["a", "c", "b"], [-ca, -bc, -ab])
@@ -68,7 +67,7 @@ def suggest_opponents(games: DataFrame, places: int = 5, exhibition_above: int =
     nothing about closeness and it is not counted as shared. It still gives and gets suggestions.
     The work is therefore at most ``exhibition_above`` steps per edge.
     """
-    links = checkpoint(both_ways(opponent_pairs(games)).select("src", "dst"))
+    links = materialize(both_ways(opponent_pairs(games)).select("src", "dst"))
     exhibitions = links.groupBy("src").count().where(F.col("count") > exhibition_above)
     circles = (
         lookup(links, exhibitions, "src", "left_anti")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network
 from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.plans.loops import repeat
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.loops import chain
 from gamegraph.plans.shaping import computed_once
 
 
@@ -37,9 +36,9 @@ def embed_players(
             inbox = net.deliver(state).withColumn("weight", weight)
             return _normalised(inbox.groupBy("name").agg(*summed))
 
-        start = net.edges.groupBy(F.col("src").alias("name")).agg(F.count("*").alias("opponents"))
-        smoothed = repeat(_normalised(start.withColumn("sum", corner)), smooth, steps)
-        return checkpoint(smoothed.select("name", "opponents", "embedding"))
+        start = net.vertices.withColumnRenamed("degree", "opponents").withColumn("sum", corner)
+        smoothed = chain(_normalised(start), [smooth] * steps)
+        return net.result(smoothed.select("name", "opponents", "embedding"))
 
 
 def _normalised(state: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from gamegraph.functions import games as game
 from gamegraph.functions import pgn
 from gamegraph.models.logistic import fit_probabilities
 from gamegraph.operators.games import appearances, current_profiles
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 from gamegraph.plans.shaping import side_by_side
 from gamegraph.schemas import CLOSED_FOR_CHEATING
 
@@ -33,7 +33,7 @@ def risk_scores(games: DataFrame, players: DataFrame, folds: int = 5) -> DataFra
     closed = (F.col("status") == CLOSED_FOR_CHEATING).alias("closed")
     evidence = _result_evidence(games).join(_clock_evidence(games), "name", "left").fillna(0.0)
     features = evidence.drop("name").columns
-    examples = checkpoint(
+    examples = materialize(
         evidence.join(current_profiles(players).select("name", closed), "name", "left")
     )
     fold = F.pmod(F.xxhash64("name"), F.lit(folds))

@@ -18,7 +18,7 @@ from gamegraph.models.logistic import fit_probabilities
 from gamegraph.operators.games import both_views, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.plans.fixed_point import fixed_point
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 OUTCOMES = ("white", "draw", "black")
 
@@ -39,7 +39,7 @@ def strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
         .groupBy(F.col("opponent").alias("src"), F.col("name").alias("dst"))
         .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
     )
-    lead = F.col("strength") - F.col("value")
+    lead = F.col("receiver") - F.col("value")
     edge = F.tanh(lead / 2) / 2
     gradient = sum_received(F.col("points") - F.col("games") * (0.5 + edge)) - own_value("value")
     curvature = 1 + sum_received(F.col("games") * F.coalesce(F.try_divide(edge, lead), F.lit(0.25)))
@@ -48,10 +48,10 @@ def strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     with network(meetings) as net:
 
         def improve(current: DataFrame) -> DataFrame:
-            faced = lookup(net.deliver(current), current.toDF("name", "strength"), "name")
-            return faced.groupBy("name").agg(moved)
+            return net.meet(current, "value").groupBy("name").agg(moved)
 
-        fitted = fixed_point(net.vertices.withColumn("value", F.lit(0.0)), improve, tolerance)
+        start = net.vertices.withColumn("value", F.lit(0.0))
+        fitted = net.result(fixed_point(start, improve, tolerance))
 
     records = net.edges.groupBy(F.col("dst").alias("name")).agg(
         F.sum("games").alias("games"), F.sum("points").alias("points")
@@ -77,8 +77,8 @@ def predict_results(games: DataFrame, training_end: datetime = TRAINING_END) ->
     expected = expected_points(F.col("white_rating") - F.col("black_rating"))
     surprise = F.when(F.col("training"), F.col("white_points") - expected)
     features = _features()
-    examples = checkpoint(
-        _with_track_records(checkpoint(described.withColumn("surprise", surprise)))
+    examples = materialize(
+        _with_track_records(materialize(described.withColumn("surprise", surprise)))
         .withColumns(features)
         .select("game_seq", "training", "white_points", *features)
     )

@@ -16,7 +16,7 @@ from gamegraph.operators.games import appearances
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
 from gamegraph.operators.sliced import grand_total_before
-from gamegraph.plans.scratch import checkpoint, checkpoint_and_measure
+from gamegraph.plans.scratch import materialize, measured
 
 _OWN_DIMENSIONS = 255
 
@@ -28,19 +28,19 @@ def cluster_styles(
     games: DataFrame, styles: int = 6, min_games: int = 10, seed: int = 0
 ) -> DataFrame:
     """Each regular player's ``cluster`` by their mix of openings, and ``distance`` to its mean."""
-    counts = checkpoint(
+    counts = materialize(
         appearances(games, opening_root().alias("root"))
         .where("name IS NOT NULL AND root != ''")
         .groupBy("name", "root")
         .count()
     )
-    mixes = checkpoint(_with_shares(counts).where(F.col("games") >= min_games))
+    mixes = materialize(_with_shares(counts).where(F.col("games") >= min_games))
     members = _assign_clusters(mixes, styles, seed)
     placed = lookup(mixes, members, "name")
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     sums = placed.groupBy("cluster", "root").agg(F.sum("share").alias("total"))
-    means = checkpoint(
+    means = materialize(
         lookup(sums, sizes, "cluster").withColumn("mean", F.col("total") / F.col("size"))
     )
     share, mean = F.col("share"), F.col("mean")
@@ -68,7 +68,7 @@ def recommend_openings(
     are looked at, never every pair of a player and a family.
     """
     earlier = games.where(F.col("ended_at") < utc.instant(training_end))
-    played = checkpoint(
+    played = materialize(
         appearances(earlier, opening_family().alias("family"))
         .where("name IS NOT NULL AND family != ''")
         .groupBy("name", "family")
@@ -108,7 +108,7 @@ def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
         F.sequence(F.lit(0), F.lit(len(common)).cast("long")),
         lambda i: F.coalesce(F.try_element_at("shares", i), F.lit(0.0)),
     )
-    vectors = checkpoint(
+    vectors = materialize(
         mixes.groupBy("name", slot)
         .agg(F.sum("share").alias("share"))
         .groupBy("name")
@@ -117,7 +117,7 @@ def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
         .sortWithinPartitions("name")
     )
     model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(vectors)
-    return checkpoint(model.transform(vectors).select("name", "cluster"))
+    return materialize(model.transform(vectors).select("name", "cluster"))
 
 
 def _style_rankings(played: DataFrame, members: DataFrame, styles: int) -> DataFrame:
@@ -129,7 +129,8 @@ def _style_rankings(played: DataFrame, members: DataFrame, styles: int) -> DataF
         / (sizes.get(style, 0) + _AVERAGE_PLAYERS)
         for style in range(styles)
     ]
-    families, seen = checkpoint_and_measure(
+    families, seen = measured(
+        materialize,
         played.groupBy("family").agg(F.array(*scores).alias("scores")), families=F.count("*")
     )
     scored = families.select("family", F.posexplode("scores").alias("cluster", "score"))

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -73,7 +73,7 @@ class SlicedWindow:
         Besides the keys and the value it has ``run``, from 1 per key, ``length``, and the order
         columns of its first row and of the next run's as the structs ``start`` and ``next_start``.
         """
-        pieces = checkpoint(self._runs_within_slices(rows, value))
+        pieces = materialize(self._runs_within_slices(rows, value))
         joined = pieces.join(self._seams(pieces, value), self._slice_keys)
         run = (F.col("_runs_before") + F.col("_piece")).alias("run")
         return joined.groupBy(*self.keys, run, value).agg(
@@ -132,7 +132,7 @@ def grand_total_before(
     The slices are the partitions of a range shuffle, so they are balanced whatever the data. The
     checkpoint pins their borders. One number per partition is collected.
     """
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     totals = dict(ranged.groupBy(_SLICE).agg(F.sum(value)).collect())
     offsets = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
     carried = F.lit(list(offsets)).cast("array<bigint>")[F.col(_SLICE)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.plans.loops import Step
-from gamegraph.plans.scratch import checkpoint_and_measure
+from gamegraph.plans.scratch import materialize, measured
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def fixed_point(
     for passes in range(1, max_passes + 1):
         improved = improve(state.select("name", F.col("guess").alias("value")))
         state = state.join(improved, "name").select("name", *remembered)
-        state, seen = checkpoint_and_measure(state, **measures)
+        state, seen = measured(materialize, state, **measures)
         log.debug("pass %s changed the values by up to %s", passes, seen["change"])
         if (seen["change"] or 0.0) <= tolerance:
             return state.select("name", (guesses[0] + residuals[0]).alias("value"))

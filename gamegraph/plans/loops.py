@@ -1,24 +1,48 @@
-"""Repeat a DataFrame transformation until its result stops changing."""
+"""Repeat a DataFrame transformation, a given number of times or until nothing changes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamegraph.plans.scratch import checkpoint_and_measure
+from gamegraph.plans.scratch import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
+# All steps of a loop have one shape, on data that was sized and balanced beforehand. So they are
+# planned once, run as one job per checkpoint, and share their compiled code.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+_STEPS_PER_CHECKPOINT = 6
 
-def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
-    """Chain a step onto the plan a number of times, without running anything."""
-    for _ in range(times):
+
+def loop_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A sibling session for loops of ``tasks`` tasks per stage. ``spark`` keeps its settings."""
+    session = _sibling(spark, tasks)
+    wanted = {**spark.conf.getAll, **_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
+    for key, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def chain(state: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply steps in turn. Long chains are checkpointed on the way; the end is left unevaluated.
+
+    A step should read the state only once, or the plan doubles each time.
+    """
+    for done, step in enumerate(steps):
+        if done and done % _STEPS_PER_CHECKPOINT == 0:
+            state = checkpoint(state)
         state = step(state)
     return state
 
@@ -27,11 +51,17 @@ def settle(state: DataFrame, step: Step, active: Column, stride: int = 4) -> Dat
     """Apply a step until no row is ``active``, however long that takes.
 
     The state is checkpointed and tested after every ``stride`` steps, so a step must leave a
-    settled state as it is. It should read the state only once, or the plan doubles each time.
+    settled state as it is.
     """
     for steps in count(stride, stride):
-        state, seen = checkpoint_and_measure(repeat(state, step, stride), active=F.count_if(active))
+        state, seen = measured(checkpoint, chain(state, [step] * stride), active=F.count_if(active))
         log.debug("%s rows are active after %s steps", seen["active"], steps)
         if not seen["active"]:
             break
     return state
+
+
+@lru_cache(maxsize=8)
+def _sibling(spark: SparkSession, tasks: int) -> SparkSession:
+    """One session per size, as compiled code is kept per session."""
+    return spark.newSession()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ from gamegraph.sources.tables import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_run_folders_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,47 +27,51 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gamegraph-")
+        folder = files.make_temporary_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str = "rows") -> str:
     """An unused path in this application's own scratch folder, which goes when it ends."""
-    root = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _run_folders:
-        _run_folders[owner] = files.make_temporary_folder(spark, root)
+    with _run_folders_lock:
+        root = shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, root)
+        if owner not in _run_folders:
+            _run_folders[owner] = files.make_temporary_folder(spark, root)
     return f"{_run_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows to a scratch Parquet table, for several readers that each need a part of it."""
-    return write_table(rows, scratch_path(rows.sparkSession, label), partition_by)
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Write rows to a scratch Parquet table, and return it as seen by the session ``reader``.
+
+    Later steps read only the columns they need, and Spark plans their joins from its true size.
+    """
+    return write_table(rows, scratch_path(rows.sparkSession), partition_by, reader)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows into a reliable checkpoint, and forget their lineage and estimated size.
+    """Compute rows into a reliable checkpoint, which unlike a table keeps their partitioning.
 
-    Spark multiplies size estimates at each join and carries them across checkpoints, so in a loop
-    they soon have millions of digits. Without one, joins are planned from measured sizes.
+    It also keeps their estimated size, which Spark multiplies at each join. A loop that joins its
+    state with itself would square that estimate in each pass, and must `materialize` instead.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    saved = rows.checkpoint()._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(saved.rdd(), saved.schema()), spark)
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def checkpoint_and_measure(
-    rows: DataFrame, /, **measures: Column
+def measured(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """A `checkpoint` of the rows, and aggregates over them taken in the same pass."""
+    """Save rows, as with `materialize` or `checkpoint`, and aggregate them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return save(rows.observe(observation, *named)), observation.get
 
 
 @contextmanager

@@ -104,7 +104,7 @@ def report_on_files(
     """
     parsed = PropertyGraph.of(read_games(spark, games_path), read_profiles(spark, profiles_path))
     edges = parsed.edges.select("src", "dst", "w_result", "b_result", "eco")
-    copies = partial(materialize, parsed.vertices, "vertices"), partial(materialize, edges, "edges")
+    copies = partial(materialize, parsed.vertices), partial(materialize, edges)
     write_reports(PropertyGraph(*side_by_side(spark, copies)), output, single_file=single_file)
 
 

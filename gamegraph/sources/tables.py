@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gamegraph.schemas import TABLES
 from gamegraph.sources.files import escape_glob
@@ -38,7 +39,21 @@ def stream_table(
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    reader: SparkSession | None = None,
+) -> DataFrame:
+    """Write rows as a Parquet table in place of any earlier one, and return it as stored.
+
+    The table is read by the session ``reader``, by default the one that wrote it.
+    """
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    return read_back(reader or rows.sparkSession, path, rows.schema)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A written table with its columns in their first order, however it was partitioned."""
+    stored = spark.read.schema(schema).parquet(escape_glob(path))
+    return stored if stored.columns == schema.names else stored.select(*schema.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.functions import games as game
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 
 
 def integrity_problems(games: DataFrame, players: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def integrity_problems(games: DataFrame, players: DataFrame) -> DataFrame:
     """
     white, black = game.name("white"), game.name("black")
     involved = F.explode(F.array_distinct(F.array(white, black))).alias("name")
-    played = checkpoint(
+    played = materialize(
         games.select(involved, (white == black).alias("loop"))
         .dropna(subset="name")
         .groupBy("name")

@@ -42,7 +42,7 @@ def _apply(
     """Set invalid lines aside next to the table, merge the rest, and return the new table."""
     label = delivery_label(lines)
     if not table.has(label):
-        judged = materialize(judge_lines(lines, schema), "delivery")
+        judged = materialize(judge_lines(lines, schema))
         quarantine = VersionedTable(table.spark, f"{table.path}_quarantine", REJECTED_SCHEMA)
         quarantine.append(rejected(judged, schema), label)
         table.replace(merge(table.read() if table.exists() else initial, accepted(judged)), label)

@@ -11,7 +11,7 @@ from gamegraph.operators.games import appearances
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.operators.sliced import SlicedWindow
-from gamegraph.plans.scratch import checkpoint
+from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
 
 CURRENT_SCHEMA = f"{PROFILE_COLUMNS}, action string"
@@ -76,7 +76,7 @@ def at_game_time(games: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max_by("known", "known.update_seq").alias("known"))
     )
     timeline = SlicedWindow(["name"], ["ended_at"], utc.period("ended_at", utc.DAY))
-    answers = checkpoint(timeline.fill_forward(moments, "known").dropna(subset="known"))
+    answers = materialize(timeline.fill_forward(moments, "known").dropna(subset="known"))
 
     found = games.select("game_seq", "ended_at", *[game.name(s).alias(s) for s in game.SIDES])
     for side in game.SIDES:

@@ -55,7 +55,7 @@ def announce_players(games: DataFrame, players: DataFrame, target: Target) -> St
     """Append each exact username, with its profile, in the batch that first shows it."""
     seen = seen_players(games.sparkSession, target.output)
     fields = "player_id", "title", "joined"
-    profiles = materialize(current_profiles(players).select("name", *fields), "profiles")
+    profiles = materialize(current_profiles(players).select("name", *fields))
 
     def write(usernames: DataFrame, label: str) -> None:
         seen.append(with_profiles(usernames, profiles, *fields), label)

@@ -119,7 +119,7 @@ def filter_by_country(
     """Append the games that the country report asks for, going by each player's latest profile."""
     matches = country_games(games.sparkSession, target.output)
     countries = current_profiles(players).select("name", "country_code").toDF("id", "country")
-    vertices = materialize(countries, "countries")
+    vertices = materialize(countries)
 
     def write(edges: DataFrame, label: str) -> None:
         graph = PropertyGraph(vertices, edges)
