@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamegraph.analytics.lines import all_moves, explore
 from gamegraph.analytics.outcomes import white_record
 from gamegraph.functions import games as game
-from gamegraph.functions import pgn, utc
+from gamegraph.functions import utc
 from gamegraph.functions.text import opening_family
 from gamegraph.operators.games import appearances, both_views, first_copies, scored_games
-from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
-from gamegraph.plans.scratch import materialize, measured
-
-_FIRST_STRETCH = 8
+from gamegraph.plans.scratch import materialize
 
 
 def scores(games: DataFrame) -> DataFrame:
@@ -75,55 +71,13 @@ def repertoires(games: DataFrame, places: int = 3) -> DataFrame:
 
 
 def tree(games: DataFrame, min_games: int = 5) -> DataFrame:
-    """Every ``line`` of play, of any ``depth``, that begins at least ``min_games`` distinct games."""
-    outcomes = [game.won(side).alias(side) for side in game.SIDES]
-    played = first_copies(games, pgn.plies().alias("plies"), *outcomes).drop("game_seq")
+    """Every ``line`` of play, of any ``depth``, that begins ``min_games`` or more distinct games."""
+    played = first_copies(games, all_moves(), *[game.won(side).alias(side) for side in game.SIDES])
     wins = [F.count_if(side).alias(f"{side}_wins") for side in game.SIDES]
-    stretches = common_lines(played, min_games, *wins)
-    return reduce(DataFrame.union, [stretch.lines for stretch in stretches])
-
-
-class Stretch(NamedTuple):
-    """The common ``lines`` within a range of depths, and the ``games`` that were searched."""
-
-    first_depth: int
-    last_depth: int
-    games: DataFrame
-    lines: DataFrame
-
 
-def line_of(depth: Column | int) -> Column:
-    """The first ``depth`` of a game's ``plies``, joined by spaces."""
-    return F.array_join(F.slice("plies", 1, depth), " ")
+    def common_lines(beginnings: DataFrame) -> DataFrame:
+        lines = beginnings.groupBy("line", "depth").agg(F.count("*").alias("games"), *wins)
+        return lines.where(F.col("games") >= min_games).withColumn("follow", F.lit(True))
 
-
-def beginnings(games: DataFrame, first_depth: int, last_depth: int) -> DataFrame:
-    """One row per game and ``depth`` in the range that it lasts to, with that ``line``."""
-    depths = F.sequence(F.lit(first_depth), F.least(F.lit(last_depth), F.array_size("plies")))
-    deep = games.where(F.array_size("plies") >= first_depth).withColumn("depth", F.explode(depths))
-    return deep.withColumn("line", line_of(F.col("depth")))
-
-
-def common_lines(
-    games: DataFrame, min_games: int, *aggregates: Column, counted: Column | None = None
-) -> Iterator[Stretch]:
-    """Find the lines that begin the ``plies`` of at least ``min_games`` (``counted``) games.
-
-    Depths are searched without limit, in stretches of doubling length. A line is never more common
-    than its own beginning, so only games that are still on a common line go on to the next
-    stretch, and the unique later moves of almost all games are never expanded.
-    """
-    support = (F.count("*") if counted is None else F.count_if(counted)).alias("games")
-    first_depth, last_depth = 1, _FIRST_STRETCH
-    while True:
-        games = materialize(games)
-        lines = beginnings(games, first_depth, last_depth).groupBy("line", "depth")
-        common = lines.agg(support, *aggregates).where(F.col("games") >= min_games)
-        common, seen = measured(materialize, common, deepest=F.max("depth"))
-        yield Stretch(first_depth, last_depth, games, common)
-        if seen["deepest"] != last_depth:
-            return
-        longer = games.where(F.array_size("plies") > last_depth)
-        on_line = lookup(longer.withColumn("line", line_of(last_depth)), common, "line", "left_semi")
-        games = on_line.drop("line")
-        first_depth, last_depth = last_depth + 1, 2 * last_depth
+    stretches = explore(played.drop("game_seq"), common_lines)
+    return reduce(DataFrame.union, [stretch.lines for stretch in stretches])

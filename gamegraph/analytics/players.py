@@ -73,9 +73,9 @@ def country_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
 
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each player's longest run of wins, the game that began it, and their current run."""
-    dated = scored_games(games, "ended_at", once=True).dropna(subset="ended_at")
+    dated = materialize(scored_games(games, "ended_at", once=True).dropna(subset="ended_at"))
     results = both_views(dated, "ended_at", "game_seq").withColumn("won", F.col("points") == 1)
-    timeline = SlicedWindow(["name"], ["ended_at", "game_seq"], utc.period("ended_at", utc.DAY))
+    timeline = SlicedWindow(["name"], ["ended_at", "game_seq"])
     streak = F.when(F.col("won"), F.col("length")).otherwise(0)
     longest_then_earliest = F.when(F.col("won"), F.struct("length", -F.col("run")))
     return (

@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.analytics.openings import line_of
-from gamegraph.functions import board, pgn
+from gamegraph.analytics.lines import all_moves, line_of
+from gamegraph.functions import board
 from gamegraph.operators.games import first_copies
 
 _REMEMBERED_MOVES = 100_000
@@ -23,8 +23,9 @@ def replay(games: DataFrame) -> DataFrame:
     A game is replayed to its end, or up to its first move that isn't legal: from there on the
     board is unknown.
     """
-    played = first_copies(games.dropna(subset="pgn"), pgn.plies().alias("plies"))
-    reached = played.select("*", F.posexplode(_positions(F.col("plies"))).alias("index", "position"))
+    played = first_copies(games.dropna(subset="pgn"), all_moves())
+    positions = F.posexplode_outer(_positions(F.col("moves"))).alias("index", "position")
+    reached = played.select("*", positions).dropna(subset="index")
     ply = F.col("index") + 1
     return reached.select("game_seq", ply.alias("ply"), line_of(ply).alias("line"), "position")
 
@@ -49,7 +50,7 @@ def transpositions(games: DataFrame) -> DataFrame:
     )
 
 
-def _positions(plies: Column) -> Column:
+def _positions(moves: Column) -> Column:
     # The rules travel with the function, so executors needn't have this package installed.
     cloudpickle.register_pickle_by_value(board)
     initial = board.Position()
@@ -61,9 +62,9 @@ def _positions(plies: Column) -> Column:
             after = position.play(move)
             return after and (after, after.fen())
 
-        def walk(moves):
+        def walk(line):
             position, fens = initial, []
-            for move in moves:
+            for move in line.split(" "):
                 if not (step := advance(position, move)):
                     break
                 position, fen = step
@@ -73,4 +74,4 @@ def _positions(plies: Column) -> Column:
         for batch in batches:
             yield batch.map(walk)
 
-    return positions(plies)
+    return positions(moves)

@@ -11,22 +11,22 @@ from gamegraph.sources.tables import load, write_table
 
 def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's header as typed columns."""
-    return texts.headers(load(spark, data_dir, "games"))
+    return texts.headers(load(spark, data_dir, "games", parsed=True))
 
 
 def game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single move of every game, with the mover's clock."""
-    return texts.moves(load(spark, data_dir, "games"), "game_seq")
+    return texts.moves(load(spark, data_dir, "games", parsed=True), "game_seq")
 
 
 def result_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games whose results, Result tag and move text disagree."""
-    return texts.result_mismatches(load(spark, data_dir, "games"))
+    return texts.result_mismatches(load(spark, data_dir, "games", parsed=True))
 
 
 def time_trouble_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often players run short of time under each time control, and how that ends."""
-    return texts.time_trouble(load(spark, data_dir, "games"))
+    return texts.time_trouble(load(spark, data_dir, "games", parsed=True))
 
 
 def opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """An opening explorer: every line that begins at least five games, with its outcomes."""
-    return openings.tree(load(spark, data_dir, "games"))
+    return openings.tree(load(spark, data_dir, "games", parsed=True))
 
 
 def opening_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def player_repertoire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_transpositions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board positions that different move orders reach."""
-    return positions.transpositions(load(spark, data_dir, "games"))
+    return positions.transpositions(load(spark, data_dir, "games", parsed=True))
 
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series of each player's recorded rating."""
-    return ratings.monthly_series(load(spark, data_dir, "games"))
+    return ratings.monthly_series(load(spark, data_dir, "games", parsed=True))
 
 
 def monthly_elo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate spread of ratings under each time control."""
-    return sketches.rating_quantiles(load(spark, data_dir, "games"))
+    return sketches.rating_quantiles(load(spark, data_dir, "games", parsed=True))
 
 
 def approx_frequent_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-move sequences that are played most, anywhere in a game."""
-    return sketches.frequent_sequences(load(spark, data_dir, "games"))
+    return sketches.frequent_sequences(load(spark, data_dir, "games", parsed=True))
 
 
 def approx_active_players(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize
+from gamegraph.plans.shaping import side_by_side
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources import files
 from gamegraph.sources.json_lines import decode_lines, read_lines, write_records
@@ -44,18 +46,22 @@ def ingest(
     the path to each, and how many ``new_profiles`` it brought.
     """
     fetches = Fetches.of(payloads).stored()
-    _set_failures_aside(fetches, rejects_path)
     visits = materialize(walk.group_visits(fetches, max_games))
-
     games = walk.visited_games(fetches, visits)
-    handled = write_records(games.orderBy("crawl_pos"), GAME, games_path, "overwrite")
-    log.info("handled %s games, now in %s", handled, games_path)
 
-    profiles = materialize(_first_seen_profiles(fetches, visits))
-    white_first = profiles.orderBy("crawl_pos", F.col("side") != "white")
-    written = write_records(white_first, PROFILE, profiles_path, "overwrite")
-    log.info("wrote %s first-seen profiles to %s", written, profiles_path)
+    def write_games() -> None:
+        handled = write_records(games.orderBy("crawl_pos"), GAME, games_path, "overwrite")
+        log.info("handled %s games, now in %s", handled, games_path)
+
+    def write_profiles() -> DataFrame:
+        found = materialize(_first_seen_profiles(fetches, visits))
+        white_first = found.orderBy("crawl_pos", F.col("side") != "white")
+        written = write_records(white_first, PROFILE, profiles_path, "overwrite")
+        log.info("wrote %s first-seen profiles to %s", written, profiles_path)
+        return found
 
+    writes = write_profiles, write_games, partial(_set_failures_aside, fetches, rejects_path)
+    profiles, *_ = side_by_side(payloads.sparkSession, writes)
     brought = profiles.groupBy("crawl_pos").agg(F.count("*").cast("int").alias("new_profiles"))
     return games.join(brought, "crawl_pos", "left").fillna(0, "new_profiles")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,16 @@ TOURNAMENT = "tournament"
 ROUND = "round"
 GROUP = "group"
 PLAYER_PROFILE = "profile"
+ENTITIES = (TITLED, PLAYER_TOURNAMENTS, TOURNAMENT, ROUND, GROUP, PLAYER_PROFILE)
 
 KEY = ("entity", "entity_key")
 
 _FAILURE = "failure"
+_CONTENT = {
+    "links": "array<string>",
+    "games": f"array<{GAME.simpleString()}>",
+    "profile": PROFILE.simpleString(),
+}
 
 
 def raw_games(body: Column) -> Column:
@@ -32,31 +40,31 @@ def raw_games(body: Column) -> Column:
     return F.try_variant_get(body, "$.games", f"array<{records.raw_type(GAME)}>")
 
 
-def decode(payloads: DataFrame) -> DataFrame:
+def decode(payloads: DataFrame, entities: Collection[str] = ENTITIES) -> DataFrame:
     """Add each body's content: its ``links``, its ``games`` or its ``profile``, by entity.
 
-    A body decodes as a whole or not at all. If it doesn't, the content is null and ``reason`` is
-    ``blank``, ``malformed`` (not one complete JSON value) or ``schema``.
+    A body decodes as a whole or not at all, and only if it is of one of the ``entities``. If it
+    doesn't, the content is null and ``reason`` is ``blank``, ``malformed`` (not one complete JSON
+    value) or ``schema``.
     """
     entity, body = F.col("entity"), F.col("parsed")
-    shaped = payloads.withColumn("parsed", records.parse(F.col("body"))).withColumns(
-        {
-            "lists": _link_lists(entity, body),
-            "raw_games": F.when(entity == GROUP, raw_games(body)),
-            "raw_profile": F.when(entity == PLAYER_PROFILE, records.raw_fields(body, PROFILE)),
-        }
-    )
-    decoded = computed_once(
-        shaped,
-        is_json=body.isNotNull(),
-        links=_links(F.col("lists"), F.col("body")),
-        games=_games(F.col("raw_games")),
-        profile=_profile(F.col("raw_profile")),
-    )
+    raw, content = {}, {name: F.lit(None).cast(kind) for name, kind in _CONTENT.items()}
+    if linking := [name for name in _LINK_LISTS if name in entities]:
+        lists = [F.when(entity == name, _LINK_LISTS[name](body)) for name in linking]
+        raw["raw_links"], content["links"] = F.coalesce(*lists), _links(F.col("raw_links"))
+    if GROUP in entities:
+        raw["raw_games"] = F.when(entity == GROUP, raw_games(body))
+        content["games"] = _games(F.col("raw_games"))
+    if PLAYER_PROFILE in entities:
+        raw["raw_profile"] = F.when(entity == PLAYER_PROFILE, records.raw_fields(body, PROFILE))
+        content["profile"] = _profile(F.col("raw_profile"))
+
+    shaped = payloads.withColumn("parsed", records.parse(F.col("body"))).withColumns(raw)
+    decoded = computed_once(shaped, is_json=body.isNotNull(), **content)
     failed = F.col("links").isNull() & F.col("games").isNull() & F.col("profile").isNull()
     cause = F.when(F.col("is_json"), "schema").when(is_blank(F.col("body")), "blank")
     reason = F.when(failed, cause.otherwise("malformed")).alias("reason")
-    return decoded.select(*payloads.columns, "links", "games", "profile", reason)
+    return decoded.select(*payloads.columns, *content, reason)
 
 
 @dataclass(frozen=True)
@@ -76,7 +84,7 @@ class Fetches:
         if entities:
             payloads = payloads.where(F.col("entity").isin(*entities))
         failed = F.col("reason").isNotNull()
-        decoded = decode(payloads).withColumns(
+        decoded = decode(payloads, entities or ENTITIES).withColumns(
             {
                 "kind": F.when(failed, _FAILURE).otherwise(F.col("entity")),
                 "body": F.when(failed, F.col("body")),
@@ -86,9 +94,9 @@ class Fetches:
         )
         return cls(latest_per_key(decoded, [*KEY, "slot"], "fetch_id").drop("slot"))
 
-    def without_content(self) -> Fetches:
-        """The same fetches without links, games and profiles, for jobs that only ask what failed."""
-        return Fetches(self.rows.drop("links", "games", "profile"))
+    def without(self, *content: str) -> Fetches:
+        """The same fetches without the ``links``, ``games`` or ``profile`` that a job won't read."""
+        return Fetches(self.rows.drop(*content))
 
     def stored(self) -> Fetches:
         """The same fetches, decoded once and filed by kind, for jobs that read them repeatedly."""
@@ -108,29 +116,36 @@ class Fetches:
         return failed.select("fetch_id", *KEY, "fetched_at", "body", "reason")
 
 
-def _link_lists(entity: Column, body: Column) -> Column:
-    """The lists of links that a body must have, by member name and still untyped."""
+def _all_lists(body: Column) -> Column:
+    return F.try_variant_get(body, "$", "map<string, array<variant>>")
 
-    def member(name: str) -> Column:
-        return F.create_map(F.lit(name), F.try_variant_get(body, f"$.{name}", "array<variant>"))
 
-    tournaments = F.try_variant_get(body, "$", "map<string, array<struct<`@id`: variant>>>")
-    return (
-        F.when(entity == TITLED, F.try_variant_get(body, "$", "map<string, array<variant>>"))
-        .when(entity == PLAYER_TOURNAMENTS, F.transform_values(tournaments, lambda _, t: t["@id"]))
-        .when(entity == TOURNAMENT, member("rounds"))
-        .when(entity == ROUND, member("groups"))
-    )
+def _id_lists(body: Column) -> Column:
+    entries = F.try_variant_get(body, "$", "map<string, array<struct<`@id`: variant>>>")
+    return F.transform_values(entries, lambda _, listed: listed["@id"])
 
 
-def _links(lists: Column, text: Column) -> Column:
+def _named_list(name: str, body: Column) -> Column:
+    return F.create_map(F.lit(name), F.try_variant_get(body, f"$.{name}", "array<variant>"))
+
+
+# Per entity, the lists of links that a body must have, by member name and still untyped.
+_LINK_LISTS = {
+    TITLED: _all_lists,
+    PLAYER_TOURNAMENTS: _id_lists,
+    TOURNAMENT: partial(_named_list, "rounds"),
+    ROUND: partial(_named_list, "groups"),
+}
+
+
+def _links(lists: Column) -> Column:
     """The list that is written first, provided that all lists hold only strings."""
 
     def all_strings(links: Column) -> Column:
         return links.isNotNull() & F.forall(links, lambda link: records.fits(link, StringType()))
 
     # A VARIANT keeps its members sorted, so their written order has to come from the text.
-    names = F.when(F.size(lists) > 1, F.json_object_keys(text)).otherwise(F.map_keys(lists))
+    names = F.when(F.size(lists) > 1, F.json_object_keys("body")).otherwise(F.map_keys(lists))
     first = F.try_element_at(lists, F.get(names, 0))
     return F.when(F.forall(F.map_values(lists), all_strings), first.cast("array<string>"))
 

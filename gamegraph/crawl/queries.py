@@ -66,7 +66,7 @@ def player_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tournament_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournaments flattened into their rounds and groups, with the branches that end early."""
-    fetches = _fetches(spark, data_dir, *_TOURNAMENT_LEVELS).stored()
+    fetches = _fetches(spark, data_dir, *_TOURNAMENT_LEVELS).without("games").stored()
     return walk.tournament_groups(fetches, dead_ends=True)
 
 
@@ -82,8 +82,8 @@ def decode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the fetches that don't decode; list why, and whether another made up for it."""
-    rejects = gaps.rejects(_fetches(spark, data_dir).without_content().stored())
-    stored = write_table(rejects, output or scratch_path(spark, "quarantine"))
+    fetches = _fetches(spark, data_dir).without("links", "games", "profile").stored()
+    stored = write_table(gaps.rejects(fetches), output or scratch_path(spark, "quarantine"))
     return stored.select("fetch_id", *payloads.KEY, "reason", "recovered")
 
 

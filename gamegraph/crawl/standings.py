@@ -47,7 +47,7 @@ def standings(fetches: Fetches) -> DataFrame:
 def _with_places(scores: DataFrame) -> DataFrame:
     """Rank the distinct scores rather than the players, so a huge tournament is no single sort."""
     score = [_EVENT, "points", "tiebreak"]
-    best_first = SlicedWindow([_EVENT], [F.desc("tiebreak")], slice_by=-F.col("points"))
+    best_first = SlicedWindow([_EVENT], [-F.col("points"), -F.col("tiebreak")])
     ranked = best_first.total_before(scores.groupBy(*score).count(), "count", "ahead")
     place = (F.col("ahead") + 1).cast("int").alias("place")
     return lookup(scores, ranked, score).select(*scores.columns, place)

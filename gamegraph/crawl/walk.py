@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamegraph.crawl import payloads
 from gamegraph.crawl.payloads import Fetches
 from gamegraph.operators.joins import lookup
-from gamegraph.operators.sliced import grand_total_before
+from gamegraph.operators.sliced import SlicedWindow
 
 # The chess titles whose holders a crawl starts from, in crawl order.
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "CM", "WCM")
@@ -72,13 +72,12 @@ def group_visits(
     )
     entries = lookup(seeds, player_tournaments(fetches), "player")
     paths = lookup(entries, tournament_groups(fetches).where("games > 0"), "tournament_url")
-    visits = grand_total_before(paths, _CRAWL_ORDER, F.col("games"), "games_before")
+    visits = SlicedWindow([], _CRAWL_ORDER).total_before(paths, "games", "games_before")
     kept = F.col("games")
     if max_games is not None:
         kept = F.least(kept, max_games - F.col("games_before"))
-    return visits.select(
-        "title", "listed_username", "tournament_url", "group_url", "games_before", kept.alias("kept")
-    ).where("kept > 0")
+    path = "title", "listed_username", "tournament_url", "group_url"
+    return visits.select(*path, "games_before", kept.alias("kept")).where("kept > 0")
 
 
 def visited_games(fetches: Fetches, visits: DataFrame) -> DataFrame:

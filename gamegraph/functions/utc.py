@@ -55,4 +55,5 @@ def month_number(moment: Column | str) -> Column:
 
 def month_label(number: Column) -> Column:
     """A `month_number` as ``yyyy-MM``."""
-    return F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, F.lit(12)) + 1)
+    year_part, month_part = F.floor(number / 12).cast("string"), (number % 12 + 1).cast("string")
+    return F.concat(F.lpad(year_part, 4, "0"), F.lit("-"), F.lpad(month_part, 2, "0"))

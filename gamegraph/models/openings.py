@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.analytics.openings import Stretch, beginnings, common_lines
-from gamegraph.functions import pgn, utc
+from gamegraph.analytics.lines import all_moves, explore
+from gamegraph.functions import utc
 from gamegraph.functions.text import null_if_empty, opening_family
 from gamegraph.models import TRAINING_END
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.shaping import computed_once
 
 
 def infer_families(
@@ -27,30 +26,43 @@ def infer_families(
     """
     family = null_if_empty(opening_family())
     training = family.isNotNull() & (F.col("ended_at") < utc.instant(training_end))
-    described = computed_once(games, plies=pgn.plies()).select(
-        "game_seq", "plies", family.alias("family"), training.eqNullSafe(True).alias("training")
+    described = games.select(
+        "game_seq", all_moves(), family.alias("family"), training.eqNullSafe(True).alias("training")
     )
-    played = described.where(F.array_size("plies") > 0)
-    stretches = list(common_lines(played, min_games, counted=F.col("training")))
-    played = stretches[0].games
+    stretches = list(explore(described, partial(_labelled_lines, min_games=min_games)))
+    played = stretches[0].games.where("moves != ''")
 
-    guesses = reduce(DataFrame.union, map(_guesses, stretches))
-    deepest = guesses.groupBy("game_seq").agg(F.max_by("guess", "depth").alias("guess"))
-    fallback = played.where("training").groupBy("family").count().select(_commonest()).scalar()
-    predicted = F.coalesce("guess", fallback).alias("predicted")
-    unlabelled = played.where(~F.col("training"))
-    return unlabelled.join(deepest, "game_seq", "left").select("game_seq", "family", predicted)
+    commonest = played.where("training").groupBy("family").count().select(_commonest()).scalar()
+    fallbacks = played.where("NOT training").withColumns({"depth": F.lit(0), "guess": commonest})
+    followed = [
+        lookup(stretch.beginnings.where("NOT training"), stretch.lines, ["line", "depth"])
+        for stretch in stretches
+    ]
+    guesses = [rows.select("game_seq", "family", "depth", "guess") for rows in (fallbacks, *followed)]
+    return (
+        reduce(DataFrame.union, guesses)
+        .groupBy("game_seq", "family")
+        .agg(F.max_by("guess", "depth").alias("predicted"))
+    )
 
 
 def _commonest() -> Column:
     return F.min_by("family", F.struct(-F.col("count"), "family"))
 
 
-def _guesses(stretch: Stretch) -> DataFrame:
-    """For each game to predict, the label of every common line in the stretch that it follows."""
-    begun = beginnings(stretch.games, stretch.first_depth, stretch.last_depth)
-    votes = begun.where("training").groupBy("line", "family").count()
-    labels = votes.groupBy("line").agg(_commonest().alias("guess"))
-    common = labels.join(stretch.lines, "line", "left_semi")
-    followed = lookup(begun.where(~F.col("training")), common, "line")
-    return followed.select("game_seq", "depth", "guess")
+def _labelled_lines(beginnings: DataFrame, min_games: int) -> DataFrame:
+    """Each common line's ``guess``.
+
+    Longer lines can't change it if its games all have one family, or all have the same moves.
+    """
+    text = F.xxhash64("moves")
+    votes = (
+        beginnings.where("training")
+        .groupBy("line", "depth", "family")
+        .agg(F.count("*").alias("count"), F.min(text).alias("low"), F.max(text).alias("high"))
+    )
+    undecided = (F.count("*") > 1) & (F.min("low") != F.max("high"))
+    lines = votes.groupBy("line", "depth").agg(
+        F.sum("count").alias("games"), _commonest().alias("guess"), undecided.alias("follow")
+    )
+    return lines.where(F.col("games") >= min_games).drop("games")

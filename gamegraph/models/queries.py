@@ -20,7 +20,7 @@ def fit_player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missing_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening family that the moves suggest, for later games and those without one."""
-    return openings.infer_families(load(spark, data_dir, "games"))
+    return openings.infer_families(load(spark, data_dir, "games", parsed=True))
 
 
 def recommend_openings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def cluster_player_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_play_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How suspicious each player's games look, learned from accounts closed for cheating."""
-    return fair_play.risk_scores(load(spark, data_dir, "games"), load(spark, data_dir, "players"))
+    games = load(spark, data_dir, "games", parsed=True)
+    return fair_play.risk_scores(games, load(spark, data_dir, "players"))
 
 
 def player_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

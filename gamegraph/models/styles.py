@@ -15,8 +15,8 @@ from gamegraph.models import TRAINING_END
 from gamegraph.operators.games import appearances
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
-from gamegraph.operators.sliced import grand_total_before
-from gamegraph.plans.scratch import materialize, measured
+from gamegraph.operators.sliced import SlicedWindow
+from gamegraph.plans.scratch import materialize
 
 _OWN_DIMENSIONS = 255
 
@@ -129,11 +129,7 @@ def _style_rankings(played: DataFrame, members: DataFrame, styles: int) -> DataF
         / (sizes.get(style, 0) + _AVERAGE_PLAYERS)
         for style in range(styles)
     ]
-    families, seen = measured(
-        materialize,
-        played.groupBy("family").agg(F.array(*scores).alias("scores")), families=F.count("*")
-    )
+    families = played.groupBy("family").agg(F.array(*scores).alias("scores"))
     scored = families.select("family", F.posexplode("scores").alias("cluster", "score"))
-    numbered = grand_total_before(scored, ["cluster", F.desc("score"), "family"], F.lit(1), "ahead")
-    rank = F.col("ahead") - F.col("cluster").cast("long") * seen["families"] + 1
-    return numbered.withColumn("rank", rank)
+    best_first = SlicedWindow(["cluster"], [-F.col("score"), "family"])
+    return best_first.total_before(scored, F.lit(1), "ahead").withColumn("rank", F.col("ahead") + 1)

@@ -1,15 +1,15 @@
 """Ordered computations per key that never bring a key's rows into one task.
 
 A plain window partitioned by player sorts the busiest player's whole history in a single task.
-Here each key's order is cut into slices, such as days. The window runs within each slice, and
-only one summary row per slice goes through a window over the whole key.
+Here a range shuffle first cuts all rows into slices of about equal size, through the middle of a
+key where need be. The window runs within each slice, and only one summary row per slice goes
+through a window over the whole key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,18 +33,17 @@ def _sum_before(value: Column | str, window: WindowSpec) -> Column:
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """Each key's rows in ``order``, cut by ``slice_by``, which never decreases along the order.
+    """Each key's rows in ascending ``order``; without ``keys``, all rows of the table.
 
-    Keys and slices must not be null, and the order must have no ties within a key.
+    Keys must not be null, and the order must have no ties within a key.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice_by: Column
 
-    def total_before(self, rows: DataFrame, value: str, result: str) -> DataFrame:
+    def total_before(self, rows: DataFrame, value: Column | str, result: str) -> DataFrame:
         """Add the sum of ``value`` over the key's earlier rows."""
-        rows = rows.withColumn(_SLICE, self.slice_by)
+        rows = materialize(self._sliced(rows))
         totals = rows.groupBy(*self._slice_keys).agg(F.sum(value).alias("_total"))
         carried = totals.select(
             *self._slice_keys, _sum_before("_total", self._across).alias("_carried")
@@ -55,16 +54,14 @@ class SlicedWindow:
 
     def fill_forward(self, rows: DataFrame, value: str) -> DataFrame:
         """Replace each null ``value`` by the key's last earlier one that is not null."""
-        rows = rows.withColumn(_SLICE, self.slice_by)
+        rows = materialize(self._sliced(rows))
         local = rows.withColumn(value, F.last(value, ignorenulls=True).over(_so_far(self._within)))
-        closing = local.groupBy(*self._slice_keys).agg(
-            F.max_by(value, F.struct(*self.order)).alias("_closing")
-        )
-        carried = closing.select(
-            *self._slice_keys,
-            F.last("_closing", ignorenulls=True).over(_before(self._across)).alias("_carried"),
-        )
-        joined = local.join(carried, self._slice_keys)
+        filled = rows.where(F.col(value).isNotNull()).groupBy(*self._slice_keys)
+        closing = filled.agg(F.max_by(value, F.struct(*self.order)).alias("_closing"))
+        slices = rows.select(*self._slice_keys).distinct().join(closing, self._slice_keys, "left")
+        last_closing = F.last("_closing", ignorenulls=True).over(_before(self._across))
+        carried = slices.select(*self._slice_keys, last_closing.alias("_carried")).dropna()
+        joined = local.join(carried, self._slice_keys, "left")
         return joined.withColumn(value, F.coalesce(value, "_carried")).drop(_SLICE, "_carried")
 
     def runs(self, rows: DataFrame, value: str) -> DataFrame:
@@ -73,7 +70,7 @@ class SlicedWindow:
         Besides the keys and the value it has ``run``, from 1 per key, ``length``, and the order
         columns of its first row and of the next run's as the structs ``start`` and ``next_start``.
         """
-        pieces = materialize(self._runs_within_slices(rows, value))
+        pieces = materialize(self._runs_within_slices(self._sliced(rows), value))
         joined = pieces.join(self._seams(pieces, value), self._slice_keys)
         run = (F.col("_runs_before") + F.col("_piece")).alias("run")
         return joined.groupBy(*self.keys, run, value).agg(
@@ -82,23 +79,38 @@ class SlicedWindow:
             F.max_by(F.coalesce("_next_piece", "_next_slice"), _SLICE).alias("next_start"),
         )
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """The borders come from a sample, so rows must be stored before they are read twice."""
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return ranged.withColumn(_SLICE, F.spark_partition_id())
+
     def _runs_within_slices(self, rows: DataFrame, value: str) -> DataFrame:
-        boxed = F.struct(value)
-        opens = ~boxed.eqNullSafe(F.lag(boxed).over(self._within))
-        in_slice = Window.partitionBy(*self._slice_keys).orderBy("_piece")
-        return (
-            rows.withColumn(_SLICE, self.slice_by)
-            .withColumn("_opens", opens.cast("int"))
-            .withColumn("_piece", F.sum("_opens").over(_so_far(self._within)))
-            .groupBy(*self._slice_keys, "_piece", value)
-            .agg(F.count("*").alias("length"), F.min(F.struct(*self.order)).alias("start"))
-            .withColumn("_next_piece", F.lead("start").over(in_slice))
+        """Keep the row that opens each piece of a run; the next one tells where it ends."""
+        boxed, position = F.struct(value), F.col("_position")
+        marked = rows.select(
+            *self._slice_keys,
+            value,
+            F.struct(*self.order).alias("start"),
+            F.row_number().over(self._within).alias("_position"),
+            F.count("*").over(Window.partitionBy(*self._slice_keys)).alias("_rows"),
+            boxed.eqNullSafe(F.lag(boxed).over(self._within)).alias("_goes_on"),
+        )
+        openers = Window.partitionBy(*self._slice_keys).orderBy(position)
+        end = F.coalesce(F.lead(position).over(openers), F.col("_rows") + 1)
+        return marked.where(~F.col("_goes_on")).select(
+            *self._slice_keys,
+            value,
+            "start",
+            (end - position).alias("length"),
+            F.row_number().over(openers).alias("_piece"),
+            F.lead("start").over(openers).alias("_next_piece"),
         )
 
     def _seams(self, pieces: DataFrame, value: str) -> DataFrame:
         """Per slice, how many runs ended before it and where the next slice starts."""
-        slices = pieces.groupBy(*self._slice_keys).agg(
-            F.count("*").alias("_pieces"),
+        outer = pieces.where((F.col("_piece") == 1) | F.col("_next_piece").isNull())
+        slices = outer.groupBy(*self._slice_keys).agg(
+            F.max("_piece").alias("_pieces"),
             F.min("start").alias("_start"),
             F.min_by(F.struct(value), "_piece").alias("_opening"),
             F.max_by(F.struct(value), "_piece").alias("_closing"),
@@ -122,19 +134,3 @@ class SlicedWindow:
     @property
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-
-def grand_total_before(
-    rows: DataFrame, order: Sequence[Column | str], value: Column, result: str
-) -> DataFrame:
-    """Add the sum of ``value`` over all earlier rows of the whole table.
-
-    The slices are the partitions of a range shuffle, so they are balanced whatever the data. The
-    checkpoint pins their borders. One number per partition is collected.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    totals = dict(ranged.groupBy(_SLICE).agg(F.sum(value)).collect())
-    offsets = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    carried = F.lit(list(offsets)).cast("array<bigint>")[F.col(_SLICE)]
-    local = _sum_before(value, Window.partitionBy(_SLICE).orderBy(*order))
-    return ranged.withColumn(result, carried + local).drop(_SLICE)

@@ -31,6 +31,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes; 0 for a folder or a pattern."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
 def footprint(spark: SparkSession, path: str) -> str:
     """A short description of a file or folder that changes when data is added to it."""
     system, location = _locate(spark, path)

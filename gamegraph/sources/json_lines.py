@@ -10,6 +10,7 @@ from gamegraph.functions import records
 from gamegraph.functions.text import is_blank
 from gamegraph.plans.shaping import computed_once
 from gamegraph.schemas import GAME, LINE_COLUMNS, PROFILE
+from gamegraph.sources.tables import read_table
 
 REJECTED_SCHEMA = f"{LINE_COLUMNS}, reason string, bad_field string"
 
@@ -20,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A landed table also has each line's ``line_no`` and ``landed_at``.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINE_COLUMNS).parquet(path)
+        return read_table(spark, path, "game_lines")
     return spark.read.text(path, recursiveFileLookup=True).toDF("json_line")
 
 

@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gamegraph.schemas import TABLES
-from gamegraph.sources.files import escape_glob
+from gamegraph.sources.files import escape_glob, file_size
+
+_RAW_JSON = ("payloads", "game_lines", "player_lines")
+_MIN_BYTES_PER_TASK = 2**19
+_MIN_BYTES_PER_SPLIT = 2**22
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -17,14 +21,24 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the Parquet data at a path with the declared schema of ``table``."""
-    return spark.read.schema(TABLES[table]).parquet(path)
-
+def read_table(spark: SparkSession, path: str, table: str, parsed: bool = False) -> DataFrame:
+    """Read the Parquet data at a path with the declared schema of ``table``.
 
-def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one of the tables of a data folder."""
-    return read_table(spark, table_path(data_dir, table), table)
+    Set ``parsed`` if costly work on the texts will follow, as it always does for raw JSON. A single
+    file that is too small for Spark to split among all cores is then dealt out over them.
+    """
+    rows = spark.read.schema(TABLES[table]).parquet(path)
+    if not (parsed or table in _RAW_JSON):
+        return rows
+    cores, size = spark.sparkContext.defaultParallelism, file_size(spark, path)
+    if 2 * _MIN_BYTES_PER_TASK <= size < cores * _MIN_BYTES_PER_SPLIT:
+        return rows.repartition(min(cores, size // _MIN_BYTES_PER_TASK))
+    return rows
+
+
+def load(spark: SparkSession, data_dir: str, table: str, parsed: bool = False) -> DataFrame:
+    """Read one of the tables of a data folder; see `read_table`."""
+    return read_table(spark, table_path(data_dir, table), table, parsed)
 
 
 def stream_table(

@@ -9,6 +9,7 @@ from gamegraph.functions import utc
 from gamegraph.functions.games import IDENTITY, fingerprint, flattened
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
+from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import TABLES
 from gamegraph.sources import files
 
@@ -36,9 +37,10 @@ def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """
     identity = fingerprint().alias("game")
     target = stored.drop("line_no", "action").select("*", identity)
-    source = latest_per_key(delivered.select("*", identity), ["game"], "line_no")
+    source = materialize(latest_per_key(delivered.select("*", identity), ["game"], "line_no"))
 
-    openings = source.select("game", "line_no", F.col("eco").alias("new_eco")).dropna()
+    # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
+    openings = materialize(source.select("game", "line_no", F.col("eco").alias("new_eco")))
     corrected = F.col("new_eco").isNotNull() & ~F.col("new_eco").eqNullSafe(F.col("eco"))
     kept = lookup(target, openings, "game", "left").withColumns(
         {
@@ -47,17 +49,14 @@ def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             "action": F.when(corrected, "updated").otherwise("unchanged"),
         }
     )
-    unknown = source.join(target.select("game").distinct(), "game", "left_anti")
-    inserted = unknown.withColumn("action", F.lit("inserted"))
+    held = lookup(target.select("game"), openings, "game", "left_semi").distinct()
+    inserted = source.join(held, "game", "left_anti").withColumn("action", F.lit("inserted"))
     return kept.unionByName(inserted, allowMissingColumns=True).drop("game", "new_eco")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived games with their ``month``; none before the first load."""
-    schema = f"{TABLES['games']}, month string"
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+    """The archived games with their ``month``."""
+    return spark.read.schema(f"{TABLES['games']}, month string").parquet(path)
 
 
 def archive(games: DataFrame, path: str) -> None:
@@ -67,10 +66,11 @@ def archive(games: DataFrame, path: str) -> None:
     late games displace nothing, and a repeated or interrupted load doubles nothing. Only the
     ``game_seq`` column of the load's own months is read; their labels are all that is collected.
     """
-    label = utc.month_label(utc.month_number("ended_at"))
-    dated = games.withColumn("month", F.when(F.col("ended_at").isNull(), UNDATED).otherwise(label))
-    months = dated.agg(F.collect_set("month")).first()[0]
-    held = read_archive(games.sparkSession, path).where(F.col("month").isin(months))
-    new = dated.join(held, "game_seq", "left_anti").select(*dated.columns)
+    month = F.coalesce(utc.month_label(utc.month_number("ended_at")), F.lit(UNDATED))
+    new = games.withColumn("month", month)
+    if files.exists(games.sparkSession, path):
+        months = [row.month for row in new.select("month").distinct().collect()]
+        held = read_archive(games.sparkSession, path).where(F.col("month").isin(months))
+        new = new.join(held, "game_seq", "left_anti").select(*new.columns)
     # Rebalancing gives few files per month, yet spreads a large month over many tasks.
     new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)

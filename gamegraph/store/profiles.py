@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.functions import games as game
-from gamegraph.functions import utc
 from gamegraph.operators.games import appearances
-from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.operators.sliced import SlicedWindow
-from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
 
 CURRENT_SCHEMA = f"{PROFILE_COLUMNS}, action string"
@@ -49,7 +46,7 @@ def history(updates: DataFrame) -> DataFrame:
         "player_id", "fetched_at", "update_seq", F.struct(*TRACKED_FIELDS).alias("tracked")
     )
     fetches = latest_per_key(known, ["player_id", "fetched_at"], "update_seq")
-    timeline = SlicedWindow(["player_id"], ["fetched_at"], utc.period("fetched_at", utc.DAY))
+    timeline = SlicedWindow(["player_id"], ["fetched_at"])
     return timeline.runs(fetches, "tracked").select(
         "player_id",
         F.col("run").cast("int").alias("version"),
@@ -67,19 +64,26 @@ def at_game_time(games: DataFrame, updates: DataFrame) -> DataFrame:
     update forward, so no game is ever paired with more than one update.
     """
     fields = "update_seq", "title", "status"
-    facts = updates.select("username", "fetched_at", F.struct(*fields))
-    questions = appearances(games, "ended_at").select("name", "ended_at", F.lit(None).alias("known"))
-    moments = (
-        questions.union(facts)
-        .dropna(subset=["name", "ended_at"])
-        .groupBy("name", "ended_at")
-        .agg(F.max_by("known", "known.update_seq").alias("known"))
+    facts = updates.dropna(subset="username").select(
+        F.col("username").alias("name"),
+        F.col("fetched_at").alias("moment"),
+        F.col("update_seq").alias("seq"),
+        F.struct(*fields).alias("known"),
     )
-    timeline = SlicedWindow(["name"], ["ended_at"], utc.period("ended_at", utc.DAY))
-    answers = materialize(timeline.fill_forward(moments, "known").dropna(subset="known"))
-
-    found = games.select("game_seq", "ended_at", *[game.name(s).alias(s) for s in game.SIDES])
-    for side in game.SIDES:
-        of_side = answers.withColumnsRenamed({"name": side, "known": side[0]})
-        found = lookup(found, of_side, [side, "ended_at"], "left")
-    return found.select("game_seq", *game.flattened(*[f"{s}.{f}" for s in "wb" for f in fields]))
+    # A side without a name or an end is put before all updates, where nothing is known yet.
+    questions = appearances(games, "game_seq", "ended_at").select(
+        F.coalesce("name", F.lit("")).alias("name"),
+        F.when(F.col("name").isNotNull(), F.col("ended_at")).alias("moment"),
+        F.col("game_seq").alias("seq"),
+        "side",
+    )
+    # Updates have no side, which sorts them ahead of the games that end at the same moment.
+    timeline = SlicedWindow(["name"], ["moment", "side", "seq"])
+    moments = questions.unionByName(facts.distinct(), allowMissingColumns=True)
+    answers = timeline.fill_forward(moments, "known").dropna(subset="side")
+    known = [
+        F.max(F.when(F.col("side") == side, F.col(f"known.{field}"))).alias(f"{side[0]}_{field}")
+        for side in game.SIDES
+        for field in fields
+    ]
+    return answers.groupBy(F.col("seq").alias("game_seq")).agg(*known)

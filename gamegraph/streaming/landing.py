@@ -84,7 +84,7 @@ def unpack_groups(payloads: DataFrame, target: Target) -> StreamingQuery:
     # A failed fetch rides along as one row without a game, so each body is read only once.
     failed = F.col("reason").isNotNull()
     failure = F.when(failed, F.struct("fetch_id", "entity_key", "body", "reason")).alias("failure")
-    groups = decode(payloads.where(F.col("entity") == GROUP)).select(failure, "games")
+    groups = decode(payloads.where(F.col("entity") == GROUP), [GROUP]).select(failure, "games")
     identity = F.coalesce(F.col("failure.fetch_id").cast("string").cast("binary"), fingerprint())
     entries = groups.select("failure", F.inline_outer("games")).withColumn("identity", identity)
 
