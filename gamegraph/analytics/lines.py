@@ -16,7 +16,7 @@ _FIRST_STRETCH = 8
 
 
 class Stretch(NamedTuple):
-    """Within a range of depths: the ``games`` searched, their ``beginnings``, the ``lines`` kept."""
+    """In a range of depths: the ``games`` searched, their ``beginnings``, the ``lines`` kept."""
 
     games: DataFrame
     beginnings: DataFrame

@@ -67,11 +67,12 @@ def repertoires(games: DataFrame, places: int = 3) -> DataFrame:
     totals = counts.groupBy(*player).agg(F.sum("games").alias("total"))
     share = (F.col("games") / F.col("total")).alias("share")
     favourites = top_per_group(counts, player, [F.desc("games"), "family"], places)
-    return favourites.join(totals, player).select(*player, "place", "family", "games", share, "wins")
+    columns = *player, "place", "family", "games", share, "wins"
+    return favourites.join(totals, player).select(*columns)
 
 
 def tree(games: DataFrame, min_games: int = 5) -> DataFrame:
-    """Every ``line`` of play, of any ``depth``, that begins ``min_games`` or more distinct games."""
+    """Every ``line``, of any ``depth``, that begins ``min_games`` or more distinct games."""
     played = first_copies(games, all_moves(), *[game.won(side).alias(side) for side in game.SIDES])
     wins = [F.count_if(side).alias(f"{side}_wins") for side in game.SIDES]
 

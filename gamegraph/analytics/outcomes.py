@@ -13,7 +13,7 @@ def tally(points: Column, wins: str, losses: str) -> list[Column]:
 
 
 def white_record(points: Column) -> list[Column]:
-    """``games``, ``white_wins``, ``draws``, ``black_wins`` and ``white_score``; nulls don't count."""
+    """``games``, ``white_wins``, ``draws``, ``black_wins`` and ``white_score``, skipping nulls."""
     return [
         F.count(points).alias("games"),
         *tally(points, "white_wins", "black_wins"),

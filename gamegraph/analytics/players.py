@@ -1,13 +1,14 @@
-"""Players' records: alone, against each other, by country, in streaks and over time."""
+"""Players' records: alone, against each other, by country or title, in streaks and over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamegraph.analytics.outcomes import tally
+from gamegraph.analytics.outcomes import tally, white_record
 from gamegraph.functions import games as game
 from gamegraph.functions import utc
+from gamegraph.functions.text import null_if_empty
 from gamegraph.operators.games import appearances, both_views, current_profiles, scored_games
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.sliced import SlicedWindow
@@ -71,6 +72,17 @@ def country_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
     return cube.select("level", *pairs.columns)
 
 
+def title_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
+    """White's record per pair of current titles; null stands for no title or no profile."""
+    title = null_if_empty(F.upper("title")).alias("title")
+    titled = materialize(current_profiles(players).select("name", title).dropna())
+    scored = scored_games(games)
+    for side in game.SIDES:
+        name = f"{side}_name"
+        scored = lookup(scored, titled.toDF(name, f"{side[0]}_title"), name, "left")
+    return scored.groupBy("w_title", "b_title").agg(*white_record(F.col("white_points")))
+
+
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each player's longest run of wins, the game that began it, and their current run."""
     dated = materialize(scored_games(games, "ended_at", once=True).dropna(subset="ended_at"))

@@ -13,40 +13,50 @@ from pyspark.sql import functions as F
 from gamegraph.analytics.lines import all_moves, line_of
 from gamegraph.functions import board
 from gamegraph.operators.games import first_copies
+from gamegraph.plans.scratch import materialize
 
 _REMEMBERED_MOVES = 100_000
 
+# Signs for check, mate and a move's quality, which don't make it another move.
+_MARKS = r"[+#!?]+(?= |\z)"
 
-def replay(games: DataFrame) -> DataFrame:
-    """Each distinct game's ``position`` (FEN) after each ``ply``, and the ``line`` that led there.
+
+def replay(played: DataFrame) -> DataFrame:
+    """One row per ``ply`` of each row's ``moves``, with the ``position`` after it as FEN.
 
     A game is replayed to its end, or up to its first move that isn't legal: from there on the
     board is unknown.
     """
-    played = first_copies(games.dropna(subset="pgn"), all_moves())
-    positions = F.posexplode_outer(_positions(F.col("moves"))).alias("index", "position")
-    reached = played.select("*", positions).dropna(subset="index")
-    ply = F.col("index") + 1
-    return reached.select("game_seq", ply.alias("ply"), line_of(ply).alias("line"), "position")
+    positions = F.posexplode_outer(_positions(F.col("moves"))).alias("ply", "position")
+    return played.select("*", positions).dropna(subset="ply").withColumn("ply", F.col("ply") + 1)
 
 
 def transpositions(games: DataFrame) -> DataFrame:
-    """The positions that games arrive at by more than one move order.
+    """The positions that distinct games arrive at by more than one move order.
 
     Each has its number of ``move_orders``, how often it was ``reached``, the fewest plies that
-    took (``min_depth``), and the most played move order as ``main_line``.
+    took (``min_depth``), and the most played move order, the earliest in a tie, as ``main_line``.
+    Move orders are shuffled as hashes; only main lines are spelled out, from a game that has them.
     """
-    routes = replay(games).groupBy("position", "line", "ply").count()
-    return (
-        routes.groupBy("position")
-        .agg(
-            F.count("*").alias("move_orders"),
-            F.sum("count").alias("reached"),
-            F.min("ply").alias("min_depth"),
-            F.min_by("line", F.struct(-F.col("count"), "line")).alias("main_line"),
-            F.max("count").alias("main_line_games"),
-        )
-        .where("move_orders > 1")
+    moves = F.regexp_replace(all_moves(), _MARKS, "").alias("moves")
+    played = materialize(first_copies(games.dropna(subset="pgn"), moves))
+    routes = (
+        replay(played)
+        .groupBy("position", "ply", F.xxhash64(line_of(F.col("ply"))))
+        .agg(F.count("*").alias("games"), F.min("game_seq").alias("game_seq"))
+    )
+    main = F.min(F.struct(-F.col("games"), "game_seq", "ply", "games"))
+    positions = routes.groupBy("position").agg(
+        F.count("*").alias("move_orders"),
+        F.sum("games").alias("reached"),
+        F.min("ply").alias("min_depth"),
+        main.alias("main"),
+    )
+    transposed = positions.where("move_orders > 1").withColumn("game_seq", F.col("main.game_seq"))
+    return transposed.join(played, "game_seq").select(
+        *positions.drop("main").columns,
+        line_of(F.col("main.ply")).alias("main_line"),
+        F.col("main.games").alias("main_line_games"),
     )
 
 

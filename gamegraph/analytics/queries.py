@@ -66,7 +66,13 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games and wins between countries, with subtotals."""
-    return players.country_matchups(load(spark, data_dir, "games"), load(spark, data_dir, "players"))
+    games = load(spark, data_dir, "games")
+    return players.country_matchups(games, load(spark, data_dir, "players"))
+
+
+def title_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the holders of each title fare against those of each other title."""
+    return players.title_matchups(load(spark, data_dir, "games"), load(spark, data_dir, "players"))
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +90,14 @@ def rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.gap_outcomes(load(spark, data_dir, "games"))
 
 
+def monthly_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten wins against the greatest odds."""
+    return ratings.upsets(load(spark, data_dir, "games"))
+
+
 def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly series of each player's recorded rating."""
-    return ratings.monthly_series(load(spark, data_dir, "games", parsed=True))
+    return ratings.monthly_series(load(spark, data_dir, "games"))
 
 
 def monthly_elo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +112,7 @@ def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate spread of ratings under each time control."""
-    return sketches.rating_quantiles(load(spark, data_dir, "games", parsed=True))
+    return sketches.rating_quantiles(load(spark, data_dir, "games"))
 
 
 def approx_frequent_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from gamegraph.analytics.outcomes import expected_points, white_record
 from gamegraph.functions import pgn, utc
 from gamegraph.graph.network import network, own_value, sum_received
 from gamegraph.operators.games import appearances, both_views, scored_games
+from gamegraph.operators.ranking import top_per_group
 from gamegraph.plans.loops import chain
 from gamegraph.plans.shaping import computed_once
 
@@ -29,6 +30,18 @@ def gap_outcomes(games: DataFrame, band: int = 50) -> DataFrame:
     )
 
 
+def upsets(games: DataFrame, places: int = 10) -> DataFrame:
+    """Each month's wins against the greatest ``deficit`` in rating, each game counting once."""
+    month = utc.month_label(utc.month_number("ended_at")).alias("month")
+    lead = (pgn.rating("white") - pgn.rating("black")).alias("lead")
+    views = both_views(scored_games(games, month, lead, once=True), "month", "game_seq", "lead")
+    deficit = F.when(F.col("side") == "white", -F.col("lead")).otherwise(F.col("lead"))
+    wins = views.withColumn("deficit", deficit).where("points = 1 AND deficit > 0").dropna()
+    greatest = top_per_group(wins, ["month"], [F.desc("deficit"), "game_seq"], places)
+    players = F.col("name").alias("winner"), F.col("opponent").alias("loser")
+    return greatest.select("month", "place", "game_seq", *players, "deficit")
+
+
 def monthly_series(games: DataFrame) -> DataFrame:
     """Each player's last recorded ``rating`` per month, carried through months without games."""
     latest = F.struct("ended_at", "game_seq", F.col("side") == "black")
@@ -60,12 +73,11 @@ def monthly_elo(games: DataFrame, k_factor: float = 20, max_monthly_k: float = 7
     by ``min(k_factor, max_monthly_k / n)`` times the points scored above expectation. Months must
     follow one another, but each reads only its own pairings.
     """
-    dated = scored_games(games, utc.month_number("ended_at").alias("month"), once=True).dropna()
+    dated = scored_games(games, utc.month_number("ended_at").alias("period"), once=True).dropna()
     pairings = (
-        both_views(dated, "month")
-        .groupBy("month", F.col("opponent").alias("src"), F.col("name").alias("dst"))
+        both_views(dated, "period")
+        .groupBy("period", F.col("opponent").alias("src"), F.col("name").alias("dst"))
         .agg(F.count("*").alias("met"), F.sum("points").alias("points"))
-        .hint("rebalance", "month")
     )
     expected = F.col("met") * expected_points(F.col("receiver") - F.col("rating"))
     k = F.least(F.lit(k_factor), max_monthly_k / F.sum("met"))
@@ -76,16 +88,15 @@ def monthly_elo(games: DataFrame, k_factor: float = 20, max_monthly_k: float = 7
         F.greatest(own_value("peak_rating"), rating).alias("peak_rating"),
     )
 
-    with network(pairings, period="month") as net:
+    with network(pairings) as net:
 
         def play(month: int, ratings: DataFrame) -> DataFrame:
-            played = net.along(F.col("month") == month).meet(ratings, "rating")
-            return played.groupBy("name").agg(*updated)
+            return net.during(month).meet(ratings, "rating").groupBy("name").agg(*updated)
 
         initial = F.lit(INITIAL_RATING)
         start = net.vertices.withColumns(
             {"games": F.lit(0).cast("long"), "rating": initial, "peak_rating": initial}
         )
-        months = sorted(net.edges.agg(F.collect_set("month")).first()[0])
+        months = sorted(net.edges.agg(F.collect_set("period")).first()[0])
         ratings = chain(start.drop("degree"), [partial(play, month) for month in months])
         return net.result(ratings)

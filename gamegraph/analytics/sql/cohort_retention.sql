@@ -4,7 +4,8 @@ WITH activity AS (
     WHERE name IS NOT NULL AND ended_at IS NOT NULL
 ), calendar AS (
     SELECT name, debut,
-           unnest(generate_series(debut, (SELECT max(month) FROM activity), INTERVAL 1 MONTH)) AS due
+           unnest(generate_series(debut, (SELECT max(month) FROM activity), INTERVAL 1 MONTH))
+               AS due
     FROM (SELECT name, min(month) AS debut FROM activity GROUP BY name)
 )
 SELECT strftime(debut, '%Y-%m') AS cohort, date_diff('month', debut, due)::INTEGER AS months_later,

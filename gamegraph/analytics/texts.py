@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.functions import games as game
 from gamegraph.functions import pgn
+from gamegraph.operators.games import appearances
 from gamegraph.plans.shaping import computed_once
 
 
@@ -56,29 +59,27 @@ def result_mismatches(games: DataFrame) -> DataFrame:
         by_moves=pgn.final_result(),
     )
     agree = (F.col("by_players") == F.col("by_tag")) & (F.col("by_tag") == F.col("by_moves"))
-    return told.where(~agree.eqNullSafe(True)).select("game_seq", "by_players", "by_tag", "by_moves")
+    disputed = told.where(~agree.eqNullSafe(True))
+    return disputed.select("game_seq", "by_players", "by_tag", "by_moves")
+
+
+def clocked_sides(games: DataFrame, *shared: Column | str) -> DataFrame:
+    """The `appearances` in games with clocks, each with the array of that side's ``clocks``."""
+    timed = games.where(F.col("pgn").contains("%clk")).withColumn("timed", pgn.timed_plies())
+    return appearances(timed, *shared, clocks=partial(pgn.side_clocks, "timed"))
 
 
 def time_trouble(games: DataFrame, under_seconds: float = 10) -> DataFrame:
     """Per time control, how games end for sides whose clock did or didn't fall under a limit."""
-    clocked = moves(
-        games.where(F.col("pgn").contains("%clk")),
-        "game_seq",
-        pgn.tag("TimeControl").alias("time_control"),
-        *[game.result(side).alias(side) for side in game.SIDES],
-    )
-    result = F.when(F.col("side") == "white", F.col("white")).otherwise(F.col("black"))
-    sides = clocked.groupBy("game_seq", "side", "time_control", result.alias("result")).agg(
-        (F.min("clock_seconds") < under_seconds).alias("in_trouble"),
-        F.max_by("clock_seconds", F.nvl2("clock_seconds", "ply", F.lit(None))).alias("last_clock"),
-    )
     return (
-        sides.dropna(subset=["result", "in_trouble"])
+        clocked_sides(games, pgn.tag("TimeControl").alias("time_control"))
+        .withColumn("in_trouble", F.array_min("clocks") < under_seconds)
+        .dropna(subset=["result", "in_trouble"])
         .groupBy("time_control", "in_trouble")
         .agg(
             F.count("*").alias("sides"),
             F.count_if(F.col("result") == game.WIN).alias("wins"),
             F.count_if(F.col("result") == "timeout").alias("timeouts"),
-            F.avg("last_clock").alias("mean_last_clock"),
+            F.avg(F.element_at(F.array_compact("clocks"), -1)).alias("mean_last_clock"),
         )
     )

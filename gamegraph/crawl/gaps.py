@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.crawl import walk
-from gamegraph.crawl.payloads import GROUP, KEY, PLAYER_PROFILE, Fetches, raw_games
+from gamegraph.crawl.payloads import GROUP, KEY, PLAYER_PROFILE, TITLED, Fetches, raw_games
 from gamegraph.functions import records
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
@@ -25,17 +25,25 @@ def rejects(fetches: Fetches) -> DataFrame:
 
 def frontier(fetches: Fetches) -> DataFrame:
     """The keys that the crawl links to but has no answer for, with the attempts made so far."""
-    requested = walk.requested_keys(fetches)
-    requested[PLAYER_PROFILE] = player_names(walk.reachable_games(fetches))
-    labelled = [keys.select(F.lit(entity), "*").toDF(*KEY) for entity, keys in requested.items()]
-    failed = F.col("reason").isNotNull()
-    attempts = fetches.rows.groupBy(*KEY).agg(
-        F.bool_and(failed).alias("open"),
-        F.count("*").alias("failed_fetches"),
-        F.max("fetched_at").alias("last_tried_at"),
-    )
-    tried = reduce(DataFrame.union, labelled).join(attempts, list(KEY), "left")
-    return tried.fillna({"open": True, "failed_fetches": 0}).where("open").drop("open")
+    missing = _key_states(fetches).where("linked AND NOT answered")
+    return missing.select(*KEY, "failed_fetches", "last_tried_at")
+
+
+def coverage(fetches: Fetches) -> DataFrame:
+    """Per entity, the keys that are ``linked``: ``answered``, only ``failed``, or ``untried``.
+
+    ``stray`` counts the keys that were fetched although the crawl doesn't link to them.
+    """
+    linked, answered, tried = F.col("linked"), F.col("answered"), F.col("failed_fetches") > 0
+    tallies = {
+        "linked": linked,
+        "answered": linked & answered,
+        "failed": linked & ~answered & tried,
+        "untried": linked & ~answered & ~tried,
+        "stray": ~linked,
+    }
+    entities = _key_states(fetches).where(F.col("entity") != TITLED).groupBy("entity")
+    return entities.agg(*[F.count_if(holds).alias(name) for name, holds in tallies.items()])
 
 
 def spoiled_group_entries(payloads: DataFrame) -> DataFrame:
@@ -65,3 +73,22 @@ def spoiled_group_entries(payloads: DataFrame) -> DataFrame:
     text = F.when(F.col("bad_field").isNotNull(), F.to_json("entry")).alias("entry")
     position = (F.col("offset") + 1).alias("list_pos")
     return listed.select("group_url", position, "bad_games", "game.*", "bad_field", text)
+
+
+def _key_states(fetches: Fetches) -> DataFrame:
+    """Each key that is ``linked`` or was fetched, whether it is ``answered``, and its attempts."""
+    requested = walk.requested_keys(fetches)
+    requested[PLAYER_PROFILE] = player_names(walk.reachable_games(fetches))
+    links = [keys.select(F.lit(entity), "*", F.lit(True)) for entity, keys in requested.items()]
+    linked = reduce(DataFrame.union, links).toDF(*KEY, "linked")
+    attempts = fetches.rows.select(*KEY, "reason", "fetched_at")
+    return (
+        linked.unionByName(attempts, allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(
+            (F.count("linked") > 0).alias("linked"),
+            (F.count("fetched_at") > F.count("reason")).alias("answered"),
+            F.count("reason").alias("failed_fetches"),
+            F.max("fetched_at").alias("last_tried_at"),
+        )
+    )

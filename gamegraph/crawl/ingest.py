@@ -16,7 +16,7 @@ from gamegraph.functions.games import fingerprint, flattened
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
-from gamegraph.plans.scratch import materialize
+from gamegraph.plans.scratch import materialize, measured
 from gamegraph.plans.shaping import side_by_side
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources import files
@@ -46,7 +46,8 @@ def ingest(
     the path to each, and how many ``new_profiles`` it brought.
     """
     fetches = Fetches.of(payloads).stored()
-    visits = materialize(walk.group_visits(fetches, max_games))
+    visits, due = measured(materialize, walk.group_visits(fetches, max_games), games=F.sum("kept"))
+    log.info("the crawl reaches %s games", due["games"] or 0)
     games = walk.visited_games(fetches, visits)
 
     def write_games() -> None:
@@ -75,37 +76,25 @@ def resume(
 ) -> None:
     """Append a crawl's new games, once each, and the profiles of their unknown players.
 
-    Both steps subtract what their folder already holds, and the second starts from the games in
-    the folder rather than from those just added. So wherever a run stops, the next one writes
-    exactly what is still missing.
+    Both writes start from what the inputs alone call for, and subtract what their folder already
+    holds. So wherever a run stops, the next one writes exactly what is still missing.
     """
-    fetches = Fetches.of(payloads).stored()
-    log.info("appended %s games", append_new_games(fetches, held_games, games_path))
-    added = append_new_profiles(fetches, held_profiles, games_path, profiles_path)
+    spark, fetches = payloads.sparkSession, Fetches.of(payloads).stored()
+    reached = walk.reachable_games(fetches).withColumn("game", fingerprint())
+    new_games = materialize(_except_games(latest_per_key(reached, ["game"], "eco"), held_games))
+
+    missing = _except_games(new_games, _read_appended(spark, games_path, GAME))
+    log.info("appended %s games", write_records(missing, GAME, games_path, "append"))
+
+    appended = _read_appended(spark, profiles_path, _APPENDED_PROFILE)
+    name = F.lower("username").alias("name")
+    known = held_profiles.select(name).union(appended.select(F.coalesce("name", name))).distinct()
+    unknown = player_names(new_games).join(known, "name", "left_anti")
+    missing = walk.profiles(fetches).join(unknown, "name", "left_semi")
+    added = write_records(missing, _APPENDED_PROFILE, profiles_path, "append")
     log.info("appended %s profiles", added)
 
 
-def append_new_games(fetches: Fetches, held_games: DataFrame, games_path: str) -> int:
-    """Append the reachable games that are neither held nor appended yet; return how many."""
-    identity = fingerprint().alias("game")
-    appended = _read_appended(held_games.sparkSession, games_path, GAME)
-    known = held_games.select(identity).union(appended.select(identity)).distinct()
-    reached = latest_per_key(walk.reachable_games(fetches).select("*", identity), ["game"], "eco")
-    return write_records(reached.join(known, "game", "left_anti"), GAME, games_path, "append")
-
-
-def append_new_profiles(
-    fetches: Fetches, held_profiles: DataFrame, games_path: str, profiles_path: str
-) -> int:
-    """Append the missing profiles of the players in the appended games; return how many."""
-    spark = held_profiles.sparkSession
-    appended = _read_appended(spark, profiles_path, _APPENDED_PROFILE).select("name")
-    known = appended.union(held_profiles.select(F.lower("username"))).distinct()
-    names = player_names(_read_appended(spark, games_path, GAME)).join(known, "name", "left_anti")
-    new = walk.profiles(fetches).join(names, "name", "left_semi")
-    return write_records(new, _APPENDED_PROFILE, profiles_path, "append")
-
-
 def appended_records(spark: SparkSession, games_path: str, profiles_path: str) -> DataFrame:
     """What `resume` has appended so far: one row of ``kind`` game or profile per record."""
     games = _read_appended(spark, games_path, GAME).select(
@@ -134,6 +123,10 @@ def _first_seen_profiles(fetches: Fetches, visits: DataFrame) -> DataFrame:
     return lookup(named, walk.profiles(fetches), "name")
 
 
+def _except_games(games: DataFrame, known: DataFrame) -> DataFrame:
+    return games.join(known.select(fingerprint().alias("game")).distinct(), "game", "left_anti")
+
+
 def _read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)

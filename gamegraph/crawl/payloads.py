@@ -95,7 +95,7 @@ class Fetches:
         return cls(latest_per_key(decoded, [*KEY, "slot"], "fetch_id").drop("slot"))
 
     def without(self, *content: str) -> Fetches:
-        """The same fetches without the ``links``, ``games`` or ``profile`` that a job won't read."""
+        """The fetches without the ``links``, ``games`` or ``profile`` that a job won't read."""
         return Fetches(self.rows.drop(*content))
 
     def stored(self) -> Fetches:

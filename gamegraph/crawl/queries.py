@@ -98,7 +98,12 @@ def salvage_group_games(spark: SparkSession, data_dir: str, output: str | None =
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of the next fetch: what the crawl links to but has no answer for."""
-    return gaps.frontier(_fetches(spark, data_dir).stored())
+    return gaps.frontier(_fetches(spark, data_dir).without("profile").stored())
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the crawl is at each level, and how much was fetched in vain."""
+    return gaps.coverage(_fetches(spark, data_dir).without("profile").stored())
 
 
 def first_seen_players(spark: SparkSession, data_dir: str) -> DataFrame:

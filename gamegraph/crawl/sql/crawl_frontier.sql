@@ -1,20 +1,5 @@
-WITH seeds AS (
-    SELECT 'player_tournaments' AS entity, lower(link) AS entity_key
-    FROM answered_links
-    WHERE title_rank IS NOT NULL
-), events (entity, entity_key) AS (
-    SELECT 'tournament', link FROM seeds JOIN answered_links USING (entity, entity_key)
-), stages (entity, entity_key) AS (
-    SELECT 'round', link FROM events JOIN answered_links USING (entity, entity_key)
-), pools (entity, entity_key) AS (
-    SELECT 'group', link FROM stages JOIN answered_links USING (entity, entity_key)
-), people AS (
-    SELECT 'profile', lower(unnest([white_username, black_username]))
-    FROM pools
-    JOIN answered_games ON group_url = entity_key
-)
 SELECT entity, entity_key, count(fetch_id) AS failed_fetches, max(fetched_at) AS last_tried_at
-FROM (FROM seeds UNION FROM events UNION FROM stages UNION FROM pools UNION FROM people)
+FROM linked_keys
 ANTI JOIN standing_answers USING (entity, entity_key)
 LEFT JOIN fetch_documents USING (entity, entity_key)
 GROUP BY ALL

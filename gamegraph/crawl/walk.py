@@ -16,6 +16,7 @@ from gamegraph.operators.sliced import SlicedWindow
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "CM", "WCM")
 
 _CRAWL_ORDER = ("title_rank", "fetch_id", "player_pos", "list_pos", "round_pos", "group_pos")
+_SMALL_BOUND = 10_000
 
 
 def titled_players(fetches: Fetches, titles: Sequence[str] = TITLES) -> DataFrame:
@@ -72,6 +73,9 @@ def group_visits(
     )
     entries = lookup(seeds, player_tournaments(fetches), "player")
     paths = lookup(entries, tournament_groups(fetches).where("games > 0"), "tournament_url")
+    if max_games is not None and max_games <= _SMALL_BOUND:
+        # Every path leads to a game, so each task need pass on only that many of its first ones.
+        paths = paths.orderBy(*_CRAWL_ORDER).limit(max_games)
     visits = SlicedWindow([], _CRAWL_ORDER).total_before(paths, "games", "games_before")
     kept = F.col("games")
     if max_games is not None:

@@ -29,8 +29,10 @@ _DATE_AND_TIME = r"\A(?!0000)\d{4}\.\d\d\.\d\d \d\d:\d\d:\d\d\z"
 
 def tag(tag_name: str, pgn: Column | str = "pgn") -> Column:
     """The value of the first whole line ``[tag_name "value"]``; null if there is none."""
+    # Starting with plain text lets the search skip ahead; only a hit is checked for a line start.
     # The opening quote is captured too, which tells an empty value from a missing tag.
-    line = rf'(?dm)^\[{re.escape(tag_name)} (".*)"\](?:\r?\n|\z)'
+    start = rf"\[{re.escape(tag_name)} "
+    line = rf'(?d){start}(?<![^\n]{start})(".*)"\](?:\r?\n|\z)'
     return F.substr(null_if_empty(F.regexp_extract(pgn, line, 1)), F.lit(2))
 
 
@@ -95,3 +97,9 @@ def clock_of(timed_ply: Column) -> Column:
     seconds = F.substring_index(clock, ":", -1).cast("double")
     has_clock = timed_ply.contains("{") & ~timed_ply.endswith("{")
     return F.when(has_clock, hours * 3600 + minutes * 60 + seconds)
+
+
+def side_clocks(timed: Column | str, side: str) -> Column:
+    """From `timed_plies`, the `clock_of` each ply of ``white`` or ``black``."""
+    own = F.filter(timed, lambda _, offset: offset % 2 == int(side == "black"))
+    return F.transform(own, clock_of)

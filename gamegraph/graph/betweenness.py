@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamegraph.functions.vectors import dot, vector_sum
 from gamegraph.graph.network import Network, network
 from gamegraph.graph.relations import both_ways, opponent_pairs
 from gamegraph.plans.scratch import checkpoint, measured
@@ -48,11 +49,6 @@ def _draw_sources(vertices: DataFrame, sources: int, seed: int) -> DataFrame:
     )
 
 
-def _slot_sums(column: str) -> Column:
-    # One expression is far quicker to hand to Spark than one per slot.
-    return F.expr(f"array({', '.join(f'sum({column}[{slot}])' for slot in range(_BATCH))})")
-
-
 def _levels(net: Network, start: DataFrame) -> list[DataFrame]:
     """Per distance, each player's number of shortest ``paths`` from the sources that far away.
 
@@ -60,7 +56,7 @@ def _levels(net: Network, start: DataFrame) -> list[DataFrame]:
     vote minus infinity in the source's slot, so a single sum both counts paths and bars returns.
     """
     barred = F.transform("paths", lambda paths: F.when(paths > 0, float("-inf")).otherwise(0.0))
-    counted = F.transform(_slot_sums("paths"), lambda paths: F.greatest(paths, F.lit(0.0)))
+    counted = F.transform(vector_sum("paths", _BATCH), lambda paths: F.greatest(paths, F.lit(0.0)))
     levels = [checkpoint(start)]
     while True:
         offers = net.deliver(levels[-1]).where(~F.col("own")).select(*_KEY, "paths")
@@ -80,12 +76,11 @@ def _paths_carried(net: Network, levels: list[DataFrame]) -> list[DataFrame]:
     zero, paths = F.lit(0.0), F.col("paths")
     nothing = F.array_repeat(zero, _BATCH)
     offer = F.zip_with(paths, "beyond", lambda n, more: F.when(n > 0, 1 / n + more).otherwise(zero))
-    per_source = F.zip_with(paths, "beyond", lambda n, more: n * more)
-    total = F.aggregate(per_source, zero, lambda so_far, value: so_far + value)
+    total = dot(paths, "beyond")
     outer, carried = levels[-1].withColumn("beyond", nothing), []
     for level in reversed(levels[1:-1]):
         offers = net.deliver(outer.select(*_KEY, offer.alias("offer"))).where(~F.col("own"))
-        received = offers.groupBy(*_KEY).agg(_slot_sums("offer").alias("beyond"))
+        received = offers.groupBy(*_KEY).agg(vector_sum("offer", _BATCH).alias("beyond"))
         joined = level.join(received, _KEY, "left")
         outer = checkpoint(joined.withColumn("beyond", F.coalesce("beyond", nothing)))
         carried.append(outer.select("name", total.alias("carried")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
@@ -18,14 +18,14 @@ from gamegraph.plans.scratch import checkpoint, materialize, measured
 def connected_components(games: DataFrame) -> DataFrame:
     """Each player's ``component``, named after its smallest member, and ``component_size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor 2020): every vertex merges into its
-    neighbour with the least hash, which shrinks the graph by a constant factor. So even a long
+    Uses randomised contraction (Bögeholz, Brand and Todor 2020): vertices that find the same
+    least hash nearby are merged, which shrinks the graph by a constant factor. So even a long
     chain takes only logarithmically many passes, each cheaper than the one before.
     """
     merges = []
     edges, seen = measured(materialize, opponent_pairs(games).drop("games"), edges=F.count("*"))
     while seen["edges"]:
-        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_least_nearby(edges, seed=len(merges))))
         edges, seen = measured(materialize, _contracted(edges, merges[-1]), edges=F.count("*"))
     # The level keeps a group that is finished early apart from a later one with the same label.
     levels = [merge.withColumn("level", F.lit(i + 1)) for i, merge in enumerate(merges)]
@@ -56,12 +56,19 @@ def strong_components(games: DataFrame) -> DataFrame:
     return _named_groups(members)
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``name``, the ``label`` of the neighbour, or itself, with the least hash."""
-    src, dst = F.col("src"), F.col("dst")
-    lesser = F.when(F.xxhash64(src, F.lit(seed)) < F.xxhash64(dst, F.lit(seed)), src).otherwise(dst)
-    label = F.min_by(lesser, F.xxhash64(lesser, F.lit(seed)))
-    return both_ways(edges).groupBy(src.alias("name")).agg(label.alias("label"))
+def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``name``'s ``label``: its least neighbour, or that one's if it is less still, by hash.
+
+    The second hop lets a hub and all its one-time opponents agree in a single pass.
+    """
+
+    def rank(name: str) -> Column:
+        return F.xxhash64(name, F.lit(seed))
+
+    hops = both_ways(edges).groupBy("src").agg(F.min_by("dst", rank("dst")))
+    walks = lookup(hops.toDF("name", "near"), hops.toDF("near", "far"), "near")
+    label = F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near"))
+    return walks.select("name", label.alias("label"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ for one task, are dealt out over several lanes, and its state is copied to each
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
@@ -20,6 +20,8 @@ from gamegraph.plans.loops import loop_session
 from gamegraph.plans.scratch import cached, materialize, measured, scratch_path
 from gamegraph.sources.tables import read_back, write_table
 
+# Spark doesn't take a single partition as laid out for a join, and would shuffle it in each step.
+_MIN_TASKS = 2
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 5_000_000
 _LANES_PER_TASK = 4
@@ -61,9 +63,9 @@ class Network:
             lane.append("lane")
         return inbox.withColumn("receiver", own_value(column).over(Window.partitionBy(*lane)))
 
-    def along(self, condition: Column) -> Network:
-        """The same vertices, with messages passing only along the edges that meet a condition."""
-        return replace(self, _routes=self._routes.where(F.col("own") | condition))
+    def during(self, period: int) -> Network:
+        """The same vertices, with messages passing only along the edges of one ``period``."""
+        return replace(self, _routes=self._routes.where(f"period IS NULL OR period = {period:d}"))
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Store the outcome of a loop, and return it in the session that the edges came from."""
@@ -72,31 +74,25 @@ class Network:
 
 @contextmanager
 def network(
-    edges: DataFrame,
-    names: DataFrame | None = None,
-    *,
-    load: int = 1,
-    shares_of: str | None = None,
-    period: str | None = None,
+    edges: DataFrame, names: DataFrame | None = None, *, load: int = 1, shares_of: str | None = None
 ) -> Iterator[Network]:
     """Lay out directed edges (``src``, ``dst``, any others) for the length of a block.
 
     ``names`` lists the vertices as ``name``; by default these are the ends of the edges. ``load``
     is about how many plain rows' worth of work each edge will carry per step. With ``shares_of``,
-    each edge also has its ``share`` of its sender's total in that column. With ``period``, the
-    edges are filed by that column and not cached, for steps that each read a single period.
+    each edge also has its ``share`` of its sender's total in that column. Edges that have a
+    ``period`` are cached in its order, so that `Network.during` skips the other periods' blocks.
     """
     spark = edges.sparkSession
     path = scratch_path(spark, "edges")
-    save = partial(write_table, path=path, partition_by=[period] if period else [])
-    edges, seen = measured(save, edges, rows=F.count("*"))
+    edges, seen = measured(partial(write_table, path=path), edges, rows=F.count("*"))
     tasks = _task_count(seen["rows"] * load, spark.sparkContext.defaultParallelism)
     session = loop_session(spark, tasks)
 
-    # A hub has more than a lane's share of all edges, so there are fewer hubs to collect than
+    # A hub has more than two lanes' share of all edges, so there are fewer hubs to collect than
     # lanes, however large the graph is.
-    lane_size = max(1, seen["rows"] // (tasks * _LANES_PER_TASK if tasks > 1 else 1))
-    hub = F.when(F.col("degree") > lane_size, F.struct("name", "degree"))
+    lane_size = max(1, seen["rows"] // (tasks * _LANES_PER_TASK))
+    hub = F.when(F.col("degree") > 2 * lane_size, F.struct("name", "degree"))
     save = partial(materialize, reader=session)
     vertices, seen = measured(save, _vertices(edges, names, shares_of), hubs=F.collect_list(hub))
     hubs = {name: ceil(degree / lane_size) for name, degree in seen["hubs"]}
@@ -105,7 +101,7 @@ def network(
     if shares_of:
         routes = _with_senders(routes, vertices.select("name", "total"), hubs)
         routes = routes.withColumn("share", F.col(shares_of) / F.col("total")).drop("total")
-    with nullcontext() if period else cached(routes):
+    with cached(routes):
         yield Network(edges, vertices.select("name", "degree"), routes, hubs)
 
 
@@ -120,7 +116,7 @@ def sum_received(value: Column) -> Column:
 
 
 def _task_count(rows: int, cores: int) -> int:
-    return max(1, ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK))
+    return max(_MIN_TASKS, ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK))
 
 
 def _vertices(edges: DataFrame, names: DataFrame | None, weight: str | None) -> DataFrame:
@@ -145,7 +141,8 @@ def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks:
     if hubs:
         routes = routes.withColumn("lane", F.pmod(F.hash("dst"), _lane_count("src", hubs)))
         key.append("lane")
-    return routes.repartition(tasks, *key).sortWithinPartitions(*key)
+    order = ["period", *key] if "period" in edges.columns else key
+    return routes.repartition(tasks, *key).sortWithinPartitions(*order)
 
 
 def _with_senders(routes: DataFrame, state: DataFrame, hubs: dict[str, int]) -> DataFrame:

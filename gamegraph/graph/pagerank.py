@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.graph.model import PropertyGraph
-from gamegraph.graph.network import network, own_value, sum_received
+from gamegraph.graph.network import Network, network, own_value, sum_received
 from gamegraph.graph.relations import both_ways, defeats
 from gamegraph.plans.fixed_point import fixed_point
 from gamegraph.plans.loops import chain, settle
+from gamegraph.plans.scratch import measured
 
 RESET = 0.15
 TOLERANCE = 0.05
@@ -37,8 +40,7 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
             return net.deliver(state).where(F.col("own") | sends).groupBy("name").agg(*updated)
 
         start = net.vertices.withColumns({"value": F.lit(reset), "gain": F.lit(reset)})
-        ranks = net.result(settle(start, step, active=sends).drop("gain"))
-    return _scaled_to_mean_one(ranks).toDF("id", "pagerank")
+        return _scaled_to_mean_one(net, settle(start, step, active=sends)).toDF("id", "pagerank")
 
 
 def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8) -> DataFrame:
@@ -56,8 +58,8 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
             return net.deliver(state).groupBy("name").agg(updated.alias("value"))
 
         start = net.vertices.withColumn("value", F.lit(1.0))
-        steps = [step] * _STEPS_PER_PASS
-        ranks = net.result(fixed_point(start, lambda state: chain(state, steps), tolerance))
+        improve = partial(chain, steps=[step] * _STEPS_PER_PASS)
+        ranks = _scaled_to_mean_one(net, fixed_point(start, improve, tolerance))
 
     lost = F.col("forward").cast("int")
     records = (
@@ -68,11 +70,12 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
             F.sum(F.col("games") * lost).alias("losses"),
         )
     )
-    return records.join(_scaled_to_mean_one(ranks).toDF("name", "prestige"), "name")
+    return records.join(ranks.toDF("name", "prestige"), "name")
 
 
-def _scaled_to_mean_one(ranks: DataFrame) -> DataFrame:
-    return ranks.select("name", F.col("value") / ranks.select(F.avg("value")).scalar())
+def _scaled_to_mean_one(net: Network, ranks: DataFrame) -> DataFrame:
+    ranks, seen = measured(net.result, ranks.select("name", "value"), mean=F.avg("value"))
+    return ranks.select("name", F.col("value") / (seen["mean"] or 1.0))
 
 
 def _check_reset(reset: float) -> None:

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.functions.games import flattened
-from gamegraph.graph import betweenness, cohesion, components, distances, model, pagerank, triads
+from gamegraph.graph import (
+    betweenness,
+    cohesion,
+    components,
+    distances,
+    model,
+    pagerank,
+    relations,
+    suggestions,
+    triads,
+)
 from gamegraph.plans.scratch import scratch_path
 from gamegraph.sources.tables import load, write_table
 
@@ -34,6 +44,11 @@ def games_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly opponents are spread over the players, in bands that double in width."""
+    return relations.degree_bands(load(spark, data_dir, "games"))
+
+
 def player_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate pools of players that no game connects."""
     return components.connected_components(load(spark, data_dir, "games"))
@@ -62,7 +77,7 @@ def win_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new opponents for each player, by the number of opponents they share."""
-    return triads.suggest_opponents(load(spark, data_dir, "games"))
+    return suggestions.suggest_opponents(load(spark, data_dir, "games"))
 
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gamegraph.functions import games as game
 from gamegraph.operators.games import scored_games
 from gamegraph.operators.joins import lookup
+from gamegraph.plans.scratch import materialize
 
 
 def opponent_pairs(games: DataFrame) -> DataFrame:
@@ -45,9 +46,20 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("name").agg(F.count("*").alias("opponents"))
 
 
-def with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
+def degree_bands(games: DataFrame) -> DataFrame:
+    """How many ``players`` have 1, 2 to 3, 4 to 7, ... opponents, and their share of all links."""
+    band = F.expr("shiftleft(1L, length(bin(opponents)) - 1)").alias("opponents_from")
+    bands = materialize(
+        degrees(opponent_pairs(games))
+        .groupBy(band)
+        .agg(F.count("*").alias("players"), F.sum("opponents").alias("links"))
+    )
+    return bands.withColumn("link_share", F.col("links") / bands.select(F.sum("links")).scalar())
+
+
+def with_end_values(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each column ``x`` of a per-``name`` table to the edges, as ``src_x`` and ``dst_x``."""
     for end in ("src", "dst"):
         names = [end if column == "name" else f"{end}_{column}" for column in values.columns]
-        edges = lookup(edges, values.toDF(*names), end)
+        edges = lookup(edges, values.toDF(*names), end, how)
     return edges

@@ -1,4 +1,4 @@
-"""Patterns of three players: triangles, circles of wins, and opponents of opponents."""
+"""Patterns of three players: triangles of opponents, and circles of wins."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gamegraph.graph.relations import both_ways, degrees, opponent_pairs, with_end_values
 from gamegraph.operators.games import both_views, scored_games
 from gamegraph.operators.joins import lookup
-from gamegraph.operators.ranking import top_per_group
 from gamegraph.plans.scratch import materialize
 
 
@@ -60,34 +59,6 @@ def win_cycles(games: DataFrame) -> DataFrame:
     return found.select(cycle.alias("cycle")).dropna().select("cycle.*")
 
 
-def suggest_opponents(games: DataFrame, places: int = 5, exhibition_above: int = 1000) -> DataFrame:
-    """For each player, the not yet played ``candidate``s with the most ``shared`` opponents.
-
-    An account with more than ``exhibition_above`` opponents plays all comers, so having met it says
-    nothing about closeness and it is not counted as shared. It still gives and gets suggestions.
-    The work is therefore at most ``exhibition_above`` steps per edge.
-    """
-    links = materialize(both_ways(opponent_pairs(games)).select("src", "dst"))
-    exhibitions = links.groupBy("src").count().where(F.col("count") > exhibition_above)
-    circles = (
-        lookup(links, exhibitions, "src", "left_anti")
-        .groupBy("src")
-        .agg(F.collect_list("dst").alias("circle"))
-    )
-    two_steps = circles.withColumn("name", F.explode("circle")).select(
-        "name", F.explode("circle").alias("candidate"), F.lit(False).alias("met")
-    )
-    candidates = (
-        two_steps.where("name != candidate")
-        .union(links.withColumn("met", F.lit(True)))
-        .groupBy("name", "candidate")
-        .agg(F.count("*").alias("shared"), F.bool_or("met").alias("met"))
-        .where(~F.col("met"))
-    )
-    best = top_per_group(candidates, ["name"], [F.desc("shared"), "candidate"], places)
-    return best.select("name", "place", "candidate", "shared")
-
-
 def _from_smallest(players: list[str], margins: list[Column]) -> Column:
     """A cycle rotated so that it starts at its smallest name."""
     names = "player_a", "player_b", "player_c", "margin_ab", "margin_bc", "margin_ca"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamegraph.functions.vectors import dot, vector_sum
 from gamegraph.graph.network import network
 from gamegraph.graph.relations import both_ways, opponent_pairs
 from gamegraph.plans.loops import chain
@@ -22,11 +23,11 @@ def embed_players(
     an account that plays all comers doesn't pull everyone together. It needs no model in memory:
     each step is one join and one aggregation.
     """
-    axes = range(dimensions)
-    corner = F.array(*[F.signum(F.xxhash64("name", F.lit(seed), F.lit(axis))) for axis in axes])
+    axes = F.sequence(F.lit(0), F.lit(dimensions - 1))
+    corner = F.transform(axes, lambda axis: F.signum(F.xxhash64("name", F.lit(seed), axis)))
     weight = F.log1p(F.coalesce("games", F.lit(1))) / F.sqrt("opponents")
     summed = (
-        F.array(*[F.sum(F.col("weight") * F.col("embedding")[axis]) for axis in axes]).alias("sum"),
+        vector_sum("embedding", dimensions, weight="weight").alias("sum"),
         F.count_if(~F.col("own")).alias("opponents"),
     )
 
@@ -41,9 +42,20 @@ def embed_players(
         return net.result(smoothed.select("name", "opponents", "embedding"))
 
 
+def most_similar(embeddings: DataFrame, name: str, places: int = 10) -> DataFrame:
+    """The players whose vectors lie closest to one player's, with their cosine ``similarity``."""
+    is_wanted = F.col("name") == name
+    wanted = embeddings.where(is_wanted).select("embedding").first()
+    if wanted is None:
+        raise KeyError(f"no embedding for {name!r}")
+    similarity = dot("embedding", F.lit(wanted.embedding)).alias("similarity")
+    others = embeddings.where(~is_wanted).select("name", similarity)
+    return others.orderBy(F.desc("similarity"), "name").limit(places)
+
+
 def _normalised(state: DataFrame) -> DataFrame:
     def scaled(value: Column) -> Column:
         return F.coalesce(F.try_divide(value, F.col("length")), F.lit(0.0))
 
-    length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, value: total + value * value))
+    length = F.sqrt(dot("sum", "sum"))
     return computed_once(state, length=length).withColumn("embedding", F.transform("sum", scaled))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.analytics.outcomes import expected_points
-from gamegraph.analytics.texts import moves
+from gamegraph.analytics.texts import clocked_sides
 from gamegraph.functions import games as game
 from gamegraph.functions import pgn
+from gamegraph.functions.vectors import dot, total
 from gamegraph.models.logistic import fit_probabilities
 from gamegraph.operators.games import appearances, current_profiles
 from gamegraph.plans.scratch import materialize
-from gamegraph.plans.shaping import side_by_side
+from gamegraph.plans.shaping import computed_once, side_by_side
 from gamegraph.schemas import CLOSED_FOR_CHEATING
 
 # Averages are shrunk towards neutral as if each player had this many more unremarkable games.
@@ -53,7 +54,8 @@ def _shrunk_mean(value: Column, neutral_count: float) -> Column:
 def _result_evidence(games: DataFrame) -> DataFrame:
     points = F.when(game.is_scored(), game.white_points())
     expected = expected_points(pgn.rating("white") - pgn.rating("black"))
-    sides = appearances(games, (points - 0.5).alias("margin"), (points - expected).alias("surprise"))
+    margin, surprise = (points - 0.5).alias("margin"), (points - expected).alias("surprise")
+    sides = appearances(games, margin, surprise)
     sign = F.when(F.col("side") == "white", 1).otherwise(-1)
     averages = [
         _shrunk_mean(sign * F.col(measure), _NEUTRAL_RESULTS).alias(measure)
@@ -65,21 +67,15 @@ def _result_evidence(games: DataFrame) -> DataFrame:
 def _clock_evidence(games: DataFrame) -> DataFrame:
     """``evenness`` is 0 for thinking times as uneven as random waits, and 1 for equal ones."""
     increment = F.coalesce(pgn.increment_seconds(pgn.tag("TimeControl")), F.lit(0))
-    timed = moves(
-        games.where(F.col("pgn").contains("%clk")),
-        "game_seq",
-        increment.alias("increment"),
-        *[game.name(side).alias(side) for side in game.SIDES],
-    )
-    own_moves = Window.partitionBy("game_seq", "side").orderBy("ply")
-    spent = F.lag("clock_seconds").over(own_moves) + F.col("increment") - F.col("clock_seconds")
-    name = F.when(F.col("side") == "white", F.col("white")).otherwise(F.col("black"))
-    evenness = 1 - F.try_divide(F.stddev("spent"), F.avg(F.abs("spent")))
-    return (
-        timed.withColumn("name", name)
-        .withColumn("spent", spent)
-        .groupBy("game_seq", "side", "name")
-        .agg(F.when(F.count("spent") >= _MIN_TIMED_MOVES, evenness).alias("evenness"))
-        .groupBy("name")
-        .agg(_shrunk_mean(F.col("evenness"), _NEUTRAL_CLOCKS).alias("evenness"))
-    )
+    clocks = F.col("clocks")
+    thinking = F.transform(clocks, lambda left, i: F.get(clocks, i - 1) + F.col("increment") - left)
+    sides = clocked_sides(games, increment.alias("increment"))
+    timed = computed_once(sides, spent=F.array_compact(thinking))
+
+    moves = F.size("spent")
+    variance = (dot("spent", "spent") - total("spent") ** 2 / moves) / (moves - 1)
+    typical = total(F.transform("spent", F.abs)) / moves
+    evenness = 1 - F.try_divide(F.sqrt(F.greatest(variance, F.lit(0.0))), typical)
+    judged = computed_once(timed.where(moves >= _MIN_TIMED_MOVES), evenness=evenness)
+    average = _shrunk_mean(F.col("evenness"), _NEUTRAL_CLOCKS)
+    return judged.groupBy("name").agg(average.alias("evenness"))

@@ -38,7 +38,8 @@ def infer_families(
         lookup(stretch.beginnings.where("NOT training"), stretch.lines, ["line", "depth"])
         for stretch in stretches
     ]
-    guesses = [rows.select("game_seq", "family", "depth", "guess") for rows in (fallbacks, *followed)]
+    columns = "game_seq", "family", "depth", "guess"
+    guesses = [rows.select(*columns) for rows in (fallbacks, *followed)]
     return (
         reduce(DataFrame.union, guesses)
         .groupBy("game_seq", "family")

@@ -30,7 +30,8 @@ def appearances(
         for side in game.SIDES
     ]
     paired = games.select(*shared, F.array(*sides).alias("_sides"))
-    unpaired = paired.select(*paired.columns[:-1], F.inline("_sides"))
+    # The outer form keeps Spark from computing both sides once more, to see that there are any.
+    unpaired = paired.select(*paired.columns[:-1], F.inline_outer("_sides"))
     return unpaired.withColumn("name", F.lower("username"))
 
 

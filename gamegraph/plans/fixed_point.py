@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamegraph.functions.vectors import dot, vector_sum
 from gamegraph.plans.loops import Step
-from gamegraph.plans.scratch import materialize, measured
+from gamegraph.plans.scratch import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,8 @@ class _Mixer:
     def __init__(self) -> None:
         self._products = np.zeros((0, 0))
 
-    def weights(self, newest_products: list[float]) -> tuple[np.ndarray, np.ndarray]:
-        """The weights of the guesses and of the residuals, given the newest inner products."""
+    def weights(self, newest_products: list[float]) -> np.ndarray:
+        """The weights of the guesses, then of the residuals, given the newest inner products."""
         size = min(len(self._products) + 1, _MEMORY)
         products = np.pad(self._products, (1, 0))[:size, :size]
         products[0, :] = products[:, 0] = newest_products[:size]
@@ -41,13 +42,13 @@ class _Mixer:
             # The mix overshot: forget it, and take a cautious step from the best guess so far.
             self._products = np.zeros((0, 0))
             weights[squares.argmin()] = 1.0
-            return weights, weights / 2
+            return np.concatenate([weights, weights / 2])
         self._products = products
         norms = np.sqrt(squares)
         cosines = products / np.outer(norms, norms) + _RIDGE * np.eye(size)
         mix = np.linalg.solve(cosines, 1 / norms) / norms
         weights[:size] = mix / mix.sum()
-        return weights, weights
+        return np.concatenate([weights, weights])
 
 
 def fixed_point(
@@ -58,37 +59,31 @@ def fixed_point(
     ``improve`` maps such rows to such rows, for the same names. The search ends when no value
     moves by more than ``tolerance``, relative to the value where that is above 1.
     """
-    slots = range(_MEMORY)
-    guesses, residuals = F.col("guesses"), F.col("residuals")
+    guess, value, guesses, residuals = map(F.col, ("guess", "value", "guesses", "residuals"))
+    gathered = [F.any_value(c, True).alias(c) for c in ("guess", "value", "guesses", "residuals")]
     remembered = (
-        F.array("guess", *[guesses[i] for i in slots[:-1]]).alias("guesses"),
-        F.array(F.col("value") - F.col("guess"), *[residuals[i] for i in slots[:-1]]).alias(
-            "residuals"
-        ),
+        F.slice(F.array_prepend(guesses, guess), 1, _MEMORY).alias("guesses"),
+        F.slice(F.array_prepend(residuals, value - guess), 1, _MEMORY).alias("residuals"),
     )
     measures = {
-        "products": F.array(*[F.sum(residuals[0] * residuals[i]) for i in slots]),
+        "products": vector_sum("residuals", _MEMORY, weight="residuals[0]"),
         "change": F.max(F.abs(residuals[0]) / F.greatest(F.abs(guesses[0]), F.lit(1.0))),
     }
+    mixed = dot(F.concat(guesses, residuals), "weights").alias("guess")
     nothing = F.array_repeat(F.lit(0.0), _MEMORY)
     state = start.select(
-        "name", F.col("value").alias("guess"), nothing.alias("guesses"), nothing.alias("residuals")
+        "name", value.alias("guess"), nothing.alias("guesses"), nothing.alias("residuals")
     )
     mixer = _Mixer()
     for passes in range(1, max_passes + 1):
-        improved = improve(state.select("name", F.col("guess").alias("value")))
-        state = state.join(improved, "name").select("name", *remembered)
-        state, seen = measured(materialize, state, **measures)
+        improved = improve(state.select("name", guess.alias("value")))
+        # No join, which would square the size that Spark estimates for the state in each pass.
+        paired = state.unionByName(improved, allowMissingColumns=True).groupBy("name")
+        state = paired.agg(*gathered).select("name", *remembered)
+        state, seen = measured(checkpoint, state, **measures)
         log.debug("pass %s changed the values by up to %s", passes, seen["change"])
         if (seen["change"] or 0.0) <= tolerance:
             return state.select("name", (guesses[0] + residuals[0]).alias("value"))
-        of_guesses, of_residuals = mixer.weights(seen["products"])
-        mixed = _weighted("guesses", of_guesses) + _weighted("residuals", of_residuals)
-        state = state.withColumn("guess", mixed)
+        weights = F.lit(mixer.weights(seen["products"]).tolist())
+        state = state.withColumn("weights", weights).select("name", mixed, guesses, residuals)
     raise RuntimeError(f"no fixed point within {tolerance} after {max_passes} passes")
-
-
-def _weighted(vector: str, weights: np.ndarray) -> Column:
-    # One array literal, unlike several numbers, leaves the generated code the same in each pass.
-    products = F.zip_with(vector, F.lit(weights.tolist()), lambda value, weight: value * weight)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -56,11 +56,7 @@ def materialize(
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows into a reliable checkpoint, which unlike a table keeps their partitioning.
-
-    It also keeps their estimated size, which Spark multiplies at each join. A loop that joins its
-    state with itself would square that estimate in each pass, and must `materialize` instead.
-    """
+    """Compute rows into a reliable checkpoint, which unlike a table keeps their partitioning."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,12 +13,14 @@ from gamegraph.graph.model import PropertyGraph
 from gamegraph.plans.scratch import materialize
 from gamegraph.plans.shaping import side_by_side
 from gamegraph.reports import standard
+from gamegraph.sources.files import escape_glob
 from gamegraph.sources.json_lines import read_games, read_profiles
 
 _JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreNullFields": "true",
+    "compression": "none",
 }
 
 
@@ -47,7 +49,7 @@ class Report:
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The records of every ``.json`` file in the report's folder and its subfolders."""
         reader = spark.read.schema(self.schema).options(**_JSON_OPTIONS)
-        path = f"{output}/{self.folder}"
+        path = escape_glob(f"{output}/{self.folder}")
         return reader.json(path, recursiveFileLookup=True, pathGlobFilter="*.json")
 
 

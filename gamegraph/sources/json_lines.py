@@ -10,7 +10,7 @@ from gamegraph.functions import records
 from gamegraph.functions.text import is_blank
 from gamegraph.plans.shaping import computed_once
 from gamegraph.schemas import GAME, LINE_COLUMNS, PROFILE
-from gamegraph.sources.tables import read_table
+from gamegraph.sources.tables import read_table, writer
 
 REJECTED_SCHEMA = f"{LINE_COLUMNS}, reason string, bad_field string"
 
@@ -86,7 +86,7 @@ def write_records(rows: DataFrame, schema: StructType, path: str, mode: str) ->
     """Write rows as UTF-8 JSON lines in the given save mode, and return how many there were."""
     written = Observation()
     lines = rows.select(records.json_line(schema))
-    lines.observe(written, F.count("*").alias("lines")).write.mode(mode).text(path)
+    writer(lines.observe(written, F.count("*").alias("lines")), mode).text(path)
     return written.get["lines"]
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gamegraph.schemas import TABLES
@@ -14,6 +15,7 @@ from gamegraph.sources.files import escape_glob, file_size
 _RAW_JSON = ("payloads", "game_lines", "player_lines")
 _MIN_BYTES_PER_TASK = 2**19
 _MIN_BYTES_PER_SPLIT = 2**22
+_MAX_BYTES_PER_BATCH = 2**38
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -44,15 +46,30 @@ def load(spark: SparkSession, data_dir: str, table: str, parsed: bool = False) -
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that arrive at a path, with the declared schema of ``table``."""
+    """Follow the Parquet files that arrive at a path, with the declared schema of ``table``.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, or else of 256 GiB.
+    """
     reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
     # A file stream takes a folder or a pattern. As a pattern, the path may be a single file too.
     parent, name = posixpath.split(escape_glob(path.rstrip("/")))
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
+def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer in the given save mode that publishes only its own files.
+
+    Hadoop commits all finished task files that it finds under its attempt number, which is always
+    0 unless set. An append would then also publish what a killed run left behind, doubling it.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
+
+
 def write_table(
     rows: DataFrame,
     path: str,

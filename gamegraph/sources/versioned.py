@@ -7,11 +7,14 @@ Nothing is ever deleted. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gamegraph.sources import files
 
@@ -27,13 +30,17 @@ class _Write(NamedTuple):
 
     @classmethod
     def at(cls, folder: str) -> _Write:
-        number, kind, label = folder.rsplit("/", 1)[-1].split("-", 2)
+        number, kind, _attempt, label = folder.rsplit("/", 1)[-1].split("-", 3)
         return cls(int(number), kind, label, folder)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table made of its last whole version and the parts appended since."""
+    """A table made of its last whole version and the parts appended since.
+
+    An object lists the folder once, so that a write costs the same however many came before. It
+    sees the table as of its first use, and its own writes.
+    """
 
     spark: SparkSession
     path: str
@@ -41,11 +48,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._committed())
+        return bool(self._committed)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(write.label == label for write in self._committed())
+        return any(write.label == label for write in self._committed)
 
     def read(self) -> DataFrame:
         """The committed rows; none before the first write."""
@@ -67,19 +74,24 @@ class VersionedTable:
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
         if self.has(label):
             return
-        begun = [_Write.at(f).number for f in files.matching(self.spark, self.path, "[0-9]*-*-*")]
-        folder = f"{self.path}/{max(begun, default=0) + 1:08d}-{kind}-{label}"
-        rows.write.parquet(folder)
+        number = self._committed[-1].number + 1 if self._committed else 1
+        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(folder)
         files.write_note(self.spark, f"{folder}/{_MARKER}")
+        self._committed.append(_Write.at(folder))
 
+    @cached_property
     def _committed(self) -> list[_Write]:
-        markers = files.matching(self.spark, self.path, f"[0-9]*-*-*/{_MARKER}")
-        return [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        markers = files.matching(self.spark, self.path, f"[0-9]*-*-*-*/{_MARKER}")
+        writes = [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        if len({write.number for write in writes}) < len(writes):
+            raise RuntimeError(f"two jobs have written to {self.path} at the same time")
+        return writes
 
     def _current(self) -> list[_Write]:
-        writes = self._committed()
-        start = max((write.number for write in writes if write.kind == _WHOLE), default=0)
-        return [write for write in writes if write.number >= start]
+        wholes = (write.number for write in self._committed if write.kind == _WHOLE)
+        start = max(wholes, default=0)
+        return [write for write in self._committed if write.number >= start]
 
 
 @dataclass(frozen=True)

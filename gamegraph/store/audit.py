@@ -1,4 +1,4 @@
-"""Find the records that make the player graph lose, multiply or loop games."""
+"""Check the stored records: what distorts the player graph, and how late games arrive."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.functions import games as game
+from gamegraph.functions import utc
 from gamegraph.operators.joins import lookup
 from gamegraph.plans.scratch import materialize
 
+_DELAYS = {"hour": utc.HOUR, "day": utc.DAY, "week": 7 * utc.DAY, "30_days": 30 * utc.DAY}
+
 
 def integrity_problems(games: DataFrame, players: DataFrame) -> DataFrame:
     """One row per ``problem`` and ``name``, with the ``row_count`` of games or profiles affected.
@@ -45,6 +48,21 @@ def integrity_problems(games: DataFrame, players: DataFrame) -> DataFrame:
     return of_names.union(of_usernames)
 
 
+def arrival_delays(games: DataFrame) -> DataFrame:
+    """Per ``month`` of play, how many ``games`` landed within an hour, a day, a week and 30 days.
+
+    It shows how much a streaming job would set aside under each limit on lateness.
+    """
+    month = utc.month_label(utc.month_number("ended_at")).alias("month")
+    in_time = [F.count_if(game.landed_within(d)).alias(f"within_{n}") for n, d in _DELAYS.items()]
+    longest = F.max(utc.micros_between("ended_at", "landed_at")) / utc.micros(utc.HOUR)
+    return (
+        games.dropna(subset="ended_at")
+        .groupBy(month)
+        .agg(F.count("*").alias("games"), *in_time, longest.alias("longest_hours"))
+    )
+
+
 def _findings(rows: DataFrame, name: str, **row_counts: Column) -> DataFrame:
     """One row per problem whose row count is not null."""
     wide = rows.select(F.col(name).alias("name"), *[c.alias(p) for p, c in row_counts.items()])

@@ -12,8 +12,9 @@ from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import TABLES
 from gamegraph.sources import files
+from gamegraph.sources.tables import writer
 
-MERGED_SCHEMA = f"{TABLES['games']}, line_no bigint, action string"
+MERGED_SCHEMA = f"{TABLES['games']}, fingerprint binary, line_no bigint, action string"
 UNDATED = "unknown"
 
 
@@ -33,25 +34,28 @@ def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The stored games with unknown delivered games inserted and known ones' openings corrected.
 
     Of a game's delivered lines the last counts. ``action`` tells what happened to each row, and
-    ``line_no`` which line did it.
+    ``line_no`` which line did it. Each row keeps its ``fingerprint``, so that later merges find
+    the known games without reading their texts.
     """
-    identity = fingerprint().alias("game")
-    target = stored.drop("line_no", "action").select("*", identity)
-    source = materialize(latest_per_key(delivered.select("*", identity), ["game"], "line_no"))
+    key = "fingerprint"
+    target = stored.drop("line_no", "action")
+    if key not in target.columns:
+        target = target.withColumn(key, fingerprint())
+    source = materialize(latest_per_key(delivered.withColumn(key, fingerprint()), [key], "line_no"))
 
     # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
-    openings = materialize(source.select("game", "line_no", F.col("eco").alias("new_eco")))
+    openings = materialize(source.select(key, "line_no", F.col("eco").alias("new_eco")))
     corrected = F.col("new_eco").isNotNull() & ~F.col("new_eco").eqNullSafe(F.col("eco"))
-    kept = lookup(target, openings, "game", "left").withColumns(
+    kept = lookup(target, openings, key, "left").withColumns(
         {
             "eco": F.coalesce("new_eco", "eco"),
             "line_no": F.when(corrected, F.col("line_no")),
             "action": F.when(corrected, "updated").otherwise("unchanged"),
         }
     )
-    held = lookup(target.select("game"), openings, "game", "left_semi").distinct()
-    inserted = source.join(held, "game", "left_anti").withColumn("action", F.lit("inserted"))
-    return kept.unionByName(inserted, allowMissingColumns=True).drop("game", "new_eco")
+    held = lookup(target.select(key), openings, key, "left_semi").distinct()
+    inserted = source.join(held, key, "left_anti").withColumn("action", F.lit("inserted"))
+    return kept.unionByName(inserted, allowMissingColumns=True).drop("new_eco")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -73,4 +77,4 @@ def archive(games: DataFrame, path: str) -> None:
         held = read_archive(games.sparkSession, path).where(F.col("month").isin(months))
         new = new.join(held, "game_seq", "left_anti").select(*new.columns)
     # Rebalancing gives few files per month, yet spreads a large month over many tasks.
-    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
+    writer(new.hint("rebalance", "month"), "append").partitionBy("month").parquet(path)

@@ -57,6 +57,26 @@ def history(updates: DataFrame) -> DataFrame:
     )
 
 
+def handovers(players: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each ``name`` that has passed between accounts, every ``holder`` in turn.
+
+    Games name their players by username, so the record of such a name mixes several people. A
+    holder has the name from its first fetch under it, in either table, until that of the next
+    holder. Of accounts fetched at one instant, the one with the greatest id counts.
+    """
+    sighting = F.lower("username").alias("name"), "fetched_at", "player_id"
+    sightings = players.select(*sighting).union(updates.select(*sighting)).dropna()
+    fetches = sightings.groupBy("name", "fetched_at").agg(F.max("player_id").alias("player_id"))
+    tenures = SlicedWindow(["name"], ["fetched_at"]).runs(fetches, "player_id")
+    return tenures.where("run > 1 OR next_start IS NOT NULL").select(
+        "name",
+        F.col("run").cast("int").alias("holder"),
+        "player_id",
+        F.col("start.fetched_at").alias("held_from"),
+        F.col("next_start.fetched_at").alias("held_to"),
+    )
+
+
 def at_game_time(games: DataFrame, updates: DataFrame) -> DataFrame:
     """Each game with the update, title and status last known of both players when it ended.
 

@@ -77,6 +77,12 @@ def profile_history(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(versions, output or scratch_path(spark, "history"))
 
 
+def username_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usernames that have passed from one account to another, and who held them when."""
+    updates = load(spark, data_dir, "profile_updates")
+    return profiles.handovers(load(spark, data_dir, "players"), updates)
+
+
 def profiles_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the title and status that its players were known to have when it ended."""
     updates = load(spark, data_dir, "profile_updates")
@@ -87,3 +93,8 @@ def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose records make the graph lose, multiply or loop games."""
     players = load(spark, data_dir, "players")
     return audit.integrity_problems(load(spark, data_dir, "games"), players)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their end each month's games arrived."""
+    return audit.arrival_delays(load(spark, data_dir, "games"))

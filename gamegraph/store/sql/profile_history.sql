@@ -5,7 +5,8 @@ WITH counted AS (
     QUALIFY row_number() OVER (PARTITION BY player_id, fetched_at ORDER BY update_seq DESC) = 1
 ), islands AS (
     SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY seen_at) - row_number()
-              OVER (PARTITION BY player_id, username, title, status, country ORDER BY seen_at) AS run
+              OVER (PARTITION BY player_id, username, title, status, country ORDER BY seen_at)
+              AS run
     FROM counted
 )
 SELECT player_id, (row_number() OVER in_time)::INTEGER AS version, username, title, status, country,

@@ -27,7 +27,7 @@ def current_accounts(spark: SparkSession, output: str) -> SummaryTable:
 
 
 def upsert_profiles(updates: DataFrame, target: Target) -> StreamingQuery:
-    """Keep each account's latest fetch, which a late one never overwrites, and its most followers."""
+    """Keep each account's latest fetch, which no late one overwrites, and its most followers."""
     accounts = current_accounts(updates.sparkSession, target.output)
     known = updates.dropna(subset="player_id").withColumn("max_followers", F.col("followers"))
     return target.start(known, accounts.update, unit="profiles")

@@ -89,19 +89,20 @@ def count_openings(
     """Count games per day and opening family, except those that landed over ``max_delay`` late."""
     counts = daily_openings(games.sparkSession, target.output)
     late = late_games(games.sparkSession, target.output)
-    on_time = game.landed_within(max_delay)
-    one_game = (
+    # Only the late games take their texts along into the batch.
+    tallied = games.select(
         utc.day("ended_at").alias("day"),
         opening_family().alias("family"),
         F.lit(1).alias("games"),
         F.when(game.won("white"), 1).otherwise(0).alias("white_wins"),
+        F.when(~game.landed_within(max_delay), F.struct(*games.columns)).alias("late"),
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        counts.update(batch.where(on_time).select(*one_game), label)
-        late.append(batch.where(~on_time), label)
+        counts.update(batch.where("late IS NULL").drop("late"), label)
+        late.append(batch.where("late IS NOT NULL").select("late.*"), label)
 
-    return target.start(games, write, unit="games")
+    return target.start(tallied, write, unit="games")
 
 
 def country_games(spark: SparkSession, output: str) -> VersionedTable:
