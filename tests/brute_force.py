@@ -1,5 +1,6 @@
-"""The graph and rating algorithms in their plainest form, on game rows held in memory."""
+"""The definitions and algorithms in their plainest form, on game rows held in memory."""
 
+import re
 from collections import Counter, defaultdict, deque
 
 import numpy as np
@@ -12,14 +13,47 @@ def side(row, colour):
     return (None if username is None else username.lower()), player.get("result")
 
 
+def players_of(row):
+    """The names in a row; in self-play the same one twice."""
+    return [name for name, _ in (side(row, "white"), side(row, "black")) if name is not None]
+
+
 def names(rows):
-    return {side(row, colour)[0] for row in rows for colour in ("white", "black")} - {None}
+    return {name for row in rows for name in players_of(row)}
+
+
+def family(row):
+    """The opening family; None if it is missing or empty."""
+    return re.split("[0-9]", (row["eco"] or "").split("/")[-1])[0] or None
+
+
+def tag(row, name):
+    start = f'[{name} "'
+    lines = (row["pgn"] or "").replace("\r\n", "\n").split("\n")
+    rests = (line[len(start) :] for line in lines if line.startswith(start))
+    return next((rest[:-2] for rest in rests if rest.endswith('"]')), None)
+
+
+def recorded_ratings(row):
+    values = (tag(row, name) or "" for name in ("WhiteElo", "BlackElo"))
+    return [int(value) for value in values if re.fullmatch("[0-9]{1,4}", value)]
+
+
+def plies(row):
+    moves = ("\n" + (row["pgn"] or "").replace("\r\n", "\n")).partition("\n\n")[2]
+    outside_comments, in_comment = [], False
+    for letter in moves:
+        in_comment |= letter == "{"
+        outside_comments.append(" " if in_comment or letter in "\t\r\n" else letter)
+        in_comment &= letter != "}"
+    tokens = "".join(outside_comments).split(" ")
+    return [token for token in tokens if token[:1].isascii() and token[:1].isalpha()]
 
 
 def pairings(rows):
     """White's and Black's name in each row between two different players."""
     pairs = [(side(row, "white")[0], side(row, "black")[0]) for row in rows]
-    return [(white, black) for white, black in pairs if None not in (white, black) and white != black]
+    return [pair for pair in pairs if None not in pair and pair[0] != pair[1]]
 
 
 def opponents(rows):
@@ -116,6 +150,15 @@ def core_numbers(rows):
         yield name, len(met[name]), core
 
 
+def suggestions(rows, places, limit):
+    met = opponents(rows)
+    for name, own in met.items():
+        counted = {other for other in own if len(met[other]) <= limit}
+        shared = {other: len(counted & met[other]) for other in met.keys() - own - {name}}
+        best = sorted((-count, other) for other, count in shared.items() if count)[:places]
+        yield from ((name, i, other, -count) for i, (count, other) in enumerate(best, 1))
+
+
 def prestige(rows):
     decided = wins(rows)
     won, lost = Counter(w for w, _ in decided), Counter(loser for _, loser in decided)
@@ -178,4 +221,4 @@ def strengths(rows):
     played = np.abs(design).sum(axis=0)
     earned = played / 2 + design.T @ (points - 0.5)
     ratings = 1500 + 400 * strength / np.log(10)
-    return [(name, int(played[i]), float(earned[i]), float(ratings[i])) for name, i in index.items()]
+    return [(n, int(played[i]), float(earned[i]), float(ratings[i])) for n, i in index.items()]

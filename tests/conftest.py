@@ -1,13 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from gamegraph.catalog import all_queries
 from gamegraph.session import build_session
 from tests import rough_data
-from tests.support import write_tables
+from tests.support import stored_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Lets all sessions share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC and off the full hour, so that anything that depends on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -44,10 +48,49 @@ def rough_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("rough"), **rough_data.tables())
 
 
-@pytest.fixture(params=["sample_dir", "rough_dir"])
-def data_dir(request):
-    """Both the sample and the rough tables."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    """The data folder of a test that is marked with `runs`."""
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture
+def rows(data_dir):
+    """The games of that data folder."""
+    return stored_rows(data_dir, "games")
+
+
+@pytest.fixture
+def result(finished_runs, query, tables):
+    """What the query of a test that is marked with `runs` has returned, as an Arrow table."""
+    return finished_runs[query, tables].result()
+
+
+@pytest.fixture(scope="module")
+def run_query(spark):
+    """How to run a query on a data folder. A module may define a way of its own."""
+    return lambda query, data_dir: all_queries()[query](spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def finished_runs(request, run_query):
+    """Runs the queries of a module's selected tests side by side, as each one uses few cores."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    marked = [item.callspec.params for item in selected if "result" in item.fixturenames]
+    cases = {(case["query"], case["tables"]): case["tables"] for case in marked}
+    folders = {case: request.getfixturevalue(tables) for case, tables in cases.items()}
+
+    def run(case):
+        return run_query(case[0], folders[case]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
 
 
 @pytest.fixture
@@ -61,7 +104,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -157,7 +157,8 @@ class _Draw(Random):
         if self.random() >= damage:
             return text
         spoiled = json.dumps(self.spoil(document))
-        return self.choice([spoiled] * 4 + [self.choice(BROKEN), text[:-1], text + "}", f"[{text}]"])
+        unreadable = [self.choice(BROKEN), text[:-1], text + "}", f"[{text}]"]
+        return self.choice([spoiled] * 4 + unreadable)
 
     def lines(self, documents):
         texts = BROKEN + [self.text({**document, "extra": [1]}) for document in documents]
@@ -199,5 +200,6 @@ class _Draw(Random):
     def group(self, games):
         listed = self.choices(games, k=self.choice([0, 2, 3, 5]))
         if listed and self.random() < 0.25:
-            listed.insert(1, self.choice([None, 7, {**listed[0], "eco": 7}, {**listed[0], "pgn": []}]))
+            bad = [None, 7, {**listed[0], "eco": 7}, {**listed[0], "pgn": []}]
+            listed.insert(1, self.choice(bad))
         return listed

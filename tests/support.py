@@ -1,5 +1,6 @@
 """Build small tables, and compare results."""
 
+import json
 from datetime import datetime, timezone
 from math import isclose
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from gamegraph.plain_sql import statements
 from gamegraph.schemas import TABLES
@@ -41,6 +43,12 @@ _COLUMNS = {
 }
 
 
+def runs(*queries, on=("sample_dir", "rough_dir")):
+    """Repeat a test per ``query`` and data folder, for the fixtures ``result`` and ``data_dir``."""
+    cases = [(query, tables) for query in queries for tables in on]
+    return pytest.mark.parametrize(("query", "tables"), cases)
+
+
 def at(text):
     """An ISO date or time as a UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -55,6 +63,29 @@ def game(white, black, white_result="win", black_result="resigned", **others):
     }
 
 
+def profile(username, player_id=1, **others):
+    """A valid profile record, with ``joined`` in epoch seconds."""
+    return {
+        "player_id": player_id,
+        "username": username,
+        "status": "basic",
+        "country": "https://chess.example/country/US",
+        "followers": 3,
+        "is_streamer": False,
+        "joined": 1_400_000_000,
+        **others,
+    }
+
+
+def lines(records):
+    """Rows of a table of lines. Dictionaries become JSON, anything else stays as it is."""
+    texts = [json.dumps(record) if isinstance(record, dict) else record for record in records]
+    return [
+        {"line_no": number, "json_line": text, "landed_at": at("2025-01-05")}
+        for number, text in enumerate(texts, 1)
+    ]
+
+
 def numbered(games):
     """The games with a sequence number, and a text and times of their own where they lack them."""
     day = at("2024-01-15")
@@ -70,10 +101,11 @@ def frame(spark, table, rows):
 
 
 def write_part(folder, table, rows, name="part"):
-    """Add a file with these rows to a table in a data folder."""
+    """Add a file with these rows to a table in a data folder. It appears only when complete."""
     location = Path(folder, f"{table}.parquet")
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), location / f"{name}.parquet")
+    pq.write_table(_arrow(table, rows), location / f"_{name}")
+    (location / f"_{name}").rename(location / f"{name}.parquet")
 
 
 def write_tables(folder, **tables):
@@ -88,32 +120,43 @@ def stored_rows(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def written_records(folder):
+    """The JSON records in a folder's part files, in order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def by_sql(query, data_dir):
     """What a query's plain SQL statement returns on a data folder."""
+    return run_sql(statements()[query], data_dir)
+
+
+def run_sql(statement, data_dir):
+    """What DuckDB returns for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
-        result = database.execute(statements()[query])
+        result = database.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
 def dicts(result):
-    """A DataFrame's rows as dictionaries, with instants in UTC."""
-    return [{k: _in_utc(v) for k, v in row.items()} for row in result.toArrow().to_pylist()]
+    """The rows of a DataFrame or Arrow table as dictionaries, with instants in UTC."""
+    return [{k: _in_utc(v) for k, v in row.items()} for row in _collected(result).to_pylist()]
 
 
 def tuples(result):
-    """A DataFrame's rows as tuples, in its own order."""
+    """A result's rows as tuples, in its own order."""
     return [tuple(row.values()) for row in dicts(result)]
 
 
 def assert_same_rows(result, expected, tolerance=1e-9):
-    """Compare a DataFrame with tuples or dictionaries, in any order but counting repeats."""
-    expected = list(expected)
+    """Compare a result with tuples or dictionaries, in any order but counting repeats."""
+    result, expected = _collected(result), list(expected)
     if expected and isinstance(expected[0], dict):
-        assert result.columns == list(expected[0])
+        assert result.column_names == list(expected[0])
         expected = [tuple(map(_in_utc, row.values())) for row in expected]
     found = tuples(result)
     for got, wanted in zip(sorted(found, key=_order), sorted(expected, key=_order)):
@@ -125,7 +168,12 @@ def assert_same_rows(result, expected, tolerance=1e-9):
 def final_plan(result):
     """Run a DataFrame and return the physical plan that it ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
+
+
+def _collected(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _arrow(table, rows):

@@ -1,14 +1,11 @@
 """Each query that has a plain SQL statement returns exactly what DuckDB makes of it."""
 
-import pytest
-
-from gamegraph.catalog import all_queries
 from gamegraph.plain_sql import statements
-from tests.support import assert_same_rows, by_sql
+from tests.support import assert_same_rows, by_sql, runs
 
 
-@pytest.mark.parametrize("name", statements())
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = by_sql(name, data_dir)
+@runs(*statements())
+def test_query_matches_its_sql(query, data_dir, result):
+    expected = by_sql(query, data_dir)
     assert expected, "the tables give this query nothing to do"
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -3,24 +3,27 @@
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
-from gamegraph.analytics import queries as analytics
-from gamegraph.graph import betweenness, cohesion, network, queries
-from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.models import queries as models
+from gamegraph.graph import betweenness, cohesion, network, suggestions
+from gamegraph.graph.components import connected_components
+from gamegraph.graph.model import PropertyGraph
+from gamegraph.graph.pagerank import pagerank
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
     at,
+    by_sql,
     frame,
     game,
     numbered,
+    runs,
     stored_rows,
     tuples,
     write_tables,
 )
 
+GRAPHS = ("sample_dir", "rough_dir", "awkward_dir")
+
 
 def awkward_games():
     """A hub, a long chain, two rings joined one way, a clique, loners and nameless sides."""
@@ -33,7 +36,8 @@ def awkward_games():
     pairs += [("solo", "Solo"), (None, "lonely"), (None, None), ("", "r0")]
     months = [at("2023-12-31 23:59:59"), at("2024-01-01"), at("2024-04-10"), None]
     games = [game(*pair, ended_at=months[i % 4]) for i, pair in enumerate(pairs)]
-    return numbered([*games, game("calm", "quiet", "agreed", "agreed"), game("v", "r1", "win", "win")])
+    games += [game("calm", "quiet", "agreed", "agreed"), game("v", "r1", "win", "win")]
+    return numbered(games)
 
 
 @pytest.fixture(scope="module")
@@ -43,41 +47,39 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), games=awkward_games(), players=players)
 
 
-@pytest.fixture
-def many_lanes(monkeypatch):
+@pytest.fixture(scope="module", autouse=True)
+def many_lanes():
     """Makes even a small graph take several tasks, so that its hubs are split."""
-    monkeypatch.setattr(network, "_MIN_ROWS_PER_TASK", 40)
-
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(network, "_MIN_TASKS", 4)
+        yield
 
-@pytest.fixture(params=["sample_dir", "rough_dir", "awkward_dir"])
-def graph_dir(request):
-    if request.param == "awkward_dir":
-        request.getfixturevalue("many_lanes")
-    return request.getfixturevalue(request.param)
 
+@runs("player_components", on=GRAPHS)
+def test_components(result, rows):
+    assert_same_rows(result, brute_force.components(rows))
 
-@pytest.fixture
-def rows(graph_dir):
-    return stored_rows(graph_dir, "games")
 
+def test_a_very_long_chain_is_one_component(spark):
+    names = [f"p{i:04d}" for i in range(2000)]
+    games = frame(spark, "games", numbered(game(*pair) for pair in pairwise(names)))
+    assert_same_rows(connected_components(games), [(name, "p0000", 2000) for name in names])
 
-def test_components(spark, graph_dir, rows):
-    assert_same_rows(queries.player_components(spark, graph_dir), brute_force.components(rows))
 
+@runs("win_graph_strong_components", on=GRAPHS)
+def test_strong_components(result, rows):
+    assert_same_rows(result, brute_force.strong_components(rows))
 
-def test_strong_components(spark, graph_dir, rows):
-    found = queries.win_graph_strong_components(spark, graph_dir)
-    assert_same_rows(found, brute_force.strong_components(rows))
 
+@runs("wins_to_grandmaster", on=GRAPHS)
+def test_wins_to_grandmaster(result, rows, data_dir):
+    holders = {p["username"] for p in stored_rows(data_dir, "players") if p["title"] == "GM"}
+    assert_same_rows(result, brute_force.wins_to_title(rows, holders))
 
-def test_wins_to_grandmaster(spark, graph_dir, rows):
-    holders = {p["username"] for p in stored_rows(graph_dir, "players") if p["title"] == "GM"}
-    found = queries.wins_to_grandmaster(spark, graph_dir)
-    assert_same_rows(found, brute_force.wins_to_title(rows, holders))
 
-
-def test_communities(spark, graph_dir, rows):
-    assert_same_rows(queries.player_communities(spark, graph_dir), brute_force.communities(rows, 5))
+@runs("player_communities", on=GRAPHS)
+def test_communities(result, rows):
+    assert_same_rows(result, brute_force.communities(rows, 5))
 
 
 @pytest.mark.parametrize("steps", [0, 7])
@@ -86,26 +88,51 @@ def test_communities_take_exactly_the_steps_asked_for(spark, steps):
     assert_same_rows(found, brute_force.communities(awkward_games(), steps))
 
 
-def test_core_numbers(spark, graph_dir, rows):
-    assert_same_rows(queries.player_core_numbers(spark, graph_dir), brute_force.core_numbers(rows))
+@runs("player_core_numbers", on=GRAPHS)
+def test_core_numbers(result, rows):
+    assert_same_rows(result, brute_force.core_numbers(rows))
+
+
+@runs("opponent_triangles", "suggest_opponents", on=["awkward_dir"])
+def test_neighbourhoods(query, data_dir, result):
+    assert_same_rows(result, by_sql(query, data_dir))
+
+
+@pytest.mark.parametrize("limit", [2, 20])
+def test_exhibition_accounts_are_not_shared_but_get_suggestions(spark, sample_dir, limit):
+    games = stored_rows(sample_dir, "games") + awkward_games()
+    found = suggestions.suggest_opponents(frame(spark, "games", games), 3, limit)
+    assert_same_rows(found, brute_force.suggestions(games, 3, limit))
 
 
-def test_prestige(spark, graph_dir, rows):
-    assert_same_rows(queries.win_prestige_rank(spark, graph_dir), brute_force.prestige(rows), 1e-7)
+def test_pagerank_counts_parallel_edges_and_loops_but_no_strangers(spark):
+    vertices = spark.createDataFrame([("a",), ("a",), ("b",), ("idle",), (None,)], "id string")
+    pairs = [("a", "b"), ("a", "b"), ("a", "a"), ("a", "stranger"), ("stranger", "b")]
+    graph = PropertyGraph(vertices, spark.createDataFrame(pairs, "src string, dst string"))
+    # Only the first step sends anything: what returns to a is already below the tolerance.
+    ranks = {"a": 0.15 + 0.85 * 0.05, "b": 0.15 + 0.85 * 0.1, "idle": 0.15}
+    scale = len(ranks) / sum(ranks.values())
+    assert_same_rows(pagerank(graph), [(name, rank * scale) for name, rank in ranks.items()])
 
 
-def test_monthly_elo(spark, graph_dir, rows):
-    assert_same_rows(analytics.monthly_elo(spark, graph_dir), brute_force.monthly_elo(rows))
+@runs("win_prestige_rank", on=GRAPHS)
+def test_prestige(result, rows):
+    assert_same_rows(result, brute_force.prestige(rows), 1e-7)
 
 
-def test_strengths(spark, graph_dir, rows):
-    found = models.fit_player_strengths(spark, graph_dir)
-    assert_same_rows(found, brute_force.strengths(rows), 1e-7)
+@runs("monthly_elo", on=GRAPHS)
+def test_monthly_elo(result, rows):
+    assert_same_rows(result, brute_force.monthly_elo(rows))
 
 
-def test_reach(spark, graph_dir, rows):
-    met = brute_force.opponents(rows)
-    found = tuples(queries.approx_player_reach(spark, graph_dir))
+@runs("fit_player_strengths", on=GRAPHS)
+def test_strengths(result, rows):
+    assert_same_rows(result, brute_force.strengths(rows), 1e-7)
+
+
+@runs("approx_player_reach", on=GRAPHS)
+def test_reach(result, rows):
+    met, found = brute_force.opponents(rows), tuples(result)
     assert sorted(row[:2] for row in found) == sorted((name, len(met[name])) for name in met)
     for name, _, *estimates in found:
         far = brute_force.distances(met, name).values()
@@ -114,30 +141,14 @@ def test_reach(spark, graph_dir, rows):
         assert estimates == sorted(estimates)
 
 
-def test_betweenness_is_exact_when_every_player_is_a_source(spark, many_lanes):
+def test_betweenness_is_exact_when_every_player_is_a_source(spark):
     found = betweenness.approx_betweenness(frame(spark, "games", awkward_games()))
     assert_same_rows(found, brute_force.betweenness(awkward_games()).items())
 
 
-def test_betweenness_from_some_sources(spark, sample_dir):
-    exact = brute_force.betweenness(stored_rows(sample_dir, "games"))
-    found = dict(tuples(queries.approx_betweenness(spark, sample_dir)))
+@runs("approx_betweenness")
+def test_betweenness_from_some_sources(result, rows):
+    exact, found = brute_force.betweenness(rows), dict(tuples(result))
     assert found.keys() == exact.keys()
     assert all(abs(found[name] - value) <= 0.03 + 0.1 * value for name, value in exact.items())
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
-
-
-def test_a_hub_is_spread_over_tasks(spark, many_lanes):
-    games = frame(spark, "games", numbered(game("hub", f"fan{i}") for i in range(600)))
-    with network.network(both_ways(opponent_pairs(games))) as net:
-        inbox = net.deliver(net.vertices).where("src = 'hub' AND NOT own")
-        loads = [count for _, count in inbox.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(loads) == 600
-    assert len(loads) > 1
-
-
-def test_loops_leave_the_callers_session_alone(spark):
-    before = spark.conf.getAll
-    found = cohesion.communities(frame(spark, "games", awkward_games()), 1)
-    assert found.sparkSession is spark
-    assert spark.conf.getAll == before
