@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gamegraph.catalog import all_queries
 from gamegraph.crawl import end_to_end, ingest
 from gamegraph.reports import charts, folders
-from gamegraph.session import build_session
+from gamegraph.session import build_session, size_shuffles
 from gamegraph.sources.tables import read_table, write_table
 from gamegraph.store.games import archive
 from gamegraph.streaming.jobs import JOBS
@@ -100,20 +100,21 @@ def build_parser() -> ArgumentParser:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Write a crawl's games and first-seen profiles as JSON lines."""
-    payloads = read_table(spark, args.payloads, "payloads")
+    (payloads,) = _read_tables(spark, args, "payloads")
     ingest.ingest(payloads, args.matchesFile, args.playersFile, args.number, args.rejectsPath)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Append the games and profiles of a crawl that earlier crawls don't hold."""
-    tables = [read_table(spark, vars(args)[t], t) for t in ("payloads", "games", "players")]
+    tables = _read_tables(spark, args, "payloads", "games", "players")
     ingest.resume(*tables, args.matchesFile, args.playersFile)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the seven standard reports on a game file and a profile file."""
-    paths = args.inputMatchesPath, args.inputPlayersPath, args.outputPath
-    folders.report_on_files(spark, *paths, single_file=args.singleFile)
+    inputs = args.inputMatchesPath, args.inputPlayersPath
+    size_shuffles(spark, inputs)
+    folders.report_on_files(spark, *inputs, args.outputPath, single_file=args.singleFile)
 
 
 def _charts(spark: SparkSession, args: Namespace) -> None:
@@ -123,13 +124,14 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
 
 def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Run ingestion, reports and charts, going on from the first unfinished stage."""
+    size_shuffles(spark, [args.payloads])
     series = end_to_end.crawl_to_charts(spark, args.payloads, args.outputPath, args.number)
     _deliver(series, args.resultPath)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Load games into an archive divided by month of play."""
-    archive(read_table(spark, args.games, "games"), args.archivePath)
+    archive(*_read_tables(spark, args, "games"), args.archivePath)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +140,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.outputPath and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} writes no files of its own; use --resultPath for its result")
     options = {"output": args.outputPath} if args.outputPath else {}
+    size_shuffles(spark, [args.dataPath])
     _deliver(query(spark, args.dataPath, **options), args.resultPath)
 
 
@@ -146,6 +149,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     JOBS[args.job].start(spark, vars(args), target, args.filesPerBatch).awaitTermination()
 
 
+def _read_tables(spark: SparkSession, args: Namespace, *tables: str) -> list[DataFrame]:
+    paths = {table: vars(args)[table] for table in tables}
+    size_shuffles(spark, paths.values())
+    return [read_table(spark, path, table) for table, path in paths.items()]
+
+
 def _deliver(result: DataFrame, path: str | None) -> None:
     if path:
         write_table(result, path)
@@ -161,8 +170,10 @@ def _add_tables(job: ArgumentParser, *tables: str) -> None:
 
 
 def _add_crawl_files(job: ArgumentParser) -> None:
-    job.add_argument("--matchesFile", "--matches-file", default=GAME_FILE, help="games go here")
-    job.add_argument("--playersFile", "--players-file", default=PROFILE_FILE, help="profiles do")
+    job.add_argument("--matchesFile", "--matches-file", default=GAME_FILE, help="folder of games")
+    job.add_argument(
+        "--playersFile", "--players-file", default=PROFILE_FILE, help="folder of profiles"
+    )
 
 
 def _add_bound(job: ArgumentParser, default: int | None) -> None:

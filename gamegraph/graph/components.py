@@ -91,27 +91,38 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
     """The least priority of an ``ancestor`` and of a ``descendant`` of each vertex.
 
     Meanwhile ``may_cycle`` turns false for vertices that no cycle leads to or from, which settles
-    all the trees and chains that hang off the components in a single pass.
+    all the trees and chains that hang off the components in a single pass. Each vertex counts its
+    edges from and to such live vertices, so only those that have changed need to send anything.
     """
-    own, forward, may_cycle = F.col("own"), F.col("forward"), F.col("may_cycle")
-    updated = {
+    own, forward = F.col("own"), F.col("forward")
+    live_in = F.sum(F.when(own, F.col("live_in")).when(forward, F.col("turn")))
+    live_out = F.sum(F.when(own, F.col("live_out")).when(~forward, F.col("turn")))
+    marks = {
         "ancestor": F.min(F.when(own | forward, F.col("ancestor"))),
         "descendant": F.min(F.when(own | ~forward, F.col("descendant"))),
-        "may_cycle": F.bool_or(~own & forward & may_cycle) & F.bool_or(~own & ~forward & may_cycle),
+        "may_cycle": (live_in > 0) & (live_out > 0),
+    }
+    updated = {
+        **marks,
+        "live_in": live_in,
+        "live_out": live_out,
+        "turn": marks["may_cycle"].cast("int") - own_value("may_cycle").cast("int"),
+        "changed": F.struct(*marks.values()) != F.struct(*map(own_value, marks)),
     }
-    changed = F.struct(*updated.values()) != F.struct(*map(own_value, updated))
-    columns = [value.alias(name) for name, value in updated.items()] + [changed.alias("changed")]
+    columns = [value.alias(name) for name, value in updated.items()]
+    initial = {"may_cycle": True, "live_in": 0, "live_out": 0, "turn": 1, "changed": True}
 
     with network(both_ways(edges)) as net:
-        # Hashing one 64-bit number is one-to-one, so the priorities are random but distinct.
-        priority = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
-        start = checkpoint(net.vertices.withColumn("ancestor", priority))
-        start = start.withColumns({"descendant": F.col("ancestor"), "may_cycle": F.lit(True)})
 
-        def step(marks: DataFrame) -> DataFrame:
-            return net.deliver(marks).groupBy("name").agg(*columns)
+        def step(state: DataFrame) -> DataFrame:
+            return net.deliver(state).where("own OR changed").groupBy("name").agg(*columns)
 
-        return net.result(settle(start, step, active=F.col("changed")))
+        # Hashing one 64-bit number is one-to-one, so the priorities are random but distinct.
+        priority = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+        start = checkpoint(net.vertices.withColumn("ancestor", priority)).withColumns(
+            {"descendant": F.col("ancestor"), **{name: F.lit(v) for name, v in initial.items()}}
+        )
+        return net.result(settle(start, step, active=F.col("changed")).select("name", *marks))
 
 
 def _named_groups(members: DataFrame) -> DataFrame:

@@ -47,7 +47,12 @@ class Network:
         marks the copy that a player receives from itself, so that one ``groupBy("name")`` sees
         the old state and the messages together.
         """
-        return _with_senders(self._routes, state, self._hubs).withColumnRenamed("dst", "name")
+        senders, key = state.withColumnRenamed("name", "src"), ["src"]
+        if self._hubs:
+            lanes = F.sequence(F.lit(0), _lane_count("src", self._hubs) - 1)
+            senders = senders.withColumn("lane", F.explode(lanes))
+            key.append("lane")
+        return self._routes.join(senders, key).withColumnRenamed("dst", "name")
 
     def meet(self, state: DataFrame, column: str) -> DataFrame:
         """Like `deliver`, with the receiver's own value of a column as ``receiver`` in every row.
@@ -74,13 +79,13 @@ class Network:
 
 @contextmanager
 def network(
-    edges: DataFrame, names: DataFrame | None = None, *, load: int = 1, shares_of: str | None = None
+    edges: DataFrame, names: DataFrame | None = None, *, load: int = 1, total_of: str | None = None
 ) -> Iterator[Network]:
     """Lay out directed edges (``src``, ``dst``, any others) for the length of a block.
 
     ``names`` lists the vertices as ``name``; by default these are the ends of the edges. ``load``
-    is about how many plain rows' worth of work each edge will carry per step. With ``shares_of``,
-    each edge also has its ``share`` of its sender's total in that column. Edges that have a
+    is about how many plain rows' worth of work each edge will carry per step. With ``total_of``,
+    each vertex also has the ``total`` of that column over its outgoing edges. Edges that have a
     ``period`` are cached in its order, so that `Network.during` skips the other periods' blocks.
     """
     spark = edges.sparkSession
@@ -94,15 +99,12 @@ def network(
     lane_size = max(1, seen["rows"] // (tasks * _LANES_PER_TASK))
     hub = F.when(F.col("degree") > 2 * lane_size, F.struct("name", "degree"))
     save = partial(materialize, reader=session)
-    vertices, seen = measured(save, _vertices(edges, names, shares_of), hubs=F.collect_list(hub))
+    vertices, seen = measured(save, _vertices(edges, names, total_of), hubs=F.collect_list(hub))
     hubs = {name: ceil(degree / lane_size) for name, degree in seen["hubs"]}
 
     routes = _routes(read_back(session, path, edges.schema), vertices, hubs, tasks)
-    if shares_of:
-        routes = _with_senders(routes, vertices.select("name", "total"), hubs)
-        routes = routes.withColumn("share", F.col(shares_of) / F.col("total")).drop("total")
     with cached(routes):
-        yield Network(edges, vertices.select("name", "degree"), routes, hubs)
+        yield Network(edges, vertices, routes, hubs)
 
 
 def own_value(column: str) -> Column:
@@ -119,20 +121,15 @@ def _task_count(rows: int, cores: int) -> int:
     return max(_MIN_TASKS, ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK))
 
 
-def _vertices(edges: DataFrame, names: DataFrame | None, weight: str | None) -> DataFrame:
-    """Each ``name`` with its ``degree`` and the ``total`` weight of its outgoing edges."""
-    sent = edges.select(F.col("src").alias("name"), (F.col(weight) if weight else F.lit(1)))
-    names = edges.select("dst") if names is None else names
-    return (
-        sent.toDF("name", "weight")
-        .unionByName(names.toDF("name"), allowMissingColumns=True)
-        .groupBy("name")
-        .agg(F.count("weight").alias("degree"), F.sum("weight").alias("total"))
-    )
+def _vertices(edges: DataFrame, names: DataFrame | None, total_of: str | None) -> DataFrame:
+    others = (edges.select("dst") if names is None else names).toDF("src")
+    mentions = edges.unionByName(others, allowMissingColumns=True)
+    totals = [F.sum(total_of).alias("total")] if total_of else []
+    return mentions.groupBy(F.col("src").alias("name")).agg(F.count("dst").alias("degree"), *totals)
 
 
 def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks: int) -> DataFrame:
-    """The edges and one ``own`` loop per vertex, partitioned and sorted for `_with_senders`."""
+    """The edges and one ``own`` loop per vertex, partitioned and sorted for `Network.deliver`."""
     loops = vertices.select(F.col("name").alias("src"), F.col("name").alias("dst"))
     routes = edges.withColumn("own", F.lit(False)).unionByName(
         loops.withColumn("own", F.lit(True)), allowMissingColumns=True
@@ -145,14 +142,6 @@ def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks:
     return routes.repartition(tasks, *key).sortWithinPartitions(*order)
 
 
-def _with_senders(routes: DataFrame, state: DataFrame, hubs: dict[str, int]) -> DataFrame:
-    senders = state.withColumnRenamed("name", "src")
-    if not hubs:
-        return routes.join(senders, "src")
-    lanes = F.explode(F.sequence(F.lit(0), _lane_count("src", hubs) - 1))
-    return routes.join(senders.withColumn("lane", lanes), ["src", "lane"])
-
-
 def _lane_count(player: str, hubs: dict[str, int]) -> Column:
     lanes = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))
     return F.when(F.col(player).isin(*hubs), lanes[F.col(player)]).otherwise(1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.graph.model import PropertyGraph
@@ -31,10 +31,14 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
     _check_reset(reset)
     names = graph.vertices.select("id").dropna()
     sends = F.col("gain") - tolerance > _ROUNDING
-    gain = (1 - reset) * sum_received(F.col("gain") * F.col("share"))
-    updated = (own_value("value") + gain).alias("value"), gain.alias("gain")
+    gain = _passed_on("gain", reset)
+    updated = (
+        (own_value("value") + gain).alias("value"),
+        gain.alias("gain"),
+        own_value("total").alias("total"),
+    )
 
-    with network(graph.links(), names, shares_of="games") as net:
+    with network(graph.links(), names, total_of="games") as net:
 
         def step(state: DataFrame) -> DataFrame:
             return net.deliver(state).where(F.col("own") | sends).groupBy("name").agg(*updated)
@@ -50,14 +54,14 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
     is left out of the iteration and restored by making the prestige average 1.
     """
     _check_reset(reset)
-    updated = reset + (1 - reset) * sum_received(F.col("value") * F.col("share"))
+    updated = (reset + _passed_on("value", reset)).alias("value"), own_value("total").alias("total")
 
-    with network(defeats(games), shares_of="games") as net:
+    with network(defeats(games), total_of="games") as net:
 
         def step(state: DataFrame) -> DataFrame:
-            return net.deliver(state).groupBy("name").agg(updated.alias("value"))
+            return net.deliver(state).groupBy("name").agg(*updated)
 
-        start = net.vertices.withColumn("value", F.lit(1.0))
+        start = net.vertices.select("name", "total", F.lit(1.0).alias("value"))
         improve = partial(chain, steps=[step] * _STEPS_PER_PASS)
         ranks = _scaled_to_mean_one(net, fixed_point(start, improve, tolerance))
 
@@ -73,6 +77,11 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
     return records.join(ranks.toDF("name", "prestige"), "name")
 
 
+def _passed_on(column: str, reset: float) -> Column:
+    """What a vertex receives if each sender splits a column evenly over its games."""
+    return (1 - reset) * sum_received(F.col(column) * F.col("games") / F.col("total"))
+
+
 def _scaled_to_mean_one(net: Network, ranks: DataFrame) -> DataFrame:
     ranks, seen = measured(net.result, ranks.select("name", "value"), mean=F.avg("value"))
     return ranks.select("name", F.col("value") / (seen["mean"] or 1.0))

@@ -56,11 +56,14 @@ def fixed_point(
 ) -> DataFrame:
     """The ``name`` and ``value`` rows that ``improve`` no longer changes.
 
-    ``improve`` maps such rows to such rows, for the same names. The search ends when no value
-    moves by more than ``tolerance``, relative to the value where that is above 1.
+    ``improve`` maps such rows to such rows, for the same names. It also gets any other columns of
+    ``start``, unchanged. The search ends when no value moves by more than ``tolerance``, relative
+    to the value where that is above 1.
     """
-    guess, value, guesses, residuals = map(F.col, ("guess", "value", "guesses", "residuals"))
-    gathered = [F.any_value(c, True).alias(c) for c in ("guess", "value", "guesses", "residuals")]
+    fixed = start.drop("name", "value").columns
+    moving = "guess", "value", "guesses", "residuals"
+    guess, value, guesses, residuals = map(F.col, moving)
+    gathered = [F.first(column, ignorenulls=True).alias(column) for column in (*fixed, *moving)]
     remembered = (
         F.slice(F.array_prepend(guesses, guess), 1, _MEMORY).alias("guesses"),
         F.slice(F.array_prepend(residuals, value - guess), 1, _MEMORY).alias("residuals"),
@@ -69,21 +72,21 @@ def fixed_point(
         "products": vector_sum("residuals", _MEMORY, weight="residuals[0]"),
         "change": F.max(F.abs(residuals[0]) / F.greatest(F.abs(guesses[0]), F.lit(1.0))),
     }
-    mixed = dot(F.concat(guesses, residuals), "weights").alias("guess")
+    mixed = dot(F.concat(guesses, residuals), "weights")
     nothing = F.array_repeat(F.lit(0.0), _MEMORY)
-    state = start.select(
-        "name", value.alias("guess"), nothing.alias("guesses"), nothing.alias("residuals")
+    state = start.withColumnRenamed("value", "guess").withColumns(
+        {"guesses": nothing, "residuals": nothing}
     )
     mixer = _Mixer()
     for passes in range(1, max_passes + 1):
-        improved = improve(state.select("name", guess.alias("value")))
+        improved = improve(state.select("name", *fixed, guess.alias("value")))
         # No join, which would square the size that Spark estimates for the state in each pass.
         paired = state.unionByName(improved, allowMissingColumns=True).groupBy("name")
-        state = paired.agg(*gathered).select("name", *remembered)
+        state = paired.agg(*gathered).select("name", *fixed, *remembered)
         state, seen = measured(checkpoint, state, **measures)
         log.debug("pass %s changed the values by up to %s", passes, seen["change"])
         if (seen["change"] or 0.0) <= tolerance:
             return state.select("name", (guesses[0] + residuals[0]).alias("value"))
         weights = F.lit(mixer.weights(seen["products"]).tolist())
-        state = state.withColumn("weights", weights).select("name", mixed, guesses, residuals)
+        state = state.withColumn("weights", weights).withColumn("guess", mixed)
     raise RuntimeError(f"no fixed point within {tolerance} after {max_passes} passes")

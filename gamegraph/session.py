@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
+from gamegraph.sources.files import total_size
+
 # The library gives the same results in any session; these settings only make it run better.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -18,8 +20,23 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 2**27
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shared folder come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
+    """Start shuffles with enough partitions for the input paths, unless a number has been set.
+
+    Spark merges partitions that turn out small, but never splits those of an aggregation or sort.
+    """
+    if spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        needed = sum(total_size(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION
+        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_INITIAL_PARTITIONS, min(needed, _MAX_PARTITIONS))

@@ -37,6 +37,13 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen() if system.isFile(location) else 0
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files at or under the paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or ()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def footprint(spark: SparkSession, path: str) -> str:
     """A short description of a file or folder that changes when data is added to it."""
     system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gamegraph import session
 from gamegraph.analytics import texts
 from gamegraph.graph import cohesion
 from gamegraph.graph.model import PropertyGraph
@@ -100,3 +101,14 @@ def test_loops_leave_the_callers_session_alone(spark, star):
     found = cohesion.communities(star, 1)
     assert found.sparkSession is spark
     assert spark.conf.getAll == before
+
+
+def test_shuffles_are_sized_for_the_input_unless_set(spark, tmp_path, monkeypatch):
+    setting, own = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
+    (tmp_path / "input").write_bytes(bytes(5000))
+    session.size_shuffles(own, [str(tmp_path), str(tmp_path / "absent")])
+    assert own.conf.get(setting, None) is None
+    for bytes_per_partition in 100, 10:
+        monkeypatch.setattr(session, "_INPUT_BYTES_PER_PARTITION", bytes_per_partition)
+        session.size_shuffles(own, [str(tmp_path / "in*")])
+        assert own.conf.get(setting) == "50"

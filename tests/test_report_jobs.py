@@ -16,6 +16,8 @@ from tests.support import (
     game,
     numbered,
     profile,
+    runs,
+    write_tables,
     written_records,
 )
 
@@ -69,6 +71,31 @@ def test_the_folders_hold_the_reports(output):
     assert [record["percentage"] for record in written_records(output / "q7")] == [0.75, 0.25]
 
 
+@runs("run_reports")
+def test_the_job_gives_the_reports_on_the_decoded_lines(result, data_dir, tmp_path):
+    fields = "white_username", "black_username", "white_result", "black_result"
+    decoded = by_sql("read_game_lines", data_dir)
+    games = numbered(game(*map(row.get, fields), eco=row["eco"]) for row in decoded)
+    players = [{"profile_seq": r["line_no"], **r} for r in by_sql("read_player_lines", data_dir)]
+    tables = write_tables(tmp_path, games=games, players=players)
+
+    def digest(folder, query, subject, detail, amount):
+        return [(folder, r[subject], r.get(detail), r.get(amount)) for r in by_sql(query, tables)]
+
+    degrees = {"in_degree": "inDegree", "out_degree": "outDegree"}
+    years, plays = by_sql("early_players_by_year", tables), by_sql("play_counts", tables)
+    records = [
+        *digest("q1", "sicilian_opening_counts", "eco", None, "count"),
+        *digest("q2", "player_popularity", "id", None, "max_followers"),
+        *digest("q3", "games_by_country", "w_player", "b_player", None),
+        *[("q4", str(r["date"]), None, r["count"]) for r in years],
+        *[("q5", r["id"], label, r[c]) for r in plays for c, label in degrees.items() if r[c]],
+        *digest("q6", "player_pagerank", "id", "country", "pagerank"),
+        *digest("q7", "result_shares", "w_result", "b_result", "percentage"),
+    ]
+    assert_same_rows(result, [(*r[:3], None if r[3] is None else float(r[3])) for r in records])
+
+
 def test_each_report_can_be_one_file(output):
     assert [len(list(folder.glob("*.json"))) for folder in output.glob("q?")] == [1] * 7
 

@@ -1,5 +1,6 @@
 """Stored tables take each delivery once and whole. The damaged lines are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from gamegraph.sources import files, json_lines
 from gamegraph.sources.tables import load
 from gamegraph.store import delivery, merging
 from gamegraph.store.games import archive, read_archive
+from tests.brute_force import side
 from tests.support import (
     assert_same_rows,
     at,
@@ -21,6 +23,7 @@ from tests.support import (
     lines,
     numbered,
     profile,
+    runs,
     stored_rows,
     tuples,
 )
@@ -36,6 +39,23 @@ def test_every_line_lands_in_exactly_one_table(spark, rough_dir, tmp_path):
         assert_same_rows(landed.union(aside), expected)
 
 
+@runs("export_json_lines")
+def test_each_complete_row_is_one_line_with_exactly_its_fields(result, data_dir):
+    expected = {}
+    for row in stored_rows(data_dir, "games"):
+        if None not in (*side(row, "white"), *side(row, "black"), row["pgn"]):
+            expected["games", row["game_seq"]] = {f: row[f] for f in GAME_FIELDS}
+    for row in stored_rows(data_dir, "players"):
+        if all(row[f] is not None for f in PROFILE_FIELDS if f != "title"):
+            row["joined"] = int(row["joined"].timestamp() // 1)
+            expected["players", row["profile_seq"]] = {f: row[f] for f in PROFILE_FIELDS}
+    for source, seq, line in tuples(result):
+        record = expected.pop((source, seq))
+        assert json.loads(line) == {f: value for f, value in record.items() if value is not None}
+        assert not set(line) & set("\r\n")
+    assert not expected
+
+
 def test_exported_games_read_back_unchanged(spark, rough_dir, tmp_path):
     games, path = load(spark, rough_dir, "games").select(*GAME_FIELDS), str(tmp_path / "games")
     complete = dicts(games.where(is_complete(GAME)))
