@@ -17,7 +17,7 @@ from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize, measured
-from gamegraph.plans.shaping import side_by_side
+from gamegraph.plans.shaping import side_by_side, task_count
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources import files
 from gamegraph.sources.json_lines import decode_lines, read_lines, write_records
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_MAX_GAMES = 100
 
+# With its text, a game weighs about as much as this many plain rows.
+_GAME_LOAD = 10
+
 # An appended profile also records the name it was fetched by, as accounts can be renamed.
 _APPENDED_PROFILE = StructType(list(PROFILE)).add("name", StringType())
 
@@ -47,11 +50,11 @@ def ingest(
     """
     fetches = Fetches.of(payloads).stored()
     visits, due = measured(materialize, walk.group_visits(fetches, max_games), games=F.sum("kept"))
-    log.info("the crawl reaches %s games", due["games"] or 0)
-    games = walk.visited_games(fetches, visits)
+    games, total = walk.visited_games(fetches, visits), due["games"] or 0
+    log.info("the crawl reaches %s games", total)
 
     def write_games() -> None:
-        handled = write_records(games.orderBy("crawl_pos"), GAME, games_path, "overwrite")
+        handled = write_records(_in_crawl_order(games, total), GAME, games_path, "overwrite")
         log.info("handled %s games, now in %s", handled, games_path)
 
     def write_profiles() -> DataFrame:
@@ -106,6 +109,13 @@ def appended_records(spark: SparkSession, games_path: str, profiles_path: str) -
     return games.unionByName(profiles, allowMissingColumns=True)
 
 
+def _in_crawl_order(games: DataFrame, total: int) -> DataFrame:
+    """Positions run from 1 to ``total``, so equal ranges are known without sampling the games."""
+    parts = task_count(games.sparkSession, total * _GAME_LOAD)
+    part = F.floor((F.col("crawl_pos") - 1) / (total // parts + 1)).cast("int")
+    return games.repartitionById(parts, part).sortWithinPartitions("crawl_pos")
+
+
 def _set_failures_aside(fetches: Fetches, rejects_path: str | None) -> None:
     failures = fetches.failures()
     if rejects_path:

@@ -152,7 +152,7 @@ def _links(lists: Column) -> Column:
 
 def _games(entries: Column) -> Column:
     all_valid = F.forall(entries, lambda raw: records.first_bad_field(raw, GAME).isNull())
-    return F.when(all_valid, F.transform(entries, lambda raw: records.typed_record(raw, GAME)))
+    return F.when(all_valid, entries.cast(_CONTENT["games"]))
 
 
 def _profile(raw: Column) -> Column:

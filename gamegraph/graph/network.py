@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from gamegraph.plans.loops import loop_session
 from gamegraph.plans.scratch import cached, materialize, measured, scratch_path
+from gamegraph.plans.shaping import task_count
 from gamegraph.sources.tables import read_back, write_table
 
 # Spark doesn't take a single partition as laid out for a join, and would shuffle it in each step.
 _MIN_TASKS = 2
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 5_000_000
 _LANES_PER_TASK = 4
 
 
@@ -91,7 +90,7 @@ def network(
     spark = edges.sparkSession
     path = scratch_path(spark, "edges")
     edges, seen = measured(partial(write_table, path=path), edges, rows=F.count("*"))
-    tasks = _task_count(seen["rows"] * load, spark.sparkContext.defaultParallelism)
+    tasks = max(_MIN_TASKS, task_count(spark, seen["rows"] * load))
     session = loop_session(spark, tasks)
 
     # A hub has more than two lanes' share of all edges, so there are fewer hubs to collect than
@@ -117,10 +116,6 @@ def sum_received(value: Column) -> Column:
     return F.coalesce(F.sum(F.when(~F.col("own"), value)), F.lit(0.0))
 
 
-def _task_count(rows: int, cores: int) -> int:
-    return max(_MIN_TASKS, ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK))
-
-
 def _vertices(edges: DataFrame, names: DataFrame | None, total_of: str | None) -> DataFrame:
     others = (edges.select("dst") if names is None else names).toDF("src")
     mentions = edges.unionByName(others, allowMissingColumns=True)

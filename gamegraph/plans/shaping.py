@@ -1,9 +1,10 @@
-"""Steer where and how often Spark evaluates costly expressions."""
+"""Steer how often Spark evaluates costly expressions, and how widely it spreads work."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 5_000_000
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters test without computing them again.
@@ -28,3 +32,9 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for so many narrow rows: one per core, unless that makes them too small or large."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
+    return max(1, worth_starting, ceil(rows / _MAX_ROWS_PER_TASK))

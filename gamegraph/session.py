@@ -9,15 +9,23 @@ from pyspark.sql import SparkSession
 from gamegraph.sources.files import total_size
 
 # The library gives the same results in any session; these settings only make it run better.
-TUNING = {
+# The first ones can only be made as the application starts.
+STARTUP_SETTINGS = {
+    # Above 2,000 partitions Spark otherwise keeps only average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of the streams grows with the data, so it mustn't have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -26,9 +34,15 @@ _MAX_PARTITIONS = 100_000
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shared folder come from ``spark-submit``."""
+    """Start or join a session. Master, memory and shared folder come from ``spark-submit``.
+
+    The default settings apply only where neither it nor ``settings`` has made a choice.
+    """
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
 
 
 def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:

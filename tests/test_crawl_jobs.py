@@ -63,8 +63,9 @@ def stop(*_):
 
 
 def test_both_files_are_in_crawl_order_and_a_new_run_replaces_them(
-    spark, payloads, paths, tmp_path, caplog
+    spark, payloads, paths, tmp_path, caplog, monkeypatch
 ):
+    monkeypatch.setattr(ingest, "task_count", lambda *_: 3)
     caplog.set_level(logging.INFO, "gamegraph")
     ingest.ingest(payloads, *paths, max_games=None, rejects_path=str(tmp_path / "rejects"))
     assert written_records(paths[0]) == [FIRST, SECOND, THIRD, FIRST, SECOND]

@@ -115,6 +115,23 @@ def test_pagerank_counts_parallel_edges_and_loops_but_no_strangers(spark):
     assert_same_rows(pagerank(graph), [(name, rank * scale) for name, rank in ranks.items()])
 
 
+def test_pagerank_agrees_with_graphx(spark, sample_dir, tmp_path):
+    pairs = brute_force.pairings(stored_rows(sample_dir, "games"))
+    names = sorted({name for pair in pairs for name in pair})
+    edge_list = tmp_path / "edges"
+    edge_list.write_text("".join(f"{names.index(w)} {names.index(b)}\n" for w, b in pairs))
+
+    core = spark._jvm.org.apache.spark
+    level = core.storage.StorageLevel.MEMORY_ONLY()
+    arguments = spark._jsc.sc(), str(edge_list), False, 1, level, level
+    ranked = core.graphx.GraphLoader.edgeListFile(*arguments).ops().pageRank(0.05, 0.15)
+    expected = [(names[entry._1()], entry._2()) for entry in ranked.vertices().collect()]
+
+    vertices = spark.createDataFrame([(name,) for name in names], "id string")
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    assert_same_rows(pagerank(PropertyGraph(vertices, edges)), expected)
+
+
 @runs("win_prestige_rank", on=GRAPHS)
 def test_prestige(result, rows):
     assert_same_rows(result, brute_force.prestige(rows), 1e-7)
