@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.analytics import openings, players, positions, ratings, sketches, texts
-from gamegraph.plans.scratch import scratch_path
+from gamegraph.plans.scratch import output_path
 from gamegraph.sources.tables import load, write_table
 
 
@@ -125,5 +125,5 @@ def approx_active_players(
 ) -> DataFrame:
     """Store one small summary per day, and estimate daily and 30-day active players from them."""
     summaries = sketches.daily_activity(load(spark, data_dir, "games"))
-    stored = write_table(summaries, output or scratch_path(spark, "daily-activity"))
+    stored = write_table(summaries, output_path(spark, output, "daily_activity"))
     return sketches.active_players(stored)

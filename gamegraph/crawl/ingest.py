@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from gamegraph.crawl import walk
-from gamegraph.crawl.payloads import Fetches
+from gamegraph.crawl.payloads import GROUP, Fetches
 from gamegraph.crawl.players import first_appearances
 from gamegraph.functions.games import fingerprint, flattened
 from gamegraph.operators.games import player_names
@@ -29,6 +29,7 @@ DEFAULT_MAX_GAMES = 100
 
 # With its text, a game weighs about as much as this many plain rows.
 _GAME_LOAD = 10
+_PATHS_TRIED_PER_GAME = 2
 
 # An appended profile also records the name it was fetched by, as accounts can be renamed.
 _APPENDED_PROFILE = StructType(list(PROFILE)).add("name", StringType())
@@ -44,11 +45,11 @@ def ingest(
     """Replace the game file and the profile file with the first ``max_games`` games of a crawl.
 
     A game is written once per path that reaches it, in crawl order, and a profile at the first
-    appearance of each spelling of its username. Payloads that don't decode are counted in the log
-    and, given ``rejects_path``, kept there. Returns the written games with their ``crawl_pos``,
-    the path to each, and how many ``new_profiles`` it brought.
+    appearance of each spelling of its username. Payloads that fail to decode are counted in the
+    log and, given ``rejects_path``, kept there. Returns the written games with their
+    ``crawl_pos``, the path to each, and how many ``new_profiles`` it brought.
     """
-    fetches = Fetches.of(payloads).stored()
+    fetches = _fetches_within(payloads, max_games)
     visits, due = measured(materialize, walk.group_visits(fetches, max_games), games=F.sum("kept"))
     games, total = walk.visited_games(fetches, visits), due["games"] or 0
     log.info("the crawl reaches %s games", total)
@@ -109,6 +110,22 @@ def appended_records(spark: SparkSession, games_path: str, profiles_path: str) -
     return games.unionByName(profiles, allowMissingColumns=True)
 
 
+def _fetches_within(payloads: DataFrame, max_games: int | None) -> Fetches:
+    """Decode and store what a crawl of so many games needs.
+
+    Groups are nearly all of the data. A short crawl decodes only those at the end of its first
+    paths, unless they turn out to hold too few games.
+    """
+    if max_games is None or max_games > walk.SMALL_BOUND:
+        return Fetches.of(payloads).stored()
+    others = Fetches.of(payloads.where(F.col("entity") != GROUP)).stored()
+    first = walk.first_groups(others, _PATHS_TRIED_PER_GAME * max_games).toDF("entity_key")
+    groups = Fetches.of(payloads.join(F.broadcast(first), "entity_key", "semi"), GROUP).stored()
+    if (groups.rows.agg(F.sum("game_count")).first()[0] or 0) < max_games:
+        groups = Fetches.of(payloads, GROUP).stored()
+    return Fetches(others.rows.unionByName(groups.rows))
+
+
 def _in_crawl_order(games: DataFrame, total: int) -> DataFrame:
     """Positions run from 1 to ``total``, so equal ranges are known without sampling the games."""
     parts = task_count(games.sparkSession, total * _GAME_LOAD)

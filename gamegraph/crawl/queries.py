@@ -13,7 +13,7 @@ from gamegraph.crawl.payloads import Fetches
 from gamegraph.crawl.standings import standings
 from gamegraph.functions.games import FLAT_GAME, flattened
 from gamegraph.operators.games import current_profiles
-from gamegraph.plans.scratch import materialize, scratch_path
+from gamegraph.plans.scratch import materialize, output_path, scratch_path
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources.json_lines import valid_records
 from gamegraph.sources.tables import load, table_path, write_table
@@ -83,7 +83,7 @@ def decode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the fetches that don't decode; list why, and whether another made up for it."""
     fetches = _fetches(spark, data_dir).without("links", "games", "profile").stored()
-    stored = write_table(gaps.rejects(fetches), output or scratch_path(spark, "quarantine"))
+    stored = write_table(gaps.rejects(fetches), output_path(spark, output, "rejected_fetches"))
     return stored.select("fetch_id", *payloads.KEY, "reason", "recovered")
 
 
@@ -91,7 +91,7 @@ def salvage_group_games(spark: SparkSession, data_dir: str, output: str | None =
     """Quarantine the bad games that void a group; list the good games lost along with them."""
     entries = materialize(gaps.spoiled_group_entries(load(spark, data_dir, "payloads")))
     bad = entries.dropna(subset="bad_field").select("group_url", "list_pos", "bad_field", "entry")
-    write_table(bad, output or scratch_path(spark, "quarantine"))
+    write_table(bad, output_path(spark, output, "rejected_games"))
     good = entries.where(F.col("bad_field").isNull())
     return good.select("group_url", "list_pos", *flattened(*FLAT_GAME), "bad_games")
 

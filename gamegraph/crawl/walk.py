@@ -15,8 +15,10 @@ from gamegraph.operators.sliced import SlicedWindow
 # The chess titles whose holders a crawl starts from, in crawl order.
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "CM", "WCM")
 
+# Up to this many games, the first paths of a crawl are few enough for one task to pick.
+SMALL_BOUND = 10_000
+
 _CRAWL_ORDER = ("title_rank", "fetch_id", "player_pos", "list_pos", "round_pos", "group_pos")
-_SMALL_BOUND = 10_000
 
 
 def titled_players(fetches: Fetches, titles: Sequence[str] = TITLES) -> DataFrame:
@@ -63,17 +65,8 @@ def group_visits(
     these narrow rows by their groups' sizes fixes every game's position without sorting games.
     Visits that begin after ``max_games`` games are left out.
     """
-    seeds = titled_players(fetches, titles).select(
-        "title",
-        F.array_position(F.lit(list(titles)), F.col("title")).alias("title_rank"),
-        "fetch_id",
-        F.col("list_pos").alias("player_pos"),
-        F.col("username").alias("listed_username"),
-        F.lower("username").alias("player"),
-    )
-    entries = lookup(seeds, player_tournaments(fetches), "player")
-    paths = lookup(entries, tournament_groups(fetches).where("games > 0"), "tournament_url")
-    if max_games is not None and max_games <= _SMALL_BOUND:
+    paths = _paths_to(tournament_groups(fetches).where("games > 0"), fetches, titles)
+    if max_games is not None and max_games <= SMALL_BOUND:
         # Every path leads to a game, so each task need pass on only that many of its first ones.
         paths = paths.orderBy(*_CRAWL_ORDER).limit(max_games)
     visits = SlicedWindow([], _CRAWL_ORDER).total_before(paths, "games", "games_before")
@@ -84,6 +77,13 @@ def group_visits(
     return visits.select(*path, "games_before", kept.alias("kept")).where("kept > 0")
 
 
+def first_groups(fetches: Fetches, paths: int, titles: Sequence[str] = TITLES) -> DataFrame:
+    """The ``group_url`` of each of the crawl's first ``paths``, whether or not it has an answer."""
+    linked = tournament_groups(fetches, dead_ends=True).where("group_url IS NOT NULL").drop("games")
+    in_order = _paths_to(linked, fetches, titles).orderBy(*_CRAWL_ORDER)
+    return in_order.limit(paths).select("group_url")
+
+
 def visited_games(fetches: Fetches, visits: DataFrame) -> DataFrame:
     """The kept games of each of the `group_visits`, with their ``crawl_pos`` from 1."""
     games = F.slice("games", 1, F.col("kept").cast("int"))
@@ -119,6 +119,19 @@ def reachable_games(fetches: Fetches, titles: Sequence[str] = TITLES) -> DataFra
     return games_in(fetches, requested_keys(fetches, titles)[payloads.GROUP].toDF("group_url"))
 
 
+def _paths_to(groups: DataFrame, fetches: Fetches, titles: Sequence[str]) -> DataFrame:
+    """Each of the `tournament_groups` once per way from a title to its tournament."""
+    seeds = titled_players(fetches, titles).select(
+        "title",
+        F.array_position(F.lit(list(titles)), F.col("title")).alias("title_rank"),
+        "fetch_id",
+        F.col("list_pos").alias("player_pos"),
+        F.col("username").alias("listed_username"),
+        F.lower("username").alias("player"),
+    )
+    return lookup(lookup(seeds, player_tournaments(fetches), "player"), groups, "tournament_url")
+
+
 def _groups(fetches: Fetches, content: Column | str) -> DataFrame:
     return fetches.answers(payloads.GROUP).select(F.col("entity_key").alias("group_url"), content)
 

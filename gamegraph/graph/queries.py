@@ -16,21 +16,21 @@ from gamegraph.graph import (
     suggestions,
     triads,
 )
-from gamegraph.plans.scratch import scratch_path
+from gamegraph.plans.scratch import output_path
 from gamegraph.sources.tables import load, write_table
 
 
 def game_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the edge table: one flat row per game, with opening family and final result."""
     edges = model.edges_of(load(spark, data_dir, "games").drop("ended_at", "landed_at"))
-    return write_table(edges, output or scratch_path(spark, "edges"))
+    return write_table(edges, output_path(spark, output, "edges"))
 
 
 def player_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a vertex table with one row per player, so that profiles don't multiply games."""
     vertices = model.vertices_of(load(spark, data_dir, "players"), fold_case=True)
     latest = model.unique_vertices(vertices.drop("fetched_at"), latest_by="profile_seq")
-    return write_table(latest.drop("profile_seq"), output or scratch_path(spark, "vertices"))
+    return write_table(latest.drop("profile_seq"), output_path(spark, output, "vertices"))
 
 
 def games_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def scratch_path(spark: SparkSession, label: str = "rows") -> str:
     return f"{_run_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, output: str | None, table: str) -> str:
+    """Where a job keeps a table: under its ``output`` folder, or else in the scratch folder."""
+    return f"{output}/{table}" if output else scratch_path(spark, table)
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
 ) -> DataFrame:

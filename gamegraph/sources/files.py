@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +31,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths under a folder match a glob pattern."""
+    system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return len(system.globStatus(location) or ())
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes; 0 for a folder or a pattern."""
     system, location = _locate(spark, path)

@@ -86,7 +86,7 @@ def write_records(rows: DataFrame, schema: StructType, path: str, mode: str) ->
     """Write rows as UTF-8 JSON lines in the given save mode, and return how many there were."""
     written = Observation()
     lines = rows.select(records.json_line(schema))
-    writer(lines.observe(written, F.count("*").alias("lines")), mode).text(path)
+    writer(lines.observe(written, F.count("*").alias("lines")), path, mode).save(format="text")
     return written.get["lines"]
 
 

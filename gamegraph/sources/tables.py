@@ -5,18 +5,22 @@ from __future__ import annotations
 import posixpath
 import secrets
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gamegraph.schemas import TABLES
-from gamegraph.sources.files import escape_glob, file_size
+from gamegraph.sources.files import count_matching, escape_glob, file_size
 
 _RAW_JSON = ("payloads", "game_lines", "player_lines")
 _MIN_BYTES_PER_TASK = 2**19
 _MIN_BYTES_PER_SPLIT = 2**22
 _MAX_BYTES_PER_BATCH = 2**38
 
+# Part files, partition folders, markers and checksums.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder: a Parquet file, or a folder of them."""
@@ -60,14 +64,18 @@ def stream_table(
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
-def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer in the given save mode that publishes only its own files.
+def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
+    """A writer to a path in the save mode ``append`` or ``overwrite``; finish it with ``save``.
 
-    Hadoop commits all finished task files that it finds under its attempt number, which is always
-    0 unless set. An append would then also publish what a killed run left behind, doubling it.
+    It overwrites only a folder that looks like earlier output, so a mistyped path destroys nothing.
+    It also takes an attempt number of its own. Hadoop commits all finished task files that it finds
+    under that number, so an append would otherwise publish what a killed run left behind as well.
     """
-    attempt = 1 + secrets.randbelow(2**31 - 1)
-    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", attempt)
+    entries = partial(count_matching, rows.sparkSession, path)
+    if mode == "overwrite" and entries("*") > entries(_SPARK_OUTPUT):
+        raise FileExistsError(f"{path} holds more than earlier output, and won't be replaced")
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+    return rows.write.mode(mode).options(path=path, **attempt)
 
 
 def write_table(
@@ -80,7 +88,7 @@ def write_table(
 
     The table is read by the session ``reader``, by default the one that wrote it.
     """
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer(rows, path, "overwrite").save(format="parquet", partitionBy=list(partition_by) or None)
     return read_back(reader or rows.sparkSession, path, rows.schema)
 
 

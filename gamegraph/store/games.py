@@ -77,4 +77,5 @@ def archive(games: DataFrame, path: str) -> None:
         held = read_archive(games.sparkSession, path).where(F.col("month").isin(months))
         new = new.join(held, "game_seq", "left_anti").select(*new.columns)
     # Rebalancing gives few files per month, yet spreads a large month over many tasks.
-    writer(new.hint("rebalance", "month"), "append").partitionBy("month").parquet(path)
+    balanced = new.hint("rebalance", "month")
+    writer(balanced, path, "append").save(format="parquet", partitionBy="month")

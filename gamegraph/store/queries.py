@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.functions import records
 from gamegraph.functions.games import FLAT_GAME, flattened
-from gamegraph.plans.scratch import scratch_path
+from gamegraph.plans.scratch import output_path, scratch_path
 from gamegraph.schemas import GAME, PROFILE, PROFILE_FIELDS
 from gamegraph.sources import json_lines
 from gamegraph.sources.tables import load, table_path, write_table
@@ -52,7 +52,7 @@ def export_json_lines(spark: SparkSession, data_dir: str, output: str | None = N
 def dedup_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each game once; list the games with how often and when they arrived."""
     distinct = games.deduplicate(load(spark, data_dir, "games"))
-    stored = write_table(distinct, output or scratch_path(spark, "distinct-games"))
+    stored = write_table(distinct, output_path(spark, output, "distinct_games"))
     arrivals = "copies", "first_landed_at", "last_landed_at"
     return stored.select("game_seq", "white_username", "black_username", "eco", *arrivals)
 
@@ -74,7 +74,7 @@ def upsert_players(spark: SparkSession, data_dir: str, output: str | None = None
 def profile_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each account's versions of username, title, status and country, with their periods."""
     versions = profiles.history(load(spark, data_dir, "profile_updates"))
-    return write_table(versions, output or scratch_path(spark, "history"))
+    return write_table(versions, output_path(spark, output, "history"))
 
 
 def username_handovers(spark: SparkSession, data_dir: str) -> DataFrame:

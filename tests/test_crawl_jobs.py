@@ -79,6 +79,13 @@ def test_both_files_are_in_crawl_order_and_a_new_run_replaces_them(
     assert written_records(paths[1]) == [ANN, BOB]
 
 
+def test_a_short_crawl_finds_its_games_behind_many_dead_ends(spark, paths):
+    links = {"groups": [f"missing{i}" for i in range(50)] + ["g2", "g1"]}
+    refetch = {**crawl()[6], "fetch_id": 99, "body": json.dumps(links)}
+    ingest.ingest(frame(spark, "payloads", [*crawl(), refetch]), *paths, max_games=2)
+    assert written_records(paths[0]) == [THIRD, FIRST]
+
+
 def test_resuming_writes_just_what_a_stopped_run_left_out(
     spark, payloads, paths, tmp_path, monkeypatch
 ):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamegraph.plans import scratch
+from gamegraph.sources.tables import write_table
 from gamegraph.sources.versioned import SummaryTable, VersionedTable
 from tests.support import assert_same_rows, tuples
 
@@ -57,6 +58,14 @@ def test_summaries_stay_right_when_their_parts_are_folded(spark, tmp_path):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    for rows in 3, 2:
+        assert write_table(spark.range(rows), str(tmp_path / "table")).count() == rows
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
     scratch.shared_folder(spark)
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
