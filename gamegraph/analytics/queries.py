@@ -10,37 +10,59 @@ from gamegraph.sources.tables import load, write_table
 
 
 def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's header as typed columns."""
+    """Each game's header as typed columns.
+
+    One row per game row. Whatever a text lacks, or has in an unusable form, is null.
+    """
     return texts.headers(load(spark, data_dir, "games", parsed=True))
 
 
 def game_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every single move of every game, with the mover's clock."""
+    """Every single move of every game, with the mover's clock.
+
+    Moves are taken as written and needn't be legal. Numbers, marks and comments are skipped.
+    """
     return texts.moves(load(spark, data_dir, "games", parsed=True), "game_seq")
 
 
 def result_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games whose results, Result tag and move text disagree."""
+    """Games whose results, Result tag and move text disagree.
+
+    A game is also listed if one of the three is missing, or if both players are said to have won.
+    """
     return texts.result_mismatches(load(spark, data_dir, "games", parsed=True))
 
 
 def time_trouble_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often players run short of time under each time control, and how that ends."""
+    """How often players run short of time under each time control, and how that ends.
+
+    A side is in trouble if its clock ever shows under ten seconds. Sides without clocks are left
+    out.
+    """
     return texts.time_trouble(load(spark, data_dir, "games", parsed=True))
 
 
 def opening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well White does in each opening family."""
+    """How well White does in each opening family.
+
+    Every scored row counts. Games without an opening form a family of their own.
+    """
     return openings.scores(load(spark, data_dir, "games"))
 
 
 def opening_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An opening explorer: every line that begins at least five games, with its outcomes."""
+    """An opening explorer: every line that begins at least five games, with its outcomes.
+
+    Copies of a game count once. Different move orders are different lines.
+    """
     return openings.tree(load(spark, data_dir, "games", parsed=True))
 
 
 def opening_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played opening families of each month."""
+    """The ten most played opening families of each month.
+
+    ``previous_share`` is the family's share a month earlier, and null if that month has no games.
+    """
     return openings.trends(load(spark, data_dir, "games"))
 
 
@@ -55,17 +77,27 @@ def position_transpositions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's games, wins, draws and losses."""
+    """Each player's games, wins, draws and losses.
+
+    Games by colour count all rows; wins, draws, losses and ``score`` only the scored ones.
+    """
     return players.records(load(spark, data_dir, "games"), load(spark, data_dir, "players"))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every pair of players who have met."""
+    """The record of every pair of players who have met.
+
+    Every scored row counts. ``player_a`` is the smaller name.
+    """
     return players.head_to_head(load(spark, data_dir, "games"))
 
 
 def country_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games and wins between countries, with subtotals."""
+    """Games and wins between countries, with subtotals.
+
+    Both players need a profile, and the latest one gives the country. ``level`` tells a subtotal
+    from an unknown country.
+    """
     games = load(spark, data_dir, "games")
     return players.country_matchups(games, load(spark, data_dir, "players"))
 
@@ -76,17 +108,26 @@ def title_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's longest and current run of wins."""
+    """Each player's longest and current run of wins.
+
+    Scored games go by their end, and copies count once. A draw ends a run too.
+    """
     return players.win_streaks(load(spark, data_dir, "games"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new players keep playing."""
+    """How many of each month's new players keep playing.
+
+    One row per ``cohort`` and each month since, even one in which none of them played.
+    """
     return players.cohort_retention(load(spark, data_dir, "games"))
 
 
 def rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real results against what the ratings predict, by rating difference."""
+    """Real results against what the ratings predict, by rating difference.
+
+    Bands are 50 points wide and named by their lower end. Scored rows with both ratings count.
+    """
     return ratings.gap_outcomes(load(spark, data_dir, "games"))
 
 
@@ -96,34 +137,52 @@ def monthly_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free monthly series of each player's recorded rating."""
+    """A gap-free monthly series of each player's recorded rating.
+
+    It runs from the month of a player's first rated game to that of the last.
+    """
     return ratings.monthly_series(load(spark, data_dir, "games"))
 
 
 def monthly_elo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo ratings from results alone, in monthly rating periods."""
+    """Elo ratings from results alone, in monthly rating periods.
+
+    Everyone starts at 1500. Dated, scored games count, and copies only once.
+    """
     return ratings.monthly_elo(load(spark, data_dir, "games"))
 
 
 def approx_distinct_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different opponents each player has faced."""
+    """About how many different opponents each player has faced.
+
+    The standard error is about 1%, and no pairs of players are shuffled.
+    """
     return sketches.distinct_opponents(load(spark, data_dir, "games"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate spread of ratings under each time control."""
+    """The approximate spread of ratings under each time control.
+
+    Each rated side of a game row is one observation. Quantiles are off by at most 0.1% in rank.
+    """
     return sketches.rating_quantiles(load(spark, data_dir, "games"))
 
 
 def approx_frequent_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-move sequences that are played most, anywhere in a game."""
+    """The three-move sequences that are played most, anywhere in a game.
+
+    Every sequence that makes up a ten-thousandth of all is found.
+    """
     return sketches.frequent_sequences(load(spark, data_dir, "games", parsed=True))
 
 
 def approx_active_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store one small summary per day, and estimate daily and 30-day active players from them."""
+    """Store one small summary per day, and estimate daily and 30-day active players from them.
+
+    The standard error is under 1%. Any other span can be answered from the same summaries.
+    """
     summaries = sketches.daily_activity(load(spark, data_dir, "games"))
     stored = write_table(summaries, output_path(spark, output, "daily_activity"))
     return sketches.active_players(stored)

@@ -22,7 +22,11 @@ _TOURNAMENT_LEVELS = (payloads.TOURNAMENT, payloads.ROUND, payloads.GROUP)
 
 
 def crawl_to_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest a whole crawl; list its games in order, with the new profiles each one brought."""
+    """Ingest a whole crawl; list its games in order, with the new profiles each one brought.
+
+    A game comes once for each path that reaches it. The games go to ``matches.json``, the profiles
+    to ``players.json`` and the payloads that don't decode to ``rejects``.
+    """
     games = _ingest(spark, data_dir, output, max_games=None)
     return games.select("crawl_pos", *flattened(*FLAT_GAME), "new_profiles")
 
@@ -33,14 +37,22 @@ def crawl_first_games(
     output: str | None = None,
     max_games: int = ingest.DEFAULT_MAX_GAMES,
 ) -> DataFrame:
-    """Ingest the first games of a crawl; list them with the path that led to each."""
+    """Ingest the first games of a crawl; list them with the path that led to each.
+
+    It gives a quick sample of a large crawl. A smaller bound gives the start of what a larger one
+    gives.
+    """
     path = "title", "listed_username", "tournament_url", "group_url"
     game = flattened("white.username", "black.username", "pgn")
     return _ingest(spark, data_dir, output, max_games).select("crawl_pos", *path, *game)
 
 
 def crawl_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the games and profiles that earlier crawls don't hold; list what was appended."""
+    """Append the games and profiles that earlier crawls don't hold; list what was appended.
+
+    The tables games and players stand for the earlier crawls. Each new game is appended once,
+    however many paths reach it, and a further run appends nothing.
+    """
     output = output or scratch_path(spark, "crawl")
     paths = f"{output}/matches.json", f"{output}/players.json"
     tables = [load(spark, data_dir, table) for table in ("payloads", "games", "players")]
@@ -49,46 +61,72 @@ def crawl_resume(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def crawl_to_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run ingestion, reports and charts end to end; list the chart points."""
+    """Run ingestion, reports and charts end to end; list the chart points.
+
+    Given the same ``output`` again, it skips the stages that have finished.
+    """
     output = output or scratch_path(spark, "crawl")
     return end_to_end.crawl_to_charts(spark, table_path(data_dir, "payloads"), output)
 
 
 def titled_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players on the title lists, from whom a crawl starts."""
+    """The players on the title lists, from whom a crawl starts.
+
+    One row per entry of each page, so a player under two titles comes twice.
+    """
     return walk.titled_players(_fetches(spark, data_dir, payloads.TITLED))
 
 
 def player_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tournaments in the first list of each player's answer."""
+    """The tournaments in the first list of each player's answer.
+
+    One row per entry, whether or not the player holds a title. The answer's other lists are
+    ignored.
+    """
     return walk.player_tournaments(_fetches(spark, data_dir, payloads.PLAYER_TOURNAMENTS))
 
 
 def tournament_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tournaments flattened into their rounds and groups, with the branches that end early."""
+    """Tournaments flattened into their rounds and groups, with the branches that end early.
+
+    ``games`` is the size of the group's answer, and null without one.
+    """
     fetches = _fetches(spark, data_dir, *_TOURNAMENT_LEVELS).without("games").stored()
     return walk.tournament_groups(fetches, dead_ends=True)
 
 
 def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final table of every tournament."""
+    """The final table of every tournament.
+
+    A win is 1 point and a draw half. Self-play and games with two winners don't count.
+    """
     return standings(_fetches(spark, data_dir, *_TOURNAMENT_LEVELS).stored())
 
 
 def decode_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed profile answers as typed rows."""
+    """The landed profile answers as typed rows.
+
+    One row per fetched ``name``, from its latest valid body. A later failure doesn't hide that.
+    """
     return walk.profiles(_fetches(spark, data_dir, payloads.PLAYER_PROFILE))
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the fetches that don't decode; list why, and whether another made up for it."""
+    """Quarantine the fetches that don't decode; list why, and whether another made up for it.
+
+    The ``reason`` is blank, malformed (not JSON) or schema (JSON of the wrong shape, or of an
+    unknown entity). The quarantine also has the bodies.
+    """
     fetches = _fetches(spark, data_dir).without("links", "games", "profile").stored()
     stored = write_table(gaps.rejects(fetches), output_path(spark, output, "rejected_fetches"))
     return stored.select("fetch_id", *payloads.KEY, "reason", "recovered")
 
 
 def salvage_group_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the bad games that void a group; list the good games lost along with them."""
+    """Quarantine the bad games that void a group; list the good games lost along with them.
+
+    Only a group's latest list of games is looked at. Positions count the bad entries too.
+    """
     entries = materialize(gaps.spoiled_group_entries(load(spark, data_dir, "payloads")))
     bad = entries.dropna(subset="bad_field").select("group_url", "list_pos", "bad_field", "entry")
     write_table(bad, output_path(spark, output, "rejected_games"))
@@ -97,7 +135,10 @@ def salvage_group_games(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work list of the next fetch: what the crawl links to but has no answer for."""
+    """The work list of the next fetch: what the crawl links to but has no answer for.
+
+    One row per entity and key, with how often and when it has been tried.
+    """
     return gaps.frontier(_fetches(spark, data_dir).without("profile").stored())
 
 
@@ -107,14 +148,21 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game at which each username first appears, with its profile."""
+    """The game at which each username first appears, with its profile.
+
+    Games go by ``game_seq``, White before Black. Each spelling of a username is a row of its own.
+    """
     debuts = players.first_appearances(load(spark, data_dir, "games"), "game_seq")
     profiles = current_profiles(load(spark, data_dir, "players"))
     return players.with_profiles(debuts, profiles, "player_id", "title", "country")
 
 
 def players_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players of a delivery for whom no profile is held or delivered."""
+    """The players of a delivery for whom no profile is held or delivered.
+
+    Only valid lines count, and the case of usernames is ignored. Fetching just these spares the
+    API.
+    """
     held = load(spark, data_dir, "players").select("username")
     delivered = valid_records(load(spark, data_dir, "player_lines"), PROFILE).select("username")
     games = valid_records(load(spark, data_dir, "game_lines"), GAME)

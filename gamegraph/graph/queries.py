@@ -21,20 +21,29 @@ from gamegraph.sources.tables import load, write_table
 
 
 def game_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the edge table: one flat row per game, with opening family and final result."""
+    """Store the edge table: one flat row per game, with opening family and final result.
+
+    No row is dropped. ``final_result`` is empty if the move text has no result.
+    """
     edges = model.edges_of(load(spark, data_dir, "games").drop("ended_at", "landed_at"))
     return write_table(edges, output_path(spark, output, "edges"))
 
 
 def player_vertices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a vertex table with one row per player, so that profiles don't multiply games."""
+    """Store a vertex table with one row per player, so that profiles don't multiply games.
+
+    Usernames are lower-cased, and the latest row of each is kept whole.
+    """
     vertices = model.vertices_of(load(spark, data_dir, "players"), fold_case=True)
     latest = model.unique_vertices(vertices.drop("fetched_at"), latest_by="profile_seq")
     return write_table(latest.drop("profile_seq"), output_path(spark, output, "vertices"))
 
 
 def games_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game together with each profile of its White and of its Black player."""
+    """Every game together with each profile of its White and of its Black player.
+
+    A game lacking either profile gives no row, and repeated profile rows multiply it.
+    """
     graph = model.PropertyGraph.of(load(spark, data_dir, "games"), load(spark, data_dir, "players"))
     return graph.triplets().select(
         "e.game_seq",
@@ -50,38 +59,59 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate pools of players that no game connects."""
+    """The separate pools of players that no game connects.
+
+    Ratings can be compared only within a pool. A player without opponents is a pool of one.
+    """
     return components.connected_components(load(spark, data_dir, "games"))
 
 
 def win_graph_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups in which everyone has beaten everyone else through some chain of wins."""
+    """The groups in which everyone has beaten everyone else through some chain of wins.
+
+    Only within such a group do results alone settle the players' relative strength.
+    """
     return components.strong_components(load(spark, data_dir, "games"))
 
 
 def wins_to_grandmaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's shortest chain of wins that leads to a grandmaster."""
+    """Each player's shortest chain of wins that leads to a grandmaster.
+
+    ``hops`` is 0 for a grandmaster and null if there is no chain.
+    """
     games, players = load(spark, data_dir, "games"), load(spark, data_dir, "players")
     return distances.wins_to_title(games, players, "GM").withColumnRenamed("holder", "grandmaster")
 
 
 def opponent_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly knit each player's circle of opponents is."""
+    """How tightly knit each player's circle of opponents is.
+
+    ``clustering`` is the share of pairs of a player's opponents who have also met each other.
+    """
     return triads.clustering(load(spark, data_dir, "games"))
 
 
 def win_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trios of players who beat each other in a circle."""
+    """Trios of players who beat each other in a circle.
+
+    A margin is wins minus losses between two players. Each circle comes once.
+    """
     return triads.win_cycles(load(spark, data_dir, "games"))
 
 
 def suggest_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new opponents for each player, by the number of opponents they share."""
+    """Five new opponents for each player, by the number of opponents they share.
+
+    Accounts with over 1,000 opponents play all comers, and don't count as shared.
+    """
     return suggestions.suggest_opponents(load(spark, data_dir, "games"))
 
 
 def player_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of players who mostly play each other."""
+    """Communities of players who mostly play each other.
+
+    It runs exactly five steps of label propagation, whether or not the labels have settled.
+    """
     return cohesion.communities(load(spark, data_dir, "games"))
 
 
@@ -91,15 +121,24 @@ def player_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def win_prestige_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Players ranked by whom they beat."""
+    """Players ranked by whom they beat.
+
+    Each loss passes a share of the loser's ``prestige`` to the winner. Prestige averages 1.
+    """
     return pagerank.win_prestige(load(spark, data_dir, "games"))
 
 
 def approx_player_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many players lie within two, three and four games of each player."""
+    """About how many players lie within two, three and four games of each player.
+
+    The counts include the player, and have a standard error of about 3%.
+    """
     return distances.approx_reach(load(spark, data_dir, "games"))
 
 
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how much each player bridges otherwise distant circles."""
+    """An estimate of how much each player bridges otherwise distant circles.
+
+    It extrapolates from the shortest paths that lead from 256 random players to all others.
+    """
     return betweenness.approx_betweenness(load(spark, data_dir, "games"))

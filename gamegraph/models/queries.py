@@ -9,32 +9,50 @@ from gamegraph.sources.tables import load
 
 
 def predict_game_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win, draw and loss probabilities for later games, learned from earlier ones."""
+    """Win, draw and loss probabilities for later games, learned from earlier ones.
+
+    Later means from July 2024 on. Of those games, only names, ratings and time control are used.
+    """
     return results.predict_results(load(spark, data_dir, "games"))
 
 
 def fit_player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one rating per player that best explains all results at once."""
+    """The one rating per player that best explains all results at once.
+
+    Unlike Elo it doesn't depend on the order of the games. Ratings average 1500.
+    """
     return results.strengths(load(spark, data_dir, "games"))
 
 
 def infer_missing_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening family that the moves suggest, for later games and those without one."""
+    """The opening family that the moves suggest, for later games and those without one.
+
+    It learns from games before July 2024, so the later games' own ``family`` shows its accuracy.
+    """
     return openings.infer_families(load(spark, data_dir, "games", parsed=True))
 
 
 def recommend_openings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unplayed opening families for each player, from what similar players play."""
+    """Five unplayed opening families for each player, from what similar players play.
+
+    It learns from games before July 2024, so later games can show whether the advice was taken.
+    """
     return styles.recommend_openings(load(spark, data_dir, "games"))
 
 
 def cluster_player_styles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular players in six styles, by the mix of openings in their games."""
+    """Regular players in six styles, by the mix of openings in their games.
+
+    A regular has at least ten games with a known opening. The clusters' numbers mean nothing.
+    """
     return styles.cluster_styles(load(spark, data_dir, "games"))
 
 
 def fair_play_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How suspicious each player's games look, learned from accounts closed for cheating."""
+    """How suspicious each player's games look, learned from accounts closed for cheating.
+
+    ``risk`` orders players for a closer look by people; it is no proof.
+    """
     games = load(spark, data_dir, "games", parsed=True)
     return fair_play.risk_scores(games, load(spark, data_dir, "players"))
 

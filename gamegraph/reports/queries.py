@@ -19,49 +19,84 @@ from gamegraph.sources.tables import load, table_path
 def sicilian_opening_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report q1: games per Sicilian opening family."""
+    """Report q1: games per Sicilian opening family.
+
+    One row per family (``eco``) that contains ``Sicilian``, in that spelling, with the ``count`` of
+    its game rows.
+    """
     return _publish(folders.OPENINGS, spark, data_dir, output)
 
 
 def player_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report q2: the highest follower count recorded for each player."""
+    """Report q2: the highest follower count recorded for each player.
+
+    One row per stored username (``id``), with ``max_followers`` over all its profile rows. Rows
+    without a username form one more.
+    """
     return _publish(folders.POPULARITY, spark, data_dir, output)
 
 
 def games_by_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report q3: games with White from the United States or Black from Spain."""
+    """Report q3: games with White from the United States or Black from Spain.
+
+    One row per such game and each pair of its players' profile rows, with both names and countries.
+    Self-play and games with an unknown player are left out.
+    """
     return _publish(folders.COUNTRIES, spark, data_dir, output)
 
 
 def early_players_by_year(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Report q4: early members who have played as White, by year of registration."""
+    """Report q4: early members who have played as White, by year of registration.
+
+    Early means before 12 September 2015, and the opponent must have a profile too. ``date`` is the
+    year; a username that was registered twice adds to ``count`` twice.
+    """
     return _publish(folders.YEARS, spark, data_dir, output)
 
 
 def play_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report q5: how often each player had Black (in-degree) and White (out-degree)."""
+    """Report q5: how often each player had Black (in-degree) and White (out-degree).
+
+    A player has one row per colour played, with the other degree null. No profile is needed, and
+    the sides without a name form one row each.
+    """
     return _publish(folders.PLAYS, spark, data_dir, output).toDF("id", "in_degree", "out_degree")
 
 
 def player_pagerank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report q6: player importance by PageRank on the graph from White to Black."""
+    """Report q6: player importance by PageRank on the graph from White to Black.
+
+    One row per distinct profile, with the username as ``id``. Ranks average 1 over the usernames,
+    including those without games.
+    """
     return _publish(folders.IMPORTANCE, spark, data_dir, output)
 
 
 def result_shares(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report q7: the count and share of each pair of results."""
+    """Report q7: the count and share of each pair of results.
+
+    Every game row counts, with null as a result of its own. ``percentage`` is a fraction, and
+    ``result`` is the pair's label.
+    """
     return _publish(folders.RESULTS, spark, data_dir, output)
 
 
 def player_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most followed players, and the ten with the most games in each colour."""
+    """The ten most followed players, and the ten with the most games in each colour.
+
+    One row per ``board`` and ``place``. Equal amounts go by name, so no place is shared.
+    """
     return standard.leaderboards(_graph(spark, data_dir))
 
 
 def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write all seven reports on the delivered game and profile lines, and list their records."""
+    """Write all seven reports on the delivered game and profile lines, and list their records.
+
+    A line that can't be read counts as a record of nulls. Each written record comes back as its
+    ``folder``, its one or two keys as ``subject`` and ``detail``, and its measure as ``amount``.
+    """
     output = output or scratch_path(spark, "reports")
     games, profiles = table_path(data_dir, "game_lines"), table_path(data_dir, "player_lines")
     folders.report_on_files(spark, games, profiles, output)
@@ -69,14 +104,22 @@ def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the three charted reports, and turn their folders into chart points."""
+    """Write the three charted reports, and turn their folders into chart points.
+
+    One row per point: the ``chart`` (openings, years or results), its label ``x`` and its value
+    ``y``.
+    """
     output = output or scratch_path(spark, "reports")
     folders.write_reports(_graph(spark, data_dir), output, charts.CHARTED_REPORTS)
     return charts.read_series(spark, output)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the stored games once, then bring the counts up to date with the delivered lines."""
+    """Count the stored games once, then bring the counts up to date with the delivered lines.
+
+    One row per ``report``, ``subject`` and ``detail``, with the count before and after. Only valid
+    lines are added, and the same delivery is never added twice.
+    """
     counts = refresh.stored_counts(spark, output or scratch_path(spark, "counts"))
     refresh.add_games(counts, load(spark, data_dir, "games"), "stored-games")
     lines = load(spark, data_dir, "game_lines")

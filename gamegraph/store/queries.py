@@ -19,26 +19,39 @@ from gamegraph.store import audit, delivery, games, merging, profiles
 
 
 def read_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered game lines as flat rows; whatever is damaged is null."""
+    """The delivered game lines as flat rows; whatever is damaged is null.
+
+    Blank lines give no row. A line that isn't one JSON object gives a row of nulls.
+    """
     rows = json_lines.read_games(spark, table_path(data_dir, "game_lines"))
     return rows.select("line_no", *flattened(*FLAT_GAME))
 
 
 def read_player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered profile lines as typed rows; whatever is damaged is null."""
+    """The delivered profile lines as typed rows; whatever is damaged is null.
+
+    Blank lines give no row. ``joined`` is read as epoch seconds.
+    """
     rows = json_lines.read_profiles(spark, table_path(data_dir, "player_lines"))
     return rows.select("line_no", *PROFILE_FIELDS)
 
 
 def validate_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land a delivery's valid lines as typed tables; list the quarantined lines and why."""
+    """Land a delivery's valid lines as typed tables; list the quarantined lines and why.
+
+    A line is valid if it has every required field of its schema, in the right JSON type. Only
+    ``eco`` and ``title`` are optional.
+    """
     lines = load(spark, data_dir, "game_lines"), load(spark, data_dir, "player_lines")
     quarantine = delivery.validate(*lines, output or scratch_path(spark, "delivery"))
     return quarantine.select("source", "line_no", "reason", "bad_field")
 
 
 def export_json_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the games and players as the JSON lines that the report job reads; list the lines."""
+    """Write the games and players as the JSON lines that the report job reads; list the lines.
+
+    Rows that lack a required field are skipped, and their number is logged.
+    """
     output = output or scratch_path(spark, "export")
     listings = []
     for table, seq, schema in (("games", "game_seq", GAME), ("players", "profile_seq", PROFILE)):
@@ -50,7 +63,10 @@ def export_json_lines(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def dedup_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each game once; list the games with how often and when they arrived."""
+    """Store each game once; list the games with how often and when they arrived.
+
+    Repeats arise when a crawl reaches one game through several players.
+    """
     distinct = games.deduplicate(load(spark, data_dir, "games"))
     stored = write_table(distinct, output_path(spark, output, "distinct_games"))
     arrivals = "copies", "first_landed_at", "last_landed_at"
@@ -58,7 +74,10 @@ def dedup_games(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def merge_new_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the delivered games into the stored ones; list what happened to each row."""
+    """Merge the delivered games into the stored ones; list what happened to each row.
+
+    Unknown games are inserted, without a ``game_seq``. Known ones take the delivered opening.
+    """
     stored, lines = load(spark, data_dir, "games"), load(spark, data_dir, "game_lines")
     merged = merging.merge_games(stored, lines, output or scratch_path(spark, "merged"))
     usernames = flattened("white.username", "black.username")
@@ -66,13 +85,19 @@ def merge_new_games(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def upsert_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the delivered profiles into a table with one current row per account."""
+    """Upsert the delivered profiles into a table with one current row per account.
+
+    Accounts go by ``player_id``. A delivered profile replaces all fields, so it can clear a title.
+    """
     stored, lines = load(spark, data_dir, "players"), load(spark, data_dir, "player_lines")
     return merging.upsert_profiles(stored, lines, output or scratch_path(spark, "upserted"))
 
 
 def profile_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each account's versions of username, title, status and country, with their periods."""
+    """Store each account's versions of username, title, status and country, with their periods.
+
+    The current version has no ``valid_to``. A return to earlier values is a new version.
+    """
     versions = profiles.history(load(spark, data_dir, "profile_updates"))
     return write_table(versions, output_path(spark, output, "history"))
 
@@ -84,13 +109,19 @@ def username_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game with the title and status that its players were known to have when it ended."""
+    """Each game with the title and status that its players were known to have when it ended.
+
+    Nothing fetched after a game affects its row, which makes the result safe to train models on.
+    """
     updates = load(spark, data_dir, "profile_updates")
     return profiles.at_game_time(load(spark, data_dir, "games"), updates)
 
 
 def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players whose records make the graph lose, multiply or loop games."""
+    """The players whose records make the graph lose, multiply or loop games.
+
+    It explains why reports that join games with profiles count differently from those that don't.
+    """
     players = load(spark, data_dir, "players")
     return audit.integrity_problems(load(spark, data_dir, "games"), players)
 

@@ -15,68 +15,100 @@ from gamegraph.streaming.target import Target
 
 
 def stream_land_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode and validate game lines as they arrive, and land each exactly once."""
+    """Decode and validate game lines as they arrive, and land each exactly once.
+
+    Valid games become edges of the graph. All other lines go to a quarantine.
+    """
     return _catch_up(jobs.LAND_GAMES, spark, data_dir, output)
 
 
 def stream_first_seen_players(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Emit each username once, with its profile, when it first appears in a game."""
+    """Emit each username once, with its profile, when it first appears in a game.
+
+    Each spelling counts as a username, and none is ever forgotten. The players table is read once,
+    at the start.
+    """
     return _catch_up(jobs.FIRST_SEEN, spark, data_dir, output)
 
 
 def stream_group_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Unpack group answers as they land, and emit every game once."""
+    """Unpack group answers as they land, and emit every game once.
+
+    Groups are fetched again as they fill, so outdated answers count too.
+    """
     return _catch_up(jobs.GROUP_GAMES, spark, data_dir, output)
 
 
 def stream_crawl_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Watch a running crawl: fetches, failures and games per hour and entity."""
+    """Watch a running crawl: fetches, failures and games per hour and entity.
+
+    Each fetch counts once, even if its row is repeated in a later batch.
+    """
     return _catch_up(jobs.PROGRESS, spark, data_dir, output)
 
 
 def stream_result_shares(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the report on how games end current while game lines arrive."""
+    """Keep the report on how games end current while game lines arrive.
+
+    Only valid lines count. The whole report is published again after each batch.
+    """
     return _catch_up(jobs.RESULTS, spark, data_dir, output)
 
 
 def stream_daily_openings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Count games per day and opening family, setting late arrivals aside."""
+    """Count games per day and opening family, setting late arrivals aside.
+
+    A game is late if it landed more than a day after it ended. Undated games are set aside too.
+    """
     return _catch_up(jobs.OPENINGS, spark, data_dir, output)
 
 
 def stream_games_by_country(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pass on the arriving games that the country report asks for."""
+    """Pass on the arriving games that the country report asks for.
+
+    Unlike that report it uses only each player's latest profile, so no game is multiplied.
+    """
     return _catch_up(jobs.COUNTRIES, spark, data_dir, output)
 
 
 def stream_current_profiles(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert fetched profiles into one current row per account."""
+    """Upsert fetched profiles into one current row per account.
+
+    The latest ``fetched_at`` wins, whenever it arrives. ``max_followers`` covers all fetches.
+    """
     return _catch_up(jobs.PROFILES, spark, data_dir, output)
 
 
 def stream_play_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cut each player's games into sessions of continuous play."""
+    """Cut each player's games into sessions of continuous play.
+
+    A pause of over an hour ends a session. Games that landed over a day late are ignored.
+    """
     return _catch_up(jobs.SESSIONS, spark, data_dir, output)
 
 
 def stream_losses_to_closed_accounts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Find players who recently lost to an account that is now closed for cheating."""
+    """Find players who recently lost to an account that is now closed for cheating.
+
+    One row per game and each notice of closure fetched within 30 days after it, such as for
+    refunding rating points.
+    """
     return _catch_up(jobs.CLOSURES, spark, data_dir, output)
 
 
