@@ -79,7 +79,7 @@ def monthly_elo(games: DataFrame, k_factor: float = 20, max_monthly_k: float = 7
         .groupBy("period", F.col("opponent").alias("src"), F.col("name").alias("dst"))
         .agg(F.count("*").alias("met"), F.sum("points").alias("points"))
     )
-    expected = F.col("met") * expected_points(F.col("receiver") - F.col("rating"))
+    expected = F.col("met") * expected_points(F.col("receiver_rating") - F.col("rating"))
     k = F.least(F.lit(k_factor), max_monthly_k / F.sum("met"))
     rating = own_value("rating") + k * sum_received(F.col("points") - expected)
     updated = (

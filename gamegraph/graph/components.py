@@ -92,7 +92,7 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
 
     Meanwhile ``may_cycle`` turns false for vertices that no cycle leads to or from, which settles
     all the trees and chains that hang off the components in a single pass. Each vertex counts its
-    edges from and to such live vertices, so only those that have changed need to send anything.
+    edges from and to such live vertices, so only those that change while live need to send.
     """
     own, forward = F.col("own"), F.col("forward")
     live_in = F.sum(F.when(own, F.col("live_in")).when(forward, F.col("turn")))
@@ -102,13 +102,10 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
         "descendant": F.min(F.when(own | ~forward, F.col("descendant"))),
         "may_cycle": (live_in > 0) & (live_out > 0),
     }
-    updated = {
-        **marks,
-        "live_in": live_in,
-        "live_out": live_out,
-        "turn": marks["may_cycle"].cast("int") - own_value("may_cycle").cast("int"),
-        "changed": F.struct(*marks.values()) != F.struct(*map(own_value, marks)),
-    }
+    turn = marks["may_cycle"].cast("int") - own_value("may_cycle").cast("int")
+    moved = F.struct(*marks.values()) != F.struct(*map(own_value, marks))
+    changed = own_value("may_cycle") & moved
+    updated = {**marks, "live_in": live_in, "live_out": live_out, "turn": turn, "changed": changed}
     columns = [value.alias(name) for name, value in updated.items()]
     initial = {"may_cycle": True, "live_in": 0, "live_out": 0, "turn": 1, "changed": True}
 

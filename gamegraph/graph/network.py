@@ -53,8 +53,8 @@ class Network:
             key.append("lane")
         return self._routes.join(senders, key).withColumnRenamed("dst", "name")
 
-    def meet(self, state: DataFrame, column: str) -> DataFrame:
-        """Like `deliver`, with the receiver's own value of a column as ``receiver`` in every row.
+    def meet(self, state: DataFrame, *columns: str) -> DataFrame:
+        """Like `deliver`, with the receiver's own value of each column ``x`` as ``receiver_x``.
 
         A hub's messages are dealt out over its lanes, each with a copy of its own row. So the
         edges must run both ways, and own rows must not be counted or summed.
@@ -65,7 +65,8 @@ class Network:
             every, one = F.sequence(F.lit(0), lanes - 1), F.array(F.pmod(F.hash("src"), lanes))
             inbox = inbox.withColumn("lane", F.explode(F.when(F.col("own"), every).otherwise(one)))
             lane.append("lane")
-        return inbox.withColumn("receiver", own_value(column).over(Window.partitionBy(*lane)))
+        together = Window.partitionBy(*lane)
+        return inbox.withColumns({f"receiver_{c}": own_value(c).over(together) for c in columns})
 
     def during(self, period: int) -> Network:
         """The same vertices, with messages passing only along the edges of one ``period``."""

@@ -21,7 +21,8 @@ def triangles(pairs: DataFrame, weight: str) -> DataFrame:
     """
     ascends = F.struct("src_opponents", "src") < F.struct("dst_opponents", "dst")
     signed = F.when(F.col("forward"), F.col(weight)).otherwise(-F.col(weight))
-    upward = both_ways(pairs).transform(with_end_values, degrees(pairs)).where(ascends)
+    ranked = with_end_values(pairs, degrees(pairs)).withColumn("ascends", ascends)
+    upward = both_ways(ranked).where("forward = ascends")
     above = F.map_from_entries(F.collect_list(F.struct("dst", signed)))
     lists = materialize(upward.groupBy("src").agg(above.alias("above")))
     from_a = lists.toDF("a", "above_a").select("*", F.explode("above_a").alias("b", "ab"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamegraph.models import embeddings, fair_play, openings, results, styles
+from gamegraph.models import embeddings, fair_play, openings, results, strengths, styles
 from gamegraph.sources.tables import load
 
 
@@ -21,7 +21,7 @@ def fit_player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike Elo it doesn't depend on the order of the games. Ratings average 1500.
     """
-    return results.strengths(load(spark, data_dir, "games"))
+    return strengths.fit_strengths(load(spark, data_dir, "games"))
 
 
 def infer_missing_openings(spark: SparkSession, data_dir: str) -> DataFrame:

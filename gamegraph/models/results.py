@@ -1,9 +1,8 @@
-"""Explain and predict results: one strength per player, and probabilities for later games."""
+"""Learn from earlier games to give the probabilities of each result for later ones."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +11,10 @@ from gamegraph.analytics.outcomes import expected_points
 from gamegraph.analytics.ratings import INITIAL_RATING
 from gamegraph.functions import pgn, utc
 from gamegraph.functions.games import SIDES
-from gamegraph.graph.network import network, own_value, sum_received
 from gamegraph.models import TRAINING_END
 from gamegraph.models.logistic import fit_probabilities
 from gamegraph.operators.games import both_views, scored_games
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.fixed_point import fixed_point
 from gamegraph.plans.scratch import materialize
 
 OUTCOMES = ("white", "draw", "black")
@@ -27,39 +24,6 @@ _NEUTRAL_GAMES = 15
 _USUAL_BASE_SECONDS = 300
 
 
-def strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
-    """Each player's ``games``, ``points`` and Bradley-Terry strength as a ``rating``.
-
-    The strengths maximise the likelihood of all results at once, under a standard normal prior.
-    In each pass every player moves by their own gradient over a bound on their own curvature
-    (Jaakkola and Jordan 2000), and `fixed_point` accelerates those passes.
-    """
-    meetings = (
-        both_views(scored_games(games, once=True))
-        .groupBy(F.col("opponent").alias("src"), F.col("name").alias("dst"))
-        .agg(F.count("*").alias("games"), F.sum("points").alias("points"))
-    )
-    lead = F.col("receiver") - F.col("value")
-    edge = F.tanh(lead / 2) / 2
-    gradient = sum_received(F.col("points") - F.col("games") * (0.5 + edge)) - own_value("value")
-    curvature = 1 + sum_received(F.col("games") * F.coalesce(F.try_divide(edge, lead), F.lit(0.25)))
-    moved = (own_value("value") + gradient / curvature).alias("value")
-
-    with network(meetings) as net:
-
-        def improve(current: DataFrame) -> DataFrame:
-            return net.meet(current, "value").groupBy("name").agg(moved)
-
-        start = net.vertices.withColumn("value", F.lit(0.0))
-        fitted = net.result(fixed_point(start, improve, tolerance))
-
-    records = net.edges.groupBy(F.col("dst").alias("name")).agg(
-        F.sum("games").alias("games"), F.sum("points").alias("points")
-    )
-    rating = INITIAL_RATING + F.col("value") * (400 / log(10))
-    return records.join(fitted.select("name", rating.alias("rating")), "name")
-
-
 def predict_results(games: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
     """The true ``outcome`` and the probabilities of each, for games from ``training_end`` on.
 

@@ -47,6 +47,14 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), games=awkward_games(), players=players)
 
 
+@pytest.fixture(scope="module")
+def rivals_dir(tmp_path_factory):
+    """Two players whose endless match ties them so tightly that the rest can hardly move them."""
+    match = [game(*pair) for pair in [("v", "fan1"), ("fan1", "v"), ("v", "fan1")] * 7000]
+    others = [{k: v for k, v in row.items() if k != "game_seq"} for row in awkward_games()]
+    return write_tables(tmp_path_factory.mktemp("rivals"), games=numbered(others + match))
+
+
 @pytest.fixture(scope="module", autouse=True)
 def many_lanes():
     """Makes even a small graph take several tasks, so that its hubs are split."""
@@ -132,7 +140,7 @@ def test_pagerank_agrees_with_graphx(spark, sample_dir, tmp_path):
     assert_same_rows(pagerank(PropertyGraph(vertices, edges)), expected)
 
 
-@runs("win_prestige_rank", on=GRAPHS)
+@runs("win_prestige_rank", on=[*GRAPHS, "rivals_dir"])
 def test_prestige(result, rows):
     assert_same_rows(result, brute_force.prestige(rows), 1e-7)
 
@@ -142,7 +150,7 @@ def test_monthly_elo(result, rows):
     assert_same_rows(result, brute_force.monthly_elo(rows))
 
 
-@runs("fit_player_strengths", on=GRAPHS)
+@runs("fit_player_strengths", on=[*GRAPHS, "rivals_dir"])
 def test_strengths(result, rows):
     assert_same_rows(result, brute_force.strengths(rows), 1e-7)
 
