@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
@@ -38,24 +38,40 @@ def core_numbers(games: DataFrame) -> DataFrame:
 
     That is the greatest k such that the player belongs to a set whose members all have k opponents
     in the set. Starting from the degree, each bound falls to the h-index of the neighbours' bounds
-    until none moves (Montresor, De Pellegrini and Miorandi 2013). Neighbours are counted per bound
-    first, so even a hub's window holds only about the square root of the number of edges.
+    until none moves (Montresor, De Pellegrini and Miorandi 2013).
+
+    Each player keeps a ``tally`` of its neighbours per ``level`` of bound, so only changes are
+    sent. Even a hub has at most about as many levels as the square root of the number of edges.
     """
-    descending = Window.partitionBy("name").orderBy(F.desc("bound"))
-    support = F.sum(F.when(F.col("own"), 0).otherwise(F.col("count"))).over(descending)
-    h_index = F.max(F.least("bound", "support"))
+    own, bound, count = F.col("own"), F.col("bound"), F.col("count")
+    changed = ~bound.eqNullSafe(F.col("before"))
+    news = F.array(_entry(bound, F.lit(1)), _entry(F.col("before"), F.lit(-1)))
+    entries = F.inline_outer(F.when(own, F.col("tally")).otherwise(news))
+    # To a player, all levels above its own bound are alike.
+    level = F.when(own, F.least("level", bound)).otherwise(F.col("level")).alias("level")
+    per_level = F.sum(count).alias("count"), own_value("bound").alias("before")
+    support = F.sum(count).over(Window.partitionBy("name").orderBy(F.desc("level")))
     updated = (
-        F.max("support").alias("opponents"),
-        h_index.alias("bound"),
-        (h_index != own_value("bound")).alias("changed"),
+        F.sum(count).alias("opponents"),
+        F.max(F.when(count != 0, F.least("level", "support"))).alias("bound"),
+        F.max("before").alias("before"),
+        F.collect_list(F.when(count != 0, _entry(F.col("level"), count))).alias("tally"),
     )
 
     with network(both_ways(opponent_pairs(games)).select("src", "dst")) as net:
 
-        def tighten(bounds: DataFrame) -> DataFrame:
-            tally = net.deliver(bounds).groupBy("name", "own", "bound").count()
-            return tally.withColumn("support", support).groupBy("name").agg(*updated)
+        def tighten(state: DataFrame) -> DataFrame:
+            inbox = net.deliver(state).where(own | changed).select("name", own, bound, entries)
+            levels = inbox.groupBy("name", level).agg(*per_level).where("level IS NOT NULL")
+            return levels.withColumn("support", support).groupBy("name").agg(*updated)
+
+        start = net.vertices.withColumns(
+            {"bound": F.col("degree"), "before": F.lit(None), "tally": F.lit(None)}
+        )
+        settled = settle(start, tighten, active=changed)
+        core_number = bound.cast("int").alias("core_number")
+        return net.result(settled.select("name", "opponents", core_number))
+
 
-        start = net.vertices.withColumnRenamed("degree", "bound")
-        bounds = net.result(settle(start, tighten, active=F.col("changed")))
-    return bounds.select("name", "opponents", F.col("bound").cast("int").alias("core_number"))
+def _entry(level: Column, count: Column) -> Column:
+    return F.struct(level.cast("long").alias("level"), count.cast("long").alias("count"))
