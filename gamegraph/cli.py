@@ -6,12 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.catalog import all_queries
 from gamegraph.crawl import end_to_end, ingest
-from gamegraph.reports import charts, folders
+from gamegraph.graph import pagerank
+from gamegraph.reports import charts, folders, standard
 from gamegraph.session import build_session, size_shuffles
 from gamegraph.sources.tables import read_table, write_table
 from gamegraph.store.games import archive
@@ -67,6 +69,8 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--inputPlayersPath", default=PROFILE_FILE, help="profiles as JSON lines")
     job.add_argument("--outputPath", default=OUTPUT, help="folder for q1 to q7")
     job.add_argument("--singleFile", action="store_true", help="write one file per report")
+    job.add_argument("--foldCase", action="store_true", help="ignore the case of profile usernames")
+    _add_questions(job)
 
     job = add_job("charts", _charts)
     job.add_argument("--outputPath", default=OUTPUT, help="folder that holds q1, q4 and q7")
@@ -114,7 +118,17 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the seven standard reports on a game file and a profile file."""
     inputs = args.inputMatchesPath, args.inputPlayersPath
     size_shuffles(spark, inputs)
-    folders.report_on_files(spark, *inputs, args.outputPath, single_file=args.singleFile)
+    reports = (
+        folders.OPENINGS.asking(containing=args.opening),
+        folders.POPULARITY,
+        folders.COUNTRIES.asking(white_country=args.whiteCountry, black_country=args.blackCountry),
+        folders.YEARS.asking(before=args.joinedBefore),
+        folders.PLAYS,
+        folders.IMPORTANCE.asking(reset=args.reset, tolerance=args.tolerance),
+        folders.RESULTS,
+    )
+    graph = folders.read_graph(spark, *inputs, args.foldCase)
+    folders.write_reports(graph, args.outputPath, reports, args.singleFile)
 
 
 def _charts(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +180,19 @@ def _add_tables(job: ArgumentParser, *tables: str) -> None:
     for table in tables:
         first, *rest = table.split("_")
         flag = f"--{first}{''.join(map(str.capitalize, rest))}Path"
-        job.add_argument(flag, dest=table, required=True, help=f"Parquet data of the table {table}")
+        job.add_argument(flag, dest=table, required=True, help=f"data of the table {table}")
+
+
+def _add_questions(job: ArgumentParser) -> None:
+    for flag, kind, default, meaning in (
+        ("--opening", str, standard.OPENING, "q1: text in the opening's name"),
+        ("--whiteCountry", str, standard.WHITE_COUNTRY, "q3: White's country code"),
+        ("--blackCountry", str, standard.BLACK_COUNTRY, "q3: Black's country code"),
+        ("--joinedBefore", datetime.fromisoformat, standard.JOINED_BEFORE, "q4: ISO date or time"),
+        ("--reset", float, pagerank.RESET, "q6: reset probability"),
+        ("--tolerance", float, pagerank.TOLERANCE, "q6: gain in rank that is too small to pass on"),
+    ):
+        job.add_argument(flag, type=kind, default=default, help=meaning)
 
 
 def _add_crawl_files(job: ArgumentParser) -> None:

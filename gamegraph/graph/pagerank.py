@@ -28,7 +28,7 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
     A vertex passes on its latest gain in rank for as long as that exceeds the tolerance. Parallel
     edges and loops count; edges to or from an unknown id don't.
     """
-    _check_reset(reset)
+    _check_parameters(reset, tolerance)
     names = graph.vertices.select("id").dropna()
     sends = F.col("gain") - tolerance > _ROUNDING
     gain = _passed_on("gain", reset)
@@ -53,7 +53,7 @@ def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8
     Undefeated players share their prestige with everyone. That only scales the solution, so it
     is left out of the iteration and restored by making the prestige average 1.
     """
-    _check_reset(reset)
+    _check_parameters(reset, tolerance)
     updated = (reset + _passed_on("value", reset)).alias("value"), own_value("total").alias("total")
 
     with network(defeats(games), total_of="games") as net:
@@ -87,6 +87,8 @@ def _scaled_to_mean_one(net: Network, ranks: DataFrame) -> DataFrame:
     return ranks.select("name", F.col("value") / (seen["mean"] or 1.0))
 
 
-def _check_reset(reset: float) -> None:
+def _check_parameters(reset: float, tolerance: float) -> None:
+    if not tolerance >= 0:
+        raise ValueError(f"the tolerance must be at least 0, not {tolerance}")
     if not 0 < reset <= 1:
         raise ValueError(f"the reset probability must be above 0 and at most 1, not {reset}")

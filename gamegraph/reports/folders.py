@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,10 @@ class Report:
     schema: str
     descending: tuple[str, ...] = ()
 
+    def asking(self, **parameters: object) -> Report:
+        """The same report with other parameters of its function in `standard`."""
+        return replace(self, compute=partial(self.compute, **parameters))
+
     def write(self, graph: PropertyGraph, output: str, single_file: bool = False) -> None:
         """Compute the report and replace its folder under ``output``.
 
@@ -96,18 +100,24 @@ def write_reports(
     side_by_side(graph.edges.sparkSession, writes)
 
 
-def report_on_files(
-    spark: SparkSession, games_path: str, profiles_path: str, output: str, single_file: bool = False
-) -> None:
-    """Read the two JSON-lines files and write all seven reports.
+def read_graph(
+    spark: SparkSession, games_path: str, profiles_path: str, fold_case: bool = False
+) -> PropertyGraph:
+    """The graph of two JSON-lines files, as far as the reports need it.
 
     Each file is parsed once. The reports then read Parquet copies without the game texts, which
-    make up most of the input and which none of them needs.
+    make up most of the input.
     """
-    parsed = PropertyGraph.of(read_games(spark, games_path), read_profiles(spark, profiles_path))
+    records = read_games(spark, games_path), read_profiles(spark, profiles_path)
+    parsed = PropertyGraph.of(*records, fold_case)
     edges = parsed.edges.select("src", "dst", "w_result", "b_result", "eco")
     copies = partial(materialize, parsed.vertices), partial(materialize, edges)
-    write_reports(PropertyGraph(*side_by_side(spark, copies)), output, single_file=single_file)
+    return PropertyGraph(*side_by_side(spark, copies))
+
+
+def report_on_files(spark: SparkSession, games_path: str, profiles_path: str, output: str) -> None:
+    """Read the two JSON-lines files and write all seven reports with their usual parameters."""
+    write_reports(read_graph(spark, games_path, profiles_path), output)
 
 
 def read_digest(spark: SparkSession, output: str) -> DataFrame:

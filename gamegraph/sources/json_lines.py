@@ -10,7 +10,7 @@ from gamegraph.functions import records
 from gamegraph.functions.text import is_blank
 from gamegraph.plans.shaping import computed_once
 from gamegraph.schemas import GAME, LINE_COLUMNS, PROFILE
-from gamegraph.sources.tables import read_table, writer
+from gamegraph.sources.tables import holds_text_lines, read_table, writer
 
 REJECTED_SCHEMA = f"{LINE_COLUMNS}, reason string, bad_field string"
 
@@ -20,9 +20,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A landed table also has each line's ``line_no`` and ``landed_at``.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return read_table(spark, path, "game_lines")
-    return spark.read.text(path, recursiveFileLookup=True).toDF("json_line")
+    if holds_text_lines(path):
+        return spark.read.text(path, recursiveFileLookup=True).toDF("json_line")
+    return read_table(spark, path, "game_lines")
 
 
 def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamegraph.schemas import TABLES
+from gamegraph.schemas import LINE_COLUMNS, TABLES
 from gamegraph.sources.files import count_matching, escape_glob, file_size
 
 _RAW_JSON = ("payloads", "game_lines", "player_lines")
@@ -47,21 +48,30 @@ def load(spark: SparkSession, data_dir: str, table: str, parsed: bool = False) -
     return read_table(spark, table_path(data_dir, table), table, parsed)
 
 
+def holds_text_lines(path: str) -> bool:
+    """Whether a path of JSON lines names text files rather than a landed ``.parquet`` table."""
+    return not path.rstrip("/").endswith(".parquet")
+
+
 def stream_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files that arrive at a path, with the declared schema of ``table``.
 
-    A backlog is worked off in batches of ``files_per_batch`` files, or else of 256 GiB.
+    JSON lines may also arrive as text files; they then have no ``line_no``, and land when their
+    file was written. A backlog is worked off ``files_per_batch`` files at a time, or else 256 GiB.
     """
-    reader = spark.readStream.schema(TABLES[table])
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
+        reader = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
     # A file stream takes a folder or a pattern. As a pattern, the path may be a single file too.
     parent, name = posixpath.split(escape_glob(path.rstrip("/")))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    pattern = posixpath.join(parent, f"{{{name}}}")
+    if TABLES[table] == LINE_COLUMNS and holds_text_lines(path):
+        line = F.lit(None).cast("long"), "value", "_metadata.file_modification_time"
+        return reader.text(pattern).select(*line).toDF("line_no", "json_line", "landed_at")
+    return reader.schema(TABLES[table]).parquet(pattern)
 
 
 def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:

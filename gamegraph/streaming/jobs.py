@@ -36,7 +36,7 @@ class StreamJob:
         target: Target,
         files_per_batch: int | None = None,
     ) -> StreamingQuery:
-        """Start the job on the Parquet data at each table's path."""
+        """Start the job on the data at each table's path."""
         streams = [stream_table(spark, paths[t], t, files_per_batch) for t in self.streamed]
         return self.run(*streams, *[read_table(spark, paths[t], t) for t in self.fixed], target)
 

@@ -6,13 +6,11 @@ import pytest
 
 from gamegraph.cli import build_parser
 from gamegraph.graph.model import PropertyGraph
-from gamegraph.reports import charts, folders, standard
+from gamegraph.reports import charts, folders
 from gamegraph.sources.tables import load, table_path
 from tests.support import (
     assert_same_rows,
-    at,
     by_sql,
-    frame,
     game,
     numbered,
     profile,
@@ -35,17 +33,21 @@ def run_job(spark, *argv):
     args.run(spark, args)
 
 
+def run_report_job(spark, folder, profiles, *flags):
+    for name, records in ("games", GAMES), ("profiles", profiles):
+        (folder / name).write_text("\n\n".join(map(json.dumps, records)))
+    inputs = "--inputMatchesPath", folder / "games", "--inputPlayersPath", folder / "profiles"
+    run_job(spark, "reports", *inputs, "--outputPath", folder / "out", *flags)
+    return folder / "out"
+
+
 @pytest.fixture(scope="module")
 def output(spark, tmp_path_factory):
     """The folders of a report job that ran on top of an earlier run's leftovers."""
     folder = tmp_path_factory.mktemp("reports")
-    for name, records in ("games", GAMES), ("profiles", PROFILES):
-        (folder / name).write_text("\n\n".join(map(json.dumps, records)))
     (folder / "out/q5").mkdir(parents=True)
     (folder / "out/q5/part-00007.json").write_text('{"id": "stale", "inDegree": 1}')
-    inputs = "--inputMatchesPath", folder / "games", "--inputPlayersPath", folder / "profiles"
-    run_job(spark, "reports", *inputs, "--outputPath", folder / "out", "--singleFile")
-    return folder / "out"
+    return run_report_job(spark, folder, PROFILES, "--singleFile")
 
 
 def test_the_folders_hold_the_reports(output):
@@ -136,17 +138,14 @@ def test_charts_take_every_json_file_at_any_depth_and_no_other(spark, tmp_path):
     assert_same_rows(series, [("A", 1.0), ("A", 2.0), ("2010", 5.0), ("null", 1.0)])
 
 
-def test_reports_take_other_questions_and_can_ignore_case(spark):
-    players = [
-        {"profile_seq": 1, "username": "ann", "country": "NO", "joined": at("2020-01-01")},
-        {"profile_seq": 2, "username": "Bob", "country": "FR"},
-    ]
-    tables = frame(spark, "games", numbered(GAMES[:1])), frame(spark, "players", players)
-    assert standard.games_by_country(PropertyGraph.of(*tables), "NO").isEmpty()
-    graph = PropertyGraph.of(*tables, fold_case=True)
-    assert_same_rows(standard.games_by_country(graph, "DE", "FR"), [("ann", "NO", "bob", "FR")])
-    assert_same_rows(standard.early_players(graph, at("2021-01-01")), [(2020, 1)])
-    assert_same_rows(standard.opening_counts(graph, "George"), [("Sicilian-St.-George", 1)])
+def test_the_job_takes_other_questions_and_can_ignore_case(spark, tmp_path):
+    flags = "--opening George --whiteCountry DE --blackCountry NO --joinedBefore 2020-01-01"
+    profiles = [*PROFILES, profile("GHOST", 3, country="NO")]
+    output = run_report_job(spark, tmp_path, profiles, *flags.split(), "--foldCase", "--reset", 1)
+    assert written_records(output / "q1") == [{"eco": "Sicilian-St.-George", "count": 1}]
+    assert_same_rows(folders.COUNTRIES.read(spark, str(output)), [("bob", "FR", "ghost", "NO")])
+    assert_same_rows(folders.YEARS.read(spark, str(output)), [(2014, 1), (2017, 1)])
+    assert [record["pagerank"] for record in written_records(output / "q6")] == [1.0] * 3
 
 
 def test_default_paths():
@@ -176,3 +175,15 @@ def test_a_stream_takes_source_output_and_checkpoint(spark, rough_dir, tmp_path)
     run_job(spark, "stream_land_games", *source, *target)
     landed = spark.read.parquet(str(tmp_path / "output/games/*"))
     assert_same_rows(landed, by_sql("stream_land_games", rough_dir))
+
+
+def test_a_stream_follows_plain_json_lines_files(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, record in enumerate(GAMES):
+        (tmp_path / f"inbox/{number}.json").write_text(json.dumps(record))
+    source = "--gameLinesPath", tmp_path / "inbox", "--filesPerBatch", 2
+    target = "--outputPath", tmp_path / "output", "--checkpointPath", tmp_path / "checkpoint"
+    run_job(spark, "stream_land_games", *source, *target)
+    assert len(list(tmp_path.glob("output/games/*"))) == 2
+    landed = spark.read.parquet(str(tmp_path / "output/games/*")).dropna(subset="landed_at")
+    assert_same_rows(landed.select("dst"), [("bob",), ("bob",), ("ghost",), ("ann",)])
