@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.functions import pgn
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 from gamegraph.plans.scratch import materialize, measured
 
 _FIRST_STRETCH = 8
@@ -51,7 +51,7 @@ def explore(games: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> It
         if not seen["open"]:
             return
         longer = games.withColumn("line", line_of(last_depth)).where("line != moves")
-        games = lookup(longer, lines.where(open_ended), "line", "left_semi").drop("line")
+        games = salted_lookup(longer, "left_semi", line=lines.where(open_ended)).drop("line")
         first_depth, last_depth = last_depth + 1, 2 * last_depth
 
 

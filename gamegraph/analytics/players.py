@@ -10,7 +10,7 @@ from gamegraph.functions import games as game
 from gamegraph.functions import utc
 from gamegraph.functions.text import null_if_empty
 from gamegraph.operators.games import appearances, both_views, current_profiles, scored_games
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 from gamegraph.operators.sliced import SlicedWindow
 from gamegraph.plans.scratch import materialize
 
@@ -55,12 +55,12 @@ def head_to_head(games: DataFrame) -> DataFrame:
 def country_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
     """Games and wins per pair of countries, per White's and Black's country, and in all."""
     countries = materialize(current_profiles(players).select("name", "country_code"))
-    located = games.select(
+    played = games.select(
         *[game.name(side).alias(side) for side in game.SIDES],
         *[game.won(side).alias(f"{side}_won") for side in game.SIDES],
     ).where("white != black")
-    for side in game.SIDES:
-        located = lookup(located, countries.toDF(side, f"{side[0]}_country"), side)
+    white, black = countries.toDF("white", "w_country"), countries.toDF("black", "b_country")
+    located = salted_lookup(played, white=white, black=black)
     # Subtotals are taken over the pairs, as a cube over the games would copy each four times.
     pairs = located.groupBy("w_country", "b_country").agg(
         F.count("*").alias("games"),
@@ -76,10 +76,8 @@ def title_matchups(games: DataFrame, players: DataFrame) -> DataFrame:
     """White's record per pair of current titles; null stands for no title or no profile."""
     title = null_if_empty(F.upper("title")).alias("title")
     titled = materialize(current_profiles(players).select("name", title).dropna())
-    scored = scored_games(games)
-    for side in game.SIDES:
-        name = f"{side}_name"
-        scored = lookup(scored, titled.toDF(name, f"{side[0]}_title"), name, "left")
+    white, black = titled.toDF("white_name", "w_title"), titled.toDF("black_name", "b_title")
+    scored = salted_lookup(scored_games(games), "left", white_name=white, black_name=black)
     return scored.groupBy("w_title", "b_title").agg(*white_record(F.col("white_points")))
 
 

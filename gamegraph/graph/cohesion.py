@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 from gamegraph.plans.loops import chain, settle
 
 
@@ -30,7 +30,7 @@ def communities(games: DataFrame, iterations: int = 5) -> DataFrame:
         labels = net.result(chain(start, [vote] * iterations))
 
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
-    return lookup(labels, sizes, "community").select("name", "community", "community_size")
+    return salted_lookup(labels, community=sizes).select("name", "community", "community_size")
 
 
 def core_numbers(games: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, defeats, degrees, opponent_pairs, with_end_values
 from gamegraph.operators.games import player_names
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.plans.loops import settle
 from gamegraph.plans.scratch import checkpoint, materialize, measured
 
@@ -127,4 +127,4 @@ def _named_groups(members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.min("name").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(members, groups, "group").drop("group")
+    return salted_lookup(members, group=groups).drop("group")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamegraph.functions import games as game
 from gamegraph.functions import pgn
 from gamegraph.functions.text import last_segment, opening_family
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.schemas import GAME_FIELDS
 
 
@@ -78,11 +78,12 @@ class PropertyGraph:
 
     def triplets(self) -> DataFrame:
         """Each edge ``e`` between each vertex row ``w`` of its source and ``b`` of its target."""
-        found = self.edges.select(F.struct("*").alias("e"), "src", "dst")
-        for end, role in (("src", "w"), ("dst", "b")):
-            vertices = self.vertices.select(F.struct("*").alias(role), F.col("id").alias(end))
-            found = lookup(found, vertices, end)
-        return found.select("w", "e", "b")
+        ends = {
+            end: self.vertices.select(F.col("id").alias(end), F.struct("*").alias(role))
+            for end, role in (("src", "w"), ("dst", "b"))
+        }
+        edge = F.struct(*self.edges.columns).alias("e")
+        return salted_lookup(self.edges, **ends).select("w", edge, "b")
 
     def links(self) -> DataFrame:
         """The number of ``games`` from ``src`` to ``dst``, where both of them are vertices."""

@@ -16,6 +16,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamegraph.operators.joins import lane_count
 from gamegraph.plans.loops import loop_session
 from gamegraph.plans.scratch import cached, materialize, measured, scratch_path
 from gamegraph.plans.shaping import task_count
@@ -48,7 +49,7 @@ class Network:
         """
         senders, key = state.withColumnRenamed("name", "src"), ["src"]
         if self._hubs:
-            lanes = F.sequence(F.lit(0), _lane_count("src", self._hubs) - 1)
+            lanes = F.sequence(F.lit(0), lane_count(F.col("src"), self._hubs) - 1)
             senders = senders.withColumn("lane", F.explode(lanes))
             key.append("lane")
         return self._routes.join(senders, key).withColumnRenamed("dst", "name")
@@ -61,7 +62,7 @@ class Network:
         """
         inbox, lane = self.deliver(state), ["name"]
         if self._hubs:
-            lanes = _lane_count("name", self._hubs)
+            lanes = lane_count(F.col("name"), self._hubs)
             every, one = F.sequence(F.lit(0), lanes - 1), F.array(F.pmod(F.hash("src"), lanes))
             inbox = inbox.withColumn("lane", F.explode(F.when(F.col("own"), every).otherwise(one)))
             lane.append("lane")
@@ -132,12 +133,7 @@ def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks:
     )
     key = ["src"]
     if hubs:
-        routes = routes.withColumn("lane", F.pmod(F.hash("dst"), _lane_count("src", hubs)))
+        routes = routes.withColumn("lane", F.pmod(F.hash("dst"), lane_count(F.col("src"), hubs)))
         key.append("lane")
     order = ["period", *key] if "period" in edges.columns else key
     return routes.repartition(tasks, *key).sortWithinPartitions(*order)
-
-
-def _lane_count(player: str, hubs: dict[str, int]) -> Column:
-    lanes = F.map_from_arrays(F.lit(list(hubs)), F.lit(list(hubs.values())))
-    return F.when(F.col(player).isin(*hubs), lanes[F.col(player)]).otherwise(1)

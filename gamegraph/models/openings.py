@@ -12,7 +12,7 @@ from gamegraph.analytics.lines import all_moves, explore
 from gamegraph.functions import utc
 from gamegraph.functions.text import null_if_empty, opening_family
 from gamegraph.models import TRAINING_END
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 
 
 def infer_families(
@@ -35,7 +35,7 @@ def infer_families(
     commonest = played.where("training").groupBy("family").count().select(_commonest()).scalar()
     fallbacks = played.where("NOT training").withColumns({"depth": F.lit(0), "guess": commonest})
     followed = [
-        lookup(stretch.beginnings.where("NOT training"), stretch.lines, ["line", "depth"])
+        salted_lookup(stretch.beginnings.where("NOT training"), line=stretch.lines.drop("depth"))
         for stretch in stretches
     ]
     columns = "game_seq", "family", "depth", "guess"

@@ -14,7 +14,7 @@ from gamegraph.functions.games import SIDES
 from gamegraph.models import TRAINING_END
 from gamegraph.models.logistic import fit_probabilities
 from gamegraph.operators.games import both_views, scored_games
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 from gamegraph.plans.scratch import materialize
 
 OUTCOMES = ("white", "draw", "black")
@@ -67,9 +67,8 @@ def _with_track_records(games: DataFrame) -> DataFrame:
     )
     views = both_views(games.where("training"), "surprise", "white_rating", "black_rating")
     records = views.groupBy("name").agg(record)
-    for side in SIDES:
-        games = lookup(games, records.toDF(f"{side}_name", side), f"{side}_name", "left")
-    return games
+    white, black = (records.toDF(f"{side}_name", side) for side in SIDES)
+    return salted_lookup(games, "left", white_name=white, black_name=black)
 
 
 def _features() -> dict[str, Column]:

@@ -38,17 +38,17 @@ def cluster_styles(
     members = _assign_clusters(mixes, styles, seed)
     placed = lookup(mixes, members, "name")
 
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+    # Sizes and norms have one row per style.
+    sizes = F.broadcast(members.groupBy("cluster").agg(F.count("*").alias("size")))
     sums = placed.groupBy("cluster", "root").agg(F.sum("share").alias("total"))
-    means = materialize(
-        lookup(sums, sizes, "cluster").withColumn("mean", F.col("total") / F.col("size"))
-    )
+    means = materialize(sums.join(sizes, "cluster").withColumn("mean", F.expr("total / size")))
     share, mean = F.col("share"), F.col("mean")
-    norms = means.groupBy("cluster").agg(F.sum(mean * mean).alias("norm"))
+    norms = F.broadcast(means.groupBy("cluster").agg(F.sum(mean * mean).alias("norm")))
     # The norm stands in for all the roots that a player has never had.
     squared = F.max("norm") + F.sum(share * (share - 2 * mean))
     return (
-        lookup(lookup(placed, means, ["cluster", "root"]), norms, "cluster")
+        lookup(placed, means, ["cluster", "root"])
+        .join(norms, "cluster")
         .groupBy("name", "games", "cluster")
         .agg(F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
     )

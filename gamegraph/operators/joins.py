@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamegraph.plans.shaping import is_broadcast_size, task_count
+
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,3 +27,45 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def salted_lookup(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
+    """A `lookup` in each table by the column that it is named after, with hot keys salted.
+
+    Spark sees skew in compressed bytes, so it can miss a key that is hot because one row has very
+    many copies. Here a sample of the rows finds such keys. Their rows are dealt out over lanes, and
+    the table's rows for them are copied to each lane. If every table is small enough to broadcast,
+    none of that is needed. The rows must come from storage with no shuffle in between, so that a
+    task that is run again deals them the same way. ``how`` may be any join but right or full.
+    """
+    hot = {} if all(map(is_broadcast_size, tables.values())) else _hot_keys(rows, list(tables))
+    if hot:
+        rows = rows.withColumn("_salt", F.hash(F.monotonically_increasing_id()))
+    for key, table in tables.items():
+        if key in hot:
+            lanes = lane_count(F.xxhash64(key), hot[key])
+            dealt = rows.withColumn("_lane", F.pmod("_salt", lanes))
+            copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            rows = lookup(dealt, copied, [key, "_lane"], how)
+        else:
+            rows = lookup(rows, table, key, how)
+    return rows.drop("_salt", "_lane")
+
+
+def lane_count(key: Column, hot: Mapping[object, int]) -> Column:
+    """The number of lanes that ``hot`` gives for a key, and 1 for any other key."""
+    lanes = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(*hot), lanes[key]).otherwise(1)
+
+
+def _hot_keys(rows: DataFrame, columns: list[str]) -> dict[str, dict[int, int]]:
+    """Per column, the hashes of the keys that fill more than one task, and how many they fill."""
+    hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "key")
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(hashes).groupBy("column", "key").count()
+    hot = {}
+    for column, key, count in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
+        lanes = task_count(rows.sparkSession, round(count / _SAMPLED_SHARE))
+        if lanes == 1:
+            break
+        hot.setdefault(columns[column], {})[key] = lanes
+    return hot

@@ -38,3 +38,9 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks for so many narrow rows: one per core, unless that makes them too small or large."""
     worth_starting = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
     return max(1, worth_starting, ceil(rows / _MAX_ROWS_PER_TASK))
+
+
+def is_broadcast_size(table: DataFrame) -> bool:
+    """Whether Spark knows beforehand that a table is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

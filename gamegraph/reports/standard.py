@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gamegraph.functions import utc
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.pagerank import RESET, TOLERANCE, pagerank
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.operators.ranking import top_per_group
 from gamegraph.schemas import PROFILE_FIELDS
 
@@ -55,7 +55,7 @@ def games_by_country(
 def early_players(graph: PropertyGraph, before: datetime = JOINED_BEFORE) -> DataFrame:
     """By year of registration, the early players who have had White against a known player."""
     known = graph.vertices.select(F.col("id").alias("dst")).distinct()
-    played = lookup(graph.edges, known, "dst", "left_semi")
+    played = salted_lookup(graph.edges, "left_semi", dst=known)
     whites = played.select(F.col("src").alias("id")).distinct()
     early = graph.vertices.where(F.col("joined") < utc.instant(before))
     registrations = lookup(early.select("id", "joined").distinct(), whites, "id", "left_semi")

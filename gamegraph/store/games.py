@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.functions import utc
 from gamegraph.functions.games import IDENTITY, fingerprint, flattened
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import salted_lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import TABLES
@@ -46,14 +46,14 @@ def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
     openings = materialize(source.select(key, "line_no", F.col("eco").alias("new_eco")))
     corrected = F.col("new_eco").isNotNull() & ~F.col("new_eco").eqNullSafe(F.col("eco"))
-    kept = lookup(target, openings, key, "left").withColumns(
+    kept = salted_lookup(target, "left", fingerprint=openings).withColumns(
         {
             "eco": F.coalesce("new_eco", "eco"),
             "line_no": F.when(corrected, F.col("line_no")),
             "action": F.when(corrected, "updated").otherwise("unchanged"),
         }
     )
-    held = lookup(target.select(key), openings, key, "left_semi").distinct()
+    held = salted_lookup(target.select(key), "left_semi", fingerprint=openings).distinct()
     inserted = source.join(held, key, "left_anti").withColumn("action", F.lit("inserted"))
     return kept.unionByName(inserted, allowMissingColumns=True).drop("new_eco")
 

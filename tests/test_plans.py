@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from gamegraph import session
 from gamegraph.analytics import texts
+from gamegraph.catalog import all_queries
 from gamegraph.graph import cohesion
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.network import network
 from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.operators.ranking import top_per_group
 from gamegraph.reports import folders
 from gamegraph.sources.tables import load
-from tests.support import assert_same_rows, final_plan, frame, game, numbered
+from tests.support import assert_same_rows, by_sql, final_plan, frame, game, numbered, tuples
 
 
 @pytest.fixture
@@ -80,6 +81,34 @@ def test_a_lookup_splits_a_hot_key_even_between_two_aggregations(spark, configur
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("text"), F.sum("count")))
 
 
+@pytest.fixture
+def salting(configure, monkeypatch):
+    """Nothing is broadcast, and a hundred rows fill a task."""
+    monkeypatch.setattr("gamegraph.plans.shaping._MAX_ROWS_PER_TASK", 100)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_of_one_row_and_changes_no_result(spark, salting, how):
+    key = F.expr("CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN null ELSE id END").alias("key")
+    rows = spark.range(20_000).select(key)
+    table = spark.range(10_000).selectExpr("id - id % 2 AS key", "id AS value")
+    joined = salted_lookup(rows, how, key=table)
+    assert_same_rows(joined, tuples(rows.join(table, "key", how)))
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 4
+
+
+@pytest.mark.parametrize("name", ["games_with_profiles", "country_matchups", "title_matchups"])
+def test_salted_queries_are_right_and_read_no_texts(spark, sample_dir, configure, salting, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    found = all_queries()[name](spark, sample_dir)
+    assert_same_rows(found, by_sql(name, sample_dir))
+    plan = final_plan(found)
+    assert "_lane" in plan
+    assert "pgn" not in plan
+
+
 def test_a_hub_is_spread_over_tasks(star, monkeypatch):
     monkeypatch.setattr("gamegraph.graph.network._MIN_TASKS", 8)
     with network(both_ways(opponent_pairs(star))) as net:
