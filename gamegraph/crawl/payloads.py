@@ -79,8 +79,12 @@ class Fetches:
     rows: DataFrame
 
     @classmethod
-    def of(cls, payloads: DataFrame, *entities: str) -> Fetches:
-        """Decode the payloads, or those of some entities, dropping repeats and outdated answers."""
+    def of(cls, payloads: DataFrame, *entities: str, texts: bool = True) -> Fetches:
+        """Decode the payloads, or those of some entities, dropping repeats and outdated answers.
+
+        Without ``texts``, each game's ``pgn`` is replaced by its digest before anything is
+        shuffled. That is far smaller, and still tells games apart.
+        """
         if entities:
             payloads = payloads.where(F.col("entity").isin(*entities))
         failed = F.col("reason").isNotNull()
@@ -92,6 +96,9 @@ class Fetches:
                 "slot": F.when(failed | (F.col("entity") == TITLED), F.col("fetch_id")),
             }
         )
+        if not texts:
+            digested = F.transform("games", lambda g: g.withField("pgn", F.sha2(g["pgn"], 256)))
+            decoded = decoded.withColumn("games", digested)
         return cls(latest_per_key(decoded, [*KEY, "slot"], "fetch_id").drop("slot"))
 
     def without(self, *content: str) -> Fetches:

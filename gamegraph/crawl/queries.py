@@ -170,7 +170,8 @@ def players_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetches(spark: SparkSession, data_dir: str, *entities: str) -> Fetches:
-    return Fetches.of(load(spark, data_dir, "payloads"), *entities)
+    """The fetches for a job that needs no game texts."""
+    return Fetches.of(load(spark, data_dir, "payloads"), *entities, texts=False)
 
 
 def _ingest(

@@ -36,7 +36,8 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Decode strictly: every line with its fields, a ``reason`` and a ``bad_field``.
 
     The reason is null for a valid record, else ``blank``, ``malformed`` (not one complete JSON
-    object) or ``field``, in which case ``bad_field`` names the first offender.
+    object) or ``field``, in which case ``bad_field`` names the first offender. Only the invalid
+    lines keep their ``json_line``, so the result is no larger than the input.
     """
     raw = F.col("raw")
     judged = computed_once(
@@ -47,7 +48,8 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     unreadable = F.when(is_blank(F.col("json_line")), "blank").otherwise("malformed")
     reason = F.when(~F.col("is_object"), unreadable).when(F.col("bad_field").isNotNull(), "field")
-    return judged.select(*lines.columns, "record.*", reason.alias("reason"), "bad_field")
+    verdicts = judged.select(*lines.columns, "record.*", reason.alias("reason"), "bad_field")
+    return verdicts.withColumn("json_line", F.when(F.col("reason").isNotNull(), F.col("json_line")))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamegraph.schemas import LINE_COLUMNS, TABLES
-from gamegraph.sources.files import count_matching, escape_glob, file_size
+from gamegraph.sources.files import count_matching, escape_glob, exists, file_size
 
 _RAW_JSON = ("payloads", "game_lines", "player_lines")
 _MIN_BYTES_PER_TASK = 2**19
@@ -77,13 +77,12 @@ def stream_table(
 def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
     """A writer to a path in the save mode ``append`` or ``overwrite``; finish it with ``save``.
 
-    It overwrites only a folder that looks like earlier output, so a mistyped path destroys nothing.
+    It overwrites only a folder that looks like Spark output, which catches most mistyped paths.
     It also takes an attempt number of its own. Hadoop commits all finished task files that it finds
     under that number, so an append would otherwise publish what a killed run left behind as well.
     """
-    entries = partial(count_matching, rows.sparkSession, path)
-    if mode == "overwrite" and entries("*") > entries(_SPARK_OUTPUT):
-        raise FileExistsError(f"{path} holds more than earlier output, and won't be replaced")
+    if mode == "overwrite" and not _is_output_or_absent(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not a folder of earlier output, and won't be replaced")
     attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
     return rows.write.mode(mode).options(path=path, **attempt)
 
@@ -106,3 +105,10 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written table with its columns in their first order, however it was partitioned."""
     stored = spark.read.schema(schema).parquet(escape_glob(path))
     return stored if stored.columns == schema.names else stored.select(*schema.names)
+
+
+def _is_output_or_absent(spark: SparkSession, path: str) -> bool:
+    entries = partial(count_matching, spark, path)
+    return not exists(spark, path) or (
+        file_size(spark, path) == 0 and entries("*") == entries(_SPARK_OUTPUT)
+    )

@@ -8,6 +8,7 @@ from gamegraph.graph import betweenness, cohesion, network, suggestions
 from gamegraph.graph.components import connected_components
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.pagerank import pagerank
+from gamegraph.plans import loops
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -96,6 +97,19 @@ def test_communities_take_exactly_the_steps_asked_for(spark, steps):
     assert_same_rows(found, brute_force.communities(awkward_games(), steps))
 
 
+def test_a_loop_survives_losing_all_that_the_executors_hold(spark, monkeypatch):
+    def checkpoint_then_lose_blocks(rows, checkpoint=loops.checkpoint):
+        saved, environment = checkpoint(rows), spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return saved
+
+    monkeypatch.setattr(loops, "checkpoint", checkpoint_then_lose_blocks)
+    found = cohesion.communities(frame(spark, "games", awkward_games()), 8)
+    assert_same_rows(found, brute_force.communities(awkward_games(), 8))
+
+
 @runs("player_core_numbers", on=GRAPHS)
 def test_core_numbers(result, rows):
     assert_same_rows(result, brute_force.core_numbers(rows))

@@ -61,8 +61,10 @@ def test_summaries_stay_right_when_their_parts_are_folded(spark, tmp_path):
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     for rows in 3, 2:
         assert write_table(spark.range(rows), str(tmp_path / "table")).count() == rows
-    with pytest.raises(FileExistsError):
-        write_table(spark.range(1), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in tmp_path, tmp_path / "notes.txt":
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
     assert spark.read.parquet(str(tmp_path / "table")).count() == 2
 
 
