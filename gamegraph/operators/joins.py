@@ -34,11 +34,12 @@ def salted_lookup(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> D
 
     Spark sees skew in compressed bytes, so it can miss a key that is hot because one row has very
     many copies. Here a sample of the rows finds such keys. Their rows are dealt out over lanes, and
-    the table's rows for them are copied to each lane. If every table is small enough to broadcast,
-    none of that is needed. The rows must come from storage with no shuffle in between, so that a
+    the table's rows for them are copied to each lane. A table that is small enough to broadcast
+    needs none of that. The rows must come from storage with no shuffle in between, so that a
     task that is run again deals them the same way. ``how`` may be any join but right or full.
     """
-    hot = {} if all(map(is_broadcast_size, tables.values())) else _hot_keys(rows, list(tables))
+    shuffled = [key for key, table in tables.items() if not is_broadcast_size(table)]
+    hot = _hot_keys(rows, shuffled) if shuffled else {}
     if hot:
         rows = rows.withColumn("_salt", F.hash(F.monotonically_increasing_id()))
     for key, table in tables.items():
