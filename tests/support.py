@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gamegraph.cli import build_parser
 from gamegraph.plain_sql import statements
 from gamegraph.schemas import TABLES
 
@@ -49,6 +50,12 @@ def runs(*queries, on=("sample_dir", "rough_dir")):
     return pytest.mark.parametrize(("query", "tables"), cases)
 
 
+def run_job(spark, *argv):
+    """Run a command line in the tests' session."""
+    args = build_parser().parse_args(list(map(str, argv)))
+    args.run(spark, args)
+
+
 def at(text):
     """An ISO date or time as a UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

@@ -4,16 +4,16 @@ import json
 
 import pytest
 
-from gamegraph.cli import build_parser
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.reports import charts, folders
-from gamegraph.sources.tables import load, table_path
+from gamegraph.sources.tables import load
 from tests.support import (
     assert_same_rows,
     by_sql,
     game,
     numbered,
     profile,
+    run_job,
     runs,
     write_tables,
     written_records,
@@ -28,11 +28,6 @@ GAMES = [
 PROFILES = [profile("ann", 1), profile("bob", 2, country="FR", followers=9, joined=1_500_000_000)]
 
 
-def run_job(spark, *argv):
-    args = build_parser().parse_args(list(map(str, argv)))
-    args.run(spark, args)
-
-
 def run_report_job(spark, folder, profiles, *flags):
     for name, records in ("games", GAMES), ("profiles", profiles):
         (folder / name).write_text("\n\n".join(map(json.dumps, records)))
@@ -146,44 +141,3 @@ def test_the_job_takes_other_questions_and_can_ignore_case(spark, tmp_path):
     assert_same_rows(folders.COUNTRIES.read(spark, str(output)), [("bob", "FR", "ghost", "NO")])
     assert_same_rows(folders.YEARS.read(spark, str(output)), [(2014, 1), (2017, 1)])
     assert [record["pagerank"] for record in written_records(output / "q6")] == [1.0] * 3
-
-
-def test_default_paths():
-    args = build_parser().parse_args(["reports"])
-    paths = args.inputMatchesPath, args.inputPlayersPath, args.outputPath
-    assert paths == ("matches.json", "players.json", "output")
-    args = build_parser().parse_args(["ingest", "--payloadsPath", "payloads"])
-    assert (args.matchesFile, args.playersFile, args.number) == (*paths[:2], 100)
-
-
-@pytest.mark.parametrize(
-    "argv", ["reports --colour red", "reports --output x", "ingest --payloadsPath p --number -1"]
-)
-def test_wrong_arguments_fail(argv):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(argv.split())
-
-
-def test_any_query_runs_by_name(spark, rough_dir, tmp_path):
-    run_job(spark, "query", "head_to_head", "--dataPath", rough_dir, "--resultPath", tmp_path / "r")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "r")), by_sql("head_to_head", rough_dir))
-
-
-def test_a_stream_takes_source_output_and_checkpoint(spark, rough_dir, tmp_path):
-    source = "--gameLinesPath", table_path(rough_dir, "game_lines")
-    target = "--outputPath", tmp_path / "output", "--checkpointPath", tmp_path / "checkpoint"
-    run_job(spark, "stream_land_games", *source, *target)
-    landed = spark.read.parquet(str(tmp_path / "output/games/*"))
-    assert_same_rows(landed, by_sql("stream_land_games", rough_dir))
-
-
-def test_a_stream_follows_plain_json_lines_files(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    for number, record in enumerate(GAMES):
-        (tmp_path / f"inbox/{number}.json").write_text(json.dumps(record))
-    source = "--gameLinesPath", tmp_path / "inbox", "--filesPerBatch", 2
-    target = "--outputPath", tmp_path / "output", "--checkpointPath", tmp_path / "checkpoint"
-    run_job(spark, "stream_land_games", *source, *target)
-    assert len(list(tmp_path.glob("output/games/*"))) == 2
-    landed = spark.read.parquet(str(tmp_path / "output/games/*")).dropna(subset="landed_at")
-    assert_same_rows(landed.select("dst"), [("bob",), ("bob",), ("ghost",), ("ann",)])
