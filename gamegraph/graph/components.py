@@ -16,20 +16,28 @@ from gamegraph.plans.scratch import checkpoint, materialize, measured
 
 
 def connected_components(games: DataFrame) -> DataFrame:
-    """Each player's ``component``, named after its smallest member, and ``component_size``.
+    """Each player's ``component``, named after its smallest member, and ``component_size``."""
+    return component_labels(opponent_pairs(games).drop("games"), player_names(games))
+
+
+def component_labels(edges: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Each ``name``'s ``component`` and ``component_size`` in an undirected graph without loops.
+
+    The edges are ``src`` and ``dst``, and ``names`` lists the vertices, by default their ends.
 
     Uses randomised contraction (Bögeholz, Brand and Todor 2020): vertices that find the same
     least hash nearby are merged, which shrinks the graph by a constant factor. So even a long
     chain takes only logarithmically many passes, each cheaper than the one before.
     """
     merges = []
-    edges, seen = measured(materialize, opponent_pairs(games).drop("games"), edges=F.count("*"))
+    edges, seen = measured(materialize, edges, edges=F.count("*"))
+    names = degrees(edges).select("name") if names is None else names
     while seen["edges"]:
         merges.append(materialize(_least_nearby(edges, seed=len(merges))))
         edges, seen = measured(materialize, _contracted(edges, merges[-1]), edges=F.count("*"))
     # The level keeps a group that is finished early apart from a later one with the same label.
     levels = [merge.withColumn("level", F.lit(i + 1)) for i, merge in enumerate(merges)]
-    alone = player_names(games).withColumns({"label": F.col("name"), "level": F.lit(0)})
+    alone = names.withColumns({"label": F.col("name"), "level": F.lit(0)})
     groups = reduce(lambda later, earlier: _followed_by(earlier, later), reversed([alone, *levels]))
     return _named_groups(groups.select("name", F.struct("level", "label").alias("group")))
 

@@ -57,6 +57,13 @@ def footprint(spark: SparkSession, path: str) -> str:
     return f"{content.getFileCount()} files, {content.getLength()} bytes"
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet, on the same file system."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, such as a commit marker."""
     system, location = _locate(spark, path)
