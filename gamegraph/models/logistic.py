@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_SCORE = 30.0
+_MAX_PASSES = 2000
 
 
 def fit_probabilities(
@@ -25,8 +26,12 @@ def fit_probabilities(
         F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(features))
     )
     training = seen.union(prior).toDF("label", "features")
-    learner = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-5)
+    learner = LogisticRegression(
+        family="multinomial", regParam=penalty, tol=1e-5, maxIter=_MAX_PASSES
+    )
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= _MAX_PASSES:
+        raise RuntimeError(f"the regression has not converged in {_MAX_PASSES} passes")
 
     odds = []
     for intercept, weights in zip(model.interceptVector, model.coefficientMatrix.toArray()):

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamegraph.functions import utc
 from gamegraph.functions.text import opening_family, opening_root
@@ -16,9 +17,10 @@ from gamegraph.operators.games import appearances
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import top_per_group
 from gamegraph.operators.sliced import SlicedWindow
-from gamegraph.plans.scratch import materialize
+from gamegraph.plans.scratch import materialize, measured, scratch_path
+from gamegraph.sources.tables import read_back, write_table
 
-_OWN_DIMENSIONS = 255
+_MAX_PASSES = 2000
 
 # A style's taste is blended with that of this many average players.
 _AVERAGE_PLAYERS = 10
@@ -93,31 +95,36 @@ def _with_shares(counts: DataFrame) -> DataFrame:
 
 
 def _assign_clusters(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Each ``name``'s ``cluster``, by k-means on its ``share`` of each ``root``.
+    """Each ``name``'s ``cluster``, by k-means on its ``share`` of every ``root``."""
+    roots = mixes.select("root").distinct()
+    numbered = SlicedWindow([], ["root"]).total_before(roots, F.lit(1), "axis")
+    axes, seen = measured(materialize, numbered, roots=F.count("*"))
+    if not seen["roots"]:
+        return mixes.select("name", F.lit(0).alias("cluster"))
+    shares = lookup(mixes, axes, "root").groupBy("name", "axis").agg(F.sum("share").alias("share"))
+    vectors = _sparse_vectors(shares, seen["roots"])
+    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster").fit(vectors)
+    if model.summary.numIter >= _MAX_PASSES:
+        raise RuntimeError(f"the styles have not settled in {_MAX_PASSES} passes")
+    return materialize(model.transform(vectors).select("name", "cluster"))
+
+
+def _sparse_vectors(shares: DataFrame, size: int) -> DataFrame:
+    """Each ``name``'s shares by ``axis`` as ``features``.
 
-    The commonest roots have a dimension each and all rarer ones share the last, so that the
-    centres stay small whatever labels the data holds.
+    No built-in function makes a sparse vector, so its fields are stored and read back as one.
     """
-    weights = mixes.groupBy("root").agg(F.count("*").alias("players"))
-    common = [row.root for row in weights.orderBy(F.desc("players"), "root").take(_OWN_DIMENSIONS)]
-    if not common:
-        return mixes.select("name", F.lit(0).alias("cluster"))
-    slot = F.array_position(F.lit(common), F.col("root")).alias("slot")
-    shares = F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(len(common)).cast("long")),
-        lambda i: F.coalesce(F.try_element_at("shares", i), F.lit(0.0)),
-    )
-    vectors = materialize(
-        mixes.groupBy("name", slot)
-        .agg(F.sum("share").alias("share"))
-        .groupBy("name")
-        .agg(shares)
-        .select("name", array_to_vector(dense).alias("features"))
-        .sortWithinPartitions("name")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    fields = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(size).alias("size"),
+        entries["axis"].cast("array<int>").alias("indices"),
+        entries["share"].alias("values"),
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(vectors)
-    return materialize(model.transform(vectors).select("name", "cluster"))
+    vectors = shares.groupBy("name").agg(fields.alias("features")).sortWithinPartitions("name")
+    spark, schema = shares.sparkSession, StructType().add("name", "string")
+    write_table(vectors, path := scratch_path(spark, "vectors"))
+    return read_back(spark, path, schema.add("features", VectorUDT()))
 
 
 def _style_rankings(played: DataFrame, members: DataFrame, styles: int) -> DataFrame:

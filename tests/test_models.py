@@ -13,7 +13,16 @@ from gamegraph.models.embeddings import embed_players, most_similar
 from gamegraph.models.fair_play import risk_scores
 from gamegraph.models.results import predict_results
 from tests import brute_force
-from tests.support import assert_same_rows, frame, game, numbered, runs, stored_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    game,
+    numbered,
+    runs,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 LARGE, BOTH = ["large_dir"], ["large_dir", "rough_dir"]
 OUTCOMES = {1.0: "white", 0.5: "draw", 0.0: "black"}
@@ -114,7 +123,17 @@ def test_recommendations_beat_popularity(result, rows):
     assert sum(family in later[name] for name, _, family, _ in tuples(result)) >= baseline
 
 
-@runs("cluster_player_styles", on=["sample_dir", *BOTH])
+@pytest.fixture(scope="module")
+def many_roots_dir(tmp_path_factory):
+    """Six clear styles, each marked by a root that fewer people play than any of 300 others."""
+    common = ["".join(letters) for letters in combinations("abcdefghijklmnopqrstuvwxy", 2)]
+    played = [(f"p{i}", root) for i in range(120) for root in common[i % 5 :: 5]]
+    played += [(f"p{i}", "UVWXYZ"[i % 6]) for i in range(120) for _ in range(90)]
+    games = numbered(game(name, None, eco=root) for name, root in played)
+    return write_tables(tmp_path_factory.mktemp("many_roots"), games=games)
+
+
+@runs("cluster_player_styles", on=["sample_dir", "many_roots_dir", *BOTH])
 def test_styles_are_tight_clusters(result, rows):
     roots = defaultdict(Counter)
     for row in rows:
