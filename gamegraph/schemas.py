@@ -41,11 +41,16 @@ def _columns(record: StructType) -> str:
 GAME_COLUMNS = _columns(GAME)
 PROFILE_COLUMNS = _columns(PROFILE)
 LINE_COLUMNS = "line_no bigint, json_line string, landed_at timestamp"
+_GAME_ROWS = f"game_seq bigint, {GAME_COLUMNS}, ended_at timestamp, landed_at timestamp"
 
 TABLES = {
-    "games": f"game_seq bigint, {GAME_COLUMNS}, ended_at timestamp, landed_at timestamp",
+    "games": _GAME_ROWS,
+    "league_games": _GAME_ROWS,
     "players": f"profile_seq bigint, {PROFILE_COLUMNS}, fetched_at timestamp",
     "profile_updates": f"update_seq bigint, {PROFILE_COLUMNS}, fetched_at timestamp",
+    "name_sightings": (
+        "sighting_seq bigint, player_id bigint, username string, fetched_at timestamp"
+    ),
     "game_lines": LINE_COLUMNS,
     "player_lines": LINE_COLUMNS,
     "payloads": (

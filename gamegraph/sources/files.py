@@ -7,6 +7,7 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -51,10 +52,10 @@ def total_size(spark: SparkSession, pattern: str) -> int:
 
 
 def footprint(spark: SparkSession, path: str) -> str:
-    """A short description of a file or folder that changes when data is added to it."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return f"{content.getFileCount()} files, {content.getLength()} bytes"
+    """A short description of the data files at a path, by their names, sizes and times of change."""
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, checksum {}".format(*found.agg(F.count("*"), checksum).first())
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -86,6 +87,12 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for one that the caller has made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under ``parent``. That new folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/gamegraph-{uuid.uuid4().hex}"

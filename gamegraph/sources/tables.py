@@ -48,6 +48,15 @@ def load(spark: SparkSession, data_dir: str, table: str, parsed: bool = False) -
     return read_table(spark, table_path(data_dir, table), table, parsed)
 
 
+def load_all_games(spark: SparkSession, data_dir: str, parsed: bool = False) -> DataFrame:
+    """The games of the site and of the league together, each with its table as ``source``."""
+    site, league = (
+        load(spark, data_dir, table, parsed).withColumn("source", F.lit(table))
+        for table in ("games", "league_games")
+    )
+    return site.union(league)
+
+
 def holds_text_lines(path: str) -> bool:
     """Whether a path of JSON lines names text files rather than a landed ``.parquet`` table."""
     return not path.rstrip("/").endswith(".parquet")
@@ -87,6 +96,11 @@ def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
     return rows.write.mode(mode).options(path=path, **attempt)
 
 
+def finished_tasks(spark: SparkSession, path: str) -> int:
+    """How many tasks of a running write to a path have handed in their files."""
+    return count_matching(spark, path, "_temporary/*/task_*")
+
+
 def write_table(
     rows: DataFrame,
     path: str,

@@ -1,15 +1,21 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Each write goes to a new numbered folder and counts once a marker file is in it. So a job that
-stops midway leaves the table as it was, and a write whose label is already committed is skipped.
-Nothing is ever deleted. A table takes one writer at a time.
+Each write goes to a new folder, and counts once a numbered manifest names it. So a job that stops
+midway leaves the table as it was, and a write whose label is already committed is skipped. A table
+takes one writer at a time.
+
+Appended parts are merged in tiers, and the last manifest is found by bisection. So neither reading
+nor writing lists the table, and both grow only with the logarithm of the number of writes.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -18,83 +24,142 @@ from pyspark.sql.types import StructType
 
 from gamegraph.sources import files
 
-_MARKER = "_COMMITTED"
-_WHOLE, _PART = "whole", "part"
+_PARTS_PER_MERGE = 16
+_SECONDS_FOR_READERS = 24 * 3600
+_SLICE = "slice"
+
 
+class _Folder(NamedTuple):
+    """``tier`` is how often a part has been merged, and None for a whole version."""
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    folder: str
+    name: str
+    tier: int | None
 
-    @classmethod
-    def at(cls, folder: str) -> _Write:
-        number, kind, _attempt, label = folder.rsplit("/", 1)[-1].split("-", 3)
-        return cls(int(number), kind, label, folder)
+
+class _Manifest(NamedTuple):
+    version: int
+    label: str | None
+    folders: Sequence[_Folder]
 
 
-@dataclass(frozen=True)
 class VersionedTable:
     """A table made of its last whole version and the parts appended since.
 
-    An object lists the folder once, so that a write costs the same however many came before. It
-    sees the table as of its first use, and its own writes.
+    An object sees the table as of its first use, and its own writes. Folders that it has written
+    itself and then superseded are removed a day later; no others ever are. ``partition_by`` may
+    name an integer column, by which `read` can then skip files.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
+        self.spark, self.path, self.schema, self._partition_by = spark, path, schema, partition_by
+        self._written: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    @property
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return self._head.version
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._committed)
+        return self.version > 0
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(write.label == label for write in self._committed)
+        return label == self._head.label or files.exists(self.spark, self._receipt(label))
 
-    def read(self) -> DataFrame:
-        """The committed rows; none before the first write."""
-        folders = [files.escape_glob(write.folder) for write in self._current()]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The committed rows, or those of some partitions; none before the first write."""
+        return self._rows(self._head.folders, partitions)
+
+    def read_appended(self) -> DataFrame:
+        """The rows that came after the last whole version."""
+        return self._rows([folder for folder in self._head.folders if folder.tier is not None])
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has been committed."""
-        self._commit(rows, _PART, label)
+        if self.has(label):
+            return
+        folders, tier = [*self._head.folders, self._write(rows, 0)], 0
+        while sum(folder.tier == tier for folder in folders) >= _PARTS_PER_MERGE:
+            merged = self._rows([folder for folder in folders if folder.tier == tier])
+            balanced = merged.hint("rebalance", *filter(None, [self._partition_by]))
+            folders, tier = [folder for folder in folders if folder.tier != tier], tier + 1
+            folders.append(self._write(balanced, tier))
+        self._commit(folders, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table, unless a write with this label has been committed."""
-        self._commit(rows, _WHOLE, label)
+        if not self.has(label):
+            self._commit([self._write(rows, None)], label)
+
+    def _rows(
+        self, folders: Sequence[_Folder], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        if partitions is not None:
+            wanted = f"{_SLICE}={{{','.join(map(str, partitions))}}}"
+            paths = [found for path in paths for found in files.matching(self.spark, path, wanted)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(files.escape_glob, paths), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, tier: int | None) -> _Folder:
+        name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        writer = rows.write
+        if self._partition_by:
+            writer = rows.withColumn(_SLICE, rows[self._partition_by]).write.partitionBy(_SLICE)
+        writer.parquet(f"{self.path}/{name}")
+        self._written.add(name)
+        return _Folder(name, tier)
+
+    def _commit(self, folders: Sequence[_Folder], label: str) -> None:
+        """A manifest holds only its own label, so the one before gets a receipt first."""
+        head = _Manifest(self.version + 1, label, folders)
+        manifest, draft = self._manifest(head.version), f"{self.path}/_log/{uuid.uuid4().hex}.draft"
+        if self.exists():
+            files.write_note(self.spark, self._receipt(self._head.label))
+        files.write_note(self.spark, draft, json.dumps(head))
+        if files.exists(self.spark, manifest):
+            raise RuntimeError(f"two jobs are writing to {self.path} at the same time")
+        files.rename(self.spark, draft, manifest)
+        self._head = head
+        self._remove_own_superseded()
+
+    def _remove_own_superseded(self) -> None:
+        now, current = time.monotonic(), {folder.name for folder in self._head.folders}
+        self._superseded.extend((now, name) for name in self._written - current)
+        self._written &= current
+        while self._superseded and self._superseded[0][0] <= now - _SECONDS_FOR_READERS:
+            files.remove_folder(self.spark, f"{self.path}/{self._superseded.popleft()[1]}")
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    @cached_property
+    def _head(self) -> _Manifest:
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_missing)
+        if not last:
+            return _Manifest(0, None, [])
+        _, label, folders = json.loads(files.read_note(self.spark, self._manifest(last)))
+        return _Manifest(last, label, [_Folder(*folder) for folder in folders])
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/_log/{version:08d}.json"
+
+    def _receipt(self, label: str) -> str:
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
-        if self.has(label):
-            return
-        number = self._committed[-1].number + 1 if self._committed else 1
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(folder)
-        files.write_note(self.spark, f"{folder}/{_MARKER}")
-        self._committed.append(_Write.at(folder))
+        return f"{self.path}/_log/labels/{label}"
 
-    @cached_property
-    def _committed(self) -> list[_Write]:
-        markers = files.matching(self.spark, self.path, f"[0-9]*-*-*-*/{_MARKER}")
-        writes = [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
-        if len({write.number for write in writes}) < len(writes):
-            raise RuntimeError(f"two jobs have written to {self.path} at the same time")
-        return writes
-
-    def _current(self) -> list[_Write]:
-        wholes = (write.number for write in self._committed if write.kind == _WHOLE)
-        start = max(wholes, default=0)
-        return [write for write in self._committed if write.number >= start]
 
-
-@dataclass(frozen=True)
 class SummaryTable(VersionedTable):
     """A table of summaries, such as counts per key, that is updated at the cost of the update.
 
@@ -103,17 +168,25 @@ class SummaryTable(VersionedTable):
     updates they are folded into a new whole version.
     """
 
-    combine: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        max_parts: int = _PARTS_PER_MERGE - 1,
+    ):
+        super().__init__(spark, path, schema)
+        self._combine, self._max_parts = combine, min(max_parts, _PARTS_PER_MERGE - 1)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The combined summaries."""
-        parts = super().read()
-        return self.combine(parts) if len(self._current()) > 1 else parts
+        parts = super().read(partitions)
+        return self._combine(parts) if len(self._head.folders) > 1 else parts
 
     def update(self, summaries: DataFrame, label: str) -> None:
         """Merge summaries in, unless an update with this label has been committed."""
-        if len(self._current()) < self.max_parts:
-            self.append(self.combine(summaries), label)
+        if len(self._head.folders) < self._max_parts:
+            self.append(self._combine(summaries), label)
         else:
-            self.replace(self.combine(summaries.unionByName(super().read())), label)
+            self.replace(self._combine(summaries.unionByName(super().read())), label)

@@ -38,6 +38,12 @@ TAGS = {
     "Termination": ["won on time"],
 }
 LINES = ["e4 c5 Nf3 d6 d4 cxd4 Nxd4 Nf6 Nc3 a6 Be2 e5 Nb3 Be7 O-O O-O Be3 Be6 Qd2", "d4 d5 c4 e6"]
+# Two move orders of one opening, and a legal way to trade nearly everything from there.
+LEAGUE_OPENINGS = ["e4 d5 exd5 Qxd5 Bd3", "e3 d6 e4 d5 exd5 Qxd5 Bd3!?"]
+TRADES = (
+    "Qxa2 Bxh7 Qxb1 Bxg8 Qxc2 Bxf7+ Kxf7 Rxa7 Qxc1 Rxb7 Rxh2 Rxb8 Rxg2 Qxc1 Rxg1+ Rxg1 Rxb8 Qxc7"
+    " Rxb2 Qxc8 Rxd2 Qxf8+ Kxf8 Rxg7 Rxf2 Rxe7 Kxe7 Kxf2 Kd7 Kf1 Ke7 Kf2"
+)
 REMARKS = [""] * 6 + [
     " {[%clk 0:00:09.9]}",
     "{[%clk 0:00:10]}",
@@ -56,7 +62,7 @@ BROKEN = [None, "", " \t", "<html>502</html>", "{}", "[]", "null", '"text"', '{"
 
 
 def tables(seed=7):
-    """The rows of all six tables."""
+    """The rows of all tables."""
     draw = _Draw(seed)
     records = [draw.game() for _ in range(220)]
     stored = records[:160] + draw.choices(records[:20], k=40)
@@ -69,6 +75,10 @@ def tables(seed=7):
         ),
         "player_lines": draw.lines(draw.profile(draw.choice(NAMES[2:-1])) for _ in range(50)),
         "payloads": draw.payloads(records[120:]),
+        "league_games": [
+            draw.game_row(i, {**game, "pgn": draw.league_pgn()}) for i, game in enumerate(stored[:80])
+        ],
+        "name_sightings": [{"sighting_seq": i, **draw.profile_row()} for i in range(40)],
     }
 
 
@@ -99,6 +109,11 @@ class _Draw(Random):
         odd = [text.replace("\n", "\r\n"), text[: self.randrange(len(text))], text[len(head) :]]
         return self.choice([text] * 6 + odd)
 
+    def league_pgn(self):
+        plies = f"{self.choice(LEAGUE_OPENINGS)} {TRADES}".split()
+        ending = self.choice(["", "Kd2", "Kg8", "a3", "Ke9 e4"])
+        return "\n" + " ".join([*plies[: self.randrange(50)], ending])
+
     def game(self):
         results = self.choice(RESULTS if self.random() < 0.9 else ODD_RESULTS)
         names = self.choice(NAMES + ["ann"] * 6), self.choice(NAMES)

@@ -25,13 +25,17 @@ _PROFILE = {
     "fetched_at": _TIME,
 }
 _LINES = {"line_no": pa.int64(), "json_line": pa.string(), "landed_at": _TIME}
+_GAMES = {
+    "game_seq": pa.int64(),
+    **dict.fromkeys(["white", "black"], _SIDE),
+    **dict.fromkeys(["eco", "pgn"], pa.string()),
+    **dict.fromkeys(["ended_at", "landed_at"], _TIME),
+}
+_SIGHTING = {name: _PROFILE[name] for name in ("player_id", "username", "fetched_at")}
 _COLUMNS = {
-    "games": {
-        "game_seq": pa.int64(),
-        **dict.fromkeys(["white", "black"], _SIDE),
-        **dict.fromkeys(["eco", "pgn"], pa.string()),
-        **dict.fromkeys(["ended_at", "landed_at"], _TIME),
-    },
+    "games": _GAMES,
+    "league_games": _GAMES,
+    "name_sightings": {"sighting_seq": pa.int64(), **_SIGHTING},
     "players": {"profile_seq": pa.int64(), **_PROFILE},
     "profile_updates": {"update_seq": pa.int64(), **_PROFILE},
     "game_lines": _LINES,

@@ -56,7 +56,7 @@ def test_a_stream_takes_source_output_and_checkpoint(spark, rough_dir, tmp_path)
     source = "--gameLinesPath", table_path(rough_dir, "game_lines")
     target = "--outputPath", tmp_path / "output", "--checkpointPath", tmp_path / "checkpoint"
     run_job(spark, "stream_land_games", *source, *target)
-    landed = spark.read.parquet(str(tmp_path / "output/games/*"))
+    landed = spark.read.parquet(str(tmp_path / "output/games/0*"))
     assert_same_rows(landed, by_sql("stream_land_games", rough_dir))
 
 
@@ -67,6 +67,6 @@ def test_a_stream_follows_plain_json_lines_files(spark, tmp_path):
     source = "--gameLinesPath", tmp_path / "inbox", "--filesPerBatch", 2
     target = "--outputPath", tmp_path / "output", "--checkpointPath", tmp_path / "checkpoint"
     run_job(spark, "stream_land_games", *source, *target)
-    assert len(list(tmp_path.glob("output/games/*"))) == 2
-    landed = spark.read.parquet(str(tmp_path / "output/games/*")).dropna(subset="landed_at")
+    assert len(list(tmp_path.glob("output/games/0*"))) == 2
+    landed = spark.read.parquet(str(tmp_path / "output/games/0*")).dropna(subset="landed_at")
     assert_same_rows(landed.select("dst"), [("bob",), ("cy",), ("dee",)])

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamegraph.plans import scratch
+from gamegraph.sources import versioned
 from gamegraph.sources.tables import write_table
 from gamegraph.sources.versioned import SummaryTable, VersionedTable
 from tests.support import assert_same_rows, tuples
@@ -37,9 +38,25 @@ def test_two_writers_at_once_do_not_go_unnoticed(spark, open_table):
     one, other = open_table(), open_table()
     assert not other.exists()
     one.append(spark.range(1), "one")
-    other.append(spark.range(1), "other")
     with pytest.raises(RuntimeError, match="at the same time"):
-        open_table().read()
+        other.append(spark.range(2), "other")
+    assert tuples(open_table().read()) == [(0,)]
+
+
+def test_parts_are_merged_and_only_a_writers_own_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_PARTS_PER_MERGE", 3)
+    monkeypatch.setattr(versioned, "_SECONDS_FOR_READERS", 0)
+
+    def opened():
+        return VersionedTable(spark, str(tmp_path), "id bigint, odd bigint", partition_by="odd")
+
+    for table, numbers in (opened(), [0]), (opened(), [*range(1, 10), 0, 5, 9]):
+        for n in numbers:
+            table.append(spark.range(n, n + 1).selectExpr("id", "-(id % 2) AS odd"), f"batch-{n}")
+    assert_same_rows(opened().read().select("id"), [(n,) for n in range(10)])
+    assert_same_rows(opened().read([-1, 7]), [(n, -1) for n in range(1, 10, 2)])
+    assert opened().read([]).isEmpty()
+    assert sorted(int(folder.name[:8]) for folder in tmp_path.glob("0*")) == [1, 9, 10]
 
 
 def test_a_label_cannot_leave_the_table(spark, open_table):
