@@ -14,10 +14,11 @@ from gamegraph.functions import utc
 from gamegraph.operators.games import appearances, both_views, scored_games
 from gamegraph.schemas import CLOSED_FOR_CHEATING, PROFILE_COLUMNS
 from gamegraph.sources.versioned import SummaryTable, VersionedTable
-from gamegraph.streaming.dedup import first_occurrences
 from gamegraph.streaming.target import Target
 
 _WINNER_LANES = 32
+_WIN = "winner string, period bigint, game_seq bigint, loser string, ended_at timestamp"
+_NOTICE = "winner string, period bigint, update_seq bigint, fetched_at timestamp"
 
 
 def current_accounts(spark: SparkSession, output: str) -> SummaryTable:
@@ -100,31 +101,57 @@ def match_closures(
 ) -> StreamingQuery:
     """Pair each decided game with every notice, soon after it, that its winner was a cheat.
 
-    Either row may arrive first, however late. Besides the winner, the streams are joined on a
-    period of time and a lane, so one account's wins are spread over many state partitions; the
-    rare notices are copied to each lane of the two periods that they can concern.
+    Either row may arrive first, however late. So the stream keeps no state: earlier wins and
+    notices lie in tables divided into periods of length ``within``, and a batch reads only the
+    periods that its own rows can concern. That length must stay the same for an output.
     """
+    spark = games.sparkSession
+    losses = unfair_losses(spark, target.output)
+    held_wins = VersionedTable(spark, f"{target.output}/wins", _WIN, "period")
+    held_notices = VersionedTable(spark, f"{target.output}/notices", _NOTICE, "period")
+
     views = both_views(scored_games(games, "game_seq", "ended_at"), "game_seq", "ended_at")
-    wins = views.where("points = 1 AND ended_at IS NOT NULL").select(
+    all_wins = views.where("points = 1 AND ended_at IS NOT NULL").select(
         F.col("name").alias("winner"),
         utc.period("ended_at", within).alias("period"),
-        F.pmod(F.hash("game_seq"), F.lit(_WINNER_LANES)).alias("lane"),
         "game_seq",
         F.col("opponent").alias("loser"),
         "ended_at",
     )
-    closures = updates.where(F.col("status") == CLOSED_FOR_CHEATING)
     fetched_in = utc.period("fetched_at", within)
-    notices = (
-        first_occurrences(closures.select("update_seq", "username", "fetched_at"), "update_seq")
-        .withColumnRenamed("username", "winner")
-        .withColumn("period", F.explode(F.array(fetched_in - 1, fetched_in)))
-        .withColumn("lane", F.explode(F.lit(list(range(_WINNER_LANES)))))
+    all_notices = updates.where(F.col("status") == CLOSED_FOR_CHEATING).select(
+        F.col("username").alias("winner"),
+        F.explode(F.array(fetched_in - 1, fetched_in)).alias("period"),
+        "update_seq",
+        "fetched_at",
     )
+
+    def write(batch: DataFrame, label: str) -> None:
+        wins = batch.dropna(subset="game_seq").select(*all_wins.columns)
+        notices = batch.dropna(subset="update_seq").select(*all_notices.columns)
+        known = held_notices.read(_periods(batch))
+        notices = notices.distinct().join(known, "update_seq", "left_anti")
+        earlier_wins = held_wins.read(_periods(notices))
+        pairs = _pairs(wins, notices.unionByName(known), within)
+        # The pairs go first, so a batch that is run again never finds itself among the held rows.
+        losses.append(pairs.unionByName(_pairs(earlier_wins, notices, within)), label)
+        held_wins.append(wins, label)
+        held_notices.append(notices, label)
+
+    events = all_wins.unionByName(all_notices, allowMissingColumns=True)
+    return target.start(events, write, unit="wins and notices")
+
+
+def _periods(events: DataFrame) -> list[int]:
+    return [row.period for row in events.select("period").distinct().collect()]
+
+
+def _pairs(wins: DataFrame, notices: DataFrame, within: timedelta) -> DataFrame:
+    """One account's wins are spread over lanes, and the rare notices are copied to each."""
+    dealt = wins.withColumn("lane", F.pmod(F.hash("game_seq"), F.lit(_WINNER_LANES)))
+    copied = notices.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_WINNER_LANES - 1))))
     soon_after = utc.micros_between("ended_at", "fetched_at").between(0, utc.micros(within))
-    pairs = wins.join(notices, ["winner", "period", "lane"]).where(soon_after)
-    losses = unfair_losses(games.sparkSession, target.output)
-    return target.start(pairs.drop("period", "lane"), losses.append, unit="matches")
+    return dealt.join(copied, ["winner", "period", "lane"]).where(soon_after)
 
 
 def _latest_fetches(fetches: DataFrame) -> DataFrame:

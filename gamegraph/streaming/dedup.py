@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LANES = 256
-
 
 def first_occurrences(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, in the batch that first shows it. Only the keys are kept as state.
+    """One row per key, in the batch that first shows it. The state is just each key, once.
 
     Streaming deduplication has no map-side step, so all copies of a row would meet in one task.
-    A first pass per lane of input partitions lets at most one copy per lane through.
+    Each block of input rows therefore drops its own copies first, which takes no state.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(block[key].unique(), block[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates([key])
 
 
 def new_keys(stream: DataFrame, key: str) -> DataFrame:
     """Each key alone, in the batch that first shows it. Needs the output mode ``update``.
 
-    For keys that recur often this beats `first_occurrences`: an aggregation combines on the map
-    side and keeps one state row per key. A key is new if all its rows have the same batch time.
+    For keys that recur often this beats `first_occurrences`, as an aggregation combines whole
+    partitions on the map side. A key is new if all its rows have the same batch time.
     """
     stamped = stream.select(key, F.current_timestamp().alias("batch"))
     seen = stamped.groupBy(key).agg((F.min("batch") == F.max("batch")).alias("new"))

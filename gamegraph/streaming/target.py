@@ -6,10 +6,11 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gamegraph.plans.scratch import cached
+from gamegraph.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,9 @@ class Target:
 
     With an ``interval`` such as ``"1 minute"`` a job runs until it is stopped. Without one it
     handles what has arrived and ends, and the next run goes on from there.
+
+    An output belongs to the checkpoint that first wrote to it. Any other would count its batches
+    from 0 again and take them for done, so it is refused.
     """
 
     output: str
@@ -38,8 +42,12 @@ class Target:
         A batch is always computed in full, and only once: its state is saved even if ``write``
         finds the label committed already, and several outputs share the work.
         """
+        spark = stream.sparkSession
+        self._check_owner(spark)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            if not self._check_owner(spark):
+                files.write_note(spark, self._owner_note, self._identity(spark))
             with cached(batch):
                 size = batch.count()
                 write(batch, f"batch-{batch_id}")
@@ -48,3 +56,21 @@ class Target:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(handle).start()
+
+    @property
+    def _owner_note(self) -> str:
+        return f"{self.output}/_STREAM"
+
+    def _identity(self, spark: SparkSession) -> str | None:
+        """The note in which Spark keeps a stream's id, from its first start on."""
+        return files.read_note(spark, f"{self.checkpoint}/metadata")
+
+    def _check_owner(self, spark: SparkSession) -> bool:
+        """Whether the output is marked as this stream's already; an error if as another's."""
+        owner = files.read_note(spark, self._owner_note)
+        if owner and owner != self._identity(spark):
+            raise ValueError(
+                f"{self.output} was written with another checkpoint than {self.checkpoint};"
+                " go on with that one, or choose a new output"
+            )
+        return bool(owner)

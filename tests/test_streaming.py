@@ -81,6 +81,33 @@ def test_a_stop_between_two_outputs_loses_and_doubles_nothing(spark, tmp_path, m
     assert_same_rows(quarantine.select("json_line", "reason"), [("not JSON", "malformed")])
 
 
+def test_an_output_refuses_a_new_checkpoint(spark, tmp_path):
+    paths, output = {"game_lines": table_path(str(tmp_path), "game_lines")}, str(tmp_path / "output")
+
+    def land(checkpoint):
+        jobs.LAND_GAMES.start(spark, paths, Target(output, str(checkpoint))).awaitTermination()
+
+    write_part(tmp_path, "game_lines", lines([game("Ann", "Bob", pgn="1")]), "first")
+    land(tmp_path / "old")
+    write_part(tmp_path, "game_lines", lines([game("Ann", "Bob", pgn="2")]), "second")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        land(tmp_path / "new")
+    land(tmp_path / "old")
+    assert_same_rows(landing.landed_games(spark, output).read().select("pgn"), [("1",), ("2",)])
+
+
+def test_state_holds_each_key_once_and_no_games(spark, rough_dir, tmp_path):
+    def state_rows(job):
+        target = Target(*(str(tmp_path / job.run.__name__ / name) for name in ("out", "state")))
+        running = job.start(spark, {t: table_path(rough_dir, t) for t in job.tables}, target)
+        running.awaitTermination()
+        return {op.operatorName: op.numRowsTotal for op in running.lastProgress.stateOperators}
+
+    fetches = {row["fetch_id"] for row in stored_rows(rough_dir, "payloads")}
+    assert state_rows(jobs.PROGRESS)["dedupe"] == len(fetches)
+    assert state_rows(jobs.CLOSURES) == {}
+
+
 def test_late_and_undated_games_are_kept_aside(spark, rough_dir, tmp_path):
     queries.stream_daily_openings(spark, rough_dir, str(tmp_path))
     expected = [
