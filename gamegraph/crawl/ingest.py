@@ -10,27 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from gamegraph.crawl import walk
-from gamegraph.crawl.payloads import GROUP, Fetches
+from gamegraph.crawl.payloads import Fetches
 from gamegraph.crawl.players import first_appearances
 from gamegraph.functions.games import fingerprint, flattened
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup
 from gamegraph.operators.ranking import latest_per_key
-from gamegraph.plans.scratch import materialize, measured
-from gamegraph.plans.shaping import side_by_side, task_count
+from gamegraph.plans.progress import reporting
+from gamegraph.plans.scratch import materialize
+from gamegraph.plans.shaping import side_by_side
 from gamegraph.schemas import GAME, PROFILE
 from gamegraph.sources import files
 from gamegraph.sources.json_lines import decode_lines, read_lines, write_records
-from gamegraph.sources.tables import write_table
+from gamegraph.sources.tables import finished_tasks, write_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_MAX_GAMES = 100
 
-# With its text, a game weighs about as much as this many plain rows.
-_GAME_LOAD = 10
-_PATHS_TRIED_PER_GAME = 2
-
 # An appended profile also records the name it was fetched by, as accounts can be renamed.
 _APPENDED_PROFILE = StructType(list(PROFILE)).add("name", StringType())
 
@@ -45,18 +42,15 @@ def ingest(
     """Replace the game file and the profile file with the first ``max_games`` games of a crawl.
 
     A game is written once per path that reaches it, in crawl order, and a profile at the first
-    appearance of each spelling of its username. Payloads that fail to decode are counted in the
-    log and, given ``rejects_path``, kept there. Returns the written games with their
+    appearance of each spelling of its username. All payloads that fail to decode, whether or not
+    the crawl gets to them, are counted in the log and, given ``rejects_path``, kept there. The log
+    also follows the games as their parts are finished. Returns the written games with their
     ``crawl_pos``, the path to each, and how many ``new_profiles`` it brought.
     """
-    fetches = _fetches_within(payloads, max_games)
-    visits, due = measured(materialize, walk.group_visits(fetches, max_games), games=F.sum("kept"))
-    games, total = walk.visited_games(fetches, visits), due["games"] or 0
-    log.info("the crawl reaches %s games", total)
-
-    def write_games() -> None:
-        handled = write_records(_in_crawl_order(games, total), GAME, games_path, "overwrite")
-        log.info("handled %s games, now in %s", handled, games_path)
+    fetches = Fetches.of(payloads).stored()
+    visits = walk.group_visits(fetches, max_games)
+    games = walk.visited_games(fetches, visits)
+    log.info("the crawl reaches %s games", visits.total)
 
     def write_profiles() -> DataFrame:
         found = materialize(_first_seen_profiles(fetches, visits))
@@ -65,6 +59,7 @@ def ingest(
         log.info("wrote %s first-seen profiles to %s", written, profiles_path)
         return found
 
+    write_games = partial(_write_games, games, visits, games_path)
     writes = write_profiles, write_games, partial(_set_failures_aside, fetches, rejects_path)
     profiles, *_ = side_by_side(payloads.sparkSession, writes)
     brought = profiles.groupBy("crawl_pos").agg(F.count("*").cast("int").alias("new_profiles"))
@@ -110,27 +105,19 @@ def appended_records(spark: SparkSession, games_path: str, profiles_path: str) -
     return games.unionByName(profiles, allowMissingColumns=True)
 
 
-def _fetches_within(payloads: DataFrame, max_games: int | None) -> Fetches:
-    """Decode and store what a crawl of so many games needs.
+def _write_games(games: DataFrame, visits: walk.Visits, path: str) -> None:
+    """Positions run from 1 to the total, so equal parts are known without sampling the games."""
+    per_part = visits.total // visits.tasks + 1
+    part = F.floor((F.col("crawl_pos") - 1) / per_part).cast("int")
+    in_order = games.repartitionById(visits.tasks, part).sortWithinPartitions("crawl_pos")
 
-    Groups are nearly all of the data. A short crawl decodes only those at the end of its first
-    paths, unless they turn out to hold too few games.
-    """
-    if max_games is None or max_games > walk.SMALL_BOUND:
-        return Fetches.of(payloads).stored()
-    others = Fetches.of(payloads.where(F.col("entity") != GROUP)).stored()
-    first = walk.first_groups(others, _PATHS_TRIED_PER_GAME * max_games).toDF("entity_key")
-    groups = Fetches.of(payloads.join(F.broadcast(first), "entity_key", "semi"), GROUP).stored()
-    if (groups.rows.agg(F.sum("game_count")).first()[0] or 0) < max_games:
-        groups = Fetches.of(payloads, GROUP).stored()
-    return Fetches(others.rows.unionByName(groups.rows))
+    def report() -> None:
+        done = min(per_part * finished_tasks(games.sparkSession, path), visits.total)
+        log.info("handled %s of %s games so far", done, visits.total)
 
-
-def _in_crawl_order(games: DataFrame, total: int) -> DataFrame:
-    """Positions run from 1 to ``total``, so equal ranges are known without sampling the games."""
-    parts = task_count(games.sparkSession, total * _GAME_LOAD)
-    part = F.floor((F.col("crawl_pos") - 1) / (total // parts + 1)).cast("int")
-    return games.repartitionById(parts, part).sortWithinPartitions("crawl_pos")
+    with reporting(report):
+        handled = write_records(in_order, GAME, path, "overwrite")
+    log.info("handled %s games, now in %s", handled, path)
 
 
 def _set_failures_aside(fetches: Fetches, rejects_path: str | None) -> None:
@@ -140,12 +127,9 @@ def _set_failures_aside(fetches: Fetches, rejects_path: str | None) -> None:
     log.info("skipping %s payloads that don't decode", failures.count())
 
 
-def _first_seen_profiles(fetches: Fetches, visits: DataFrame) -> DataFrame:
+def _first_seen_profiles(fetches: Fetches, visits: walk.Visits) -> DataFrame:
     """Only a group's first visit can show a new username, so later ones aren't unpacked."""
-    first_visits = visits.groupBy("group_url").agg(
-        F.min("games_before").alias("games_before"), F.max("kept").alias("kept")
-    )
-    debuts = first_appearances(walk.visited_games(fetches, first_visits), "crawl_pos")
+    debuts = first_appearances(walk.first_visited_games(fetches, visits), "crawl_pos")
     named = debuts.select("crawl_pos", "side", F.lower("username").alias("name"))
     return lookup(named, walk.profiles(fetches), "name")
 

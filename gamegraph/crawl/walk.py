@@ -3,22 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.crawl import payloads
 from gamegraph.crawl.payloads import Fetches
-from gamegraph.operators.joins import lookup
+from gamegraph.operators.joins import fan_out, lookup
 from gamegraph.operators.sliced import SlicedWindow
+from gamegraph.plans.scratch import materialize, measured
+from gamegraph.plans.shaping import side_by_side, task_count
 
 # The chess titles whose holders a crawl starts from, in crawl order.
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "CM", "WCM")
 
-# Up to this many games, the first paths of a crawl are few enough for one task to pick.
-SMALL_BOUND = 10_000
+# With its text, a game weighs about as much as this many plain rows.
+_GAME_LOAD = 10
 
-_CRAWL_ORDER = ("title_rank", "fetch_id", "player_pos", "list_pos", "round_pos", "group_pos")
+_ENTRY_ORDER = SlicedWindow([], ["title_rank", "fetch_id", "player_pos", "list_pos"])
+_GROUP_ORDER = SlicedWindow(["tournament_url"], ["round_pos", "group_pos"])
+
+
+@dataclass(frozen=True)
+class Visits:
+    """One row per path from a title to a group, and the ``total`` of games that these bring.
+
+    Besides its path, a row has the crawl's ``games_before`` it and how many of its own are ``kept``.
+    """
+
+    rows: DataFrame
+    total: int
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks so many games call for."""
+        return task_count(self.rows.sparkSession, self.total * _GAME_LOAD)
 
 
 def titled_players(fetches: Fetches, titles: Sequence[str] = TITLES) -> DataFrame:
@@ -58,40 +78,54 @@ def tournament_groups(fetches: Fetches, dead_ends: bool = False) -> DataFrame:
 
 def group_visits(
     fetches: Fetches, max_games: int | None = None, titles: Sequence[str] = TITLES
-) -> DataFrame:
-    """Each path from a title to a group with games, and how many games came before it.
+) -> Visits:
+    """Each path from a title to a group that holds any of the crawl's first ``max_games`` games.
 
-    Paths are in crawl order: by title, page, and then list position at each level. Numbering
-    these narrow rows by their groups' sizes fixes every game's position without sorting games.
-    Visits that begin after ``max_games`` games are left out.
+    Paths are in crawl order: by title, page, and then list position at each level. Every entrant of
+    a tournament leads to all its groups, so the paths themselves are never sorted. The groups are
+    numbered once within their tournament, the entries by their tournaments' sizes, and the sum of
+    the two fixes each game's position. Only entries within the bound are expanded.
     """
-    paths = _paths_to(tournament_groups(fetches).where("games > 0"), fetches, titles)
-    if max_games is not None and max_games <= SMALL_BOUND:
-        # Every path leads to a game, so each task need pass on only that many of its first ones.
-        paths = paths.orderBy(*_CRAWL_ORDER).limit(max_games)
-    visits = SlicedWindow([], _CRAWL_ORDER).total_before(paths, "games", "games_before")
-    kept = F.col("games")
-    if max_games is not None:
-        kept = F.least(kept, max_games - F.col("games_before"))
+    groups = materialize(tournament_groups(fetches).where("games > 0"))
+    sizes = groups.groupBy("tournament_url").agg(F.sum("games").alias("size"))
+
+    def within_bound(before: Column, games: str) -> Column:
+        return F.col(games) if max_games is None else F.least(games, max_games - before)
+
+    def number_entries() -> tuple[DataFrame, dict]:
+        sized = lookup(_entries(fetches, titles), sizes, "tournament_url")
+        numbered = _ENTRY_ORDER.total_before(sized, "size", "start")
+        taken = numbered.withColumn("taken", within_bound(F.col("start"), "size"))
+        return measured(materialize, taken.where("taken > 0"), games=F.sum("taken"))
+
+    def number_groups() -> DataFrame:
+        numbered = _GROUP_ORDER.total_before(groups, "games", "offset")
+        return materialize(numbered.select("tournament_url", "group_url", "games", "offset"))
+
+    spark = groups.sparkSession
+    (entries, seen), layout = side_by_side(spark, [number_entries, number_groups])
+    total, before = seen["games"] or 0, F.col("start") + F.col("offset")
+    share = F.col("taken") / max(total, 1)
+    paths = fan_out(entries, layout, "tournament_url", share, task_count(spark, total))
     path = "title", "listed_username", "tournament_url", "group_url"
-    return visits.select(*path, "games_before", kept.alias("kept")).where("kept > 0")
+    kept = within_bound(before, "games").alias("kept")
+    visits = paths.select(*path, before.alias("games_before"), kept).where("kept > 0")
+    return Visits(materialize(visits), total)
 
 
-def first_groups(fetches: Fetches, paths: int, titles: Sequence[str] = TITLES) -> DataFrame:
-    """The ``group_url`` of each of the crawl's first ``paths``, whether or not it has an answer."""
-    linked = tournament_groups(fetches, dead_ends=True).where("group_url IS NOT NULL").drop("games")
-    in_order = _paths_to(linked, fetches, titles).orderBy(*_CRAWL_ORDER)
-    return in_order.limit(paths).select("group_url")
+def visited_games(fetches: Fetches, visits: Visits) -> DataFrame:
+    """The kept games of each visit, with its path and their ``crawl_pos`` from 1."""
+    share = F.col("kept") / max(visits.total, 1)
+    groups = _groups(fetches, "games")
+    return _unpacked(fan_out(visits.rows, groups, "group_url", share, visits.tasks))
 
 
-def visited_games(fetches: Fetches, visits: DataFrame) -> DataFrame:
-    """The kept games of each of the `group_visits`, with their ``crawl_pos`` from 1."""
-    games = F.slice("games", 1, F.col("kept").cast("int"))
-    listed = lookup(visits, _groups(fetches, "games"), "group_url").select(
-        *visits.columns, F.posexplode(games).alias("offset", "game")
+def first_visited_games(fetches: Fetches, visits: Visits) -> DataFrame:
+    """Like `visited_games`, but only of each group's first visit and without its path."""
+    firsts = visits.rows.groupBy("group_url").agg(
+        F.min("games_before").alias("games_before"), F.max("kept").alias("kept")
     )
-    position = (F.col("games_before") + F.col("offset") + 1).alias("crawl_pos")
-    return listed.select(position, *visits.columns, "game.*").drop("games_before", "kept")
+    return _unpacked(firsts.join(_groups(fetches, "games"), "group_url"))
 
 
 def games_in(fetches: Fetches, groups: DataFrame) -> DataFrame:
@@ -119,8 +153,15 @@ def reachable_games(fetches: Fetches, titles: Sequence[str] = TITLES) -> DataFra
     return games_in(fetches, requested_keys(fetches, titles)[payloads.GROUP].toDF("group_url"))
 
 
-def _paths_to(groups: DataFrame, fetches: Fetches, titles: Sequence[str]) -> DataFrame:
-    """Each of the `tournament_groups` once per way from a title to its tournament."""
+def _unpacked(visits: DataFrame) -> DataFrame:
+    games = F.posexplode(F.slice("games", 1, F.col("kept").cast("int"))).alias("offset", "game")
+    position = (F.col("games_before") + F.col("offset") + 1).alias("crawl_pos")
+    path = visits.drop("games", "games_before", "kept").columns
+    return visits.select(*path, "games_before", games).select(position, *path, "game.*")
+
+
+def _entries(fetches: Fetches, titles: Sequence[str]) -> DataFrame:
+    """Each way from a title to a tournament."""
     seeds = titled_players(fetches, titles).select(
         "title",
         F.array_position(F.lit(list(titles)), F.col("title")).alias("title_rank"),
@@ -129,7 +170,7 @@ def _paths_to(groups: DataFrame, fetches: Fetches, titles: Sequence[str]) -> Dat
         F.col("username").alias("listed_username"),
         F.lower("username").alias("player"),
     )
-    return lookup(lookup(seeds, player_tournaments(fetches), "player"), groups, "tournament_url")
+    return lookup(seeds, player_tournaments(fetches), "player")
 
 
 def _groups(fetches: Fetches, content: Column | str) -> DataFrame:

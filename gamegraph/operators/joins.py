@@ -11,6 +11,7 @@ from gamegraph.plans.shaping import is_broadcast_size, task_count
 
 _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
+_TILES_PER_TASK = 32
 
 
 def lookup(
@@ -53,6 +54,35 @@ def salted_lookup(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> D
     return rows.drop("_salt", "_lane")
 
 
+def fan_out(left: DataFrame, right: DataFrame, key: str, share: Column, tasks: int) -> DataFrame:
+    """A many-to-many inner join whose output is spread evenly over ``tasks``.
+
+    Spark sees skew only in a join's inputs, which here may be tiny. ``share`` is the part of the
+    whole output that a left row makes. The pairs of a heavy key are cut into tiles: both sides' rows
+    are dealt out along one edge and copied along the other. As shares add up to 1, the heavy keys
+    that are broadcast are at most 32 per task. Each side's rows must be distinct.
+    """
+    if tasks == 1:
+        return left.join(right, key)
+    tiles = F.ceil(F.sum(share) * tasks * _TILES_PER_TASK).alias("tiles")
+    heavy = left.groupBy(key).agg(tiles, F.count("*").alias("rows")).where("tiles > 1")
+    # Square tiles need the fewest copies.
+    lanes = F.least(F.ceil(F.sqrt(F.expr("tiles * rows / count"))), "tiles", "rows")
+    shapes = heavy.join(right.groupBy(key).count(), key).select(
+        key, lanes.alias("_left"), F.least(F.ceil(F.col("tiles") / lanes), "count").alias("_right")
+    )
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        shaped = rows.join(F.broadcast(shapes), key, "left").fillna(1, [own, other])
+        lane = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*rows.columns), own)).otherwise(0)
+        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        dealt = shaped.withColumn(own, lane).withColumn(other, copies)
+        return dealt.repartition(tasks, key, "_left", "_right")
+
+    sides = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return DataFrame.join(*sides, [key, "_left", "_right"]).drop("_left", "_right")
+
+
 def lane_count(key: Column, hot: Mapping[object, int]) -> Column:
     """The number of lanes that ``hot`` gives for a key, and 1 for any other key."""
     lanes = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

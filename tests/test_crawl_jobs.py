@@ -2,10 +2,16 @@
 
 import json
 import logging
+import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
-from gamegraph.crawl import end_to_end, ingest
+from gamegraph.crawl import end_to_end, ingest, walk
+from gamegraph.crawl.payloads import Fetches
+from gamegraph.plans import progress
+from gamegraph.sources.files import footprint
 from gamegraph.sources.tables import table_path
 from tests.support import (
     assert_same_rows,
@@ -41,6 +47,10 @@ def crawl():
         ("group", "g2", {"games": [THIRD]}),
         *[("profile", body["username"], body) for body in (ANN, BOB, CY)],
     ]
+    return landed(fetches)
+
+
+def landed(fetches):
     columns = "fetch_id", "entity", "entity_key", "body", "fetched_at"
     return [
         dict(zip(columns, (i, entity, key, json.dumps(body), at("2025-01-05"))))
@@ -65,7 +75,7 @@ def stop(*_):
 def test_both_files_are_in_crawl_order_and_a_new_run_replaces_them(
     spark, payloads, paths, tmp_path, caplog, monkeypatch
 ):
-    monkeypatch.setattr(ingest, "task_count", lambda *_: 3)
+    monkeypatch.setattr(walk, "task_count", lambda *_: 3)
     caplog.set_level(logging.INFO, "gamegraph")
     ingest.ingest(payloads, *paths, max_games=None, rejects_path=str(tmp_path / "rejects"))
     assert written_records(paths[0]) == [FIRST, SECOND, THIRD, FIRST, SECOND]
@@ -86,6 +96,61 @@ def test_a_short_crawl_finds_its_games_behind_many_dead_ends(spark, paths):
     assert written_records(paths[0]) == [THIRD, FIRST]
 
 
+def test_a_short_crawl_keeps_the_rejects_of_a_whole_one(spark, paths, tmp_path):
+    unreached = {**crawl()[10], "fetch_id": 99, "entity_key": "unlisted"}
+    ingest.ingest(frame(spark, "payloads", [*crawl(), unreached]), *paths, 1, str(tmp_path / "bad"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "bad")).select("fetch_id"), [(10,), (99,)])
+
+
+@pytest.mark.parametrize(("entrants", "groups"), [(200, 100), (3000, 1), (1, 3000)])
+def test_a_dominant_tournament_or_group_is_spread_over_tasks(
+    spark, configure, monkeypatch, entrants, groups
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(walk, "task_count", lambda *_: 8)
+    names, urls = [f"p{i}" for i in range(entrants)], [f"g{i}" for i in range(groups)]
+    rows = [
+        ("titled", "GM", {"players": names}),
+        *(("player_tournaments", name, {"over": [{"@id": "t"}]}) for name in names),
+        ("tournament", "t", {"rounds": ["r"]}),
+        ("round", "r", {"groups": urls}),
+        *(("group", url, {"games": [FIRST, THIRD]}) for url in urls),
+    ]
+    fetches = Fetches.of(frame(spark, "payloads", landed(rows))).stored()
+    visits = walk.group_visits(fetches)
+    games = walk.visited_games(fetches, visits)
+    paths_per_task = visits.rows.groupBy(F.input_file_name()).count()
+    games_per_task = games.groupBy(F.spark_partition_id()).count()
+    for per_task, total in (paths_per_task, entrants * groups), (games_per_task, visits.total):
+        loads = [count for _, count in per_task.collect()]
+        assert sum(loads) == total and max(loads) <= total / 4
+    positions = games.agg(F.count_distinct("crawl_pos"), F.max("crawl_pos")).first()
+    assert tuple(positions) == (2 * entrants * groups,) * 2
+
+
+def test_progress_is_logged_while_games_are_written(spark, payloads, paths, caplog, monkeypatch):
+    def write_slowly(rows, schema, path, mode, write_records=ingest.write_records):
+        if path == paths[0]:
+            os.makedirs(f"{path}/_temporary/1/task_202501050000_0001_m_000000")
+            time.sleep(1)
+        return write_records(rows, schema, path, mode)
+
+    monkeypatch.setattr(ingest, "write_records", write_slowly)
+    monkeypatch.setattr(progress, "_SECONDS_BETWEEN_REPORTS", 0.05)
+    monkeypatch.setattr(walk, "task_count", lambda *_: 3)
+    caplog.set_level(logging.INFO, "gamegraph")
+    ingest.ingest(payloads, *paths)
+    assert "handled 2 of 5 games so far" in caplog.text
+
+
+def test_a_changed_input_of_the_same_size_is_noticed(spark, tmp_path):
+    (tmp_path / "part").write_text("same size")
+    before = footprint(spark, str(tmp_path))
+    assert footprint(spark, str(tmp_path)) == before
+    os.utime(tmp_path / "part", (0, 0))
+    assert footprint(spark, str(tmp_path)) != before
+
+
 def test_resuming_writes_just_what_a_stopped_run_left_out(
     spark, payloads, paths, tmp_path, monkeypatch
 ):
