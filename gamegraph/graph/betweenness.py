@@ -3,50 +3,123 @@
 Brandes' algorithm runs over the whole graph from a random set of source players, all at once, and
 is extrapolated (Brandes and Pich 2007). A row holds one player's numbers for a whole ``batch`` of
 sources as an array, so an edge carries one message per batch and not one per source.
+
+What a source adds to the sum of all estimates is the total length of its paths. That is nothing in
+a cut-off pair and most at the end of a long chain, so sources are drawn in proportion to a bound on
+it, evenly through the components and through the distances from their centres.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.functions.vectors import dot, vector_sum
-from gamegraph.graph.network import Network, network
+from gamegraph.graph.network import Network, network, own_value
 from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.plans.scratch import checkpoint, measured
+from gamegraph.graph.spreading import spread
+from gamegraph.operators.joins import salted_lookup
+from gamegraph.operators.sliced import SlicedWindow
+from gamegraph.plans.scratch import checkpoint, materialize, measured
 
 _BATCH = 32
 _KEY = ["name", "batch"]
 
 
-def approx_betweenness(games: DataFrame, sources: int = 256, seed: int = 0) -> DataFrame:
+def approx_betweenness(
+    games: DataFrame, sources: int = 256, sum_error: float = 0.02, seed: int = 0
+) -> DataFrame:
     """Each player's estimated share of the shortest opponent chains between other players.
 
-    The standard error is at most ``0.5 / sqrt(sources)`` at any size, and the result is exact if
-    there are no more players than sources.
+    It starts from about ``sources`` players, for a standard error of about ``0.5 / sqrt(sources)``
+    at most in each row. It draws more until the measured standard error of the sum of all rows is
+    within ``sum_error`` of that sum. With no more players than sources the result is exact.
     """
     edges = both_ways(opponent_pairs(games)).select("src", "dst")
     with network(edges, load=max(1, sources // 16)) as net:
-        size = net.vertices.count()
-        scale = size / (min(sources, size) * (size - 1) * (size - 2)) if size > 2 else 0.0
-        carried = _paths_carried(net, _levels(net, _draw_sources(net.vertices, sources, seed)))
+        size, candidates = net.vertices.count(), _candidates(net)
+        while True:
+            names, chances = _draw_sources(candidates, sources, seed)
+            levels = _levels(net, _start(net, names))
+            error = _relative_error(_path_lengths(levels, len(names)), chances)
+            if error <= sum_error:
+                break
+            sources = ceil(sources * max(2, min(error / max(sum_error, 1e-9), 4) ** 2))
+
+        carried = _paths_carried(net, levels, 1 / chances)
         everyone = net.vertices.select("name", F.lit(0.0).alias("carried"))
         totals = reduce(DataFrame.union, carried, everyone).groupBy("name")
-        return net.result(totals.agg((F.sum("carried") * scale).alias("betweenness")))
+        pairs = float(max(1, (size - 1) * (size - 2)))
+        return net.result(totals.agg((F.sum("carried") / pairs).alias("betweenness")))
+
+
+def _candidates(net: Network) -> DataFrame:
+    """The players in components of three or more, each with a ``weight`` and all those ``before``.
+
+    Every player learns its distance from the busiest one in its component. No path between two
+    players is longer than their two distances together.
+    """
+    moved = F.col("mark").withField("hops", F.col("mark.hops") + (~F.col("own")).cast("int"))
+    updated = F.min(moved).alias("mark"), (F.min(moved) != own_value("mark")).alias("changed")
+    centre = F.struct((-F.col("degree")).alias("rank"), "name").alias("centre")
+    mark = F.struct(centre, F.lit(0).alias("hops")).alias("mark")
+    start = net.vertices.select("name", mark, F.lit(True).alias("changed"))
+    settled = spread(net, start, F.col("changed"), lambda got: got.groupBy("name").agg(*updated))
+    placed = net.result(settled.select("name", F.col("mark.centre.name").alias("centre"), "mark.hops"))
+
+    pools = placed.groupBy("centre").agg(F.count("*").alias("size"), F.avg("hops").alias("mean"))
+    weight = (F.col("size") - 2) * (F.col("hops") + F.col("mean"))
+    weighed = salted_lookup(placed, centre=pools.where("size > 2")).withColumn("weight", weight)
+    in_order = SlicedWindow([], ["size", "centre", "hops", F.xxhash64("name"), "name"])
+    return materialize(in_order.total_before(weighed, "weight", "before"))
+
 
+def _draw_sources(candidates: DataFrame, sources: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """Lay the weights end to end and take the players under evenly spaced points, in order.
 
-def _draw_sources(vertices: DataFrame, sources: int, seed: int) -> DataFrame:
+    Returns at most ``sources`` names, and the chance that each had of being taken.
+    """
+    count, total = candidates.agg(F.count("*"), F.sum("weight")).first()
+    if count <= sources:
+        return [row.name for row in candidates.collect()], np.ones(count)
+    spacing, shift = total / sources, np.random.default_rng(seed).random()
+    low = F.col("before") / spacing + shift
+    is_hit = F.floor(low + F.col("weight") / spacing) > F.floor(low)
+    drawn = sorted(candidates.where(is_hit).select("before", "name", "weight").collect())
+    return [row.name for row in drawn], np.minimum([row.weight / spacing for row in drawn], 1)
+
+
+def _start(net: Network, names: list[str]) -> DataFrame:
     """The level at distance 0: each source has one path, in a slot of its own."""
-    drawn = vertices.orderBy(F.xxhash64("name", F.lit(seed)), "name").limit(sources)
-    number = F.row_number().over(Window.orderBy("name"))
-    slots = F.sequence(F.lit(0), F.lit(_BATCH - 1))
-    paths = F.transform(slots, lambda slot: (slot == F.col("number") % _BATCH).cast("double"))
-    batch = F.floor((F.col("number") - 1) / _BATCH)
-    return drawn.withColumn("number", number).select(
-        "name", batch.alias("batch"), paths.alias("paths")
-    )
+    rows = [(name, i // _BATCH, np.eye(_BATCH)[i % _BATCH].tolist()) for i, name in enumerate(names)]
+    schema = "name string, batch int, paths array<double>"
+    return net.vertices.sparkSession.createDataFrame(rows, schema)
+
+
+def _path_lengths(levels: list[DataFrame], sources: int) -> np.ndarray:
+    """For each source, the number of inner players on its paths to all others."""
+    inner = [
+        level.select("batch", F.transform("paths", F.signum).alias("reached"), F.lit(i).alias("inner"))
+        for i, level in enumerate(levels[2:], 1)
+    ]
+    lengths = np.zeros((ceil(sources / _BATCH), _BATCH))
+    if inner:
+        batches = reduce(DataFrame.union, inner).groupBy("batch")
+        for batch, totals in batches.agg(vector_sum("reached", _BATCH, "inner")).collect():
+            lengths[batch] = totals
+    return lengths.ravel()[:sources]
+
+
+def _relative_error(lengths: np.ndarray, chances: np.ndarray) -> float:
+    """The standard error of the estimated total, by the differences between successive draws."""
+    estimates, by_chance = lengths / chances, chances < 1
+    variance = np.sum((1 - chances[by_chance][1:]) * np.diff(estimates[by_chance]) ** 2) / 2
+    return float(np.sqrt(variance) / max(estimates.sum(), 1))
 
 
 def _levels(net: Network, start: DataFrame) -> list[DataFrame]:
@@ -68,15 +141,18 @@ def _levels(net: Network, start: DataFrame) -> list[DataFrame]:
         levels.append(level)
 
 
-def _paths_carried(net: Network, levels: list[DataFrame]) -> list[DataFrame]:
+def _paths_carried(net: Network, levels: list[DataFrame], weights: np.ndarray) -> list[DataFrame]:
     """Per inner level, how many shortest paths each player has ``carried`` to those beyond it.
 
-    ``beyond`` is that number for each single path that arrives from a source.
+    ``beyond`` is that number for each single path that arrives from a source. Each source counts
+    as often as its weight says.
     """
     zero, paths = F.lit(0.0), F.col("paths")
     nothing = F.array_repeat(zero, _BATCH)
     offer = F.zip_with(paths, "beyond", lambda n, more: F.when(n > 0, 1 / n + more).otherwise(zero))
-    total = dot(paths, "beyond")
+    per_batch = np.pad(weights, (0, -len(weights) % _BATCH)).reshape(-1, _BATCH).tolist()
+    counted = F.from_json(F.lit(json.dumps(per_batch)), "array<array<double>>")[F.col("batch")]
+    total = dot(F.zip_with(paths, counted, lambda n, times: n * times), "beyond")
     outer, carried = levels[-1].withColumn("beyond", nothing), []
     for level in reversed(levels[1:-1]):
         offers = net.deliver(outer.select(*_KEY, offer.alias("offer"))).where(~F.col("own"))

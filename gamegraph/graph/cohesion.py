@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, opponent_pairs
+from gamegraph.graph.spreading import spread
 from gamegraph.operators.joins import salted_lookup
-from gamegraph.plans.loops import chain, settle
+from gamegraph.plans.loops import chain
 
 
 def communities(games: DataFrame, iterations: int = 5) -> DataFrame:
@@ -58,17 +59,16 @@ def core_numbers(games: DataFrame) -> DataFrame:
         F.collect_list(F.when(count != 0, _entry(F.col("level"), count))).alias("tally"),
     )
 
-    with network(both_ways(opponent_pairs(games)).select("src", "dst")) as net:
-
-        def tighten(state: DataFrame) -> DataFrame:
-            inbox = net.deliver(state).where(own | changed).select("name", own, bound, entries)
-            levels = inbox.groupBy("name", level).agg(*per_level).where("level IS NOT NULL")
-            return levels.withColumn("support", support).groupBy("name").agg(*updated)
+    def tighten(inbox: DataFrame) -> DataFrame:
+        counts = inbox.select("name", own, bound, entries).groupBy("name", level)
+        levels = counts.agg(*per_level).where("level IS NOT NULL")
+        return levels.withColumn("support", support).groupBy("name").agg(*updated)
 
+    with network(both_ways(opponent_pairs(games)).select("src", "dst")) as net:
         start = net.vertices.withColumns(
             {"bound": F.col("degree"), "before": F.lit(None), "tally": F.lit(None)}
         )
-        settled = settle(start, tighten, active=changed)
+        settled = spread(net, start, changed, tighten)
         core_number = bound.cast("int").alias("core_number")
         return net.result(settled.select("name", "opponents", core_number))
 

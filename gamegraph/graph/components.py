@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, defeats, degrees, opponent_pairs, with_end_values
+from gamegraph.graph.spreading import spread
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup, salted_lookup
-from gamegraph.plans.loops import settle
 from gamegraph.plans.scratch import checkpoint, materialize, measured
 
 
@@ -118,16 +118,13 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
     initial = {"may_cycle": True, "live_in": 0, "live_out": 0, "turn": 1, "changed": True}
 
     with network(both_ways(edges)) as net:
-
-        def step(state: DataFrame) -> DataFrame:
-            return net.deliver(state).where("own OR changed").groupBy("name").agg(*columns)
-
         # Hashing one 64-bit number is one-to-one, so the priorities are random but distinct.
         priority = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
         start = checkpoint(net.vertices.withColumn("ancestor", priority)).withColumns(
             {"descendant": F.col("ancestor"), **{name: F.lit(v) for name, v in initial.items()}}
         )
-        return net.result(settle(start, step, active=F.col("changed")).select("name", *marks))
+        settled = spread(net, start, F.col("changed"), lambda got: got.groupBy("name").agg(*columns))
+        return net.result(settled.select("name", *marks))
 
 
 def _named_groups(members: DataFrame) -> DataFrame:

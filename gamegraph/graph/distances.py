@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.graph.network import network
+from gamegraph.graph.network import Network, network
 from gamegraph.graph.relations import both_ways, defeats, opponent_pairs
+from gamegraph.graph.spreading import spread
 from gamegraph.operators.games import player_names
-from gamegraph.plans.loops import chain, settle
+from gamegraph.plans.loops import chain
 
 _SKETCH_LOAD = 20
 
@@ -20,26 +21,25 @@ def wins_to_title(games: DataFrame, players: DataFrame, title: str = "GM") -> Da
     are null without a chain. It is one breadth-first search from all holders at once.
     """
     holders = players.where(F.col("title") == title).select(F.col("username").alias("name"))
-    start = holders.distinct().withColumns(
-        {"hops": F.lit(0), "holder": F.col("name"), "fresh": F.lit(True)}
-    )
+    with network(defeats(games).drop("games")) as net:
+        reached = net.result(_nearest(net, holders.distinct()))
+    # A holder who has neither won nor lost a game is no vertex of the network.
+    found = _as_origins(holders.distinct()).unionByName(reached.where("hops > 0"))
+    return player_names(games).join(found.withColumnRenamed("origin", "holder"), "name", "left")
+
+
+def _nearest(net: Network, origins: DataFrame) -> DataFrame:
+    """Each ``name`` that edges lead to from any of ``origins``: the least ``hops`` and ``origin``."""
     own = F.col("own")
     hops = F.col("hops") + (~own).cast("int")
     updated = (
         F.min(hops).alias("hops"),
-        F.min_by("holder", F.struct(hops, "holder")).alias("holder"),
+        F.min_by("origin", F.struct(hops, "origin")).alias("origin"),
         (~F.bool_or(own)).alias("fresh"),
     )
-
-    with network(defeats(games).drop("games")) as net:
-
-        def step(reached: DataFrame) -> DataFrame:
-            return net.deliver(reached).where(own | F.col("fresh")).groupBy("name").agg(*updated)
-
-        reached = net.result(settle(start, step, active=F.col("fresh")))
-    # A holder who has neither won nor lost a game is no vertex of the network.
-    found = start.unionByName(reached.where("hops > 0"))
-    return player_names(games).join(found.drop("fresh"), "name", "left")
+    start = _as_origins(origins).withColumn("fresh", F.lit(True))
+    reached = spread(net, start, F.col("fresh"), lambda inbox: inbox.groupBy("name").agg(*updated))
+    return reached.drop("fresh")
 
 
 def approx_reach(games: DataFrame, max_distance: int = 4, precision: int = 10) -> DataFrame:
@@ -69,3 +69,7 @@ def approx_reach(games: DataFrame, max_distance: int = 4, precision: int = 10) -
     counts = F.col("counts")
     within = [counts[distance - 1].alias(f"within_{distance}") for distance in distances]
     return counted.select("name", (counts[0] - 1).alias("opponents"), *within)
+
+
+def _as_origins(names: DataFrame) -> DataFrame:
+    return names.withColumns({"hops": F.lit(0), "origin": F.col("name")})

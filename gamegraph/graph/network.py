@@ -7,7 +7,7 @@ for one task, are dealt out over several lanes, and its state is copied to each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -32,27 +32,39 @@ class Network:
     """A graph that passes per-player state along its edges; see `network`.
 
     ``vertices`` has each ``name`` and its number of outgoing edges as ``degree``. It belongs to a
-    `loop_session`, as does all that is derived from it, until `result` hands that back.
+    `loop_session`, as does all that is derived from it, until `result` hands that back. ``size``
+    is the number of edges.
     """
 
     edges: DataFrame
     vertices: DataFrame
+    size: int
     _routes: DataFrame
     _hubs: dict[str, int]
 
-    def deliver(self, state: DataFrame) -> DataFrame:
+    def deliver(self, state: DataFrame, senders: Column | None = None) -> DataFrame:
         """Send each row of ``state`` along its player's outgoing edges, and back to the player.
 
         The result has the receiver as ``name``, the sender's other columns and the edge's. ``own``
         marks the copy that a player receives from itself, so that one ``groupBy("name")`` sees
-        the old state and the messages together.
+        the old state and the messages together. Rows that aren't ``senders`` meet no edge, and
+        give only that copy.
         """
-        senders, key = state.withColumnRenamed("name", "src"), ["src"]
+        key = ["src"]
         if self._hubs:
-            lanes = F.sequence(F.lit(0), lane_count(F.col("src"), self._hubs) - 1)
-            senders = senders.withColumn("lane", F.explode(lanes))
+            lanes = F.sequence(F.lit(0), lane_count(F.col("name"), self._hubs) - 1)
+            state = state.withColumn("lane", F.explode(lanes))
             key.append("lane")
-        return self._routes.join(senders, key).withColumnRenamed("dst", "name")
+        if senders is not None:
+            kinds = F.when(senders, F.lit([False, True])).otherwise(F.lit([True]))
+            state = state.withColumn("own", F.explode_outer(kinds))
+            key.append("own")
+        sent = self._routes.join(state.withColumnRenamed("name", "src"), key)
+        return sent.withColumnRenamed("dst", "name")
+
+    def edges_from(self, names: Collection[str]) -> DataFrame:
+        """The outgoing edges of a few players, found without a shuffle."""
+        return self._routes.where(F.col("src").isin(*names) & ~F.col("own"))
 
     def meet(self, state: DataFrame, *columns: str) -> DataFrame:
         """Like `deliver`, with the receiver's own value of each column ``x`` as ``receiver_x``.
@@ -92,12 +104,13 @@ def network(
     spark = edges.sparkSession
     path = scratch_path(spark, "edges")
     edges, seen = measured(partial(write_table, path=path), edges, rows=F.count("*"))
-    tasks = max(_MIN_TASKS, task_count(spark, seen["rows"] * load))
+    size = seen["rows"]
+    tasks = max(_MIN_TASKS, task_count(spark, size * load))
     session = loop_session(spark, tasks)
 
     # A hub has more than two lanes' share of all edges, so there are fewer hubs to collect than
     # lanes, however large the graph is.
-    lane_size = max(1, seen["rows"] // (tasks * _LANES_PER_TASK))
+    lane_size = max(1, size // (tasks * _LANES_PER_TASK))
     hub = F.when(F.col("degree") > 2 * lane_size, F.struct("name", "degree"))
     save = partial(materialize, reader=session)
     vertices, seen = measured(save, _vertices(edges, names, total_of), hubs=F.collect_list(hub))
@@ -105,7 +118,7 @@ def network(
 
     routes = _routes(read_back(session, path, edges.schema), vertices, hubs, tasks)
     with cached(routes):
-        yield Network(edges, vertices, routes, hubs)
+        yield Network(edges, vertices, size, routes, hubs)
 
 
 def own_value(column: str) -> Column:
@@ -136,4 +149,4 @@ def _routes(edges: DataFrame, vertices: DataFrame, hubs: dict[str, int], tasks:
         routes = routes.withColumn("lane", F.pmod(F.hash("dst"), lane_count(F.col("src"), hubs)))
         key.append("lane")
     order = ["period", *key] if "period" in edges.columns else key
-    return routes.repartition(tasks, *key).sortWithinPartitions(*order)
+    return routes.repartition(tasks, *key).sortWithinPartitions(*order, "own")

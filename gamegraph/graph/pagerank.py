@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.network import Network, network, own_value, sum_received
 from gamegraph.graph.relations import both_ways, defeats
+from gamegraph.graph.spreading import spread
 from gamegraph.plans.fixed_point import fixed_point
-from gamegraph.plans.loops import chain, settle
+from gamegraph.plans.loops import chain
 from gamegraph.plans.scratch import measured
 
 RESET = 0.15
@@ -39,12 +40,9 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
     )
 
     with network(graph.links(), names, total_of="games") as net:
-
-        def step(state: DataFrame) -> DataFrame:
-            return net.deliver(state).where(F.col("own") | sends).groupBy("name").agg(*updated)
-
         start = net.vertices.withColumns({"value": F.lit(reset), "gain": F.lit(reset)})
-        return _scaled_to_mean_one(net, settle(start, step, active=sends)).toDF("id", "pagerank")
+        ranks = spread(net, start, sends, lambda inbox: inbox.groupBy("name").agg(*updated))
+        return _scaled_to_mean_one(net, ranks).toDF("id", "pagerank")
 
 
 def win_prestige(games: DataFrame, reset: float = RESET, tolerance: float = 1e-8) -> DataFrame:

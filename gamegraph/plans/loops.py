@@ -1,18 +1,13 @@
-"""Repeat a DataFrame transformation, a given number of times or until nothing changes."""
+"""Repeat a DataFrame transformation without letting its plan grow."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gamegraph.plans.scratch import checkpoint, measured
-
-log = logging.getLogger(__name__)
+from gamegraph.plans.scratch import checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +19,7 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 _STEPS_PER_CHECKPOINT = 6
 
@@ -49,20 +45,6 @@ def chain(state: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return state
 
 
-def settle(state: DataFrame, step: Step, active: Column, stride: int = 4) -> DataFrame:
-    """Apply a step until no row is ``active``, however long that takes.
-
-    The state is checkpointed and tested after every ``stride`` steps, so a step must leave a
-    settled state as it is.
-    """
-    for steps in count(stride, stride):
-        state, seen = measured(checkpoint, chain(state, [step] * stride), active=F.count_if(active))
-        log.debug("%s rows are active after %s steps", seen["active"], steps)
-        if not seen["active"]:
-            break
-    return state
-
-
 @lru_cache(maxsize=8)
 def _sibling(spark: SparkSession, tasks: int) -> SparkSession:
     """One session per size, as compiled code is kept per session."""

@@ -1,10 +1,12 @@
 """The iterative algorithms agree with brute force, on sample tables and on awkward shapes."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
 
-from gamegraph.graph import betweenness, cohesion, network, suggestions
+from gamegraph.catalog import all_queries
+from gamegraph.graph import betweenness, cohesion, network, spreading, suggestions
 from gamegraph.graph.components import connected_components
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.pagerank import pagerank
@@ -115,6 +117,23 @@ def test_core_numbers(result, rows):
     assert_same_rows(result, brute_force.core_numbers(rows))
 
 
+@pytest.mark.parametrize(
+    "name", ["wins_to_grandmaster", "player_core_numbers", "win_graph_strong_components"]
+)
+def test_setting_settled_vertices_aside_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    expected, looked_up = tuples(all_queries()[name](spark, awkward_dir)), []
+
+    def edges_from(net, names, original=network.Network.edges_from):
+        looked_up.append(len(names))
+        return original(net, names)
+
+    monkeypatch.setattr(network.Network, "edges_from", edges_from)
+    monkeypatch.setattr(spreading, "_MIN_EDGES_FOR_LOOKUPS", 0)
+    monkeypatch.setattr(spreading, "_MAX_NAMES_IN_TAIL", 7)
+    assert_same_rows(all_queries()[name](spark, awkward_dir), expected)
+    assert looked_up and max(looked_up) <= 7
+
+
 @runs("opponent_triangles", "suggest_opponents", on=["awkward_dir"])
 def test_neighbourhoods(query, data_dir, result):
     assert_same_rows(result, by_sql(query, data_dir))
@@ -191,3 +210,22 @@ def test_betweenness_from_some_sources(result, rows):
     assert found.keys() == exact.keys()
     assert all(abs(found[name] - value) <= 0.03 + 0.1 * value for name, value in exact.items())
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+
+
+def test_betweenness_of_a_hub_among_cut_off_pairs(spark):
+    def estimated_total(naming):
+        pairs = [("hub", f"fan{i}") for i in range(300)] + [(f"a{i}", f"b{i}") for i in range(1350)]
+        games = numbered(game(f"{white}-{naming}", f"{black}-{naming}") for white, black in pairs)
+        found = betweenness.approx_betweenness(frame(spark, "games", games), seed=naming)
+        return sum(value for _, value in tuples(found))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        totals = list(pool.map(estimated_total, range(10)))
+    assert totals == pytest.approx([300 * 299 / (3000 * 2999)] * 10, rel=0.02)
+
+
+def test_betweenness_takes_more_sources_until_its_error_is_small(spark):
+    games = frame(spark, "games", awkward_games())
+    found = betweenness.approx_betweenness(games, sources=4, sum_error=0.01)
+    exact = brute_force.betweenness(awkward_games())
+    assert sum(dict(tuples(found)).values()) == pytest.approx(sum(exact.values()), rel=0.03)

@@ -125,6 +125,16 @@ def test_a_step_shuffles_the_state_but_not_the_edges(star):
     assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
 
 
+def test_inactive_vertices_are_held_back_before_the_join(star):
+    with network(both_ways(opponent_pairs(star))) as net:
+        inbox = net.deliver(net.vertices, senders=F.col("name") == "fan7")
+        assert_same_rows(inbox.where("NOT own").select("src", "name"), [("fan7", "hub")])
+        assert inbox.where("own").count() == 601
+        join, _, below = final_plan(inbox).partition("InMemoryTableScan")
+    assert "fan7" in below
+    assert not re.search("fan7|Exchange|Sort ", join)
+
+
 def test_loops_leave_the_callers_session_alone(spark, star):
     before = spark.conf.getAll
     found = cohesion.communities(star, 1)
