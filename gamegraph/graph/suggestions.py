@@ -29,49 +29,32 @@ def suggest_opponents(games: DataFrame, places: int = 5, exhibition_above: int =
             F.collect_list(F.when(F.col("dst_busy"), F.col("dst"))).alias("exhibitions"),
         )
     )
-    return _for_regulars(circles, places).unionByName(_for_exhibitions(circles, links, places))
+    regulars, exhibitions = _reached_by_regulars(circles), _reached_by_exhibitions(circles, links)
+    return _best_unmet(regulars, places).union(_best_unmet(exhibitions, places))
 
 
-def _for_regulars(circles: DataFrame, places: int) -> DataFrame:
-    """A regular player is in a bounded number of circles, so one row can pool and count them."""
+def _reached_by_regulars(circles: DataFrame) -> DataFrame:
+    """A regular player is in a bounded number of circles, which one task unpacks and counts."""
     members = F.array_append(F.array_except("circle", "exhibitions"), F.col("src"))
-    own, circle = F.col("name") == F.col("src"), F.col("circle")
-    pooled = (
-        circles.withColumn("name", F.explode(members))
-        .groupBy("name")
-        .agg(
-            F.sort_array(F.flatten(F.collect_list(F.when(~own, circle)))).alias("pool"),
-            F.flatten(F.collect_list(F.when(own, circle))).alias("met"),
-        )
-    )
+    met = (F.col("name") == F.col("src")).alias("met")
+    gathered = circles.withColumn("name", F.explode(members)).repartition("name")
+    return gathered.select("name", F.explode("circle").alias("candidate"), met)
 
-    # Equal names lie together in the sorted pool, so each count is the gap between two borders.
-    pool, borders = F.col("pool"), F.col("borders")
-    positions = F.sequence(F.lit(0), F.size(pool))
-    changes = F.filter(positions, lambda i: ~F.get(pool, i).eqNullSafe(F.get(pool, i - 1)))
-    tallies = F.transform(
-        F.slice(borders, 2, F.size(borders)),
-        lambda end, i: F.struct((borders[i] - end).alias("rank"), pool[end - 1].alias("candidate")),
-    )
-    barred = F.array_append("met", F.col("name"))
-    leading = F.slice(F.sort_array(tallies), 1, F.size(barred) + places)
-    unmet = F.filter(leading, lambda tally: ~F.array_contains(barred, tally["candidate"]))
-    best = F.posexplode(F.slice(unmet, 1, places)).alias("offset", "tally")
-    place, shared = (F.col("offset") + 1).alias("place"), (-F.col("tally.rank")).cast("long")
-    listed = pooled.withColumn("borders", changes).select("name", best)
-    return listed.select("name", place, "tally.candidate", shared.alias("shared"))
 
-
-def _for_exhibitions(circles: DataFrame, links: DataFrame, places: int) -> DataFrame:
+def _reached_by_exhibitions(circles: DataFrame, links: DataFrame) -> DataFrame:
     """An exhibition account may be in most circles, so its candidates are counted across tasks."""
     reached = circles.withColumn("name", F.explode("exhibitions")).select(
         "name", F.explode("circle").alias("candidate"), F.lit(False).alias("met")
     )
+    return reached.union(links.where("src_busy").select("src", "dst", F.lit(True)))
+
+
+def _best_unmet(reached: DataFrame, places: int) -> DataFrame:
     candidates = (
         reached.where("name != candidate")
-        .union(links.where("src_busy").select("src", "dst", F.lit(True)))
         .groupBy("name", "candidate")
         .agg(F.count("*").alias("shared"), F.bool_or("met").alias("met"))
         .where("NOT met")
     )
-    return top_per_group(candidates, ["name"], [F.desc("shared"), "candidate"], places).drop("met")
+    best = top_per_group(candidates, ["name"], [F.desc("shared"), "candidate"], places)
+    return best.select("name", "place", "candidate", "shared")
