@@ -1,49 +1,45 @@
-"""Replay games into board positions, and find the positions that different move orders reach."""
+"""What replayed games show: transpositions, novelties and endgames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import logging
+from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.analytics.lines import all_moves, line_of
-from gamegraph.functions import board
+from gamegraph.analytics.lines import line_of
+from gamegraph.analytics.replay import move_at, plain_moves, replayed
+from gamegraph.functions import games as game
 from gamegraph.operators.games import first_copies
-from gamegraph.plans.scratch import materialize
+from gamegraph.operators.joins import lookup, salted_lookup
+from gamegraph.plans.scratch import materialize, measured, output_path
+from gamegraph.sources.tables import write_table
 
-_REMEMBERED_MOVES = 100_000
+log = logging.getLogger(__name__)
 
-# Signs for check, mate and a move's quality, which don't make it another move.
-_MARKS = r"[+#!?]+(?= |\z)"
+# The men other than pawns, in the order in which a kind of endgame names them.
+_PIECES = "KQRBN"
 
 
-def replay(played: DataFrame) -> DataFrame:
-    """One row per ``ply`` of each row's ``moves``, with the ``position`` after it as FEN.
-
-    A game is replayed to its end, or up to its first move that isn't legal: from there on the
-    board is unknown.
-    """
-    positions = F.posexplode_outer(_positions(F.col("moves"))).alias("ply", "position")
-    return played.select("*", positions).dropna(subset="ply").withColumn("ply", F.col("ply") + 1)
-
-
-def transpositions(games: DataFrame) -> DataFrame:
+def transpositions(games: DataFrame, output: str | None = None) -> DataFrame:
     """The positions that distinct games arrive at by more than one move order.
 
     Each has its number of ``move_orders``, how often it was ``reached``, the fewest plies that
     took (``min_depth``), and the most played move order, the earliest in a tie, as ``main_line``.
     Move orders are shuffled as hashes; only main lines are spelled out, from a game that has them.
+
+    A game counts up to its first illegal move. Such games are counted in the log and listed in the
+    table ``stopped_replays`` under ``output``, with that ``ply``, its ``move`` and ``plies_left``.
     """
-    moves = F.regexp_replace(all_moves(), _MARKS, "").alias("moves")
-    played = materialize(first_copies(games.dropna(subset="pgn"), moves))
-    routes = (
-        replay(played)
-        .groupBy("position", "ply", F.xxhash64(line_of(F.col("ply"))))
-        .agg(F.count("*").alias("games"), F.min("game_seq").alias("game_seq"))
+    played = materialize(first_copies(games.dropna(subset="pgn"), plain_moves()))
+    first_game = F.min("game_seq").alias("game_seq")
+    texts = replayed(played.groupBy("moves").agg(F.count("*").alias("games"), first_game))
+    _report_stops(played, texts, output_path(games.sparkSession, output, "stopped_replays"))
+
+    steps = texts.select("games", "game_seq", F.posexplode("steps").alias("offset", "step"))
+    routes = steps.groupBy("step.position", (F.col("offset") + 1).alias("ply"), "step.route").agg(
+        F.sum("games").alias("games"), first_game
     )
     main = F.min(F.struct(-F.col("games"), "game_seq", "ply", "games"))
     positions = routes.groupBy("position").agg(
@@ -60,28 +56,94 @@ def transpositions(games: DataFrame) -> DataFrame:
     )
 
 
-def _positions(moves: Column) -> Column:
-    # The rules travel with the function, so executors needn't have this package installed.
-    cloudpickle.register_pickle_by_value(board)
-    initial = board.Position()
+def novelties(games: DataFrame) -> DataFrame:
+    """Each dated row's first ``ply`` that reaches a ``position`` which no earlier row has reached.
 
-    @F.pandas_udf("array<string>")
-    def positions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        @lru_cache(maxsize=_REMEMBERED_MOVES)
-        def advance(position, move):
-            after = position.play(move)
-            return after and (after, after.fen())
+    It comes with the row's ``source`` and ``game_seq``, the ``move``, the mover's ``name``, and the
+    number of ``later_games`` that reach the position too. Rows are ordered by when they ended, and
+    those that ended together don't affect each other. Of rows with equal moves only the earliest
+    can have a novelty, so positions are listed once per move text, and are shuffled as digests.
+    """
+    names = (game.name(side).alias(side) for side in game.SIDES)
+    rows = games.dropna(subset="ended_at").select(
+        "source", "game_seq", "ended_at", *names, plain_moves()
+    )
+    rows = materialize(rows.withColumn("text", _digest("moves")))
+    counted = rows.withColumns({"rows": F.lit(1), "first_rows": F.lit(1)})
+    texts = replayed(_earliest(counted, "moves").withColumn("text", _digest("moves")))
+
+    digests = F.transform("steps.position", _digest)
+    visits = texts.select("text", "ended_at", "rows", "first_rows", digests.alias("places"))
+    visits = visits.select("*", F.posexplode(F.array_distinct("places")).alias("nth", "place"))
+    visits = visits.drop("places")
+    later = (F.col("rows") - F.col("first_rows")).alias("later_games")
+    debuts = _earliest(visits, "place").select("place", "ended_at", later)
+    news = lookup(visits, debuts, ["place", "ended_at"])
+    firsts = news.groupBy("text").agg(F.min(F.struct("nth", "later_games")).alias("first"))
+
+    position = F.array_distinct("steps.position")[F.col("first.nth")]
+    ply = F.array_position("steps.position", F.col("position")).cast("int")
+    found = texts.join(firsts, "text").withColumn("position", position).withColumn("ply", ply)
+    details = "ply", move_at(F.col("ply")).alias("move"), "position", "first.later_games"
+    mover = F.when(F.col("ply") % 2 == 1, F.col("white")).otherwise(F.col("black")).alias("name")
+    return lookup(rows, found.select("text", "ended_at", *details), ["text", "ended_at"]).select(
+        "source", "game_seq", "ply", "move", "position", mover, "later_games"
+    )
 
-        def walk(line):
-            position, fens = initial, []
-            for move in line.split(" "):
-                if not (step := advance(position, move)):
-                    break
-                position, fen = step
-                fens.append(fen)
-            return fens
 
-        for batch in batches:
-            yield batch.map(walk)
+def endgames(games: DataFrame, max_pieces: int = 3) -> DataFrame:
+    """Each kind of endgame with the distinct games that reach it, their wins, and how soon they do.
 
-    return positions(moves)
+    In an endgame neither side has more than ``max_pieces`` besides its pawns, king included. Its
+    kind is ``white_pieces``, ``black_pieces`` and White's ``pawn_lead``.
+    """
+    wins = {f"{side}_wins": game.won(side) for side in game.SIDES}
+    distinct = games.withColumns(wins).select(game.fingerprint(), plain_moves(), *wins).distinct()
+    totals = F.count("*").alias("games"), *(F.count_if(name).alias(name) for name in wins)
+    texts = replayed(distinct.groupBy("moves").agg(*totals))
+
+    # After the first ply, only captures and promotions change the material.
+    plies = F.arrays_zip(F.col("steps.position"), F.split("moves", " ").alias("move"))
+    numbered = F.posexplode(plies).alias("offset", "step")
+    steps = texts.select(_digest("moves").alias("text"), "games", *wins, numbered)
+    changes = steps.where((F.col("offset") == 0) | F.col("step.move").rlike("[x=]"))
+    placement = F.substring_index("step.position", " ", 1)
+
+    def count(man: str) -> Column:
+        return F.length(placement) - F.length(F.replace(placement, F.lit(man)))
+
+    kind = {
+        "white_pieces": F.concat(*(F.repeat(F.lit(p), count(p)) for p in _PIECES)),
+        "black_pieces": F.concat(*(F.repeat(F.lit(p), count(p.lower())) for p in _PIECES)),
+        "pawn_lead": count("P") - count("p"),
+    }
+    most = F.greatest(F.length("white_pieces"), F.length("black_pieces"))
+    reached = changes.withColumns(kind).where(most <= max_pieces)
+    firsts = reached.groupBy(*kind, "text", "games", *wins).agg((F.min("offset") + 1).alias("ply"))
+    mean_ply = F.sum(F.col("ply") * F.col("games")) / F.sum("games")
+    sums = [F.sum(name).alias(name) for name in ("games", *wins)]
+    return firsts.groupBy(*kind).agg(*sums, mean_ply.alias("mean_first_ply"))
+
+
+def _report_stops(played: DataFrame, texts: DataFrame, path: str) -> None:
+    ply = F.size("steps") + 1
+    left = (F.size(F.split("moves", " ")) - F.size("steps")).alias("plies_left")
+    stops = texts.select("moves", ply.alias("ply"), move_at(ply).alias("move"), left).dropna()
+    stopped = salted_lookup(played, moves=stops).drop("moves")
+    totals = {"games": F.count("*"), "plies": F.sum("plies_left")}
+    _, seen = measured(partial(write_table, path=path), stopped, **totals)
+    if seen["games"]:
+        message = "%s games stop at an illegal move, which leaves out %s plies; they are in %s"
+        log.warning(message, seen["games"], seen["plies"], path)
+
+
+def _earliest(counts: DataFrame, key: str) -> DataFrame:
+    """Per key its least ``ended_at``, the sum of ``first_rows`` there, and that of all ``rows``."""
+    sums = [F.sum(name).alias(name) for name in ("rows", "first_rows")]
+    moments = counts.groupBy(key, "ended_at").agg(*sums)
+    at_first = F.min_by("first_rows", "ended_at").alias("first_rows")
+    return moments.groupBy(key).agg(F.min("ended_at").alias("ended_at"), sums[0], at_first)
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.md5(text))

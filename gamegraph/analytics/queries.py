@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamegraph.analytics import openings, players, positions, ratings, sketches, texts
 from gamegraph.plans.scratch import output_path
-from gamegraph.sources.tables import load, write_table
+from gamegraph.sources.tables import load, load_all_games, write_table
 
 
 def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,32 @@ def player_repertoire(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.repertoires(load(spark, data_dir, "games"))
 
 
-def position_transpositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board positions that different move orders reach."""
-    return positions.transpositions(load(spark, data_dir, "games", parsed=True))
+def position_transpositions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The board positions that different move orders reach.
+
+    Games that stop at an illegal move count up to there, and are listed in ``stopped_replays``.
+    """
+    return positions.transpositions(load(spark, data_dir, "games", parsed=True), output)
+
+
+def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move at which each game left all earlier play, and how many later games followed it.
+
+    Positions are compared, so the move order doesn't matter. Site and league games both count,
+    repeats included, each up to its first illegal move.
+    """
+    return positions.novelties(load_all_games(spark, data_dir, parsed=True))
+
+
+def endgame_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of endgame arises on the board, and how those games end.
+
+    Site and league games both count. A game counts once for each kind that it reaches, however
+    briefly, before its first illegal move.
+    """
+    return positions.endgames(load_all_games(spark, data_dir, parsed=True))
 
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:

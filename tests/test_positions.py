@@ -1,5 +1,6 @@
-"""The board follows the rules of chess, and transpositions agree with replaying game by game."""
+"""The board follows the rules of chess, and its statistics agree with replaying game by game."""
 
+import logging
 import re
 from collections import Counter, defaultdict
 from functools import reduce
@@ -10,7 +11,7 @@ import pytest
 from gamegraph.analytics.positions import transpositions
 from gamegraph.functions.board import Position
 from tests import brute_force
-from tests.support import assert_same_rows, frame, game, numbered, runs
+from tests.support import assert_same_rows, frame, game, numbered, runs, stored_rows
 
 SQUARES = [file + rank for rank in "12345678" for file in "abcdefgh"]
 
@@ -22,15 +23,30 @@ def set_up(placement, castling):
 
 def successors(position):
     """Try every text that could be a move, with its origin spelled out."""
-    moves = ["O-O", "O-O-O"]
+    moves = {"O-O", "O-O-O"}
     for origin, piece in zip(SQUARES, position.board):
-        if piece != "." and piece.isupper() == position.white_to_move:
-            kind = piece.upper().replace("P", "")
-            endings = [""] if kind else ["", "=Q", "=R", "=B", "=N"]
-            moves += map("".join, product([kind + origin], ["", "x"], SQUARES, endings))
+        if piece in "Pp":
+            endings = ["", "=Q", "=R", "=B", "=N"]
+            moves.update(map("".join, product(["", f"{origin[0]}x"], SQUARES, endings)))
+        elif piece != "." and piece.isupper() == position.white_to_move:
+            moves.update(map("".join, product([piece.upper() + origin], ["", "x"], SQUARES)))
     return filter(None, map(position.play, moves))
 
 
+def replay(row):
+    """Each legal move of a row from the start on, with the position that it reaches."""
+    position = Position()
+    for move in brute_force.plies(row):
+        if (position := position.play(move)) is None:
+            return
+        yield move.rstrip("+#!?"), position.fen()
+
+
+def all_games(data_dir):
+    tables = "games", "league_games"
+    return [{**row, "source": table} for table in tables for row in stored_rows(data_dir, table)]
+
+
 def count_lines(position, depth):
     return sum(count_lines(after, depth - 1) for after in successors(position)) if depth else 1
 
@@ -54,6 +70,26 @@ def test_a_position_names_en_passant_only_when_it_can_be_played():
     assert reduce(Position.play, ["e4", "a6", "e5", "d5"], Position()).fen().endswith(" w KQkq d6")
 
 
+@pytest.mark.parametrize("move", ["bb8=Q", "b7b8=Q", "b8Q", "b8", "xa8=Q", "ba8=Q", "b7xa8=Q", "Kb1=Q"])
+def test_a_pawn_move_has_only_one_spelling(move):
+    position = set_up("r6k/1P6/8/8/8/8/1P6/1K6", "")
+    assert position.play("b8=Q") and position.play("bxa8=N+")
+    assert position.play(move) is None
+
+
+def test_long_games_count_to_their_last_ply_and_stops_are_listed(spark, tmp_path, caplog):
+    dance = "Nf3 Nf6 Ng1 Ng8 " * 1000
+    texts = [dance + "e4", "e4", "e4 e5 Ke3+ d5 d4", "e4 e5 Ke3+ d5 d4 *", "", "zz"]
+    games = frame(spark, "games", numbered(game("ann", "bob", pgn=f"\n{t}") for t in texts))
+    with caplog.at_level(logging.WARNING):
+        found = transpositions(games, str(tmp_path))
+    after_e4 = found.where(found.position == Position().play("e4").fen())
+    assert_same_rows(after_e4.drop("position"), [(2, 4, 1, "e4", 3)])
+    stops = spark.read.parquet(str(tmp_path / "stopped_replays"))
+    assert_same_rows(stops, [(3, 3, "Ke3", 3), (4, 3, "Ke3", 3), (6, 1, "zz", 1)])
+    assert "3 games stop at an illegal move, which leaves out 7 plies" in caplog.text
+
+
 def test_move_orders_meet_in_one_position(spark):
     texts = {"ann": "Nf3 d5 d4", "bob": "d4 d5 Nf3 Ke5 e3", "cy": "d4 d5 Nf3", "dee": "e5 e4"}
     games = [game(name, "eve", pgn=f"\n{moves}") for name, moves in texts.items()]
@@ -79,3 +115,43 @@ def test_transpositions(result, rows):
         if len(orders) > 1
     ]
     assert_same_rows(result, expected)
+
+
+@runs("opening_novelties")
+def test_novelties(result, data_dir):
+    games = [(row, list(replay(row))) for row in all_games(data_dir) if row["ended_at"]]
+    ends, expected = defaultdict(list), []
+    for row, steps in games:
+        for fen in {fen for _, fen in steps}:
+            ends[fen].append(row["ended_at"])
+    for row, steps in games:
+        for ply, (move, fen) in enumerate(steps, 1):
+            if min(ends[fen]) == row["ended_at"]:
+                name, _ = brute_force.side(row, "white" if ply % 2 else "black")
+                later = sum(end > row["ended_at"] for end in ends[fen])
+                expected.append((row["source"], row["game_seq"], ply, move, fen, name, later))
+                break
+    assert expected
+    assert_same_rows(result, expected)
+
+
+@runs("endgame_outcomes")
+def test_endgames(result, data_dir):
+    def identity(row):
+        sides = (row[colour] or {} for colour in ("white", "black"))
+        return row["pgn"], *((side.get("username"), side.get("result")) for side in sides)
+
+    reached = defaultdict(list)
+    for row in {identity(row): row for row in all_games(data_dir)}.values():
+        first_plies = {}
+        for ply, (_, fen) in enumerate(replay(row), 1):
+            men = Counter(fen.split()[0])
+            white, black = ("".join(p.upper() * men[p] for p in own) for own in ("KQRBN", "kqrbn"))
+            if len(white) <= 3 and len(black) <= 3:
+                first_plies.setdefault((white, black, men["P"] - men["p"]), ply)
+        wins = [brute_force.side(row, colour)[1] == "win" for colour in ("white", "black")]
+        for kind, ply in first_plies.items():
+            reached[kind].append((1, *wins, ply))
+    totals = {kind: list(map(sum, zip(*games))) for kind, games in reached.items()}
+    assert totals
+    assert_same_rows(result, [(*kind, *t[:3], t[3] / t[0]) for kind, t in totals.items()])
