@@ -15,8 +15,11 @@ from gamegraph.crawl import end_to_end, ingest
 from gamegraph.graph import pagerank
 from gamegraph.reports import charts, folders, standard
 from gamegraph.session import build_session, size_shuffles
+from gamegraph.sources.json_lines import read_numbered_lines
 from gamegraph.sources.tables import read_table, write_table
+from gamegraph.store.delivery import validate
 from gamegraph.store.games import archive
+from gamegraph.store.loading import Store
 from gamegraph.streaming.jobs import JOBS
 from gamegraph.streaming.target import Target
 
@@ -65,8 +68,8 @@ def build_parser() -> ArgumentParser:
     _add_crawl_files(job)
 
     job = add_job("reports", _reports)
-    job.add_argument("--inputMatchesPath", default=GAME_FILE, help="games as JSON lines")
-    job.add_argument("--inputPlayersPath", default=PROFILE_FILE, help="profiles as JSON lines")
+    _add_game_file(job)
+    _add_profile_file(job)
     job.add_argument("--outputPath", default=OUTPUT, help="folder for q1 to q7")
     job.add_argument("--singleFile", action="store_true", help="write one file per report")
     job.add_argument("--foldCase", action="store_true", help="ignore the case of profile usernames")
@@ -82,6 +85,24 @@ def build_parser() -> ArgumentParser:
     _add_bound(job, default=None)
     _add_result(job)
 
+    job = add_job("validate", _validate)
+    _add_game_file(job)
+    _add_profile_file(job)
+    job.add_argument("--outputPath", required=True, help="folder for the three tables")
+
+    for name, run, add_inputs in (
+        ("init_store", _init_store, [lambda job: _add_tables(job, "games", "players")]),
+        ("load", _load, [_add_game_file, _add_profile_file]),
+        ("merge", _merge, [_add_game_file]),
+        ("upsert", _upsert, [_add_profile_file]),
+        ("refresh", _refresh, [_add_game_file]),
+        ("fold", _fold, []),
+    ):
+        job = add_job(name, run)
+        for add_input in add_inputs:
+            add_input(job)
+        job.add_argument("--storePath", required=True, help="folder of the stored tables")
+
     job = add_job("archive", _archive)
     _add_tables(job, "games")
     job.add_argument("--archivePath", required=True, help="archive, partitioned by month")
@@ -143,6 +164,44 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     _deliver(series, args.resultPath)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Sort the lines of a game file and a profile file into typed tables and a quarantine."""
+    inputs = args.inputMatchesPath, args.inputPlayersPath
+    size_shuffles(spark, inputs)
+    validate(*(read_numbered_lines(spark, path) for path in inputs), args.outputPath)
+
+
+def _init_store(spark: SparkSession, args: Namespace) -> None:
+    """Start a store from the games and profiles of earlier crawls."""
+    Store(spark, args.storePath).start_from(*_read_tables(spark, args, "games", "players"))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Bring a store's games, profiles and report counts up to date with a delivery."""
+    inputs = args.inputMatchesPath, args.inputPlayersPath
+    _open_store(spark, args, *inputs).load(*inputs)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge a game file into a store's games."""
+    _open_store(spark, args, args.inputMatchesPath).merge(args.inputMatchesPath)
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a profile file into a store's profiles."""
+    _open_store(spark, args, args.inputPlayersPath).upsert(args.inputPlayersPath)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add a game file to a store's report counts."""
+    _open_store(spark, args, args.inputMatchesPath).refresh(args.inputMatchesPath)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a store's games with all corrections of openings applied."""
+    _open_store(spark, args).games.fold_corrections()
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Load games into an archive divided by month of play."""
     archive(*_read_tables(spark, args, "games"), args.archivePath)
@@ -169,6 +228,11 @@ def _read_tables(spark: SparkSession, args: Namespace, *tables: str) -> list[Dat
     return [read_table(spark, path, table) for table, path in paths.items()]
 
 
+def _open_store(spark: SparkSession, args: Namespace, *inputs: str) -> Store:
+    size_shuffles(spark, [args.storePath, *inputs])
+    return Store(spark, args.storePath)
+
+
 def _deliver(result: DataFrame, path: str | None) -> None:
     if path:
         write_table(result, path)
@@ -183,6 +247,14 @@ def _add_tables(job: ArgumentParser, *tables: str) -> None:
         job.add_argument(flag, dest=table, required=True, help=f"data of the table {table}")
 
 
+def _add_game_file(job: ArgumentParser) -> None:
+    job.add_argument("--inputMatchesPath", default=GAME_FILE, help="games as JSON lines")
+
+
+def _add_profile_file(job: ArgumentParser) -> None:
+    job.add_argument("--inputPlayersPath", default=PROFILE_FILE, help="profiles as JSON lines")
+
+
 def _add_questions(job: ArgumentParser) -> None:
     for flag, kind, default, meaning in (
         ("--opening", str, standard.OPENING, "q1: text in the opening's name"),

@@ -8,11 +8,14 @@ for the `typed_record` and the `first_bad_field`.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructType, TimestampType
 
-_END_MARK = "end of the JSON text"
+# Drawn anew in each run, so that no text can imitate it.
+_END_MARK = secrets.token_hex(12)
 _MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 # The VARIANT type that a JSON value must have to fill a field. Instants are epoch seconds.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamegraph.functions import records
 from gamegraph.functions.text import is_blank
+from gamegraph.plans.scratch import materialize
 from gamegraph.plans.shaping import computed_once
 from gamegraph.schemas import GAME, LINE_COLUMNS, PROFILE
 from gamegraph.sources.tables import holds_text_lines, read_table, writer
@@ -25,6 +26,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "game_lines")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, but lines of text files have a ``line_no`` and ``landed_at`` as well.
+
+    They count from 1 through all parts in the order of their names, however Spark splits those, and
+    land when their file was written. Only one row per split passes through a single task.
+    """
+    if not holds_text_lines(path):
+        return read_lines(spark, path)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("json_line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    lines = materialize(lines)
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("row").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
+    numbered = lines.join(splits.select("split", shift.alias("shift")), "split")
+    return numbered.select(F.expr("row + shift").alias("line_no"), "json_line", "landed_at")
+
+
 def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Decode tolerantly: blank lines are skipped, and whatever cannot be read becomes null."""
     filled = _with_raw_fields(lines.where(~is_blank(F.col("json_line"))), schema)
@@ -69,7 +91,7 @@ def valid_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def delivery_label(lines: DataFrame) -> str:
     """A name for a delivery that depends only on its content, to recognise it if it comes again."""
-    checksum = F.sum(F.xxhash64(*lines.columns).cast("decimal(38, 0)"))
+    checksum = F.sum(F.xxhash64("line_no", "json_line").cast("decimal(38, 0)"))
     size, total = lines.agg(F.count("*"), checksum).first()
     return f"delivery-{size}-{int(total or 0) % 2**64:016x}"
 

@@ -1,4 +1,4 @@
-"""Keep the stored games free of repeats, current with deliveries, and archived by month."""
+"""Keep the stored games free of repeats, and archived by month."""
 
 from __future__ import annotations
 
@@ -7,55 +7,27 @@ from pyspark.sql import functions as F
 
 from gamegraph.functions import utc
 from gamegraph.functions.games import IDENTITY, fingerprint, flattened
-from gamegraph.operators.joins import salted_lookup
-from gamegraph.operators.ranking import latest_per_key
-from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import TABLES
 from gamegraph.sources import files
 from gamegraph.sources.tables import writer
 
-MERGED_SCHEMA = f"{TABLES['games']}, fingerprint binary, line_no bigint, action string"
 UNDATED = "unknown"
 
 
 def deduplicate(games: DataFrame) -> DataFrame:
-    """One row per game: its first ``game_seq``, its latest known ``eco`` and its ``copies``."""
+    """One row per game: its first ``game_seq``, its latest known ``eco`` and its ``copies``.
+
+    Copies are found by their fingerprints. The text is attached to the first row afterwards.
+    """
     has_eco = F.col("eco").isNotNull()
-    return games.groupBy(*flattened(*IDENTITY)).agg(
+    firsts = games.groupBy(fingerprint().alias("game")).agg(
         F.min("game_seq").alias("game_seq"),
         F.max_by("eco", F.when(has_eco, F.col("game_seq"))).alias("eco"),
         F.count("*").alias("copies"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-
-
-def merge(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored games with unknown delivered games inserted and known ones' openings corrected.
-
-    Of a game's delivered lines the last counts. ``action`` tells what happened to each row, and
-    ``line_no`` which line did it. Each row keeps its ``fingerprint``, so that later merges find
-    the known games without reading their texts.
-    """
-    key = "fingerprint"
-    target = stored.drop("line_no", "action")
-    if key not in target.columns:
-        target = target.withColumn(key, fingerprint())
-    source = materialize(latest_per_key(delivered.withColumn(key, fingerprint()), [key], "line_no"))
-
-    # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
-    openings = materialize(source.select(key, "line_no", F.col("eco").alias("new_eco")))
-    corrected = F.col("new_eco").isNotNull() & ~F.col("new_eco").eqNullSafe(F.col("eco"))
-    kept = salted_lookup(target, "left", fingerprint=openings).withColumns(
-        {
-            "eco": F.coalesce("new_eco", "eco"),
-            "line_no": F.when(corrected, F.col("line_no")),
-            "action": F.when(corrected, "updated").otherwise("unchanged"),
-        }
-    )
-    held = salted_lookup(target.select(key), "left_semi", fingerprint=openings).distinct()
-    inserted = source.join(held, key, "left_anti").withColumn("action", F.lit("inserted"))
-    return kept.unionByName(inserted, allowMissingColumns=True).drop("new_eco")
+    return games.select("game_seq", *flattened(*IDENTITY)).join(firsts.drop("game"), "game_seq")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

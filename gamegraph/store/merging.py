@@ -1,49 +1,159 @@
-"""Apply delivered files to the stored games and profiles, all at once or not at all."""
+"""Apply delivered files to the stored games and profiles, all at once or not at all.
+
+The table of games only ever grows. A merge appends the new games, and for each known game with
+another opening a narrow correction, which is applied when the table is read.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamegraph.functions.games import fingerprint
+from gamegraph.operators.joins import salted_lookup
+from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize
-from gamegraph.schemas import GAME, PROFILE
-from gamegraph.sources.json_lines import (
-    REJECTED_SCHEMA,
-    accepted,
-    delivery_label,
-    judge_lines,
-    rejected,
-)
+from gamegraph.schemas import GAME, PROFILE, TABLES
+from gamegraph.sources import json_lines
 from gamegraph.sources.versioned import VersionedTable
-from gamegraph.store import games, profiles
+from gamegraph.store import profiles
+
+INITIAL = "initial"
+
+_GAME_LOG = f"{TABLES['games']}, fingerprint binary, line_no bigint, version int, corrects boolean"
+
+
+class DeliveredFile:
+    """The numbered lines of one file, decoded at most once for all the tables that take them."""
+
+    def __init__(self, lines: DataFrame, schema: StructType):
+        self._lines, self._schema = lines, schema
+        self.label = json_lines.delivery_label(lines)
+
+    @property
+    def records(self) -> DataFrame:
+        """The valid lines, decoded."""
+        return json_lines.accepted(self._judged)
+
+    def set_invalid_aside(self, table: VersionedTable) -> None:
+        """Add the other lines to the `quarantine_of` a table, once."""
+        quarantine_of(table).append(json_lines.rejected(self._judged, self._schema), self.label)
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        return materialize(json_lines.judge_lines(self._lines, self._schema))
+
+
+class StoredGames:
+    """The table ``games`` of a store."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.table = VersionedTable(spark, f"{store}/games", _GAME_LOG)
+
+    def start_from(self, games: DataFrame) -> None:
+        """Fill a table that is not there yet with earlier games, repeats and all."""
+        if not self.table.exists():
+            self.table.replace(self._entries(games.withColumn("fingerprint", fingerprint())), INITIAL)
+
+    def merge(self, file: DeliveredFile) -> None:
+        """Insert the unknown games of a file and correct the openings of known ones, once.
+
+        Of a game's lines the last counts. Of the stored games only fingerprints and openings are
+        read, and none is written again.
+        """
+        if self.table.has(file.label):
+            return
+        file.set_invalid_aside(self.table)
+        key = "fingerprint"
+        source = latest_per_key(file.records.withColumn(key, fingerprint()), [key], "line_no")
+        source = materialize(source)
+        # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
+        openings = materialize(source.select(key, "line_no", F.col("eco").alias("new_eco")))
+        held = salted_lookup(self._games().select(key, "eco"), fingerprint=openings).distinct()
+        held = materialize(held.join(self._corrections(), key, "left"))
+        differs = ~F.coalesce("fix.eco", "eco").eqNullSafe(F.col("new_eco"))
+        corrections = held.where(F.col("new_eco").isNotNull() & differs).select(
+            key, "line_no", F.col("new_eco").alias("eco"), F.lit(True).alias("corrects")
+        )
+        inserted = source.join(held, key, "left_anti")
+        changes = inserted.unionByName(corrections.distinct(), allowMissingColumns=True)
+        self.table.append(self._entries(changes), file.label)
+
+    def read(self) -> DataFrame:
+        """The games, with the ``action`` of the last merge on each and the ``line_no`` behind it."""
+        last, fix = self.table.version, F.col("fix")
+        inserted = (F.col("version") == last) & F.col("line_no").isNotNull()
+        # After one correction all copies of a game agree, so the next one changes them all.
+        changed = (F.col("fixes") > 1) | ~fix["eco"].eqNullSafe(F.col("eco"))
+        updated = (fix["version"] == last) & changed
+        corrected = salted_lookup(self._games(), "left", fingerprint=materialize(self._corrections()))
+        current = {
+            "eco": F.coalesce(fix["eco"], "eco"),
+            "line_no": F.when(inserted, F.col("line_no")).when(updated, fix["line_no"]),
+            "action": F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged"),
+        }
+        return corrected.withColumns(current).drop("version", "corrects", "fix", "fixes")
+
+    def fold_corrections(self) -> None:
+        """Rewrite the games with their corrections applied, for when those have become many."""
+        games = self.read().drop("line_no", "action")
+        self.table.replace(self._entries(games), f"folded-{self.table.version}")
+
+    def _games(self) -> DataFrame:
+        return self.table.read().where("corrects IS NULL")
+
+    def _corrections(self) -> DataFrame:
+        latest = F.max(F.struct("version", "eco", "line_no")).alias("fix")
+        logged = self.table.read_appended().where("corrects")
+        return logged.groupBy("fingerprint").agg(latest, F.count("*").alias("fixes"))
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        stamped = rows.withColumn("version", F.lit(self.table.version + 1))
+        return stamped.to(StructType.fromDDL(_GAME_LOG))
+
+
+class StoredProfiles:
+    """The table ``profiles`` of a store, with one current row per account."""
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.table = VersionedTable(spark, f"{store}/profiles", profiles.CURRENT_SCHEMA)
+
+    def start_from(self, players: DataFrame) -> None:
+        """Fill a table that is not there yet with each account's latest earlier profile."""
+        if not self.table.exists():
+            accounts = profiles.accounts(players).withColumn("action", F.lit("unchanged"))
+            self.table.replace(accounts, INITIAL)
+
+    def upsert(self, file: DeliveredFile) -> None:
+        """Put each account's last profile in a file in place of the current one, once."""
+        if not self.table.has(file.label):
+            file.set_invalid_aside(self.table)
+            self.table.replace(profiles.upsert(self.read(), file.records), file.label)
+
+    def read(self) -> DataFrame:
+        """The profiles, with the ``action`` of the last upsert on each."""
+        return self.table.read()
+
+
+def quarantine_of(table: VersionedTable) -> VersionedTable:
+    """The invalid lines of the files that a table has taken, with raw text and reason."""
+    return VersionedTable(table.spark, f"{table.path}_quarantine", json_lines.REJECTED_SCHEMA)
 
 
 def merge_games(initial: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Merge game lines into the table under ``output``, which starts as the ``initial`` games."""
-    table = VersionedTable(lines.sparkSession, f"{output}/games", games.MERGED_SCHEMA)
-    return _apply(table, initial, lines, GAME, games.merge)
+    stored = StoredGames(lines.sparkSession, output)
+    stored.start_from(initial)
+    stored.merge(DeliveredFile(lines, GAME))
+    return stored.read()
 
 
 def upsert_profiles(initial: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Upsert profile lines into the table under ``output``, which starts from ``initial``."""
-    table = VersionedTable(lines.sparkSession, f"{output}/profiles", profiles.CURRENT_SCHEMA)
-    return _apply(table, profiles.accounts(initial), lines, PROFILE, profiles.upsert)
-
-
-def _apply(
-    table: VersionedTable,
-    initial: DataFrame,
-    lines: DataFrame,
-    schema: StructType,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Set invalid lines aside next to the table, merge the rest, and return the new table."""
-    label = delivery_label(lines)
-    if not table.has(label):
-        judged = materialize(judge_lines(lines, schema))
-        quarantine = VersionedTable(table.spark, f"{table.path}_quarantine", REJECTED_SCHEMA)
-        quarantine.append(rejected(judged, schema), label)
-        table.replace(merge(table.read() if table.exists() else initial, accepted(judged)), label)
-    return table.read()
+    stored = StoredProfiles(lines.sparkSession, output)
+    stored.start_from(initial)
+    stored.upsert(DeliveredFile(lines, PROFILE))
+    return stored.read()

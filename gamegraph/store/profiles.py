@@ -10,6 +10,7 @@ from gamegraph.operators.games import appearances
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.operators.sliced import SlicedWindow
 from gamegraph.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
+from gamegraph.store.accounts import holders, sightings
 
 CURRENT_SCHEMA = f"{PROFILE_COLUMNS}, action string"
 TRACKED_FIELDS = ("username", "title", "status", "country")
@@ -64,9 +65,7 @@ def handovers(players: DataFrame, updates: DataFrame) -> DataFrame:
     holder has the name from its first fetch under it, in either table, until that of the next
     holder. Of accounts fetched at one instant, the one with the greatest id counts.
     """
-    sighting = F.lower("username").alias("name"), "fetched_at", "player_id"
-    sightings = players.select(*sighting).union(updates.select(*sighting)).dropna()
-    fetches = sightings.groupBy("name", "fetched_at").agg(F.max("player_id").alias("player_id"))
+    fetches = holders(sightings(players, updates))
     tenures = SlicedWindow(["name"], ["fetched_at"]).runs(fetches, "player_id")
     return tenures.where("run > 1 OR next_start IS NOT NULL").select(
         "name",

@@ -14,8 +14,8 @@ from gamegraph.functions.games import FLAT_GAME, flattened
 from gamegraph.plans.scratch import output_path, scratch_path
 from gamegraph.schemas import GAME, PROFILE, PROFILE_FIELDS
 from gamegraph.sources import json_lines
-from gamegraph.sources.tables import load, table_path, write_table
-from gamegraph.store import audit, delivery, games, merging, profiles
+from gamegraph.sources.tables import load, load_all_games, table_path, write_table
+from gamegraph.store import accounts, audit, delivery, games, merging, profiles
 
 
 def read_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +108,20 @@ def username_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.handovers(load(spark, data_dir, "players"), updates)
 
 
+def games_by_account(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the accounts behind both sides of every game; list each account's record.
+
+    A side belongs to the account that was known to hold its username when the game ended. So a
+    renamed player keeps one record, and successive holders of a name stay apart. Site and league
+    games both count, repeats included.
+    """
+    tables = "players", "profile_updates", "name_sightings"
+    seen = accounts.sightings(*(load(spark, data_dir, table) for table in tables))
+    attributed = accounts.attribute(load_all_games(spark, data_dir), seen)
+    stored = write_table(attributed, output_path(spark, output, "game_accounts"))
+    return accounts.account_records(stored, seen)
+
+
 def profiles_at_game_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the title and status that its players were known to have when it ended.
 

@@ -84,7 +84,7 @@ def test_merges_build_on_each_other_and_count_once(spark, tmp_path):
         assert_same_rows(found, [("1", "B", "updated")] * 2 + [("2", None, "inserted")])
     found = merged({**known, "eco": None}, {**new, "eco": "C"})
     assert_same_rows(found, [("1", "B", "unchanged")] * 2 + [("2", "C", "updated")])
-    aside = spark.read.parquet(str(tmp_path / "games_quarantine/*"))
+    aside = spark.read.parquet(str(tmp_path / "games_quarantine/0*"))
     assert tuples(aside.select("json_line")) == [("{cut",)]
 
 
@@ -94,15 +94,15 @@ def test_a_stopped_upsert_leaves_the_old_table(spark, tmp_path, monkeypatch):
         table = merging.upsert_profiles(frame(spark, "players", []), delivered, str(tmp_path))
         return tuples(table.select("username", "title", "action"))
 
-    def commit_quarantine_only(spark, path, write_note=files.write_note):
+    def commit_quarantine_only(spark, draft, path, rename=files.rename):
         if "quarantine" not in path:
             raise RuntimeError("stopped on purpose")
-        write_note(spark, path)
+        rename(spark, draft, path)
 
     old, new = profile("ann", title="GM"), profile("anna")
     upserted(old)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
-        patch.setattr(files, "write_note", commit_quarantine_only)
+        patch.setattr(files, "rename", commit_quarantine_only)
         upserted(new)
     assert upserted(old) == [("ann", "GM", "inserted")]
     assert upserted(new) == [("anna", None, "updated")]
