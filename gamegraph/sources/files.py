@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with the scheme of the file system that it lies on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
@@ -52,7 +58,7 @@ def total_size(spark: SparkSession, pattern: str) -> int:
 
 
 def footprint(spark: SparkSession, path: str) -> str:
-    """A short description of the data files at a path, by their names, sizes and times of change."""
+    """A checksum over the names, sizes and times of change of the data files at a path."""
     found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{} files, checksum {}".format(*found.agg(F.count("*"), checksum).first())
@@ -65,12 +71,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file, such as a commit marker."""
+def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, such as a commit marker."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
