@@ -29,7 +29,7 @@ _GROUP_ORDER = SlicedWindow(["tournament_url"], ["round_pos", "group_pos"])
 class Visits:
     """One row per path from a title to a group, and the ``total`` of games that these bring.
 
-    Besides its path, a row has the crawl's ``games_before`` it and how many of its own are ``kept``.
+    Besides its path, a row has the crawl's ``games_before`` it and its number of ``kept`` games.
     """
 
     rows: DataFrame

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gamegraph.functions.vectors import dot, vector_sum
 from gamegraph.graph.network import Network, network, own_value
 from gamegraph.graph.relations import both_ways, opponent_pairs
-from gamegraph.graph.spreading import spread
+from gamegraph.graph.spreading import per_receiver, spread
 from gamegraph.operators.joins import salted_lookup
 from gamegraph.operators.sliced import SlicedWindow
 from gamegraph.plans.scratch import checkpoint, materialize, measured
@@ -69,8 +69,9 @@ def _candidates(net: Network) -> DataFrame:
     centre = F.struct((-F.col("degree")).alias("rank"), "name").alias("centre")
     mark = F.struct(centre, F.lit(0).alias("hops")).alias("mark")
     start = net.vertices.select("name", mark, F.lit(True).alias("changed"))
-    settled = spread(net, start, F.col("changed"), lambda got: got.groupBy("name").agg(*updated))
-    placed = net.result(settled.select("name", F.col("mark.centre.name").alias("centre"), "mark.hops"))
+    settled = spread(net, start, F.col("changed"), per_receiver(*updated))
+    places = settled.select("name", "mark.centre.name", "mark.hops")
+    placed = net.result(places.toDF("name", "centre", "hops"))
 
     pools = placed.groupBy("centre").agg(F.count("*").alias("size"), F.avg("hops").alias("mean"))
     weight = (F.col("size") - 2) * (F.col("hops") + F.col("mean"))
@@ -96,15 +97,17 @@ def _draw_sources(candidates: DataFrame, sources: int, seed: int) -> tuple[list[
 
 def _start(net: Network, names: list[str]) -> DataFrame:
     """The level at distance 0: each source has one path, in a slot of its own."""
-    rows = [(name, i // _BATCH, np.eye(_BATCH)[i % _BATCH].tolist()) for i, name in enumerate(names)]
+    slots = np.eye(_BATCH).tolist()
+    rows = [(name, i // _BATCH, slots[i % _BATCH]) for i, name in enumerate(names)]
     schema = "name string, batch int, paths array<double>"
     return net.vertices.sparkSession.createDataFrame(rows, schema)
 
 
 def _path_lengths(levels: list[DataFrame], sources: int) -> np.ndarray:
     """For each source, the number of inner players on its paths to all others."""
+    reached = F.transform("paths", F.signum).alias("reached")
     inner = [
-        level.select("batch", F.transform("paths", F.signum).alias("reached"), F.lit(i).alias("inner"))
+        level.select("batch", reached, F.lit(i).alias("inner"))
         for i, level in enumerate(levels[2:], 1)
     ]
     lengths = np.zeros((ceil(sources / _BATCH), _BATCH))

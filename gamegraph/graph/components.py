@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import network, own_value
 from gamegraph.graph.relations import both_ways, defeats, degrees, opponent_pairs, with_end_values
-from gamegraph.graph.spreading import spread
+from gamegraph.graph.spreading import per_receiver, spread
 from gamegraph.operators.games import player_names
 from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.plans.scratch import checkpoint, materialize, measured
@@ -123,7 +123,7 @@ def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:
         start = checkpoint(net.vertices.withColumn("ancestor", priority)).withColumns(
             {"descendant": F.col("ancestor"), **{name: F.lit(v) for name, v in initial.items()}}
         )
-        settled = spread(net, start, F.col("changed"), lambda got: got.groupBy("name").agg(*columns))
+        settled = spread(net, start, F.col("changed"), per_receiver(*columns))
         return net.result(settled.select("name", *marks))
 
 

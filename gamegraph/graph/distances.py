@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.graph.network import Network, network
 from gamegraph.graph.relations import both_ways, defeats, opponent_pairs
-from gamegraph.graph.spreading import spread
+from gamegraph.graph.spreading import per_receiver, spread
 from gamegraph.operators.games import player_names
 from gamegraph.plans.loops import chain
 
@@ -29,7 +29,7 @@ def wins_to_title(games: DataFrame, players: DataFrame, title: str = "GM") -> Da
 
 
 def _nearest(net: Network, origins: DataFrame) -> DataFrame:
-    """Each ``name`` that edges lead to from any of ``origins``: the least ``hops`` and ``origin``."""
+    """Each ``name`` that edges lead to from the origins, with its least ``hops`` and ``origin``."""
     own = F.col("own")
     hops = F.col("hops") + (~own).cast("int")
     updated = (
@@ -38,8 +38,7 @@ def _nearest(net: Network, origins: DataFrame) -> DataFrame:
         (~F.bool_or(own)).alias("fresh"),
     )
     start = _as_origins(origins).withColumn("fresh", F.lit(True))
-    reached = spread(net, start, F.col("fresh"), lambda inbox: inbox.groupBy("name").agg(*updated))
-    return reached.drop("fresh")
+    return spread(net, start, F.col("fresh"), per_receiver(*updated)).drop("fresh")
 
 
 def approx_reach(games: DataFrame, max_distance: int = 4, precision: int = 10) -> DataFrame:

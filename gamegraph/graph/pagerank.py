@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.network import Network, network, own_value, sum_received
 from gamegraph.graph.relations import both_ways, defeats
-from gamegraph.graph.spreading import spread
+from gamegraph.graph.spreading import per_receiver, spread
 from gamegraph.plans.fixed_point import fixed_point
 from gamegraph.plans.loops import chain
 from gamegraph.plans.scratch import measured
@@ -41,7 +41,7 @@ def pagerank(graph: PropertyGraph, reset: float = RESET, tolerance: float = TOLE
 
     with network(graph.links(), names, total_of="games") as net:
         start = net.vertices.withColumns({"value": F.lit(reset), "gain": F.lit(reset)})
-        ranks = spread(net, start, sends, lambda inbox: inbox.groupBy("name").agg(*updated))
+        ranks = spread(net, start, sends, per_receiver(*updated))
         return _scaled_to_mean_one(net, ranks).toDF("id", "pagerank")
 
 

@@ -46,6 +46,11 @@ def spread(net: Network, state: DataFrame, active: Column, update: Step) -> Data
     return state
 
 
+def per_receiver(*aggregates: Column) -> Step:
+    """The update that makes each receiver's new row out of these aggregates over its inbox."""
+    return lambda inbox: inbox.groupBy("name").agg(*aggregates)
+
+
 def _follow_tail(
     net: Network, state: DataFrame, active: Column, update: Step
 ) -> tuple[DataFrame, bool]:

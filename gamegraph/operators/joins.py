@@ -58,9 +58,9 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, share: Column, tasks: i
     """A many-to-many inner join whose output is spread evenly over ``tasks``.
 
     Spark sees skew only in a join's inputs, which here may be tiny. ``share`` is the part of the
-    whole output that a left row makes. The pairs of a heavy key are cut into tiles: both sides' rows
-    are dealt out along one edge and copied along the other. As shares add up to 1, the heavy keys
-    that are broadcast are at most 32 per task. Each side's rows must be distinct.
+    whole output that a left row makes. The pairs of a heavy key are cut into tiles: each side's
+    rows are dealt out along one edge and copied along the other. As shares add up to 1, at most 32
+    heavy keys per task are broadcast. Each side's rows must be distinct.
     """
     if tasks == 1:
         return left.join(right, key)

@@ -13,7 +13,7 @@ from gamegraph.operators.sliced import SlicedWindow
 
 
 def sightings(*tables: DataFrame) -> DataFrame:
-    """Each ``name`` under which a ``player_id`` was seen in these tables, and ``fetched_at`` when."""
+    """Each ``name`` under which these tables show a ``player_id``, with its ``fetched_at``."""
     seen = F.lower("username").alias("name"), "fetched_at", "player_id"
     return reduce(DataFrame.union, [table.select(*seen) for table in tables]).dropna()
 
@@ -27,8 +27,8 @@ def attribute(games: DataFrame, seen: DataFrame) -> DataFrame:
     """Each game's ``source`` and ``game_seq`` with both sides' name, result and ``player_id``.
 
     A side belongs to the account last seen under its name when the game ended, or else to the first
-    ever seen under it. Without an end or a sighting it has none. Sightings and games are merged into
-    one timeline per name, so no game is paired with more than one sighting.
+    ever seen under it. Without an end or a sighting it has none. Sightings and games are merged
+    into one timeline per name, so no game is paired with more than one sighting.
     """
     known = holders(seen).withColumnRenamed("fetched_at", "moment")
     # Having no moment puts a name's first holder ahead of all its games.

@@ -56,7 +56,8 @@ class StoredGames:
     def start_from(self, games: DataFrame) -> None:
         """Fill a table that is not there yet with earlier games, repeats and all."""
         if not self.table.exists():
-            self.table.replace(self._entries(games.withColumn("fingerprint", fingerprint())), INITIAL)
+            identified = games.withColumn("fingerprint", fingerprint())
+            self.table.replace(self._entries(identified), INITIAL)
 
     def merge(self, file: DeliveredFile) -> None:
         """Insert the unknown games of a file and correct the openings of known ones, once.
@@ -83,13 +84,14 @@ class StoredGames:
         self.table.append(self._entries(changes), file.label)
 
     def read(self) -> DataFrame:
-        """The games, with the ``action`` of the last merge on each and the ``line_no`` behind it."""
+        """The games, with the last merge's ``action`` on each and the ``line_no`` behind it."""
         last, fix = self.table.version, F.col("fix")
         inserted = (F.col("version") == last) & F.col("line_no").isNotNull()
         # After one correction all copies of a game agree, so the next one changes them all.
         changed = (F.col("fixes") > 1) | ~fix["eco"].eqNullSafe(F.col("eco"))
         updated = (fix["version"] == last) & changed
-        corrected = salted_lookup(self._games(), "left", fingerprint=materialize(self._corrections()))
+        corrections = materialize(self._corrections())
+        corrected = salted_lookup(self._games(), "left", fingerprint=corrections)
         current = {
             "eco": F.coalesce(fix["eco"], "eco"),
             "line_no": F.when(inserted, F.col("line_no")).when(updated, fix["line_no"]),

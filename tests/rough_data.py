@@ -76,7 +76,8 @@ def tables(seed=7):
         "player_lines": draw.lines(draw.profile(draw.choice(NAMES[2:-1])) for _ in range(50)),
         "payloads": draw.payloads(records[120:]),
         "league_games": [
-            draw.game_row(i, {**game, "pgn": draw.league_pgn()}) for i, game in enumerate(stored[:80])
+            draw.game_row(i, {**game, "pgn": draw.league_pgn()})
+            for i, game in enumerate(stored[:80])
         ],
         "name_sightings": [{"sighting_seq": i, **draw.profile_row()} for i in range(40)],
     }

@@ -52,7 +52,7 @@ def test_lines_are_numbered_through_parts_and_splits(spark, tmp_path, configure)
     assert_same_rows(found, [(number, str(number)) for number in range(1, 905)])
 
 
-def test_a_stopped_load_is_finished_and_never_applied_twice(spark, store_path, delivery, monkeypatch):
+def test_a_stopped_load_is_finished_and_counts_once(spark, store_path, delivery, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped on purpose")
 
@@ -86,7 +86,7 @@ def test_the_files_of_ingestion_load_into_an_empty_store(spark, rough_dir, tmp_p
     store = Store(spark, str(tmp_path / "store"))
     store.load(*paths)
     fields = "white.username", "black.username", "pgn"
-    written, stored = (rows.select(*fields) for rows in (spark.read.json(paths[0]), store.games.read()))
+    written, stored = spark.read.json(paths[0]).select(*fields), store.games.read().select(*fields)
     assert sorted(stored.collect()) == sorted(set(written.collect())) != []
 
 

@@ -70,7 +70,7 @@ def test_a_position_names_en_passant_only_when_it_can_be_played():
     assert reduce(Position.play, ["e4", "a6", "e5", "d5"], Position()).fen().endswith(" w KQkq d6")
 
 
-@pytest.mark.parametrize("move", ["bb8=Q", "b7b8=Q", "b8Q", "b8", "xa8=Q", "ba8=Q", "b7xa8=Q", "Kb1=Q"])
+@pytest.mark.parametrize("move", "bb8=Q b7b8=Q b8Q b8 xa8=Q ba8=Q b7xa8=Q Ka1=Q".split())
 def test_a_pawn_move_has_only_one_spelling(move):
     position = set_up("r6k/1P6/8/8/8/8/1P6/1K6", "")
     assert position.play("b8=Q") and position.play("bxa8=N+")

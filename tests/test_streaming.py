@@ -82,7 +82,8 @@ def test_a_stop_between_two_outputs_loses_and_doubles_nothing(spark, tmp_path, m
 
 
 def test_an_output_refuses_a_new_checkpoint(spark, tmp_path):
-    paths, output = {"game_lines": table_path(str(tmp_path), "game_lines")}, str(tmp_path / "output")
+    paths = {"game_lines": table_path(str(tmp_path), "game_lines")}
+    output = str(tmp_path / "output")
 
     def land(checkpoint):
         jobs.LAND_GAMES.start(spark, paths, Target(output, str(checkpoint))).awaitTermination()

@@ -1,4 +1,4 @@
-"""Small made-up tables with results worked out by hand, for the rules on ties, nulls and repeats."""
+"""Small made-up tables with results worked out by hand, for ties, nulls and repeats."""
 
 import json
 from concurrent.futures import ThreadPoolExecutor
@@ -40,6 +40,7 @@ def fetches(*rows):
 
 
 AB, BC, CA = (game(*pair, pgn="") for pair in ("Ab", "bc", "ca"))
+DE, DD = game("d", "e", *DRAW, pgn=""), game("d", "D", pgn="")
 CRAWL = fetches(
     ("titled", "GM", {"players": ["A", "x", "A"], "others": ["y"]}),
     ("titled", "NM", {"players": ["z"]}),
@@ -47,7 +48,7 @@ CRAWL = fetches(
     ("tournament", "t", {"rounds": ["r", "lost"]}),
     ("tournament", "stray", {"rounds": []}),
     ("round", "r", {"groups": ["g", "g", "void"]}),
-    ("group", "g", {"games": [AB, AB, BC, CA, game("d", "e", *DRAW, pgn=""), game("d", "D", pgn="")]}),
+    ("group", "g", {"games": [AB, AB, BC, CA, DE, DD]}),
     ("group", "void", {"games": [7, BC]}),
     ("profile", "a", profile("a", followers=1)),
     ("profile", "a", profile("A", followers=2)),
@@ -105,7 +106,11 @@ example(
 )
 example(
     "first_seen_players",
-    [("A", 1, "white", 2, "GM", None), ("a", 2, "black", 2, "GM", None), ("", 3, "white", *[None] * 3)],
+    [
+        ("A", 1, "white", 2, "GM", None),
+        ("a", 2, "black", 2, "GM", None),
+        ("", 3, "white", *[None] * 3),
+    ],
     [game("A", "A"), game(None, "a"), game("", "A")],
     players=seen("profile_seq", (1, "a", FEB), (2, "a", JAN, {"title": "GM"}), (3, "A", MAR)),
 )
@@ -132,7 +137,7 @@ example(
     [(1, "a", None, "B", 3, JAN, MAR), (4, "A", None, None, 1, JAN, JAN)],
     [
         game(name, None, pgn=None, eco=eco, landed_at=landed)
-        for name, eco, landed in [("a", "A", FEB), ("a", "B", MAR), ("a", None, JAN), ("A", None, JAN)]
+        for name, eco, landed in zip("aaaA", ["A", "B", None, None], [FEB, MAR, JAN, JAN])
     ],
 )
 example(
@@ -150,7 +155,11 @@ example(
     "upsert_players",
     [(1, "b", None, "basic", US, 3, False, JOINED, "updated"), (2, "y", *[None] * 6, "unchanged")],
     players=seen(
-        "profile_seq", (1, "a", JAN, {"title": "GM"}), (2, "x", FEB), (2, "y", JAN), (None, "z", JAN)
+        "profile_seq",
+        (1, "a", JAN, {"title": "GM"}),
+        (2, "x", FEB),
+        (2, "y", JAN),
+        (None, "z", JAN),
     ),
     player_lines=lines([profile("a", title="IM"), profile("b")]),
 )
@@ -211,7 +220,9 @@ example(
     "arrival_delays",
     [("2024-01", 3, 1, 2, 2, 2, 744.0), ("2024-02", 1, 0, 0, 1, 1, 168.0)],
     [
-        *(game("a", "b", ended_at=JAN, landed_at=t) for t in (JAN + HOUR, JAN + HOUR + SECOND, FEB)),
+        game("a", "b", ended_at=JAN, landed_at=JAN + HOUR),
+        game("a", "b", ended_at=JAN, landed_at=JAN + HOUR + SECOND),
+        game("a", "b", ended_at=JAN, landed_at=FEB),
         game("a", "b", ended_at=FEB, landed_at=FEB + 7 * DAY),
         game("a", "b", ended_at=None),
     ],
@@ -248,13 +259,17 @@ example(
     ],
     [
         {**AB, "eco": eco, "ended_at": end}
-        for end, ecos in [(FEB - SECOND, "B"), (FEB, "BABA"), (MAR, ["", None]), (APR, "A"), (None, "A")]
+        for end, ecos in zip([FEB - SECOND, FEB, MAR, APR, None], ["B", "BABA", ["", None], *"AA"])
         for eco in ecos
     ],
 )
 example(
     "player_repertoire",
-    [("a", "white", 1, "D", 2, 0.4, 2), *(("a", "white", *e, 1, 0.2, 1) for e in [(2, "A"), (3, "B")])],
+    [
+        ("a", "white", 1, "D", 2, 0.4, 2),
+        ("a", "white", 2, "A", 1, 0.2, 1),
+        ("a", "white", 3, "B", 1, 0.2, 1),
+    ],
     [game("a", None, eco=eco) for eco in [*"DCBAD", "", None]],
 )
 example(
@@ -291,7 +306,13 @@ example(
         ("2024-01", 2, 2, 1, 0.5),
         ("2024-03", 0, 1, 1, 1.0),
     ],
-    [{**CA, "ended_at": MAR}, AB, AB, game("d", None, ended_at=None), game(None, None, ended_at=APR)],
+    [
+        {**CA, "ended_at": MAR},
+        AB,
+        AB,
+        game("d", None, ended_at=None),
+        game(None, None, ended_at=APR),
+    ],
 )
 example(
     "rating_gap_outcomes",
@@ -304,7 +325,11 @@ example(
 )
 example(
     "monthly_upsets",
-    [("2024-01", 1, 4, "a", "b", 200), ("2024-01", 2, 1, "a", "b", 100), ("2024-01", 3, 3, "b", "a", 100)],
+    [
+        ("2024-01", 1, 4, "a", "b", 200),
+        ("2024-01", 2, 1, "a", "b", 100),
+        ("2024-01", 3, 3, "b", "a", 100),
+    ],
     [
         *[game("a", "b", pgn=rated(100, 200))] * 2,
         game("a", "b", *BLACK_WINS, pgn=rated(200, 100)),
@@ -327,29 +352,57 @@ example(
 )
 example(
     "player_leaderboards",
-    [("followers", 1, "B", 5), ("followers", 2, "a", 5), ("white", 1, "a", 2), ("black", 1, "b", 2)],
+    [
+        ("followers", 1, "B", 5),
+        ("followers", 2, "a", 5),
+        ("white", 1, "a", 2),
+        ("black", 1, "b", 2),
+    ],
     [AB, AB, game(None, None)],
     players=seen(
         "profile_seq",
-        *((1, name, JAN, {"followers": n}) for name, n in [("a", 5), ("a", 1), ("B", 5), ("c", None)]),
+        *((1, name, JAN, {"followers": n}) for name, n in zip("aaBc", [5, 1, 5, None])),
     ),
 )
 example(
     "player_vertices",
     [("a", 2, None, None, "", None, None, None, 2)],
     players=seen(
-        "profile_seq", (1, "a", FEB, {"title": "GM"}), (2, "A", JAN, {"country": "c/"}), (3, None, JAN)
+        "profile_seq",
+        (1, "a", FEB, {"title": "GM"}),
+        (2, "A", JAN, {"country": "c/"}),
+        (3, None, JAN),
     ),
 )
 example(
     "degree_distribution",
     [(1, 2, 2, 0.2), (2, 2, 4, 0.4), (4, 1, 4, 0.4)],
-    [AB, AB, game("b", "a"), BC, CA, game("a", "d"), game("e", "a"), game("f", "F"), game("g", None)],
+    [
+        AB,
+        AB,
+        game("b", "a"),
+        BC,
+        CA,
+        game("a", "d"),
+        game("e", "a"),
+        game("f", "F"),
+        game("g", None),
+    ],
 )
 example(
     "win_cycles",
     [("a", "b", "c", 2, 1, 1)],
-    [AB, AB, BC, BC, game("c", "b"), CA, game("b", "d"), game("d", "a"), game("d", "a", *BLACK_WINS)],
+    [
+        AB,
+        AB,
+        BC,
+        BC,
+        game("c", "b"),
+        CA,
+        game("b", "d"),
+        game("d", "a"),
+        game("d", "a", *BLACK_WINS),
+    ],
 )
 example(
     "stream_play_sessions",
@@ -362,7 +415,7 @@ example(
 )
 example(
     "stream_losses_to_closed_accounts",
-    [(seq, *notice, "a", "b", JAN, end) for seq in (1, 2) for *notice, end in [(2, JAN), (3, FEB - DAY)]],
+    [(seq, n, "a", "b", JAN, when) for seq in (1, 2) for n, when in [(2, JAN), (3, FEB - DAY)]],
     [*[{**AB, "ended_at": JAN}] * 2, {**AB, "ended_at": None}, {**CA, "ended_at": JAN}],
     profile_updates=2
     * seen(
