@@ -9,8 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gamegraph.plans.shipping import ship_package
+
+Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 2**21
 
@@ -79,10 +84,19 @@ def chunked_call(function: Callable[..., pa.Array], result_type: str, *columns:
             for rows in chunk_slices(arrays[0]):
                 yield function(*(array[rows] for array in arrays))
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, result_type)(*columns)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """Pass each partition through a function of this package, as Arrow batches."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def chunks(batches: Batches, column: str) -> Batches:
     """The same rows in batches that are sized by a column; see `chunk_slices`."""
     for batch in batches:
         for rows in chunk_slices(batch[column]):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gamegraph.llm.batches import chunks
+from gamegraph.llm.batches import Batches, chunks, map_batches
 from gamegraph.llm.corpus import text_of
 from gamegraph.llm.tokenizing import ID_BYTES, text_encoder
 
@@ -115,14 +115,15 @@ def pack_sequences(
     id, and other columns are ignored.
 
     Each partition is packed on its own with no shuffle, so the layout follows the partitions, and
-    a lost task is simply run again.
+    a lost task is simply run again. If the documents come out of a shuffle, whose order may change
+    in a retry, store them or the result before any further one.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(id_col, text_of(text_col)).toDF("doc_id", "text")
     schema = StructType.fromDDL(_SEQUENCE.format(texts.dtypes[0][1]))
     record, end = pa.struct(to_arrow_schema(schema)), end_id.to_bytes(ID_BYTES, "little")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    def cut(batches: Batches) -> Iterator[Piece]:
         for chunk in chunks(batches, "text"):
             encoded = text_encoder(definition).encode(chunk["text"])
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
@@ -132,13 +133,13 @@ def pack_sequences(
                     part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     yield Piece(doc_id, start, length, tokens, part)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Batches) -> Batches:
         numbers = count(TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION)
         rows = (_row(next(numbers), *sequence) for sequence in rule.fill(cut(batches)))
         while some := list(islice(rows, 1 + _TOKENS_PER_BATCH // rule.capacity)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, record))
 
-    return texts.mapInArrow(pack, schema)
+    return map_batches(texts, pack, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

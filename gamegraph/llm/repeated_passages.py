@@ -13,7 +13,6 @@ would take eight times its size. So it is built in buckets and never stored:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gamegraph.llm import batches
 from gamegraph.llm.anchors import MAX_LENGTH, anchored_runs
-from gamegraph.llm.batches import changes, chunked_call, chunks, flat_bytes
+from gamegraph.llm.batches import Batches, changes, chunked_call, chunks, flat_bytes, map_batches
 from gamegraph.llm.corpus import KEY, keyed, stored, text_of, with_derived, with_facts
 from gamegraph.llm.expressions import let
 from gamegraph.llm.suffix_sorting import SuffixSorter
@@ -37,8 +36,6 @@ _PLACE = "doc long, variant int, start int, count int"
 _RUN = f"{_PLACE}, bucket long, anchors int"
 _CUT = "struct<spans: array<struct<start: long, end: long>>, kept: binary>"
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -62,7 +59,7 @@ def remove_repeated_passages(
     suspects = stored(_suspects(corpus, length, width))
     fragments = _bounded(_fragments(corpus, suspects, length), length, width, max_bucket_bytes)
     in_buckets = fragments.repartition("bucket").sortWithinPartitions("bucket")
-    firsts = in_buckets.mapInArrow(partial(_first_occurrences, length=length), _PLACE)
+    firsts = map_batches(in_buckets, partial(_first_occurrences, length=length), _PLACE)
 
     runs = suspects.select(*KEY, F.inline("runs")).drop("bucket").unionByName(firsts)
     edges = F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("count"))))
@@ -82,7 +79,7 @@ def remove_repeated_passages(
 def _suspects(corpus: DataFrame, length: int, width: int) -> DataFrame:
     """Per document, the ``runs`` of suffixes whose anchor occurs more than once in the corpus."""
     whole = corpus.withColumn("start", F.lit(0))
-    runs = stored(whole.mapInArrow(partial(_runs, length=length, width=width), _RUN))
+    runs = stored(map_batches(whole, partial(_runs, length=length, width=width), _RUN))
     shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("uses")).where("uses > 1")
     suspect = runs.join(stored(shared.select("bucket")), "bucket", "semi")
     run = F.struct("start", "count", "bucket")
@@ -120,7 +117,7 @@ def _bounded(fragments: DataFrame, length: int, width: int, max_bytes: int) -> D
         width = length - (length - width) // 4
         deal = partial(_runs, length=length, width=width, with_text=True)
         crowded = lookup(distinct, too_large, "bucket", "semi")
-        fragments = crowded.mapInArrow(deal, f"{_RUN}, text binary")
+        fragments = map_batches(crowded, deal, f"{_RUN}, text binary")
 
 
 def _runs(rows: Batches, length: int, width: int, with_text: bool = False) -> Batches:
@@ -163,7 +160,7 @@ def _first_occurrences(rows: Batches, length: int) -> Batches:
         yield pa.record_batch(_places(block, offsets, starts, ends - starts))
 
 
-def _whole_buckets(rows: Batches) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(rows: Batches) -> Batches:
     """Regroup rows that come in order of bucket into blocks that end where a bucket does."""
     rest = []
     for batch in rows:

@@ -6,7 +6,6 @@ import gzip
 import logging
 import string
 import uuid
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gamegraph.llm.batches import CHUNK_BYTES, chunks
+from gamegraph.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches
 from gamegraph.llm.corpus import text_of
 from gamegraph.llm.warc_format import Gap, digest_field, record_bytes, salvage
 from gamegraph.operators.joins import lookup
@@ -71,7 +70,7 @@ def write_archives(
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     compress = partial(_members, date=date, archive_bytes=archive_bytes)
     planned = _with_originals(pages, min_revisit_bytes)
-    members = planned.mapInArrow(compress, "volume long, member binary")
+    members = map_batches(planned, compress, "volume long, member binary")
     # Spark's text sink copies bytes as they are, and commits each task's files once, on any file
     # system. It puts a separator after each row, which here is the member's own last byte.
     lines = members.withColumn("member", F.col("member").cast("string"))
@@ -89,7 +88,7 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     archives = reader.format("binaryFile").load(files.escape_glob(path))
-    return archives.select("path", "content").mapInArrow(_scan, from_arrow_schema(_FOUND))
+    return map_batches(archives.select("path", "content"), _scan, from_arrow_schema(_FOUND))
 
 
 def read_archives(
@@ -129,9 +128,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     return joined.select("page.*", "original")
 
 
-def _members(
-    batches: Iterable[pa.RecordBatch], date: str, archive_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _members(batches: Batches, date: str, archive_bytes: int) -> Batches:
     """Each page's gzip member without its last byte, which is 0."""
     written = 0
     for chunk in chunks(batches, "payload"):
@@ -174,7 +171,7 @@ def _page_record(
     return record_bytes({**headers, **reference}, http_header)
 
 
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Batches) -> Batches:
     rows, size = [], 0
     for chunk in chunks(batches, "content"):
         for archive in chunk.to_pylist():
