@@ -22,7 +22,7 @@ MAX_LENGTH = 2**23
 
 
 class Runs(NamedTuple):
-    """Runs of ``count`` suffixes from ``start`` on, and how many ``anchors`` of one hash they use."""
+    """Runs of ``count`` suffixes from ``start`` on, which use so many ``anchors`` of one hash."""
 
     start: np.ndarray
     count: np.ndarray

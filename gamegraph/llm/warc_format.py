@@ -139,4 +139,5 @@ def _digest_holds(field: str, block: bytes) -> bool:
     if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (digest.hex(), in_base32.rstrip("="))

@@ -46,10 +46,12 @@ def test_every_token_lies_in_one_piece_and_little_is_padded(spark, folder_with,
     assert max(sizes) <= 1024 and sum(sizes) >= 0.98 * 1024 * len(sizes)
 
 
-@pytest.mark.parametrize("rule", [Harmonic(), Harmonic(100, 5, 100), Harmonic(7, 20, 0), Harmonic(1)])
+@pytest.mark.parametrize(
+    "rule", [Harmonic(), Harmonic(100, 5, 100), Harmonic(7, 20, 0), Harmonic(1)]
+)
 def test_a_sequence_of_class_j_holds_j_pieces_of_that_class(rule):
     sizes = random.Random(0).choices(range(1, 3 * rule.capacity + 1), k=2000)
-    pieces = [Piece(doc, *cut, size, b"") for doc, size in enumerate(sizes) for cut in rule.cuts(size)]
+    pieces = [Piece(i, *cut, size, b"") for i, size in enumerate(sizes) for cut in rule.cuts(size)]
     sequences = list(rule.fill(pieces))
     assert sorted(piece for _, held in sequences for piece in held) == pieces
     for size_class, held in sequences:

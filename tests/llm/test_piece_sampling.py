@@ -40,9 +40,8 @@ def test_every_text_comes_back_also_through_the_library(spark, library, sample_t
 @pytest.mark.parametrize("alpha", [0.0, 0.2, 5.0])
 def test_draws_follow_the_probabilities_of_all_segmentations(spark, library, alpha):
     log_probs, draws = Vocabulary(Path(FILE).read_bytes()).log_probs, 30_000
-    weights = {
-        path: exp(alpha * log_probs[list(path)].sum()) for path in segmentations(library, "▁to▁torn")
-    }
+    paths = segmentations(library, "▁to▁torn")
+    weights = {path: exp(alpha * log_probs[list(path)].sum()) for path in paths}
     sampled = sample_pieces(documents(spark, ["to torn"] * draws), FILE, alpha)
     seen = Counter(map(tuple, by_id(sampled, "piece_ids")))
     assert seen.keys() <= weights.keys()
@@ -52,7 +51,8 @@ def test_draws_follow_the_probabilities_of_all_segmentations(spark, library, alp
 
 def test_a_draw_depends_on_key_and_seed_but_not_on_the_other_rows(spark):
     def drawn(rows, partitions=1, **options):
-        return by_id(sample_pieces(documents(spark, rows, partitions), FILE, **options), "piece_ids")
+        docs = documents(spark, rows, partitions)
+        return by_id(sample_pieces(docs, FILE, **options), "piece_ids")
 
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(1))]
     first, repeated, other, keyless = drawn(rows)

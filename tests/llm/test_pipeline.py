@@ -57,7 +57,7 @@ def test_the_stages_keep_the_columns_and_the_character_counts(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, ""))
         assert docs.dtypes == types
-    expected = [(doc_id, text, None, "web", len(text), *clashing) for doc_id, text in EXPECTED.items()]
+    expected = [(i, text, None, "web", len(text), *clashing) for i, text in EXPECTED.items()]
     assert sorted(map(tuple, docs.collect()), key=repr) == sorted(expected, key=repr)
 
 

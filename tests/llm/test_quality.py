@@ -7,7 +7,13 @@ import numpy as np
 import pytest
 
 from gamegraph.llm import queries
-from gamegraph.llm.quality import BAD, PROSE_RULES, estimate_accuracies, fit_label_model, judge_quality
+from gamegraph.llm.quality import (
+    BAD,
+    PROSE_RULES,
+    estimate_accuracies,
+    fit_label_model,
+    judge_quality,
+)
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -19,7 +25,8 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    starts = [i for i, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + k for start in starts for k in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -59,7 +59,8 @@ def test_borders_overlaps_and_long_texts(spark):
     passage, long = prose(1)[:100], prose(2, 30_000)
     halves = [prose(3)[:100], "<" * 60 + prose(3)[:50], prose(3)[50:100] + ">" * 60]
     near = [passage, f"({passage[:99]})", f"[{passage}]", passage * 2, f"{passage}|{passage}"]
-    texts = [*ODD_TEXTS, *halves, *near, "z" * 100, "y" * 101, "é" * 200, long + long[70_000:], long]
+    periodic = ["z" * 100, "y" * 101, "é" * 200]
+    texts = [*ODD_TEXTS, *halves, *near, *periodic, long + long[70_000:], long]
     assert removal(spark, texts) == list(plain_removal(texts, 100))
 
 

@@ -59,7 +59,8 @@ def test_no_pages_give_no_records(spark, folder_with):
 
 
 def test_archives_are_bounded_gzip_files_and_are_never_overwritten(spark, tmp_path):
-    pages = spark.createDataFrame([(i, f"http://example.com/{i}", prose(i)) for i in range(40)], PAGES)
+    rows = [(i, f"http://example.com/{i}", prose(i)) for i in range(40)]
+    pages = spark.createDataFrame(rows, PAGES)
     warc.write_archives(pages, str(tmp_path / "out"), archive_bytes=2000)
     archives = list(tmp_path.rglob("*.warc.gz"))
     assert len(archives) > 8 and all(path.stat().st_size < 3000 for path in archives)

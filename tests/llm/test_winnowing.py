@@ -5,7 +5,6 @@ import re
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from gamegraph.llm import queries, winnowing
 from gamegraph.llm.winnowing import Winnowing, with_fingerprints
@@ -44,26 +43,25 @@ def test_fingerprints_equal_plain_python(spark, gram, window):
     rng = random.Random(0)
     tied = [" ".join(rng.choices("ab", k=size)) for size in range(60)]
     texts = [*ODD_TEXTS, *tied, prose(1), prose(1), prose(2, 50_000)]
-    found = by_id(with_fingerprints(documents(spark, texts), Winnowing(gram, window)), "fingerprint")
-    assert found == [plain_fingerprint(text, gram, window) for text in texts]
+    found = with_fingerprints(documents(spark, texts), Winnowing(gram, window))
+    assert by_id(found, "fingerprint") == [plain_fingerprint(text, gram, window) for text in texts]
 
 
 def test_every_shared_run_of_eleven_tokens_is_found_where_it_lies(spark):
     def words(label, count):
-        return [f"{label}{i}" for i in range(count)]
+        return "".join(f"{label}{i} " for i in range(count))
 
-    pairs = [
-        (" ".join(words("a", n) + words(f"s{n}-", 11)), " ".join(words(f"S{n}-", 11) + words("b", 9)))
-        for n in range(100)
-    ]
+    shared = [words(f"s{n}-", 11) for n in range(100)]
+    pairs = [(words("a", n) + run, run.upper() + words("b", 9)) for n, run in enumerate(shared)]
     for lead, found in enumerate(compared(spark, pairs, winnowing.matches)):
         assert found.first and [(h, at - lead) for h, at in found.first] == found.second
 
 
 def test_resemblance_follows_the_shared_share(spark):
-    half = prose(1, 2000)
-    pairs = [(None, ""), ("", "x"), (half, half.upper()), (half, prose(2)), (half, half + prose(3, 2000))]
-    assert compared(spark, pairs, winnowing.resemblance) == pytest.approx([1, 0, 1, 0, 0.5], abs=0.04)
+    half, rest = prose(1, 2000), prose(3, 2000)
+    pairs = [(None, ""), ("", "x"), (half, half.upper()), (half, prose(2)), (half, half + rest)]
+    found = compared(spark, pairs, winnowing.resemblance)
+    assert found == pytest.approx([1, 0, 1, 0, 0.5], abs=0.04)
 
 
 def test_fingerprints_need_neither_python_nor_a_shuffle(spark, sample_dir):
