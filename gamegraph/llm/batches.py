@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,6 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,12 +48,18 @@ class Words:
         return cls._of(parts.values.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()])
 
     @classmethod
-    def spaced(cls, texts: pa.Array) -> Words:
-        """Byte strings that add up to the texts, cut before each space that follows a word."""
+    def spaced(cls, texts: pa.Array, whole: str = "") -> Words:
+        """Byte strings that add up to the texts, cut before each space that follows a word.
+
+        They are also cut between an ASCII letter and a punctuation mark or line break, which makes
+        far fewer of them distinct, unless that character is one of ``whole``.
+        """
         data, offsets = flat_bytes(texts)
         spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
         unsure = (data[spaces - 1] > 0x7F) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
         is_cut = np.zeros(len(data) + 1, bool)
+        marks = set(string.punctuation + "\n").difference(whole)
+        is_cut[1:-1] = _is_among(data[:-1], string.ascii_letters) & _is_among(data[1:], marks)
         is_cut[spaces[~unsure]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return cls._of(binary_array(data, cuts), np.searchsorted(cuts, offsets))
@@ -152,6 +160,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A well mixed 64-bit hash of each word's bytes."""
+    spellings = np.asarray(words.cast(pa.large_binary())).tolist()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each full window of ``width`` well mixed hashes."""
     count = max(0, len(hashes) - width + 1)
@@ -161,3 +175,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         windows ^= windows >> 29
         windows += hashes[shift : shift + count]
     return windows
+
+
+def _is_among(data: np.ndarray, characters: Iterable[str]) -> np.ndarray:
+    table = np.isin(np.arange(256), list(map(ord, characters))).tobytes()
+    return np.frombuffer(data.tobytes().translate(table), bool)

@@ -10,14 +10,13 @@ from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gamegraph.llm.batches import Words, chunked_call
 from gamegraph.llm.corpus import text_of
-from gamegraph.llm.tokenizing import splits_at_spaces
+from gamegraph.llm.tokenizing import special_tokens, splits_at_spaces
 from gamegraph.llm.vocabularies import WordMemo
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -33,10 +32,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     one by one, repeated or not, with no shuffle, and a worker merges each distinct word once.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if not _is_plain_byte_pair(json.loads(definition)):
+    settings = json.loads(definition)
+    if not _is_plain_byte_pair(settings):
         raise ValueError(f"{tokenizer_file} is no plain byte-level BPE that splits at spaces")
-    count = chunked_call(partial(_count_texts, definition), "long", text_of(text_col))
-    return docs.withColumn("n_tokens", count)
+    count = partial(_count_texts, definition, "".join(special_tokens(settings)))
+    return docs.withColumn("n_tokens", chunked_call(count, "long", text_of(text_col)))
 
 
 def merged_length(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
@@ -77,20 +77,18 @@ def _is_plain_byte_pair(settings: dict) -> bool:
     )
 
 
-def _count_texts(definition: str, texts: pa.Array) -> pa.Array:
-    words = Words.spaced(texts)
-    counts = _word_counts(definition).lookup(words.distinct.to_pylist())
-    return pa.array(words.total_of_distinct(np.array(counts, np.int64)))
+def _count_texts(definition: str, specials: str, texts: pa.Array) -> pa.Array:
+    words = Words.spaced(texts, specials)
+    return pa.array(words.total_of_distinct(_word_counts(definition).lookup(words.distinct)))
 
 
 @lru_cache(maxsize=1)
-def _word_counts(definition: str) -> WordMemo[int]:
+def _word_counts(definition: str) -> WordMemo:
     settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     merges = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
     ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
     word_end = settings["model"].get("end_of_word_suffix") or ""
-    specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
-    special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
+    special = re.compile("|".join(map(re.escape, special_tokens(settings))) or "(?!)")
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
 
@@ -100,4 +98,4 @@ def _word_counts(definition: str) -> WordMemo[int]:
         lengths = (merged_length([*unit[:-1], unit[-1] + word_end], ranks) for unit in units)
         return len(plain) - 1 + sum(lengths)
 
-    return WordMemo(partial(map, count))
+    return WordMemo(partial(map, count), pa.int64())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,18 +37,21 @@ class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without added special tokens."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already, so more threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode) if splits_at_spaces(json.loads(definition)) else None
+        settings = json.loads(definition)
+        by_word, self._specials = splits_at_spaces(settings), "".join(special_tokens(settings))
+        self._memo = WordMemo(self._encode, pa.large_binary()) if by_word else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as unsigned 32-bit little-endian integers."""
         if self._memo is None:
             return list(self._encode(texts.to_pylist()))
-        words = Words.spaced(texts)
-        distinct = pa.array(self._memo.lookup(words.distinct.to_pylist()), pa.large_binary())
-        data, offsets = flat_bytes(distinct.take(words.codes))
+        words = Words.spaced(texts, self._specials)
+        data, offsets = flat_bytes(self._memo.lookup(words.distinct).take(words.codes))
         return binary_array(data, offsets[words.offsets]).to_pylist()
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -63,6 +67,11 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def special_tokens(settings: dict) -> list[str]:
+    """The strings that a tokenizer takes as one token wherever they occur, longest first."""
+    return sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
+
+
 def splits_at_spaces(settings: dict) -> bool:
     """Whether a byte-level tokenizer is known to give the same tokens for `Words.spaced` parts."""
     normalizers = _steps(settings["normalizer"], "normalizers")

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 from pathlib import Path
-from typing import Generic, TypeVar
 
-T = TypeVar("T")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from gamegraph.llm.batches import word_hashes
 
 _MEMO_BYTES = 2**26
-_BYTES_PER_ENTRY = 150
+_MEMO_SLOTS = 2**22
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,20 +24,35 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-class WordMemo(Generic[T]):
-    """Remembers what ``compute`` gave for each word, and starts afresh when it has grown large."""
+class WordMemo:
+    """Remembers what ``compute`` gave for each word, and starts afresh when it has grown large.
+
+    Words and values lie in Arrow arrays, which hold four times as many as a dictionary would. A
+    table by hash proposes each word's place there, and its bytes confirm it.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]]):
-        self._compute = compute
-        self._known: dict[bytes, T] = {}
-        self._size = 0
+    def __init__(self, compute: Callable[[list[str]], Iterable], value_type: pa.DataType):
+        self._compute, self._value_type = compute, value_type
+        self._forget()
 
-    def lookup(self, words: list[bytes]) -> list[T]:
+    def lookup(self, words: pa.Array) -> pa.Array:
         """The value of each of these distinct UTF-8 words."""
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute([word.decode() for word in new])))
-        self._size += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return list(map(known.__getitem__, words))
+        if self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._forget()
+        slots = word_hashes(words) % _MEMO_SLOTS
+        places = self._places[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words))
+        new = words.filter(is_new)
+        places[is_new] = self._places[slots[is_new]] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._computed(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._values.take(places)
+
+    def _forget(self) -> None:
+        self._places = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words = pa.array([b""], pa.large_binary())
+        self._values = self._computed(self._words)
+
+    def _computed(self, words: pa.Array) -> pa.Array:
+        texts = np.asarray(words.cast(pa.large_string())).tolist()
+        return pa.array(list(self._compute(texts)), self._value_type)
