@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,12 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "piece_ids")
     return rows.withColumn("decoded", chunked_call(decode, "string", F.col(ids_col)))
 
 
+class _Arcs(NamedTuple):
+    sources: np.ndarray
+    targets: np.ndarray
+    ids: np.ndarray
+
+
 class Vocabulary:
     """A model's pieces as UTF-8 ``spellings`` with ``log_probs``, in a trie that reads backwards.
 
@@ -81,6 +88,8 @@ class Vocabulary:
         spans_words = any(re.search(r"[^\0- ] ", text) for text in texts.values())
         if spans_words or pieces.unk_id() in self.byte_ids:
             raise ValueError("the model must have byte fallback, and no piece that spans two words")
+        following = re.findall(r"(?s)(?<=[A-Za-z]).", " ".join(texts.values()))
+        self.after_letters = "".join(set(following))
         self.prefix = " " if pieces.encode("a", out_type=str)[0][0] == _SPACE_MARK else ""
 
         spelled = {i: text.encode() for i, text in texts.items()}
@@ -99,26 +108,27 @@ class Vocabulary:
             self.log_probs[by_rank] = np.log(weights / weights.sum())
         self.log_probs[self.byte_ids] = self.log_probs[normal].min()
 
-    def arcs(self, data: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last byte and the id of each piece that occurs, given each byte's place in its word.
+    def arcs(self, data: np.ndarray, before: np.ndarray) -> list[_Arcs]:
+        """All pieces that occur, in groups in which no two end at the same node.
 
-        Longer pieces come first, as they are drawn more often.
+        Node ``n`` is reached from ``before[n]`` by the byte ``data[n]``. Longer pieces come first,
+        as they are drawn more often.
         """
         found, has_piece = [], np.zeros(len(data), bool)
-        lasts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
-        for back in count():
-            nodes = self._edges.get_indexer(nodes * 256 + data[lasts - back]) + 1
-            ids = self._piece_at[nodes]
-            ends, ids = lasts[ids >= 0], ids[ids >= 0]
-            found.append((ends, ids))
-            has_piece[ends[self._is_character[ids], None] - np.arange(back + 1)] = True
-            goes_on = (nodes > 0) & (depths[lasts] > back)
-            lasts, nodes = lasts[goes_on], nodes[goes_on]
-            if not len(lasts):
-                break
-        bare = np.flatnonzero(~has_piece)
-        ends, ids = zip(*reversed(found), (bare, self.byte_ids[data[bare]]))
-        return np.concatenate(ends), np.concatenate(ids, dtype=np.int32)
+        targets = sources = np.arange(1, len(data))
+        states = np.zeros(len(targets), np.int64)
+        while len(targets):
+            states = self._edges.get_indexer(states * 256 + data[sources]) + 1
+            sources, ids = before[sources], self._piece_at[states]
+            pieces = np.flatnonzero(ids >= 0)
+            found.append(_Arcs(sources[pieces], targets[pieces], ids[pieces]))
+            inside = targets[self._is_character[ids]]
+            for _ in found:
+                has_piece[inside], inside = True, before[inside]
+            goes_on = np.flatnonzero((states > 0) & (sources != _WORD_START))
+            sources, targets, states = sources[goes_on], targets[goes_on], states[goes_on]
+        bare = np.flatnonzero(~has_piece)[1:]
+        return [*reversed(found), _Arcs(before[bare], bare, self.byte_ids[data[bare]])]
 
     def _build_trie(self, spelled: dict[int, bytes]) -> None:
         """Edge ``i`` is known by its parent and byte, and leads to node ``i + 1``."""
@@ -137,7 +147,8 @@ class Vocabulary:
 class _Lattice:
     """The arcs of several words, grouped by the node that they lead to.
 
-    Node ``n`` lies after the first ``n`` bytes of all words, but every word starts at node 0.
+    Every word starts at node 0. Then come the nodes after all first bytes, all second ones, and so
+    on, so that each step of the forward pass works on one run of nodes.
     """
 
     word_ends: np.ndarray
@@ -151,26 +162,31 @@ class _Lattice:
         """Run the forward pass, for the same position in all words at a time."""
         data, offsets = flat_bytes(words)
         depths = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-        lasts, ids = vocabulary.arcs(data, depths)
-        order = np.argsort(depths[lasts] << 32 | lasts, kind="stable")
-        targets, ids, depths = lasts[order] + 1, ids[order], depths[lasts[order]]
-        sizes = vocabulary.sizes[ids]
-        sources = np.where(sizes > depths, _WORD_START, targets - sizes)
-
-        heads = np.append(np.flatnonzero(changes(targets)), len(ids))
-        levels = np.append(np.flatnonzero(changes(depths[heads[:-1]])), len(heads) - 1)
-        weights, totals = alpha * vocabulary.log_probs[ids], np.zeros(len(data) + 1)
-        for low, high in pairwise(levels):
-            arcs, firsts = slice(heads[low], heads[high]), heads[low:high]
-            weights[arcs] += totals[sources[arcs]]
-            totals[targets[firsts]] = np.logaddexp.reduceat(weights[arcs], firsts - heads[low])
-
-        chances = np.exp(weights - totals[targets])
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        node_after = np.zeros(len(data) + 1, np.int32)
+        node_after[order + 1] = np.arange(1, len(data) + 1)
+        before = np.where(depths > 0, node_after[:-1], _WORD_START)
+        groups = vocabulary.arcs(np.pad(data[order], (1, 0)), np.pad(before[order], (1, 0)))
+
+        counts = np.zeros(len(data) + 1, np.int32)
+        for arcs in groups:
+            counts[arcs.targets] += 1
+        heads = offsets_of(counts)
+        (ids, sources), free = np.empty((2, heads[-1]), np.int32), heads[:-1].copy()
+        for arcs in groups:
+            places = free[arcs.targets]
+            ids[places], sources[places], free[arcs.targets] = arcs.ids, arcs.sources, places + 1
+
+        chances, totals = (alpha * vocabulary.log_probs)[ids], np.zeros(len(data) + 1)
+        for low, high in pairwise((1 + offsets_of(np.bincount(depths))).tolist()):
+            # No arc ends inside a character that has a piece.
+            arcs, nodes = slice(heads[low], heads[high]), low + np.flatnonzero(counts[low:high])
+            weights = chances[arcs] + totals[sources[arcs]]
+            totals[nodes] = np.logaddexp.reduceat(weights, heads[nodes] - heads[low])
+            chances[arcs] = np.exp(weights - totals[low:high].repeat(counts[low:high]))
         # A node's last arc takes whatever rounding has left over.
-        chances[heads[1:] - 1] = np.inf
-        first_arcs = np.zeros(len(data) + 1, np.int64)
-        first_arcs[targets[heads[:-1]]] = heads[:-1]
-        return cls(offsets[1:], first_arcs, ids, sources, chances)
+        chances[free[counts > 0] - 1] = np.inf
+        return cls(node_after[offsets[1:]], heads, ids, sources, chances)
 
     def draw(self, codes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk back from the end of each word; return all ids in order, and each word's offset."""
@@ -215,7 +231,8 @@ def _read_model(model_file: str) -> bytes:
 def _sample(model: bytes, alpha: float, texts: pa.Array, seeds: pa.Array) -> pa.Array:
     vocabulary, filled = _vocabulary(model), texts.fill_null("")
     prefixed = pc.binary_replace_slice(filled, 0, 0, vocabulary.prefix)
-    words = Words.spaced(pc.if_else(pc.equal(filled, ""), filled, prefixed))
+    spelled = pc.if_else(pc.equal(filled, ""), filled, prefixed)
+    words = Words.spaced(spelled, vocabulary.after_letters)
     owners = words.owners
     places = np.arange(len(owners)) - words.offsets[owners]
     word_seeds = seeds.to_numpy().view(np.uint64)[owners] ^ batches.mixed(places)
