@@ -40,6 +40,14 @@ def with_derived(docs: DataFrame, value: Column, derive: Derive) -> DataFrame:
     return computed_once(docs, **{name: value}).withColumns(derive(F.col(name))).drop(name)
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is never broadcast to the texts.
+
+    Its lists compress so well that their size on disk says little about their size in memory.
+    """
+    return rows.hint("merge")
+
+
 def with_facts(
     docs: DataFrame, facts: DataFrame, id_col: str, text_col: str, derive: Derive
 ) -> DataFrame:
@@ -49,7 +57,7 @@ def with_facts(
     """
     name = _unused_name(docs)
     same = [own == F.col(name)[part] for own, part in zip(document_key(id_col, text_col), KEY)]
-    joined = docs.join(facts.select(F.struct("*").alias(name)), same, "left")
+    joined = docs.join(per_document(facts.select(F.struct("*").alias(name))), same, "left")
     return joined.withColumns(derive(F.col(name))).drop(name)
 
 

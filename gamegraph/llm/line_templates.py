@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.llm.corpus import KEY, keyed, stored, with_facts
+from gamegraph.llm.corpus import KEY, keyed, per_document, stored, with_facts
 from gamegraph.llm.expressions import indexes, let
 from gamegraph.operators.joins import lookup
 from gamegraph.plans.shaping import computed_once
@@ -147,7 +147,8 @@ def _branch_members(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) ->
     def fetched(texts: Column) -> Column:
         return F.transform("requests", lambda r: r.withField("line", texts[r["line_no"]]))
 
-    asked = corpus.join(stored(wanted.groupBy(*KEY).agg(requests)), KEY).dropDuplicates(KEY)
+    asking = per_document(stored(wanted.groupBy(*KEY).agg(requests)))
+    asked = corpus.join(asking, KEY).dropDuplicates(KEY)
     answers = asked.select(F.inline(let(F.split("text", "\n"), fetched)))
     return answers.select("branch", "shapes", "shape", _tokens(F.col("line")).alias("tokens"))
 
