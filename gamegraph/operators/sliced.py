@@ -2,8 +2,9 @@
 
 A plain window partitioned by player sorts the busiest player's whole history in a single task.
 Here a range shuffle first cuts all rows into slices of about equal size, through the middle of a
-key where need be. The window runs within each slice, and only one summary row per slice goes
-through a window over the whole key.
+key where need be. The window runs within each slice, and only summaries go through a window over
+the whole key. Just the first and the last key of a slice can reach into another, so what is carried
+across the cuts is at most two rows per slice.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gamegraph.plans.scratch import materialize
@@ -44,24 +45,20 @@ class SlicedWindow:
     def total_before(self, rows: DataFrame, value: Column | str, result: str) -> DataFrame:
         """Add the sum of ``value`` over the key's earlier rows."""
         rows = materialize(self._sliced(rows))
-        totals = rows.groupBy(*self._slice_keys).agg(F.sum(value).alias("_total"))
-        carried = totals.select(
-            *self._slice_keys, _sum_before("_total", self._across).alias("_carried")
-        )
+        totals = self._at_borders(rows).agg(F.sum(value).alias("_total"))
         local = rows.withColumn(result, _sum_before(value, self._within))
-        joined = local.join(carried, self._slice_keys)
-        return joined.withColumn(result, F.col(result) + F.col("_carried")).drop(_SLICE, "_carried")
+        joined = self._with_carried(local, totals, _sum_before("_total", self._across))
+        total = F.col(result) + F.coalesce("_carried", F.lit(0))
+        return joined.withColumn(result, total).drop(_SLICE, "_carried")
 
     def fill_forward(self, rows: DataFrame, value: str) -> DataFrame:
         """Replace each null ``value`` by the key's last earlier one that is not null."""
         rows = materialize(self._sliced(rows))
         local = rows.withColumn(value, F.last(value, ignorenulls=True).over(_so_far(self._within)))
-        filled = rows.where(F.col(value).isNotNull()).groupBy(*self._slice_keys)
-        closing = filled.agg(F.max_by(value, F.struct(*self.order)).alias("_closing"))
-        slices = rows.select(*self._slice_keys).distinct().join(closing, self._slice_keys, "left")
+        place = F.when(F.col(value).isNotNull(), F.struct(*self.order))
+        closing = self._at_borders(rows).agg(F.max_by(value, place).alias("_closing"))
         last_closing = F.last("_closing", ignorenulls=True).over(_before(self._across))
-        carried = slices.select(*self._slice_keys, last_closing.alias("_carried")).dropna()
-        joined = local.join(carried, self._slice_keys, "left")
+        joined = self._with_carried(local, closing, last_closing)
         return joined.withColumn(value, F.coalesce(value, "_carried")).drop(_SLICE, "_carried")
 
     def runs(self, rows: DataFrame, value: str) -> DataFrame:
@@ -84,6 +81,18 @@ class SlicedWindow:
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         return ranged.withColumn(_SLICE, F.spark_partition_id())
 
+    def _at_borders(self, rows: DataFrame) -> GroupedData:
+        """The rows of each slice's first and last key, grouped by key and slice."""
+        if self.keys:
+            key = F.struct(*self.keys)
+            ends = rows.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("_ends"))
+            rows = rows.join(F.broadcast(ends), _SLICE).where(F.array_contains("_ends", key))
+        return rows.groupBy(*self._slice_keys)
+
+    def _with_carried(self, rows: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
+        across = summaries.select(*self._slice_keys, carried.alias("_carried"))
+        return rows.join(F.broadcast(across), self._slice_keys, "left")
+
     def _runs_within_slices(self, rows: DataFrame, value: str) -> DataFrame:
         """Keep the row that opens each piece of a run; the next one tells where it ends."""
         boxed, position = F.struct(value), F.col("_position")
