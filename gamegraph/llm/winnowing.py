@@ -8,7 +8,7 @@ share a hash, and its positions tell where. About 2 in ``window + 1`` hashes are
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +42,17 @@ class Winnowing:
         """
         tokens = F.regexp_extract_all(F.lower(text_of(text)), F.lit(TOKEN), 0)
         grams = let(F.transform(tokens, lambda token: F.xxhash64(token)), self._rolling_hashes)
-        return let(F.reverse(grams), self._least_per_window)
+        return let(grams, self._least_per_window)
 
     def _rolling_hashes(self, tokens: Column) -> Column:
-        """Cyclic polynomial hashes: rotate, take out the token that left, put in the one that came."""
+        """Cyclic polynomial hashes: rotate, take out the oldest token, and put in the next."""
         count = _run_count(tokens, self.gram)
 
         def stretch(first: Column) -> Column:
             def roll(hashes: Column, step: Column) -> Column:
                 left, came = tokens[first + step], tokens[first + step + self.gram]
                 rest = _rotated(hashes[step], 1).bitwiseXOR(_rotated(left, self.gram))
-                return F.concat(hashes, F.array(rest.bitwiseXOR(came)))
+                return F.array_append(hashes, rest.bitwiseXOR(came))
 
             opening = [
                 _rotated(F.coalesce(F.get(tokens, first + i), F.lit(0)), self.gram - 1 - i)
@@ -63,19 +63,22 @@ class Winnowing:
 
         return F.flatten(F.transform(indexes(count, _STRETCH), stretch))
 
-    def _least_per_window(self, backwards: Column) -> Column:
-        """The hashes come last first, so that the first least one found is the rightmost."""
+    def _least_per_window(self, hashes: Column) -> Column:
+        """A window's winner is the better of its two halves' winners, so widths can double."""
 
-        def least(first: Column) -> Column:
-            window = F.slice(backwards, first + 1, self.window)
-            return first + let(window, lambda w: F.array_position(w, F.array_min(w))).cast("int")
+        def widened(winners: Column, step: int) -> Column:
+            def better(left: Column, first: Column) -> Column:
+                right = F.get(winners, first + step)
+                return F.call_function("if", hashes[right] <= hashes[left], right, left)
 
-        def chosen(place: Column) -> Column:
-            position = F.size(backwards) - place
-            return F.struct(backwards[place - 1].alias("hash"), position.alias("position"))
+            return F.transform(winners, better)
 
-        places = F.transform(indexes(_run_count(backwards, self.window)), least)
-        return F.transform(F.reverse(F.array_distinct(places)), chosen)
+        winners, width = indexes(F.size(hashes)), 1
+        while width < self.window:
+            step = min(width, self.window - width)
+            winners, width = let(winners, partial(widened, step=step)), width + step
+        chosen = F.array_distinct(F.slice(winners, 1, _run_count(hashes, self.window)))
+        return F.transform(chosen, lambda i: F.struct(hashes[i].alias("hash"), i.alias("position")))
 
 
 def with_fingerprints(
