@@ -17,13 +17,15 @@ from gamegraph.plans.scratch import checkpoint, materialize, measured
 
 def connected_components(games: DataFrame) -> DataFrame:
     """Each player's ``component``, named after its smallest member, and ``component_size``."""
-    return component_labels(opponent_pairs(games).drop("games"), player_names(games))
+    alone = player_names(games).withColumn("label", F.col("name"))
+    groups = joined_labels(alone, opponent_pairs(games).drop("games"))
+    return _named_groups(groups.withColumnRenamed("label", "group"))
 
 
-def component_labels(edges: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Each ``name``'s ``component`` and ``component_size`` in an undirected graph without loops.
+def joined_labels(labelled: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``name`` with one ``label`` for all the labels that undirected edges connect.
 
-    The edges are ``src`` and ``dst``, and ``names`` lists the vertices, by default their ends.
+    The edges are ``src`` and ``dst``, and must not be loops.
 
     Uses randomised contraction (Bögeholz, Brand and Todor 2020): vertices that find the same
     least hash nearby are merged, which shrinks the graph by a constant factor. So even a long
@@ -31,15 +33,10 @@ def component_labels(edges: DataFrame, names: DataFrame | None = None) -> DataFr
     """
     merges = []
     edges, seen = measured(materialize, edges, edges=F.count("*"))
-    names = degrees(edges).select("name") if names is None else names
     while seen["edges"]:
         merges.append(materialize(_least_nearby(edges, seed=len(merges))))
         edges, seen = measured(materialize, _contracted(edges, merges[-1]), edges=F.count("*"))
-    # The level keeps a group that is finished early apart from a later one with the same label.
-    levels = [merge.withColumn("level", F.lit(i + 1)) for i, merge in enumerate(merges)]
-    alone = names.withColumns({"label": F.col("name"), "level": F.lit(0)})
-    groups = reduce(lambda later, earlier: _followed_by(earlier, later), reversed([alone, *levels]))
-    return _named_groups(groups.select("name", F.struct("level", "label").alias("group")))
+    return reduce(lambda later, earlier: _followed_by(earlier, later), [labelled, *merges][::-1])
 
 
 def strong_components(games: DataFrame) -> DataFrame:
@@ -87,12 +84,8 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Carry each name's label on through a later merge, if that merge moved it."""
-    moves = later.select("name", "label", "level").toDF("label", "new_label", "new_level")
-    return lookup(earlier, moves, "label", "left").select(
-        "name",
-        F.coalesce("new_label", "label").alias("label"),
-        F.coalesce("new_level", "level").alias("level"),
-    )
+    moved = lookup(earlier, later.toDF("label", "new_label"), "label", "left")
+    return moved.select("name", F.coalesce("new_label", "label").alias("label"))
 
 
 def _reachability_marks(edges: DataFrame, seed: int) -> DataFrame:

@@ -45,6 +45,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     """Start shuffles with enough partitions for the input paths, unless a number has been set.
 
@@ -52,5 +58,5 @@ def size_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     """
     if spark.conf.get(_INITIAL_PARTITIONS, None) is None:
         needed = sum(total_size(spark, path) for path in inputs) // _INPUT_BYTES_PER_PARTITION
-        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        if needed > shuffle_partitions(spark):
             spark.conf.set(_INITIAL_PARTITIONS, min(needed, _MAX_PARTITIONS))
