@@ -13,7 +13,15 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gamegraph.llm.batches import Words, changes, chunked_call, mixed, offsets_of, window_hashes
+from gamegraph.llm.batches import (
+    Words,
+    changes,
+    chunked_call,
+    mixed,
+    offsets_of,
+    window_hashes,
+    word_hashes,
+)
 
 _WORD_BITS = 64
 _SHINGLES_PER_PASS = 2**16
@@ -70,14 +78,17 @@ class MinHash:
         """Whether two texts with words are near duplicates, by their full sets."""
         return chunked_call(self._confirm, "boolean", first, second)
 
+    def reaches_threshold(self, shared: np.ndarray, sizes_together: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets with so many shingles in common are near duplicates."""
+        return 100 * shared >= self.min_percent * (sizes_together - shared)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes.
 
         Words lie between ASCII white space, with A to Z lower-cased. Too few make one shingle.
         """
         words = Words.split(pc.ascii_lower(texts))
-        spellings = words.distinct.cast(pa.large_binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+        hashes = word_hashes(words.distinct)[words.codes]
         windows, sets = window_hashes(hashes, self.shingle_words), []
         for low, high in pairwise(words.offsets.tolist()):
             if high - low >= self.shingle_words:
@@ -144,10 +155,26 @@ class MinHash:
             both = np.concatenate([sets[one], sets[other]])
             both.sort(kind="stable")
             shared = np.count_nonzero(both[1:] == both[:-1])
-            linked.append(bool(100 * shared >= self.min_percent * (len(both) - shared)))
+            linked.append(bool(self.reaches_threshold(shared, len(both))))
         return pa.array(linked, pa.bool_())
 
 
+class SetIndex:
+    """Some non-empty shingle sets, to be compared with many others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array(list(map(len, sets)))
+        self._starts = offsets_of(self.sizes)[:-1]
+        self._shingles, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
+
+    def shared_with(self, other: np.ndarray) -> np.ndarray:
+        """How many shingles each of the sets has in common with another one."""
+        places = np.searchsorted(self._shingles, other)
+        is_shared = np.zeros(len(self._shingles), bool)
+        is_shared[places[self._shingles.take(places, mode="clip") == other]] = True
+        return np.add.reduceat(is_shared[self._codes], self._starts, dtype=np.int64)
+
+
 def _list_per_row(matrix: np.ndarray) -> pa.Array:
     offsets = offsets_of(np.full(len(matrix), matrix.shape[1]))
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))

@@ -3,23 +3,33 @@
 Documents with equal shingle sets are one node. Nodes that share a band's bucket are candidates;
 their b-bit signatures sift those, and their full sets decide.
 
-Each node is first tried against one pivot per bucket, which joins up a group of any size in linear
-work. Only the pairs that still lie in different components can change the result after that, and
-all of those are tried, so no link that matters is lost.
+Each node is first tried against the likeliest of its buckets' pivots, which joins up a group of any
+size in linear work. Only candidates that still lie in different groups can change the result after
+that. All of those are tried, but by the block: a text travels once to a few hundred others, and no
+pair becomes a row unless it joins two groups.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.graph.components import component_labels
-from gamegraph.llm.corpus import KEY, NULL_ID, document_key, keyed, stored, with_facts
-from gamegraph.llm.minhash import MinHash
+from gamegraph.graph.components import joined_labels
+from gamegraph.llm.batches import Batches, chunks, map_batches
+from gamegraph.llm.corpus import KEY, NULL_ID, document_key, keyed, per_document, stored, with_facts
+from gamegraph.llm.minhash import MinHash, SetIndex
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.scratch import measured
+from gamegraph.operators.ranking import top_per_group
+from gamegraph.session import shuffle_partitions
 
-_MEMBERS_PER_LANE = 256
+# These only share out the work; the result is the same for any values.
+_PIVOTS_TRIED_FIRST = 3
+_SHINGLES_PER_BLOCK, _NODES_PER_BLOCK = 2**18, 512
+_VISITORS_PER_LANE = 256
 
 
 def mark_near_duplicates(
@@ -73,73 +83,108 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _groups(corpus: DataFrame, nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each ``node`` that shares a bucket, with the least node of its component as ``group``."""
+    """Each ``node`` that shares a bucket, with one node of its component as ``group``."""
     members = stored(_shared_buckets(nodes))
     involved = stored(nodes.join(members, "node", "semi").drop("bands", "digest"))
-    texts = corpus.join(involved, KEY).dropDuplicates(KEY).select("node", "text")
+    texts = corpus.join(per_document(involved), KEY).dropDuplicates(KEY).select("node", "text")
     texts, sketch = stored(texts), F.struct("n_shingles", "signature").alias("sketch")
     sketches = involved.select("node", sketch)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        is_link = scheme.is_link(F.col("src_text"), F.col("dst_text"))
-        return _with_both(pairs, texts).where(is_link).select("src", "dst")
-
     spokes = members.where("node != pivot").select("pivot", "node").toDF("src", "dst").distinct()
-    likely = _with_both(spokes, sketches).where(_is_plausible(scheme)).select("src", "dst")
-    alone = involved.select("node", F.col("node").alias("group"))
-    groups = _merged(alone, confirmed(likely))
+    promise = _promise(scheme, F.col("src_sketch"), F.col("dst_sketch")).alias("promise")
+    likely = _with_both(spokes, sketches).select("src", "dst", promise).dropna()
+    tried = top_per_group(likely, ["dst"], [F.desc("promise"), "src"], _PIVOTS_TRIED_FIRST)
+    is_link = scheme.is_link(F.col("src_text"), F.col("dst_text"))
+    links = _with_both(tried, texts).where(is_link).select("src", "dst")
+    groups = _merged(involved.select("node", F.col("node").alias("group")), links)
 
-    rest = _undecided_pairs(members, groups, sketches, scheme)
-    rest, seen = measured(stored, rest, pairs=F.count("*"))
-    if not seen["pairs"]:
-        return groups
-    bridges = _with_both(confirmed(rest), groups).select("src_group", "dst_group")
-    return _merged(groups, bridges.toDF("src", "dst").distinct())
+    contested = stored(_contested(members, groups).join(sketches, "node"))
+    meetings = lookup(_meetings(contested, scheme), texts, "node")
+    # The work grows faster than the bytes, so Spark must not merge these partitions.
+    tasks = shuffle_partitions(corpus.sparkSession)
+    in_order = meetings.repartition(tasks, "block").sortWithinPartitions("block", "is_visitor")
+    return _merged(groups, map_batches(in_order, partial(_bridges, scheme), "src long, dst long"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` in each ``bucket`` that has several, with the least of them as ``pivot``."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    pivot, size = F.min("node").alias("pivot"), F.count("*").alias("size")
+    buckets = members.groupBy("bucket").agg(pivot, size)
     return members.join(stored(buckets.where("size > 1").drop("size")), "bucket")
 
 
-def _undecided_pairs(
-    members: DataFrame, groups: DataFrame, sketches: DataFrame, scheme: MinHash
-) -> DataFrame:
-    """The plausible pairs from different groups that share a bucket, other than with its pivot.
-
-    Only the outsiders to a bucket's largest group look for partners. The members are dealt over
-    lanes, and each outsider visits all of them.
-    """
-    grouped = stored(members.where("node != pivot").drop("pivot").join(groups, "node"))
+def _contested(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, and each bucket's ``largest`` and ``others``."""
+    grouped = stored(members.drop("pivot").join(groups, "node"))
     shares = grouped.groupBy("bucket", "group").count()
-    mixed = shares.groupBy("bucket").agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil(F.sum("count") / _MEMBERS_PER_LANE).alias("lanes"),
-        F.count("*").alias("groups"),
+    buckets = shares.groupBy("bucket").agg(
+        F.max(F.struct("count", "group")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("others"),
     )
-    contested = stored(lookup(grouped, mixed.where("groups > 1"), "bucket").join(sketches, "node"))
-
-    def side(rows: DataFrame, end: str, lane: Column) -> DataFrame:
-        own = (F.col(name).alias(f"{end}_{name}") for name in ("group", "largest", "sketch"))
-        return rows.select("bucket", lane.alias("lane"), F.col("node").alias(end), *own)
+    return lookup(grouped, buckets.where("others > 0"), "bucket")
 
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    outsiders = side(contested.where("group != largest"), "dst", every_lane)
-    partners = side(contested, "src", F.pmod(F.xxhash64("node"), "lanes"))
-    once = F.expr("src_group = src_largest OR src_group < dst_group")
-    pairs = partners.join(outsiders, ["bucket", "lane"]).where(once & _is_plausible(scheme))
-    ordered = pairs.select(F.least("src", "dst"), F.greatest("src", "dst"))
-    return ordered.toDF("src", "dst").distinct()
 
+def _meetings(contested: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each contested ``node`` with its ``group`` in its own ``block``, and in those it must visit.
 
-def _is_plausible(scheme: MinHash) -> Column:
-    """Whether the sizes of two sets allow a link, and their signatures don't speak against it."""
-    sizes = "src_sketch.n_shingles", "dst_sketch.n_shingles"
-    estimate = scheme.estimate(F.col("src_sketch.signature"), F.col("dst_sketch.signature"))
+    Nodes that gather around the same group share blocks. Only the outsiders to a bucket's largest
+    group go visiting, to each block that has a promising candidate for them in that bucket.
+    """
+    centre = F.max("largest")["group"]
+    load = F.greatest(F.max("sketch.n_shingles") / _SHINGLES_PER_BLOCK, F.lit(1 / _NODES_PER_BLOCK))
+    homes = contested.groupBy("node", "group").agg(
+        F.xxhash64(centre, centre == F.col("group")).alias("home"), load.alias("load")
+    )
+    sizes = homes.groupBy("home").agg(F.ceil(F.sum("load")).alias("blocks"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    seats = stored(lookup(homes, sizes, "home").select("node", "group", block))
+
+    lanes = F.ceil(F.col("others") / _VISITORS_PER_LANE)
+    seated = contested.join(seats.drop("group"), "node").groupBy("bucket", "others", "block")
+    offers = seated.agg(F.collect_list(F.struct("group", "sketch")).alias("hosts"))
+    offers = offers.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("others")
+    outsiders = contested.where("group != largest.group")
+    outsiders = outsiders.withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
+
+    def is_worth_a_visit(host: Column) -> Column:
+        stays = (host["group"] == F.col("largest.group")) | (host["group"] < F.col("group"))
+        return stays & _promise(scheme, host["sketch"], F.col("sketch")).isNotNull()
+
+    visits = offers.join(outsiders, ["bucket", "lane"]).where(F.exists("hosts", is_worth_a_visit))
+    visits = visits.select(*seats.columns).distinct().withColumn("is_visitor", F.lit(True))
+    return visits.union(seats.withColumn("is_visitor", F.lit(False)))
+
+
+def _bridges(scheme: MinHash, meetings: Batches) -> Batches:
+    """Compare each block's visitors with all its hosts, and list the groups that this joins."""
+    current = None
+    for chunk in chunks(meetings, "text"):
+        found = {"src": [], "dst": []}
+        rows = zip(*(chunk[name].to_pylist() for name in ("block", "is_visitor", "group")))
+        for (block, is_visitor, group), own in zip(rows, scheme.shingle_sets(chunk["text"])):
+            if block != current:
+                current, sets, groups, hosts = block, [], [], None
+            if not is_visitor:
+                sets.append(own)
+                groups.append(group)
+                continue
+            if hosts is None:
+                hosts, groups = SetIndex(sets), np.array(groups)
+            linked = scheme.reaches_threshold(hosts.shared_with(own), hosts.sizes + len(own))
+            joined = np.setdiff1d(groups[linked], group).tolist()
+            groups[np.isin(groups, joined)] = min(joined, default=group)
+            found["src"] += joined
+            found["dst"] += [group] * len(joined)
+        yield pa.record_batch({end: pa.array(ends, pa.int64()) for end, ends in found.items()})
+
+
+def _promise(scheme: MinHash, one: Column, other: Column) -> Column:
+    """The estimated similarity of two sketches; null if it or their sizes rule out a link."""
+    sizes = one["n_shingles"], other["n_shingles"]
+    estimate = scheme.estimate(one["signature"], other["signature"])
     could_link = 100 * F.least(*sizes) >= scheme.min_percent * F.greatest(*sizes)
-    return could_link & (estimate >= scheme.least_estimate)
+    return F.when(could_link & (estimate >= scheme.least_estimate), estimate)
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -151,6 +196,4 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's group after linked groups have been joined."""
-    labels = component_labels(links).select(F.col("name").alias("group"), "component")
-    moved = lookup(groups, labels, "group", "left")
-    return stored(moved.select("node", F.coalesce("component", "group").alias("group")))
+    return stored(joined_labels(groups.toDF("name", "label"), links).toDF("node", "group"))
