@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamegraph.plans.shipping import ship_package
+from gamegraph.llm.workers import end_task, prepare_session
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -91,8 +91,9 @@ def chunked_call(function: Callable[..., pa.Array], result_type: str, *columns:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunk_slices(arrays[0]):
                 yield function(*(array[rows] for array in arrays))
+        end_task()
 
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(apply, result_type)(*columns)
 
 
@@ -100,8 +101,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Pass each partition through a function of this package, as Arrow batches."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        end_task()
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def chunks(batches: Batches, column: str) -> Batches:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gamegraph.llm import batches
-from gamegraph.llm.batches import Words, changes, chunked_call, flat_bytes, offsets_of
+from gamegraph.llm.batches import Words, chunked_call, flat_bytes, offsets_of
+from gamegraph.llm.workers import kept_between_tasks
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD_START = 0
@@ -216,7 +217,7 @@ class _Lattice:
         return arcs
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
@@ -224,7 +225,7 @@ def _vocabulary(model: bytes) -> Vocabulary:
 def _read_model(model_file: str) -> bytes:
     """The file's content; an unfit model fails here and not in a task."""
     model = Path(model_file).read_bytes()
-    _vocabulary(model)
+    Vocabulary(model)
     return model
 
 

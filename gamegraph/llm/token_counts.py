@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -18,6 +18,7 @@ from gamegraph.llm.batches import Words, chunked_call
 from gamegraph.llm.corpus import text_of
 from gamegraph.llm.tokenizing import special_tokens, splits_at_spaces
 from gamegraph.llm.vocabularies import WordMemo
+from gamegraph.llm.workers import kept_between_tasks
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -82,7 +83,7 @@ def _count_texts(definition: str, specials: str, texts: pa.Array) -> pa.Array:
     return pa.array(words.total_of_distinct(_word_counts(definition).lookup(words.distinct)))
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _word_counts(definition: str) -> WordMemo:
     settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     merges = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])

@@ -6,13 +6,13 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from gamegraph.llm.batches import Words, binary_array, flat_bytes
 from gamegraph.llm.vocabularies import WordMemo
+from gamegraph.llm.workers import kept_between_tasks
 
 ID_BYTES = 4
 
@@ -61,7 +61,7 @@ class TextEncoder:
                 yield array("I", encoding.ids).tobytes()
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def text_encoder(definition: str) -> TextEncoder:
     """This process's encoder for a definition, which keeps its words from task to task."""
     return TextEncoder(definition)
