@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamegraph.plans.scratch import materialize
+from gamegraph.plans.scratch import scratch_path
 from gamegraph.plans.shaping import computed_once
+from gamegraph.sources.files import remove_folder
+from gamegraph.sources.tables import write_table
 
 # The columns that identify a document in intermediate tables; they also give the corpus order.
 KEY = ["doc", "variant"]
@@ -67,11 +70,25 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark would keep those until it happens to collect garbage, and each may be as large as the
     corpus. The table replaces them as the point from which lost work is done again.
     """
+    return _write(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for a large table that is removed after a block. Store what is made of it."""
+    path = scratch_path(rows.sparkSession)
+    try:
+        yield _write(rows, path)
+    finally:
+        remove_folder(rows.sparkSession, path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from gamegraph.llm import batches
 from gamegraph.llm.anchors import MAX_LENGTH, anchored_runs
 from gamegraph.llm.batches import Batches, changes, chunked_call, chunks, flat_bytes, map_batches
-from gamegraph.llm.corpus import KEY, keyed, stored, text_of, with_derived, with_facts
+from gamegraph.llm.corpus import (
+    KEY,
+    keyed,
+    per_document,
+    stored,
+    stored_briefly,
+    text_of,
+    with_derived,
+    with_facts,
+)
 from gamegraph.llm.expressions import let
 from gamegraph.llm.suffix_sorting import SuffixSorter
 from gamegraph.operators.joins import lookup
@@ -56,7 +65,7 @@ def remove_repeated_passages(
     if not _MIN_ANCHOR <= length <= MAX_LENGTH:
         raise ValueError(f"the length must be from {_MIN_ANCHOR} to {MAX_LENGTH}, not {length}")
     corpus, width = keyed(docs, id_col, text_col), max(_MIN_ANCHOR, length // 3)
-    suspects = stored(_suspects(corpus, length, width))
+    suspects = _suspects(corpus, length, width)
     fragments = _bounded(_fragments(corpus, suspects, length), length, width, max_bucket_bytes)
     in_buckets = fragments.repartition("bucket").sortWithinPartitions("bucket")
     firsts = map_batches(in_buckets, partial(_first_occurrences, length=length), _PLACE)
@@ -78,12 +87,12 @@ def remove_repeated_passages(
 
 def _suspects(corpus: DataFrame, length: int, width: int) -> DataFrame:
     """Per document, the ``runs`` of suffixes whose anchor occurs more than once in the corpus."""
-    whole = corpus.withColumn("start", F.lit(0))
-    runs = stored(map_batches(whole, partial(_runs, length=length, width=width), _RUN))
-    shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("uses")).where("uses > 1")
-    suspect = runs.join(stored(shared.select("bucket")), "bucket", "semi")
-    run = F.struct("start", "count", "bucket")
-    return suspect.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
+    whole, deal = corpus.withColumn("start", F.lit(0)), partial(_runs, length=length, width=width)
+    with stored_briefly(map_batches(whole, deal, _RUN)) as runs:
+        shared = runs.groupBy("bucket").agg(F.sum("anchors").alias("uses")).where("uses > 1")
+        suspect = runs.join(stored(shared.select("bucket")), "bucket", "semi")
+        run = F.struct("start", "count", "bucket")
+        return stored(suspect.groupBy(*KEY).agg(F.collect_set(run).alias("runs")))
 
 
 def _fragments(corpus: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
@@ -95,7 +104,7 @@ def _fragments(corpus: DataFrame, suspects: DataFrame, length: int) -> DataFrame
         return F.transform("runs", with_text)
 
     cut = let(F.col("text").cast("binary"), with_texts)
-    return corpus.join(suspects, KEY).select(*KEY, F.inline(cut))
+    return corpus.join(per_document(suspects), KEY).select(*KEY, F.inline(cut))
 
 
 def _bounded(fragments: DataFrame, length: int, width: int, max_bytes: int) -> DataFrame:
