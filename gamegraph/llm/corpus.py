@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamegraph.plans.scratch import scratch_path
 from gamegraph.plans.shaping import computed_once
 from gamegraph.sources.files import remove_folder
-from gamegraph.sources.tables import write_table
+from gamegraph.sources.tables import table_path, write_table
 
 # The columns that identify a document in intermediate tables; they also give the corpus order.
 KEY = ["doc", "variant"]
@@ -22,6 +22,11 @@ Derive = Callable[[Column], dict[str, Column]]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus: ``doc_id``, ``text`` and whatever other columns it has."""
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
 def text_of(column: Column | str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(column, F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamegraph.llm import warc
-from gamegraph.llm.corpus import text_of
+from gamegraph.llm.corpus import read_documents, text_of
 from gamegraph.llm.line_templates import drop_recurring_lines
 from gamegraph.llm.minhash import MinHash
 from gamegraph.llm.near_duplicates import mark_near_duplicates
@@ -26,11 +26,6 @@ COUNTING_TOKENIZER, CONTEXT_TOKENS = "word_bpe_49k.json", 2048
 SAMPLING_MODEL = "piece_bpe_32k.model"
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus: ``doc_id``, ``text`` and whatever other columns it has."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
-
-
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``spans`` of ``kind:start:end``, and their number by kind.
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamegraph.llm import queries
+from gamegraph.llm.corpus import read_documents
 from gamegraph.llm.line_templates import drop_recurring_lines
 from gamegraph.llm.near_duplicates import mark_near_duplicates
 from gamegraph.llm.piece_sampling import sample_pieces
@@ -46,6 +47,6 @@ def test_rows_and_other_columns_pass_through(spark, added):
 
 @pytest.mark.parametrize("added", OPERATORS)
 def test_an_empty_table_gives_no_rows(spark, folder_with, added):
-    empty = queries.read_documents(spark, folder_with(documents=documents(spark, [])))
+    empty = read_documents(spark, folder_with(documents=documents(spark, [])))
     found = OPERATORS[added][0](empty)
     assert added in found.columns and found.collect() == []

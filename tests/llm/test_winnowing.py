@@ -6,7 +6,8 @@ import re
 import pytest
 import xxhash
 
-from gamegraph.llm import queries, winnowing
+from gamegraph.llm import winnowing
+from gamegraph.llm.corpus import read_documents
 from gamegraph.llm.winnowing import Winnowing, with_fingerprints
 from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan, prose
 
@@ -65,5 +66,5 @@ def test_resemblance_follows_the_shared_share(spark):
 
 
 def test_fingerprints_need_neither_python_nor_a_shuffle(spark, sample_dir):
-    plan = physical_plan(with_fingerprints(queries.read_documents(spark, sample_dir)))
+    plan = physical_plan(with_fingerprints(read_documents(spark, sample_dir)))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
