@@ -7,17 +7,21 @@ text. Null values and extra columns pass through, and an empty table gives an em
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamegraph.llm.corpus import stored
+from gamegraph.llm.corpus import read_documents, stored
 from gamegraph.llm.line_templates import drop_recurring_lines
 from gamegraph.llm.near_duplicates import drop_near_duplicates
 from gamegraph.llm.packing import pack_sequences, pieces_of
 from gamegraph.llm.quality import judge_quality
-from gamegraph.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_documents
+from gamegraph.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from gamegraph.llm.secret_scan import find_secrets, redacted
 from gamegraph.llm.vocabularies import tokenizer_path
+from gamegraph.session import build_session, size_shuffles
+from gamegraph.sources.tables import write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and store the packed pieces as Parquet."""
+    parser = ArgumentParser(description=__doc__, allow_abbrev=False)
+    parser.add_argument("--dataPath", required=True, help="folder that holds the documents")
+    parser.add_argument("--resultPath", required=True, help="folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        size_shuffles(spark, [args.dataPath])
+        write_table(run(spark, args.dataPath), args.resultPath)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole ``row``, where no column of an operator can clash with it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -76,3 +91,7 @@ def _rewritten(boxed: DataFrame, changed: Column) -> DataFrame:
         length = F.length("text").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     return boxed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
