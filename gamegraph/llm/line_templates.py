@@ -13,21 +13,26 @@ and no task has to hold a leaf.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from gamegraph.llm.batches import Batches, chunked_call, chunks, map_batches
 from gamegraph.llm.corpus import KEY, keyed, per_document, stored, with_facts
 from gamegraph.llm.expressions import indexes, let
 from gamegraph.operators.joins import lookup
-from gamegraph.plans.shaping import computed_once
 
 WILDCARD = "<*>"
 
 # What makes a token a variable field: numbers, dates and ids, mail addresses, and URLs.
-_VARIABLE_MARK = r"[0-9@]|://"
-_VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*"
+_VARIABLE_MARK = re.compile(rb"[0-9@]|://")
+_MARK_BYTES = b"0123456789@:"
 
 
 @dataclass(frozen=True)
@@ -48,13 +53,13 @@ class TemplateTree:
         if self.depth < 0 or self.sections < 1 or self.min_docs < 2 or not 0 < self.similarity <= 1:
             raise ValueError(f"{self} needs a section, two documents and a similarity up to 1")
 
-    def branches(self, tokens: Column) -> Column:
+    def branches(self, tokens: list[bytes]) -> list[int]:
         """The hash of each path through the tree that a line takes."""
-        leaf = F.size(tokens), F.slice(tokens, 1, self.depth)
-        rest = F.greatest(F.size(tokens) - self.depth, F.lit(0))
-        cuts = [(rest * i / self.sections).cast("int") for i in range(self.sections + 1)]
-        parts = [F.slice(tokens, self.depth + a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-        return F.array_distinct(F.array(*(F.xxhash64(*leaf, *each) for each in zip(cuts, parts))))
+        leaf = xxh64_intdigest(b" ".join(tokens[: self.depth]), len(tokens))
+        rest = tokens[self.depth :]
+        cuts = [len(rest) * i // self.sections for i in range(self.sections + 1)]
+        paths = {xxh64_intdigest(b" ".join(rest[a:b]), leaf ^ a) for a, b in pairwise(cuts)}
+        return sorted(paths)
 
 
 def recurring_lines(
@@ -111,32 +116,53 @@ def drop_recurring_lines(
     return with_facts(docs, stored(per_doc), id_col, text_col, without)
 
 
-def _tokens(line: Column) -> Column:
+def _tokens(line: bytes) -> list[bytes]:
     """A line's tokens with variable fields masked, unless no word would be left to know it by."""
-    masked = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
-    usable = let(masked, lambda text: F.when(text.rlike(r"\p{L}"), text))
-    return F.regexp_extract_all(F.coalesce(usable, line), F.lit(r"\S+"), 0)
+    tokens = line.split()
+    if len(line.translate(None, _MARK_BYTES)) == len(line):
+        return tokens
+    masked = [WILDCARD.encode() if _VARIABLE_MARK.search(token) else token for token in tokens]
+    return masked if any(map(str.isalpha, b"".join(masked).decode())) else tokens
+
+
+def _token_lists(lines: pa.Array) -> pa.Array:
+    return pa.array(map(_tokens, lines.to_pylist()), pa.list_(pa.string()))
+
+
+def _route(tree: TemplateTree, batches: Batches) -> Batches:
+    for chunk in chunks(batches, "text"):
+        owners, numbers, branches = [], [], []
+        for owner, text in enumerate(chunk["text"].cast(pa.large_binary()).to_pylist()):
+            for number, line in enumerate(text.split(b"\n")):
+                if tokens := _tokens(line):
+                    owners.append(owner)
+                    numbers.append(number)
+                    branches.append(tree.branches(tokens))
+        keys = chunk.select(KEY).take(pa.array(owners, pa.int64())).columns
+        paths = pa.array(branches, pa.list_(pa.uint64())).view(pa.list_(pa.int64()))
+        columns = [*keys, pa.array(numbers, pa.int32()), paths]
+        yield pa.record_batch(columns, [*KEY, "line_no", "branches"])
 
 
 def _routed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place, its ``branches``, and its ``shape``: the hash of its masked tokens."""
-    lines = corpus.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens = F.col("tokens")
-    parsed = computed_once(lines, tokens=_tokens(F.col("line"))).where(F.size(tokens) > 0)
-    shape = F.xxhash64(tokens).alias("shape")
-    return parsed.select(*KEY, "line_no", shape, tree.branches(tokens).alias("branches"))
+    """Each line's place, its ``branches``, and its ``shape``: a hash of all its masked tokens."""
+    schema = "doc long, variant int, line_no int, branches array<long>"
+    routed = map_batches(corpus, partial(_route, tree), schema)
+    return routed.withColumn("shape", F.xxhash64("branches"))
 
 
 def _branch_members(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``tokens`` of each shape in each branch with enough lines, and its number of ``shapes``.
 
-    Each shape is also a branch by itself, so equal lines always share a template. Only one line per
-    shape is fetched from the texts, and all that comes before works on hashes.
+    A common shape is also a branch by itself, so equal lines always share a template. Only one line
+    per shape is fetched from the texts, and all that comes before works on hashes.
     """
     shapes = lines.groupBy("shape").agg(
         F.count("*").alias("uses"), F.min(F.struct(*KEY, "line_no", "branches")).alias("example")
     )
-    branch = F.explode(F.array_append("example.branches", F.col("shape"))).alias("branch")
+    routes = F.col("example.branches")
+    with_own = F.when(F.col("uses") >= tree.min_docs, F.array_append(routes, F.col("shape")))
+    branch = F.explode(with_own.otherwise(routes)).alias("branch")
     place = [f"example.{name}" for name in [*KEY, "line_no"]]
     members = stored(shapes).select("shape", "uses", *place, branch)
     sizes = members.groupBy("branch").agg(F.count("*").alias("shapes"), F.sum("uses").alias("all"))
@@ -150,7 +176,8 @@ def _branch_members(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) ->
     asking = per_document(stored(wanted.groupBy(*KEY).agg(requests)))
     asked = corpus.join(asking, KEY).dropDuplicates(KEY)
     answers = asked.select(F.inline(let(F.split("text", "\n"), fetched)))
-    return answers.select("branch", "shapes", "shape", _tokens(F.col("line")).alias("tokens"))
+    tokens = chunked_call(_token_lists, "array<string>", F.col("line").cast("binary"))
+    return answers.select("branch", "shapes", "shape", tokens.alias("tokens"))
 
 
 def _fits(members: DataFrame, tree: TemplateTree) -> DataFrame:
