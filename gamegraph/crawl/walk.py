@@ -13,7 +13,7 @@ from gamegraph.crawl.payloads import Fetches
 from gamegraph.operators.joins import fan_out, lookup
 from gamegraph.operators.sliced import SlicedWindow
 from gamegraph.plans.scratch import materialize, measured
-from gamegraph.plans.shaping import side_by_side, task_count
+from gamegraph.plans.shaping import is_broadcast_size, side_by_side, task_count
 
 # The chess titles whose holders a crawl starts from, in crawl order.
 TITLES = ("GM", "WGM", "IM", "WIM", "FM", "WFM", "CM", "WCM")
@@ -115,8 +115,11 @@ def group_visits(
 
 def visited_games(fetches: Fetches, visits: Visits) -> DataFrame:
     """The kept games of each visit, with its path and their ``crawl_pos`` from 1."""
-    share = F.col("kept") / max(visits.total, 1)
     groups = _groups(fetches, "games")
+    if is_broadcast_size(groups):
+        spread = visits.rows.repartition(visits.tasks, "games_before")
+        return _unpacked(spread.join(F.broadcast(groups), "group_url"))
+    share = F.col("kept") / max(visits.total, 1)
     return _unpacked(fan_out(visits.rows, groups, "group_url", share, visits.tasks))
 
 
