@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 _STEPS_PER_TEST = 4
 
 # Both change only the plan. Below this many edges, a full step costs less than a lookup.
-_MIN_EDGES_FOR_LOOKUPS = 500_000
+_MIN_EDGES_FOR_LOOKUPS = 2_000_000
 _MAX_NAMES_IN_TAIL = 1000
 
 
