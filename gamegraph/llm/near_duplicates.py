@@ -28,7 +28,7 @@ from gamegraph.session import shuffle_partitions
 
 # These only share out the work; the result is the same for any values.
 _PIVOTS_TRIED_FIRST = 3
-_SHINGLES_PER_BLOCK, _NODES_PER_BLOCK = 2**18, 512
+_SHINGLES_PER_BLOCK, _NODES_PER_BLOCK = 2**18, 256
 _VISITORS_PER_LANE = 256
 
 
@@ -152,8 +152,20 @@ def _meetings(contested: DataFrame, scheme: MinHash) -> DataFrame:
         return stays & _promise(scheme, host["sketch"], F.col("sketch")).isNotNull()
 
     visits = offers.join(outsiders, ["bucket", "lane"]).where(F.exists("hosts", is_worth_a_visit))
-    visits = visits.select(*seats.columns).distinct().withColumn("is_visitor", F.lit(True))
-    return visits.union(seats.withColumn("is_visitor", F.lit(False)))
+    return _in_shifts(seats, stored(visits.select(*seats.columns).distinct()))
+
+
+def _in_shifts(seats: DataFrame, visits: DataFrame) -> DataFrame:
+    """The hosts and visitors of each block, with a copy of the block for every lane of visitors."""
+    crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS_PER_LANE).alias("lanes"))
+
+    def dealt(rows: DataFrame, lane: Column, is_visitor: bool) -> DataFrame:
+        laned = lookup(rows, crowds, "block").withColumn("lane", lane)
+        copy = F.xxhash64("block", "lane").alias("block")
+        return laned.select("node", "group", copy, F.lit(is_visitor).alias("is_visitor"))
+
+    hosts = dealt(seats, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)), is_visitor=False)
+    return hosts.union(dealt(visits, F.pmod(F.xxhash64("node"), "lanes"), is_visitor=True))
 
 
 def _bridges(scheme: MinHash, meetings: Batches) -> Batches:
