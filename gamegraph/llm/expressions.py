@@ -28,7 +28,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             so_far, lambda x, i: F.when(i >= reach, combine(so_far[i - reach], x)).otherwise(x)
         )
 
-    def scan(items: Column) -> Column:
-        return F.aggregate(indexes(F.ceil(F.log2(F.size(items) + 1)).cast("int")), items, widen)
+    return let(values, lambda items: F.aggregate(_levels(items), items, widen))
 
-    return let(values, scan)
+
+def sorted_contains(items: Column, value: Column) -> Column:
+    """Whether an ascending array has a value, by binary search. Bind the array with `let` first."""
+
+    def advance(smaller: Column, level: Column) -> Column:
+        further = smaller + F.pow(2, level).cast("int")
+        return F.when(F.get(items, further - 1) < value, further).otherwise(smaller)
+
+    place = F.aggregate(F.reverse(_levels(items)), F.lit(0), advance)
+    return F.get(items, place).eqNullSafe(value)
+
+
+def _levels(items: Column) -> Column:
+    """The exponents of the powers of two up to an array's size."""
+    return indexes(F.ceil(F.log2(F.size(items) + 1)).cast("int"))

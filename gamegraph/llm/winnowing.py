@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamegraph.llm.corpus import text_of, with_derived
-from gamegraph.llm.expressions import indexes, let
+from gamegraph.llm.expressions import indexes, let, sorted_contains
 
 # Kana and Han characters, which are written without spaces, or up to 16 other visible characters.
 TOKEN = r"[^\s\x{3040}-\x{9fff}]{1,16}|[\x{3040}-\x{9fff}]"
@@ -103,11 +103,11 @@ def matches(first: Column, second: Column) -> Column:
 
     def among(shared: Column) -> Column:
         def kept(grams: Column) -> Column:
-            return F.filter(grams, lambda gram: F.array_contains(shared, gram["hash"]))
+            return F.filter(grams, lambda gram: sorted_contains(shared, gram["hash"]))
 
         return F.struct(kept(first).alias("first"), kept(second).alias("second"))
 
-    return let(F.array_intersect(first["hash"], second["hash"]), among)
+    return let(F.sort_array(F.array_intersect(first["hash"], second["hash"])), among)
 
 
 def as_text(fingerprint: Column) -> Column:

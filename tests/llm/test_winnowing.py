@@ -58,6 +58,16 @@ def test_every_shared_run_of_eleven_tokens_is_found_where_it_lies(spark):
         assert found.first and [(h, at - lead) for h, at in found.first] == found.second
 
 
+def test_matches_equal_plain_python_from_empty_to_very_long_texts(spark):
+    long = prose(1, 200_000)
+    pairs = [(None, ""), ("x", ""), (long + prose(2), prose(3) + long)]
+    pairs += [(prose(4, words), prose(4, 2 * words)) for words in range(1, 80)]
+    for pair, found in zip(pairs, compared(spark, pairs, winnowing.matches)):
+        prints = [plain_fingerprint(text, 4, 8) for text in pair]
+        shared = dict(prints[0]).keys() & dict(prints[1]).keys()
+        assert list(found) == [[gram for gram in own if gram[0] in shared] for own in prints]
+
+
 def test_resemblance_follows_the_shared_share(spark):
     half, rest = prose(1, 2000), prose(3, 2000)
     pairs = [(None, ""), ("", "x"), (half, half.upper()), (half, prose(2)), (half, half + rest)]
