@@ -9,6 +9,8 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gamegraph.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches
+from gamegraph.llm.byte_stream import ByteStream
 from gamegraph.llm.corpus import text_of
 from gamegraph.llm.warc_format import Gap, digest_field, record_bytes, salvage
 from gamegraph.operators.joins import lookup
@@ -32,6 +35,9 @@ _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Per kind of file, the bytes at which Spark cuts it into blocks: a record's first ones, or a pair
+# that compressed data has about every 64 KB.
+_BLOCK_SEPARATORS = {".warc": b"WARC/", ".warc.gz": b"\r\n"}
 _FOUND = pa.schema(
     {
         "archive": pa.string(),
@@ -84,11 +90,11 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Both have their ``archive`` and the ``start`` and ``end`` of their bytes in it. A record has
     ``headers``, by lower-cased name, and a ``payload``; a gap has the ``reason`` instead. An empty
-    file gives no row. A task holds one archive at a time, which must be under 2 GB.
+    file gives no row, and a byte order mark at a file's start is not counted. Each archive streams
+    through one task, which holds only a record or gzip member at a time, so it may be of any size.
     """
-    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    archives = reader.format("binaryFile").load(files.escape_glob(path))
-    return map_batches(archives.select("path", "content"), _scan, from_arrow_schema(_FOUND))
+    blocks = DataFrame.union(*(_blocks(spark, path, suffix) for suffix in _BLOCK_SEPARATORS))
+    return map_batches(blocks, _scan, from_arrow_schema(_FOUND))
 
 
 def read_archives(
@@ -171,19 +177,39 @@ def _page_record(
     return record_bytes({**headers, **reference}, http_header)
 
 
+def _blocks(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """Each file's ``archive`` and ``size``, with its raw bytes as one ``block`` after another.
+
+    Hadoop's pass-through codec keeps the text source from inflating a file, which would fail at the
+    first damage, and from splitting it. The last block may run past the size by a separator.
+    """
+    separator = _BLOCK_SEPARATORS[suffix]
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        # The same option, as it is named in the shaded Hadoop client that ships with Spark.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+    }
+    reader = spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **as_stored)
+    lines = reader.text(files.escape_glob(path), lineSep=separator.decode())
+    block = F.concat(F.col("value").cast("binary"), F.lit(separator))
+    blocks = lines.select("_metadata.file_path", "_metadata.file_size", block)
+    return blocks.toDF("archive", "size", "block")
+
+
 def _scan(batches: Batches) -> Batches:
-    rows, size = [], 0
-    for chunk in chunks(batches, "content"):
-        for archive in chunk.to_pylist():
-            for item in salvage(archive["content"]):
-                row = {"archive": archive["path"], "start": item.start, "end": item.end}
-                if isinstance(item, Gap):
-                    rows.append({**row, "reason": item.reason})
-                else:
-                    rows.append({**row, "headers": item.headers, "payload": item.payload})
-                    size += len(item.block) + sum(map(len, item.headers.values()))
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _FOUND)
-                    rows, size = [], 0
+    blocks = (row for chunk in chunks(batches, "block") for row in chunk.to_pylist())
+    rows, held = [], 0
+    for (archive, size), own in groupby(blocks, itemgetter("archive", "size")):
+        for item in salvage(ByteStream(map(itemgetter("block"), own), size)):
+            row = {"archive": archive, "start": item.start, "end": item.end}
+            if isinstance(item, Gap):
+                rows.append({**row, "reason": item.reason})
+            else:
+                rows.append({**row, "headers": item.headers, "payload": item.payload})
+                held += len(item.block) + sum(map(len, item.headers.values()))
+            if held >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _FOUND)
+                rows, held = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, _FOUND)

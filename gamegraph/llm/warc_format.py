@@ -9,6 +9,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from gamegraph.llm.byte_stream import ByteStream
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_BITS = 31
@@ -16,10 +18,11 @@ _VERSION_LINE = rb"WARC/\d\.\d{1,2}\r\n"
 _RECORD_START = re.compile(_VERSION_LINE)
 _MEMBER_OR_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
+_HEADER = re.compile(_VERSION_LINE + b"(?:" + _FIELD.pattern + b")*")
 _FOLD = re.compile(rb"\r\n[ \t]+")
 _REQUIRED_FIELDS = frozenset(("warc-type", "warc-record-id", "warc-date", "content-length"))
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_INFLATE_STEP = 2**14
+_INFLATE_STEP, _HEADER_STEP = 2**14, 2**10
 
 
 class Record(NamedTuple):
@@ -61,78 +64,101 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(data: bytes, starts: re.Pattern = _MEMBER_OR_RECORD_START) -> Iterator[Record | Gap]:
+def salvage(
+    data: bytes | ByteStream, starts: re.Pattern = _MEMBER_OR_RECORD_START
+) -> Iterator[Record | Gap]:
     """Every sound record of an archive, plain or gzipped, and the gaps between them, in order.
 
     After a failed check the search goes on from the very next byte, as a damaged length can't be
-    trusted. A gap ends at the first gzip member or version line that leads to a sound record.
+    trusted. A gap ends at the first gzip member or version line that leads to a sound record. Of a
+    stream, only the member or record that is being checked is held.
     """
+    stream = data if isinstance(data, ByteStream) else ByteStream([data], len(data))
     position, damage = 0, None
-    while position < len(data):
+    while stream.read(position, 1):
+        stream.release(position)
         try:
-            found = _read(data, position, starts)
+            found = _read(stream, position, starts)
         except _Damaged as error:
-            damage = damage or Gap(position, len(data), str(error))
-            candidate = starts.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            damage = damage or Gap(position, position, str(error))
+            position = stream.skip_to(starts, position + 1)
             continue
         if damage:
             yield damage._replace(end=position)
         damage, (position, items) = None, found
         yield from items
     if damage:
-        yield damage
+        yield damage._replace(end=position)
 
 
-def _read(data: bytes, start: int, starts: re.Pattern) -> tuple[int, list[Record | Gap]]:
+def _read(stream: ByteStream, start: int, starts: re.Pattern) -> tuple[int, list[Record | Gap]]:
     """Where the record or member at ``start`` ends, and what it holds."""
-    if not starts.match(data, start):
+    opening = stream.read(start, _HEADER_STEP)
+    if not starts.match(opening):
         raise _Damaged("no record starts here")
-    if not data.startswith(_GZIP_MAGIC, start):
-        record = _parse(data, start)
+    if not opening.startswith(_GZIP_MAGIC):
+        record = _parse(stream, start)
         return record.end, [record]
-    content, end = _inflate(data, start)
+    content, end = _inflate(stream, start)
     items = [item._replace(start=start, end=end) for item in salvage(content, _RECORD_START)]
     if len(items) == 1 and isinstance(items[0], Gap):
         raise _Damaged(items[0].reason)
     return end, items
 
 
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    stream, parts, end = zlib.decompressobj(_GZIP_BITS), [], start
-    while not stream.eof:
-        step = data[end : end + _INFLATE_STEP]
+def _inflate(stream: ByteStream, start: int) -> tuple[ByteStream, int]:
+    inflater, parts, end = zlib.decompressobj(_GZIP_BITS), [], start
+    while not inflater.eof:
+        step = stream.read(end, _INFLATE_STEP)
         if not step:
             raise _Damaged("gzip member is cut off")
         try:
-            parts.append(stream.decompress(step))
+            parts.append(inflater.decompress(step))
         except zlib.error:
             raise _Damaged("gzip member is corrupt") from None
         end += len(step)
-    return b"".join(parts), end - len(stream.unused_data)
+    return ByteStream(parts, sum(map(len, parts))), end - len(inflater.unused_data)
 
 
-def _parse(data: bytes, start: int) -> Record:
-    headers, position = {}, _RECORD_START.match(data, start).end()
-    while field := _FIELD.match(data, position):
-        name, position = field[1].decode().lower(), field.end()
-        # A header that was cut off inside a value runs on into the next record's.
-        if name in headers and name in _REQUIRED_FIELDS:
-            raise _Damaged("header is malformed")
-        value = _FOLD.sub(b" ", field[2]).strip().decode(errors="replace")
-        headers[name] = f"{headers[name]}, {value}" if name in headers else value
-    complete = data.startswith(b"\r\n", position) and _REQUIRED_FIELDS <= headers.keys()
+def _parse(stream: ByteStream, start: int) -> Record:
+    header = _header_lines(stream, start)
+    headers, header_end = _fields(header), start + len(header)
+    complete = stream.read(header_end, 2) == b"\r\n" and _REQUIRED_FIELDS <= headers.keys()
     if not (complete and re.fullmatch("[0-9]{1,18}", headers["content-length"])):
         raise _Damaged("header is malformed")
-    block_end = position + 2 + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    length = int(headers["content-length"])
+    block_end = header_end + 2 + length
+    if block_end > stream.size or stream.read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("block doesn't have its stated length")
-    block = data[position + 2 : block_end]
+    block = stream.read(header_end + 2, length)
     if not _digest_holds(headers.get("warc-block-digest", ""), block):
         raise _Damaged("block doesn't match its digest")
     return Record(start, block_end + len(_BLANK_LINE), headers, block)
 
 
+def _header_lines(stream: ByteStream, start: int) -> bytes:
+    """The version line and the fields after it, read until a whole line is not a field."""
+    wanted = _HEADER_STEP
+    while True:
+        stretch = stream.read(start, wanted)
+        header = _HEADER.match(stretch)[0]
+        if len(stretch) < wanted or b"\n" in stretch[len(header) :]:
+            return header
+        wanted *= 2
+
+
+def _fields(header: bytes) -> dict[str, str]:
+    fields = {}
+    for raw_name, raw_value in _FIELD.findall(header):
+        name = raw_name.decode().lower()
+        # A header that was cut off inside a value runs on into the next record's.
+        if name in fields and name in _REQUIRED_FIELDS:
+            raise _Damaged("header is malformed")
+        value = _FOLD.sub(b" ", raw_value).strip().decode(errors="replace")
+        fields[name] = f"{fields[name]}, {value}" if name in fields else value
+    return fields
+
+
 def _digest_holds(field: str, block: bytes) -> bool:
     """A digest is optional, and one of an unknown kind can't be held against a record."""
     algorithm, _, stated = field.lower().partition(":")

@@ -4,11 +4,13 @@ import gzip
 import hashlib
 import logging
 import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from gamegraph.llm import queries, warc
+from gamegraph.llm.byte_stream import ByteStream
 from gamegraph.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.support import prose
 
@@ -87,6 +89,8 @@ def test_damage_costs_only_the_records_that_it_touches(wrap, seed):
     assert [0, *(item.end for item in items)] == [*(item.start for item in items), len(data)]
     lost = sum(item.end - item.start for item in items if isinstance(item, Gap))
     assert lost == sum(len(parts[i]) for i in hurt)
+    blocks = [data[at : at + seed + 1] for at in range(0, len(data), seed + 1)]
+    assert list(salvage(ByteStream([*blocks, b"past the end"], len(data)))) == items
 
 
 def test_a_record_cut_at_any_byte_leaves_the_next_one_whole():
@@ -104,6 +108,47 @@ def test_a_member_may_hold_several_records_and_junk():
     assert [type(item) for item in items] == [Record, Gap, Record, Record]
 
 
+def test_a_record_is_found_after_junk_of_any_length():
+    for length in [*range(2**14 - 20, 2**14 + 80), 100_000]:
+        gap, whole = salvage(bytes(length) + record(1))
+        assert (gap.end, whole.start) == (length, length)
+
+
+def test_long_and_folded_headers_are_read_whole():
+    for length in [*range(900, 1030), 2**21]:
+        note = b"Note: " + b"n" * length + b"\r\n\tgoes on\r\nWARC-Type"
+        (found,) = salvage(record(1).replace(b"WARC-Type", note))
+        assert found.headers["note"] == "n" * length + " goes on"
+
+
+def test_memory_follows_the_records_and_not_the_archive():
+    sound = record(1, random.Random(0).randbytes(2**16))
+    overlong = sound.replace(b"Length: ", b"Length: 999999")
+    blocks = [overlong, *[sound, gzip.compress(sound)] * 300, *[bytes(2**16)] * 300, sound]
+    tracemalloc.start()
+    kinds = [type(item) for item in salvage(ByteStream(blocks, sum(map(len, blocks))))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Gap, *[Record] * 600, Gap, Record] and peak < 2**21
+
+
+def test_files_reach_the_reader_byte_for_byte_in_any_batches(spark, tmp_path, configure):
+    rng, expected = random.Random(0), []
+    for number, tail in enumerate([b"", b"\r", b"\r\n", b"WAR", b"WARC/", b"WWARWARC/WARC/"]):
+        bodies = [rng.randbytes(50_000) + b"WARWARC/\r\r\n" * i for i in range(5)]
+        for suffix, wrap in (".warc", bytes), (".warc.gz", gzip.compress):
+            data = b"".join(wrap(record(i, body)) + tail for i, body in enumerate(bodies))
+            (tmp_path / f"{number}{suffix}").write_bytes(data)
+            for item in salvage(data):
+                payload = item.payload if isinstance(item, Record) else None
+                expected.append((f"{number}{suffix}", item.start, item.end, payload))
+    small = {"files.maxPartitionBytes": "65536", "execution.arrow.maxBytesPerBatch": "1000"}
+    configure({f"spark.sql.{name}": value for name, value in small.items()})
+    scanned = warc.scan_archives(spark, str(tmp_path))
+    found = scanned.selectExpr("substring_index(archive, '/', -1)", "start", "end", "payload")
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_gaps_are_logged_and_quarantined(spark, tmp_path, caplog):
     first = gzip.compress(record(1))
     (tmp_path / "a.warc.gz").write_bytes(first + first[:-20] + gzip.compress(record(2)))
