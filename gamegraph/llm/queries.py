@@ -29,6 +29,7 @@ SAMPLING_MODEL = "piece_bpe_32k.model"
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``spans`` of ``kind:start:end``, and their number by kind.
 
+    A span is a pattern's whole match, so that of an assignment starts at its keyword.
     ``base_sha256`` is the digest of the spans that the fixed patterns give, without the model's.
     """
 
@@ -41,7 +42,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(found).cast("long").alias(f"n_{kind}")
 
     by_pattern = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

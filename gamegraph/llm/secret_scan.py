@@ -136,6 +136,7 @@ def find_secrets(
     min_length: int = 20,
     min_nats_per_character: float = 0.5,
     text_col: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points from 0.
 
@@ -144,6 +145,9 @@ def find_secrets(
     reaches the given nats per character. Spans of different kinds may overlap; they are ordered by
     start and then by kind, as listed here. Null and empty texts have none. Each row is scanned on
     its own, with no shuffle. Without a ``model``, one is trained on the `labelled_samples`.
+
+    The span of an assignment is its value, which is the part to redact. With ``whole_matches`` it
+    starts at the keyword instead.
     """
     model = model or train_randomness_model(labelled_samples(docs, text_col=text_col))
     text = text_of(text_col)
@@ -155,16 +159,23 @@ def find_secrets(
         return F.length(value) >= pattern.min_length
 
     def spans(rank: int, pattern: Pattern) -> Column:
-        def span(value: Column, end: Column) -> Column:
-            found = F.struct(end - F.length(value), F.lit(rank), end, F.lit(pattern.kind))
+        def extracted(group: int) -> Column:
+            return F.regexp_extract_all(text, F.lit(pattern.regex), group)
+
+        def span(covered: Column, end: Column) -> Column:
+            return F.struct(end - F.length(covered), F.lit(rank), end, F.lit(pattern.kind))
+
+        def if_secret(value: Column, found: Column) -> Column:
             return F.when(is_secret(pattern, value), found)
 
         def located(values: Column) -> Column:
-            every = F.zip_with(values, _match_ends(text, pattern.regex), span).cast(_SPANS)
+            covered = extracted(0) if whole_matches and pattern.group else values
+            places = F.zip_with(covered, _match_ends(text, pattern.regex), span)
+            every = F.zip_with(values, places, if_secret).cast(_SPANS)
             some = F.exists(values, lambda value: is_secret(pattern, value))
             return F.when(some, F.array_compact(every)).otherwise(F.array().cast(_SPANS))
 
-        return let(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), located)
+        return let(extracted(pattern.group), located)
 
     ordered = F.sort_array(F.concat(*(spans(*each) for each in enumerate([*PATTERNS, token]))))
     fields = "kind", "start", "end"
