@@ -6,7 +6,8 @@ would take eight times its size. So it is built in buckets and never stored:
 1. Each suffix goes to the bucket of its anchor, which equal passages share. A bucket whose anchor
    occurs just once holds no repeat, and needs no sorting.
 2. The other suffixes travel in runs, as fragments of text. Of equal fragments only the first is
-   kept, and a bucket that is still too large is dealt again by longer anchors.
+   kept. A bucket that is still too large loses the repeats that each task finds in its own share,
+   and the rest is dealt again by longer anchors.
 3. Tasks sort a bounded block of buckets at a time with `SuffixSorter`, and report the first of
    each group of equal passages. All other suffixes in those buckets start a repeat.
 """
@@ -14,6 +15,7 @@ would take eight times its size. So it is built in buckets and never stored:
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -124,11 +126,38 @@ def _bounded(fragments: DataFrame, length: int, width: int, max_bytes: int) -> D
             return reduce(DataFrame.unionByName, settled, distinct)
         settled.append(lookup(distinct, too_large, "bucket", "anti"))
         width = length - (length - width) // 4
-        deal = partial(_runs, length=length, width=width, with_text=True)
+        deal = partial(_dealt_again, length=length, width=width)
         crowded = lookup(distinct, too_large, "bucket", "semi")
         fragments = map_batches(crowded, deal, f"{_RUN}, text binary")
 
 
+def _dealt_again(fragments: Batches, length: int, width: int) -> Batches:
+    """The suffixes that may still be first occurrences, as fragments by anchors of ``width``.
+
+    Longer anchors make shorter runs, down to one row per suffix. So a passage must go on once per
+    block and not once per occurrence, of which a text that repeats one phrase has thousands.
+    """
+    thinned = (_without_repeats(block, length) for block in _blocks(fragments))
+    return _runs(thinned, length, width, with_text=True)
+
+
+def _blocks(rows: Batches) -> Batches:
+    """The same rows in blocks that are small enough to sort."""
+    for batch in rows:
+        before = batches.offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        cuts = np.flatnonzero(changes(before // _BLOCK_BYTES)).tolist()
+        yield from (batch[low:high] for low, high in pairwise([*cuts, len(batch)]))
+
+
+def _without_repeats(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Cut fragments down to the first occurrences in their block; no others can be first at all."""
+    block = _in_corpus_order(block)
+    data, offsets = flat_bytes(block["text"])
+    starts, ends = _first_runs(data, offsets, length)
+    texts = _slices(data.tobytes(), starts, ends + length - 1)
+    return pa.record_batch({**_places(block, offsets, starts, ends - starts), "text": texts})
+
+
 def _runs(rows: Batches, length: int, width: int, with_text: bool = False) -> Batches:
     """The runs of suffixes in each ``text``, which lies at ``start`` in its document."""
     for chunk in chunks(rows, "text"):
@@ -142,8 +171,11 @@ def _runs(rows: Batches, length: int, width: int, with_text: bool = False) -> Ba
         raw, ends = data.tobytes(), runs.start + runs.count + length - 1
         step = 1 + batches.CHUNK_BYTES // length
         for some in (slice(low, low + step) for low in range(0, len(ends), step)):
-            texts = [raw[a:b] for a, b in zip(runs.start[some].tolist(), ends[some].tolist())]
-            yield found[some].append_column("text", pa.array(texts, pa.binary()))
+            yield found[some].append_column("text", _slices(raw, runs.start[some], ends[some]))
+
+
+def _slices(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _places(rows: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, counts: np.ndarray):
@@ -156,19 +188,27 @@ def _places(rows: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, count
 
 def _first_occurrences(rows: Batches, length: int) -> Batches:
     """The runs of suffixes whose first ``length`` bytes start nowhere earlier."""
-    for block in _whole_buckets(rows):
-        # In corpus order, the first of some suffixes is the one with the least position.
-        block = block.sort_by([(name, "ascending") for name in [*KEY, "start"]])
+    for block in map(_in_corpus_order, _whole_buckets(rows)):
         data, offsets = flat_bytes(block["text"])
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        sorter, is_first = SuffixSorter(data), np.zeros(len(data), bool)
-        for order in sorter.buckets(np.flatnonzero(room >= length)):
-            opens = np.append(True, ~sorter.agree(order[1:], order[:-1], length))
-            is_first[np.minimum.reduceat(order, np.flatnonzero(opens))] = True
-        starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+        starts, ends = _first_runs(data, offsets, length)
         yield pa.record_batch(_places(block, offsets, starts, ends - starts))
 
 
+def _in_corpus_order(block: pa.RecordBatch) -> pa.RecordBatch:
+    """In this order, the first of some suffixes is the one with the least position."""
+    return block.sort_by([(name, "ascending") for name in [*KEY, "start"]])
+
+
+def _first_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """The starts and the ends of the runs of first occurrences, in texts end to end."""
+    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    sorter, is_first = SuffixSorter(data), np.zeros(len(data), bool)
+    for order in sorter.buckets(np.flatnonzero(room >= length)):
+        opens = np.append(True, ~sorter.agree(order[1:], order[:-1], length))
+        is_first[np.minimum.reduceat(order, np.flatnonzero(opens))] = True
+    return np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+
+
 def _whole_buckets(rows: Batches) -> Batches:
     """Regroup rows that come in order of bucket into blocks that end where a bucket does."""
     rest = []

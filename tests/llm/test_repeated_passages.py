@@ -87,6 +87,20 @@ def test_a_line_in_every_document_makes_no_large_bucket(spark, monkeypatch):
     assert sizes.agg(F.max("size")).first()[0] <= 5000
 
 
+def test_a_phrase_said_over_and_over_is_not_dealt_once_per_repeat(spark, monkeypatch):
+    made, map_batches = [], repeated_passages.map_batches
+
+    def recorded(*arguments):
+        rows = map_batches(*arguments)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeated_passages, "map_batches", recorded)
+    texts = [prose(i, 20) + " Da kepo." * (1000 + i) + prose(100 + i, 20) for i in range(20)]
+    assert removal(spark, texts, max_bucket_bytes=5000) == list(plain_removal(texts, 100))
+    assert max(made) <= 100 * len(texts)
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(1)
     found = removal(spark, [(None, text), (5, text), (5, text), (6, text)])
