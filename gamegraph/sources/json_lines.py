@@ -43,7 +43,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(lines)
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("row").alias("last"))
     shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
-    numbered = lines.join(splits.select("split", shift.alias("shift")), "split")
+    # Once stored, the shifts serve every reader, and are broadcast as long as they measure small.
+    numbered = lines.join(materialize(splits.select("split", shift.alias("shift"))), "split")
     return numbered.select(F.expr("row + shift").alias("line_no"), "json_line", "landed_at")
 
 

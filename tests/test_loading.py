@@ -5,10 +5,20 @@ import json
 import pytest
 
 from gamegraph.reports import refresh
-from gamegraph.sources.json_lines import read_numbered_lines
+from gamegraph.sources.json_lines import delivery_label, read_numbered_lines
 from gamegraph.store.loading import Store
 from gamegraph.store.merging import quarantine_of
-from tests.support import assert_same_rows, frame, game, numbered, profile, run_job, tuples
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    game,
+    lines,
+    numbered,
+    profile,
+    run_job,
+    tuples,
+)
 
 KNOWN, NEW = game("ann", "bob", eco="A", pgn="1"), game("Ann", "cy", pgn="2")
 
@@ -52,6 +62,21 @@ def test_lines_are_numbered_through_parts_and_splits(spark, tmp_path, configure)
     assert_same_rows(found, [(number, str(number)) for number in range(1, 905)])
 
 
+def test_numbered_lines_are_read_without_counting_or_shuffling_them(spark, delivery):
+    plan = final_plan(read_numbered_lines(spark, delivery[0]))
+    assert "Aggregate" not in plan
+    assert "Shuffle" not in plan
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["{}", "", "{}", " ", "null", "{cut"]])
+def test_empty_and_repeated_lines_keep_their_numbers_and_label(spark, tmp_path, texts):
+    write_lines(tmp_path / "part-0", *texts)
+    write_lines(tmp_path / "part-1")
+    found = read_numbered_lines(spark, str(tmp_path))
+    assert_same_rows(found.select("line_no", "json_line"), enumerate(texts, 1))
+    assert delivery_label(found) == delivery_label(frame(spark, "game_lines", lines(texts)))
+
+
 def test_a_stopped_load_is_finished_and_counts_once(spark, store_path, delivery, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped on purpose")
