@@ -68,21 +68,25 @@ def novelties(games: DataFrame) -> DataFrame:
     rows = games.dropna(subset="ended_at").select(
         "source", "game_seq", "ended_at", *names, plain_moves()
     )
-    rows = materialize(rows.withColumn("text", _digest("moves")))
+    size = F.sum(F.length("moves"))
+    rows, seen = measured(materialize, rows.withColumn("text", _digest("moves")), size=size)
     counted = rows.withColumns({"rows": F.lit(1), "first_rows": F.lit(1)})
-    texts = replayed(_earliest(counted, "moves").withColumn("text", _digest("moves")))
+    texts = replayed(
+        _earliest(counted, "moves").withColumn("text", _digest("moves")),
+        size=seen["size"] or 0,
+        positions=F.col("steps.position"),
+        places=F.transform(F.array_distinct("steps.position"), _digest),
+    )
 
-    digests = F.transform("steps.position", _digest)
-    visits = texts.select("text", "ended_at", "rows", "first_rows", digests.alias("places"))
-    visits = visits.select("*", F.posexplode(F.array_distinct("places")).alias("nth", "place"))
-    visits = visits.drop("places")
+    places = F.posexplode("places").alias("nth", "place")
+    visits = texts.select("text", "ended_at", "rows", "first_rows", places)
     later = (F.col("rows") - F.col("first_rows")).alias("later_games")
     debuts = _earliest(visits, "place").select("place", "ended_at", later)
     news = lookup(visits, debuts, ["place", "ended_at"])
     firsts = news.groupBy("text").agg(F.min(F.struct("nth", "later_games")).alias("first"))
 
-    position = F.array_distinct("steps.position")[F.col("first.nth")]
-    ply = F.array_position("steps.position", F.col("position")).cast("int")
+    position = F.array_distinct("positions")[F.col("first.nth")]
+    ply = F.array_position("positions", F.col("position")).cast("int")
     found = texts.join(firsts, "text").withColumn("position", position).withColumn("ply", ply)
     details = "ply", move_at(F.col("ply")).alias("move"), "position", "first.later_games"
     mover = F.when(F.col("ply") % 2 == 1, F.col("white")).otherwise(F.col("black")).alias("name")

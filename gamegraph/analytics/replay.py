@@ -32,16 +32,22 @@ def move_at(ply: Column) -> Column:
     return F.nullif(F.get(F.split("moves", " "), ply - 1), F.lit(""))
 
 
-def replayed(texts: DataFrame) -> DataFrame:
+def replayed(texts: DataFrame, size: int | None = None, **derived: Column) -> DataFrame:
     """Store rows of distinct ``moves`` with one of ``steps`` for each ply that could be played.
 
     A step has the ``position`` that it reaches, as FEN, and a hash of the moves so far as
     ``route``. A replay ends before its first move that isn't legal: from there on the board is
     unknown. Move texts are small for the work that they make, so tasks are sized by their length.
+    The texts are stored first to measure that, unless ``size`` gives an upper bound of their sum.
+
+    Any columns ``derived`` from the steps are stored in their place, for readers to share.
     """
-    texts, seen = measured(materialize, texts, size=F.sum(F.length("moves")))
-    spread = texts.repartition(task_count(texts.sparkSession, seen["size"] or 0), "moves")
-    return materialize(spread.withColumn("steps", _steps(F.col("moves"))))
+    if size is None:
+        texts, seen = measured(materialize, texts, size=F.sum(F.length("moves")))
+        size = seen["size"] or 0
+    spread = texts.repartition(task_count(texts.sparkSession, size), "moves")
+    played = spread.withColumn("steps", _steps(F.col("moves")))
+    return materialize(played.withColumns(derived).drop("steps") if derived else played)
 
 
 def _steps(moves: Column) -> Column:

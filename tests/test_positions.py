@@ -5,13 +5,15 @@ import re
 from collections import Counter, defaultdict
 from functools import reduce
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
-from gamegraph.analytics.positions import transpositions
+from gamegraph.analytics.positions import novelties, transpositions
 from gamegraph.functions.board import Position
+from gamegraph.plans import scratch
 from tests import brute_force
-from tests.support import assert_same_rows, frame, game, numbered, runs, stored_rows
+from tests.support import assert_same_rows, at, final_plan, frame, game, numbered, runs, stored_rows
 
 SQUARES = [file + rank for rank in "12345678" for file in "abcdefgh"]
 
@@ -47,6 +49,10 @@ def all_games(data_dir):
     return [{**row, "source": table} for table in tables for row in stored_rows(data_dir, table)]
 
 
+def site_games(spark, rows):
+    return frame(spark, "games", numbered(rows)).selectExpr("*", "'games' AS source")
+
+
 def count_lines(position, depth):
     return sum(count_lines(after, depth - 1) for after in successors(position)) if depth else 1
 
@@ -135,6 +141,37 @@ def test_novelties(result, data_dir):
     assert_same_rows(result, expected)
 
 
+def test_novelties_store_only_rows_and_replays_and_digest_positions_once(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "write_table", write := Mock(wraps=scratch.write_table))
+    found = novelties(site_games(spark, [game("ann", "bob", pgn="\ne4 e5")]))
+    assert write.call_count == 2
+    assert "md5" not in final_plan(found)
+
+
+def test_novelties_of_tied_repeated_and_incomplete_rows(spark):
+    def after(moves):
+        return reduce(Position.play, moves.split(), Position()).fen()
+
+    dance, later = "Nf3 Nf6 Ng1 Ng8 Nf3", at("2024-02-01")
+    unplayed = [game("ann", "bob", pgn=text) for text in (None, "", "\nzz")]
+    rows = [
+        *[game("Ann", "bob", pgn="\ne4 e5", game_seq=1)] * 2,
+        game(None, "bob", pgn="\ne4! c5"),
+        game("cy", "bob", pgn=f"\n{dance}"),
+        game("cy", "Dee", pgn=f"\n{dance} d5", ended_at=later),
+        game("eve", "bob", pgn="\ne4 Ke7 d4", ended_at=later),
+        game("eve", "bob", pgn="\nd4", ended_at=None),
+    ]
+    expected = [
+        *[("games", 1, 1, "e4", after("e4"), "ann", 1)] * 2,
+        ("games", 3, 1, "e4", after("e4"), None, 1),
+        ("games", 4, 1, "Nf3", after("Nf3"), "cy", 1),
+        ("games", 5, 6, "d5", after("Nf3 d5"), "dee", 0),
+    ]
+    assert_same_rows(novelties(site_games(spark, rows + unplayed)), expected)
+    assert novelties(site_games(spark, [])).isEmpty()
+
+
 @runs("endgame_outcomes")
 def test_endgames(result, data_dir):
     def identity(row):
