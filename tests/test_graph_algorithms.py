@@ -146,6 +146,23 @@ def test_exhibition_accounts_are_not_shared_but_get_suggestions(spark, sample_di
     assert_same_rows(found, brute_force.suggestions(games, 3, limit))
 
 
+def test_suggestions_break_ties_by_name_across_tasks_and_skip_odd_rows(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    names = ["", " ann", "Ann", "ann", "zoë", "Émile", *(f"fan{i}" for i in range(40))]
+    nobody = {"white": None, "black": None}
+    odd = [game(None, "hub"), game("ann", None), game(None, None), game("Solo", "solo"), nobody]
+    games = numbered([*(game("hub", name) for name in names), game("ann", ""), *odd]) * 2
+    found = suggestions.suggest_opponents(frame(spark, "games", games), places=30)
+    assert_same_rows(found, brute_force.suggestions(games, 30, 1000))
+    for unpaired in [], numbered(odd):
+        assert suggestions.suggest_opponents(frame(spark, "games", unpaired)).isEmpty()
+
+
 def test_pagerank_counts_parallel_edges_and_loops_but_no_strangers(spark):
     vertices = spark.createDataFrame([("a",), ("a",), ("b",), ("idle",), (None,)], "id string")
     pairs = [("a", "b"), ("a", "b"), ("a", "a"), ("a", "stranger"), ("stranger", "b")]

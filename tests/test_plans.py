@@ -12,6 +12,7 @@ from gamegraph.graph import cohesion
 from gamegraph.graph.model import PropertyGraph
 from gamegraph.graph.network import network
 from gamegraph.graph.relations import both_ways, opponent_pairs
+from gamegraph.graph.suggestions import suggest_opponents
 from gamegraph.operators.joins import lookup, salted_lookup
 from gamegraph.operators.ranking import top_per_group
 from gamegraph.reports import folders
@@ -135,6 +136,14 @@ def test_inactive_vertices_are_held_back_before_the_join(star):
     assert not re.search("fan7|Exchange|Sort ", join)
 
 
+def test_circles_travel_as_numbers_to_tasks_sized_by_their_paths(star, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr("gamegraph.plans.shaping._MAX_ROWS_PER_TASK", 20_000)
+    plan = final_plan(suggest_opponents(star))
+    assert set(re.findall(r"circle:array<(\w+)>", plan)) == {"bigint"}
+    assert re.search(r"hashpartitioning\(player#\w+, 19\)", plan)
+
+
 def test_loops_leave_the_callers_session_alone(spark, star):
     before = spark.conf.getAll
     found = cohesion.communities(star, 1)
