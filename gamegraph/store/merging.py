@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamegraph.functions.games import fingerprint
-from gamegraph.operators.joins import salted_lookup
+from gamegraph.operators.joins import HotKeys, salted_lookup
 from gamegraph.operators.ranking import latest_per_key
 from gamegraph.plans.scratch import materialize
 from gamegraph.schemas import GAME, PROFILE, TABLES
@@ -52,12 +52,15 @@ class StoredGames:
 
     def __init__(self, spark: SparkSession, store: str):
         self.table = VersionedTable(spark, f"{store}/games", _GAME_LOG)
+        # A merge never adds a copy of a game, so the games with many copies stay the same.
+        self._hot: HotKeys = {}
 
     def start_from(self, games: DataFrame) -> None:
         """Fill a table that is not there yet with earlier games, repeats and all."""
         if not self.table.exists():
             identified = games.withColumn("fingerprint", fingerprint())
             self.table.replace(self._entries(identified), INITIAL)
+            self._hot.clear()
 
     def merge(self, file: DeliveredFile) -> None:
         """Insert the unknown games of a file and correct the openings of known ones, once.
@@ -73,7 +76,8 @@ class StoredGames:
         source = materialize(source)
         # Stored on its own, the narrow side of a small delivery measures small enough to broadcast.
         openings = materialize(source.select(key, "line_no", F.col("eco").alias("new_eco")))
-        held = salted_lookup(self._games().select(key, "eco"), fingerprint=openings).distinct()
+        stored = self._games().select(key, "eco")
+        held = salted_lookup(stored, "inner", self._hot, fingerprint=openings).distinct()
         held = materialize(held.join(self._corrections(), key, "left"))
         differs = ~F.coalesce("fix.eco", "eco").eqNullSafe(F.col("new_eco"))
         corrections = held.where(F.col("new_eco").isNotNull() & differs).select(
@@ -91,7 +95,7 @@ class StoredGames:
         changed = (F.col("fixes") > 1) | ~fix["eco"].eqNullSafe(F.col("eco"))
         updated = (fix["version"] == last) & changed
         corrections = materialize(self._corrections())
-        corrected = salted_lookup(self._games(), "left", fingerprint=corrections)
+        corrected = salted_lookup(self._games(), "left", self._hot, fingerprint=corrections)
         current = {
             "eco": F.coalesce(fix["eco"], "eco"),
             "line_no": F.when(inserted, F.col("line_no")).when(updated, fix["line_no"]),

@@ -1,9 +1,11 @@
 """Delivered JSON-lines files reach a store once and whole. The damaged lines are made up."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
+from gamegraph.operators import joins
 from gamegraph.reports import refresh
 from gamegraph.sources.json_lines import delivery_label, read_numbered_lines
 from gamegraph.store.loading import Store
@@ -77,6 +79,22 @@ def test_empty_and_repeated_lines_keep_their_numbers_and_label(spark, tmp_path,
     assert delivery_label(found) == delivery_label(frame(spark, "game_lines", lines(texts)))
 
 
+def test_stored_games_are_sampled_once_and_stay_salted(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("gamegraph.plans.shaping._MAX_ROWS_PER_TASK", 100)
+    store = Store(spark, str(tmp_path / "store"))
+    assert store.games.read().isEmpty()
+    monkeypatch.setattr(joins, "_hot_keys", sample := Mock(wraps=joins._hot_keys))
+    store.games.start_from(frame(spark, "games", numbered([KNOWN] * 2000 + [{"pgn": None}] * 2)))
+    for eco in "BC":
+        write_lines(tmp_path / eco, {**KNOWN, "eco": eco}, NEW, NEW)
+        store.merge(str(tmp_path / eco))
+    copies = store.games.read().groupBy("pgn", "eco").count()
+    assert_same_rows(copies, [("1", "C", 2000), ("2", None, 1), (None, None, 2)])
+    assert "_lane" in final_plan(copies)
+    assert sample.call_count == 1
+
+
 def test_a_stopped_load_is_finished_and_counts_once(spark, store_path, delivery, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped on purpose")
